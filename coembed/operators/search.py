@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from coembed.functions import draws
 from coembed.functions.batches import WORKING_SET, to_matrix
-from coembed.plans.blocks import split_into_blocks
+from coembed.plans.blocks import apply_to_groups, split_into_blocks
 from coembed.plans.limits import BLOCK_ROWS
 from coembed.plans.lineage import checkpoint, checkpoint_counted
 from coembed.plans.ordering import top_per_group
 from coembed.plans.parallel import together
+from coembed.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -113,13 +114,10 @@ def approximate_search(
     spark = items.sparkSession
     # Of many equal vectors only those with the lowest ids can win, and no centroid can part them.
     contenders = top_per_group(items, "vec", "id", ranking.n).select("id", "vec")
-    (items, n_items), trial = together(
-        spark,
-        lambda: checkpoint_counted(contenders),
-        lambda: _draw(queries, CALIBRATION_QUERIES, seed, "calibration"),
-    )
+    items, n_items = checkpoint_counted(contenders)
+    trial = _draw(queries, CALIBRATION_QUERIES, seed, "calibration")
     if not n_items or not len(trial):
-        return spark.createDataFrame([], CANDIDATES)
+        return small_table(spark, [], CANDIDATES)
     centroids = _fit_centroids(items, n_items, ranking.dim, seed)
     items = checkpoint(_with_cluster(items, centroids))
     sizes, n_visits = together(
@@ -161,8 +159,9 @@ def _scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFr
 def _search_clusters(queries: DataFrame, items: DataFrame, ranking: Ranking) -> DataFrame:
     """Compare the queries and the items that share a ``cluster``, in blocks of bounded size."""
     queries, items = split_into_blocks(queries, items, "cluster", "id", "id")
-    blocks = queries.groupBy("cluster", "block").cogroup(items.groupBy("cluster", "block"))
-    return blocks.applyInArrow(lambda left, right: ranking.compare(left, right), CANDIDATES)
+    return apply_to_groups(
+        queries, items, ["cluster", "block"], lambda q, i: ranking.compare(q, i), CANDIDATES
+    )
 
 
 def _draw(rows: DataFrame, n: int, seed: int, role: str) -> pa.Table:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from coembed.plans.limits import BLOCK_ROWS
 from coembed.plans.lineage import checkpoint_counted
 from coembed.plans.lookup import attach, measure
 
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def split_into_blocks(
     left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
@@ -49,3 +54,12 @@ def split_into_blocks(
         )
 
     return in_blocks(left, left_id, "left", "right"), in_blocks(right, right_id, "right", "left")
+
+
+def apply_to_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run ``kernel`` on the left and the right rows of each group, which must be of bounded size."""
+    # Fresh columns keep Spark from taking two tables of common descent for an ambiguous self-join.
+    right = right.toDF(*right.columns)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(kernel, schema)

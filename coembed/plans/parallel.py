@@ -13,7 +13,11 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run ``actions`` concurrently in the caller's job group and return their results in order."""
+    """Run ``actions`` concurrently in the caller's job group and return their results in order.
+
+    What they share should be a stored table. Spark evaluates a table of literal rows while it
+    plans, and its higher-order functions are not safe to evaluate from two threads.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

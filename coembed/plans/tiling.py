@@ -9,12 +9,12 @@ A tile lost with its executor is rebuilt from the stored cells.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coembed.functions import draws
+from coembed.plans.blocks import Kernel, apply_to_groups
 from coembed.plans.limits import BLIND_FANOUT, TILE_BYTES
 from coembed.plans.skew import HotKeys
 
@@ -65,15 +65,10 @@ class Tiles:
         return cells.join(delivered.hint("shuffle_hash"), ["tile", key])
 
     def apply(
-        self,
-        cells: DataFrame,
-        addressed: DataFrame,
-        kernel: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
+        self, cells: DataFrame, addressed: DataFrame, kernel: Kernel, schema: str
     ) -> DataFrame:
         """Run ``kernel`` on the ``cells`` of each tile and the rows ``addressed`` to it."""
-        delivered = self._by_tile(addressed).groupBy("tile")
-        return cells.groupBy("tile").cogroup(delivered).applyInArrow(kernel, schema)
+        return apply_to_groups(cells, self._by_tile(addressed), ["tile"], kernel, schema)
 
     def _by_tile(self, frame: DataFrame) -> DataFrame:
         return frame.repartitionById(self.n_tiles, "tile")

@@ -46,8 +46,12 @@ def watch_table(
     return reader.parquet(path)
 
 
+def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
+    """Python tuples as an Arrow table of the given Spark schema."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A table of a few figures. It goes by Arrow, so reading it starts no Python workers."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from coembed.plans.lineage import checkpoint
 from coembed.plans.parallel import together
 from coembed.settings import DEFAULTS, RULES, Settings
 from coembed.sources.tables import small_table
@@ -37,7 +38,7 @@ def compare_update_rules(
             for n_updates, cost in enumerate(costs)
         ]
 
-    spark = cells.sparkSession
+    spark, start = cells.sparkSession, checkpoint(start)
     with Trainer(cells, settings) as shared:
         runs = (partial(trace, shared.using(replace(settings, rule=rule))) for rule in RULES)
         rows = [row for run in together(spark, *runs) for row in run]
@@ -57,7 +58,7 @@ def search_settings(
         model = trainer.only(f"NOT ({held_out})").fit(start).model
         return trainer.only(held_out).fitted(model).selectExpr("sqrt(avg(r * r))").collect()[0][0]
 
-    spark = cells.sparkSession
+    spark, start = cells.sparkSession, checkpoint(start)
     with Trainer(cells, trials[0]) as shared:
         errors = together(spark, *(partial(error, shared.using(trial)) for trial in trials))
     lowest = min((value for value in errors if value is not None), default=math.nan)
