@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Doubles in one working array; small enough to stay in a core's cache.
-WORKING_SET = 1 << 18
+WORKING_SET = 1 << 17
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
@@ -43,8 +43,13 @@ def padded_groups(keys: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np
     for size_class in np.unique(size_classes):
         members = np.flatnonzero(size_classes == size_class)
         offsets = np.arange(sizes[members].max())
-        step = max(1, WORKING_SET // (max(len(offsets), width) * width))
+        step = max(1, WORKING_SET // (len(offsets) * width))
         for first in range(0, len(members), step):
             chosen = members[first : first + step, None]
             filled = offsets < sizes[chosen]
             yield order[starts[chosen] + offsets * filled], filled
+
+
+def in_steps(rows: np.ndarray, n_columns: int) -> list[np.ndarray]:
+    """Split ``rows`` so that a product of each piece with ``n_columns`` columns stays small."""
+    return np.array_split(rows, max(1, min(len(rows), len(rows) * n_columns // WORKING_SET)))

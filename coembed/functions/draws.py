@@ -6,10 +6,12 @@ and a rerun on another cluster draw the same numbers. ``role`` names an independ
 
 from __future__ import annotations
 
+import zlib
+
 
 def uniform(seed: int, role: str, *keys: str) -> str:
     """A uniform draw strictly between 0 and 1, made of the top 52 bits of a hash."""
-    bits = f"shiftrightunsigned(xxhash64({seed}L, '{role}', {', '.join(keys)}), 12)"
+    bits = f"shiftrightunsigned(xxhash64({seed}L, {_stream(role)}, {', '.join(keys)}), 12)"
     return f"(({bits} + 0.5D) / {2**52}D)"
 
 
@@ -23,4 +25,9 @@ def normal(seed: int, role: str, *keys: str) -> str:
 def slot(role: str, slots: int | str, *keys: str) -> str:
     """An evenly spread number in 0..``slots`` - 1, from integer keys of any width."""
     widened = ", ".join(f"bigint({key})" for key in keys)
-    return f"int(pmod(xxhash64('{role}', {widened}), {slots}))"
+    return f"int(pmod(xxhash64({_stream(role)}, {widened}), {slots}))"
+
+
+def _stream(role: str) -> str:
+    """A number that stands for ``role``, which is cheaper than its text to hash on every row."""
+    return f"{zlib.crc32(role.encode())}L"

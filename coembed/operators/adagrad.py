@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coembed.functions import vectors
 from coembed.functions.scalars import double, is_finite
 from coembed.operators.gradients import SIDES, gradient_sums
 from coembed.operators.objective import pair_costs, with_parameters
@@ -87,7 +86,4 @@ def _new_values(formula: str, vector: str, bias: str, settings: Settings) -> dic
         columns = {role: f"{name}_{role}{index}" for role in ("acc", "grad", "squares")}
         return formula.format(value=name + index, eta=double(settings.eta), **columns)
 
-    return {
-        vector: vectors.build(settings.dim, lambda k: spell(vector, f"[{k}]")),
-        bias: spell(bias),
-    }
+    return {vector: f"transform({vector}, (_v, _k) -> {spell(vector, '[_k]')})", bias: spell(bias)}

@@ -5,8 +5,8 @@ and ``g`` to both ``b_i`` and ``bc_j``.
 
 A table of *sums* has one row per ``id`` with a cell. It holds ``word_cells`` and
 ``context_cells``, the ``word_cost`` of the former, and for each parameter ``p`` the sum of the
-contributions, ``p_grad``, and on request that of their squares, ``p_squares``. The columns of a
-side on which the id has no cell are null.
+contributions, ``p_grad``, and on request that of their squares, ``p_squares``. They mean nothing
+on a side where the id has no cell.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from coembed.functions import vectors
 from coembed.functions.batches import padded_groups, positions, to_matrix, to_vectors
 from coembed.functions.scalars import double
+from coembed.plans.blocks import apply_by_key
 from coembed.plans.tiling import Tiles
 
 # Each side of a cell: its name, its own vector and bias, and the vector of the opposite side.
@@ -103,18 +104,31 @@ def wide_gradient_sums(
         lambda tile, parameters: _sum_tile(tile, parameters, dim, squares),
         "id bigint, is_word boolean, sums array<double>",
     )
-    add = f"(_total, _part) -> {vectors.elementwise('_total', '_part', '+')}"
-    merged, columns = [], ["word[1] AS word_cost"]
-    for side, vector, bias, _ in SIDES:
-        parts = f"collect_list(IF(is_word = {side == 'word'}, sums, NULL))"
-        merged += [f"aggregate(slice({parts}, 2, size({parts})), get({parts}, 0), {add}) AS {side}"]
-        columns += [f"bigint(coalesce({side}[0], 0)) AS {side}_cells"]
-        for kind, first in [("grad", 2), ("squares", dim + 3)][: 1 + squares]:
-            columns += [
-                f"slice({side}, {first + 1}, {dim}) AS {vector}_{kind}",
-                f"{side}[{first + dim}] AS {bias}_{kind}",
-            ]
-    return partial.repartition("id").groupBy("id").agg(*map(F.expr, merged)).selectExpr("id", *columns)
+    columns = ["id bigint", "word_cells bigint", "context_cells bigint", "word_cost double"]
+    for kind in _kinds(squares):
+        columns += [f"{v}_{kind} array<double>, {b}_{kind} double" for _, v, b, _ in SIDES]
+    return apply_by_key(
+        partial, "id", tiles.n_tiles, lambda rows: _add_up(rows, dim, squares), ", ".join(columns)
+    )
+
+
+def _kinds(squares: bool) -> tuple[str, ...]:
+    return ("grad", "squares") if squares else ("grad",)
+
+
+def _add_up(partial: pa.Table, dim: int, squares: bool) -> pa.Table:
+    """Add each id's partial sums from :func:`_sum_tile` into its row of the table of sums."""
+    ids, id_at = np.unique(partial["id"].to_numpy(), return_inverse=True)
+    parts = to_matrix(partial["sums"], 2 + (dim + 1) * len(_kinds(squares)))
+    totals = np.zeros((len(SIDES), len(ids), parts.shape[1]))
+    np.add.at(totals, (np.where(partial["is_word"], 0, 1), id_at), parts)
+    columns = {"id": ids, "word_cost": totals[0, :, 1]}
+    for (side, vector, bias, _), sums in zip(SIDES, totals):
+        columns[f"{side}_cells"] = sums[:, 0].astype(np.int64)
+        for kind, values in zip(_kinds(squares), np.hsplit(sums[:, 2:], len(_kinds(squares)))):
+            columns[f"{vector}_{kind}"] = to_vectors(values[:, :dim])
+            columns[f"{bias}_{kind}"] = values[:, dim]
+    return pa.table(columns)
 
 
 def _sum_tile(cells: pa.Table, parameters: pa.Table, dim: int, squares: bool) -> pa.Table:
@@ -129,7 +143,7 @@ def _sum_tile(cells: pa.Table, parameters: pa.Table, dim: int, squares: bool) ->
         values = np.c_[to_matrix(own["vec"], dim), own["bias"].to_numpy()]
         features = np.c_[to_matrix(other["vec"], dim), np.ones(len(other))]
         offsets = other["bias"].to_numpy()[other_at] + neg_log_x
-        sums = np.zeros((len(own), 2 + (dim + 1) * (1 + squares)))
+        sums = np.zeros((len(own), 2 + (dim + 1) * len(_kinds(squares))))
         for rows, filled in padded_groups(own_at, dim + 1):
             at, seen = own_at[rows[:, 0]], features[other_at[rows]]
             r = np.matvec(seen, values[at]) + offsets[rows]

@@ -15,29 +15,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coembed.functions import draws
-from coembed.functions.batches import WORKING_SET, to_matrix
-from coembed.plans.blocks import apply_to_groups, split_into_blocks
+from coembed.functions.batches import in_steps, positions, to_matrix, to_vectors
+from coembed.operators.clustering import draw_vectors, fit_centroids, with_cluster
+from coembed.plans.blocks import apply_by_key, apply_to_groups, split_into_blocks
 from coembed.plans.limits import BLOCK_ROWS
 from coembed.plans.lineage import checkpoint, checkpoint_counted
 from coembed.plans.ordering import top_per_group
 from coembed.plans.parallel import together
+from coembed.plans.tiling import tile_count
 from coembed.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 CANDIDATES = "query_id bigint, item_id bigint, score double, rank_key double"
+WINNERS = "id bigint, items array<bigint>, scores array<double>"
 
 # Bounds the centroids that every task holds. Larger clusters are searched in more blocks.
 MAX_CLUSTERS = 1 << 16
-# Each step of k-means looks at about this many items per cluster.
-ITEMS_PER_CENTROID = 64
-KMEANS_STEPS = 2
 # The queries that are answered exactly to learn how many clusters a query has to visit.
-CALIBRATION_QUERIES = 400
+TRIAL_QUERIES = 400
+# The cluster of the favorite items, and the share of all places that they must take to get one.
+FAVORITES = -1
+FAVORITES_MIN_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,20 @@ class Ranking:
     n: int
     decimals: int | None = None
 
+    def candidates(self, queries: np.ndarray, items: np.ndarray, scores: np.ndarray) -> pa.Table:
+        """Pairs of a query id and an item id, with their scores, as a table of candidates."""
+        keys = scores if self.decimals is None else np.round(scores, self.decimals)
+        return pa.table(dict(query_id=queries, item_id=items, score=scores, rank_key=keys))
+
     def compare(self, queries: pa.Table, items: pa.Table | pa.RecordBatch) -> pa.Table:
         """The candidates from one block of queries and one block of items."""
         query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
         left, right = to_matrix(queries["vec"], self.dim), to_matrix(items["vec"], self.dim)
-        found = [self._table(query_ids[:0], item_ids[:0], np.empty(0))]
+        found = [self.candidates(query_ids[:0], item_ids[:0], np.empty(0))]
         for rows, columns in self._shortlists(left, right):
             # Summed in a fixed order, unlike a matrix product, so that equal vectors tie exactly.
             scores = sum(left[rows, k] * right[columns, k] for k in range(self.dim))
-            found.append(self.keep_best(self._table(query_ids[rows], item_ids[columns], scores)))
+            found.append(self.keep_best(self.candidates(query_ids[rows], item_ids[columns], scores)))
         return pa.concat_tables(found)
 
     def keep_best(self, candidates: pa.Table) -> pa.Table:
@@ -70,17 +78,13 @@ class Ranking:
         """The pairs that score within a rounding error of their query's n-th best."""
         if not len(right):
             return
-        n, step = min(self.n, len(right)), max(1, WORKING_SET // len(right))
+        n = min(self.n, len(right))
         slack = 2 * 10.0 ** -(12 if self.decimals is None else self.decimals)
-        for first in range(0, len(left), step):
-            scores = left[first : first + step] @ right.T
+        for chosen in in_steps(np.arange(len(left)), len(right)):
+            scores = left[chosen] @ right.T
             nth = np.partition(scores, -n, axis=1)[:, -n, None]
             rows, columns = np.nonzero(scores >= nth - slack * np.maximum(1, np.abs(nth)))
-            yield rows + first, columns
-
-    def _table(self, query_ids: np.ndarray, item_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-        keys = scores if self.decimals is None else np.round(scores, self.decimals)
-        return pa.table(dict(query_id=query_ids, item_id=item_ids, score=scores, rank_key=keys))
+            yield chosen[rows], columns
 
 
 def best_candidates(candidates: DataFrame, n: int) -> DataFrame:
@@ -98,8 +102,9 @@ def exact_search(queries: DataFrame, items: DataFrame, ranking: Ranking) -> Data
     few = queries.select("id", "vec").limit(limit + 1).toArrow()
     if len(few) <= limit:
         return _scan_items(few, items, ranking)
-    queries, items = (checkpoint(t.selectExpr("*", "0 AS cluster")) for t in (queries, items))
-    return _search_clusters(queries, items, ranking)
+    queries, n_queries = checkpoint_counted(queries.selectExpr("*", "0 AS cluster"))
+    items, n_items = checkpoint_counted(items.selectExpr("*", "0 AS cluster"))
+    return _search_clusters(queries, items, ranking, n_queries * math.ceil(n_items / limit))
 
 
 def approximate_search(
@@ -107,40 +112,97 @@ def approximate_search(
 ) -> DataFrame:
     """Candidates that include about the share ``recall`` of all queries' best items.
 
-    The items are clustered by k-means, and a query visits only the clusters whose centroids it
-    scores highest. How many that takes depends on the data, so it is measured on a sample of the
-    queries. Every query visits enough clusters to get ``ranking.n`` candidates, if there are any.
+    The items are clustered, and a query visits only the clusters whose centroids it scores highest.
+    How many that takes depends on the data, so it is measured on a sample of the queries. Every
+    query visits enough clusters to get ``ranking.n`` candidates, if there are as many items.
+    Both tables are read more than once.
     """
     spark = items.sparkSession
     # Of many equal vectors only those with the lowest ids can win, and no centroid can part them.
-    contenders = top_per_group(items, "vec", "id", ranking.n).select("id", "vec")
+    contenders = top_per_group(items, "xxhash64(vec)", "id", ranking.n).select("id", "vec")
     items, n_items = checkpoint_counted(contenders)
-    trial = _draw(queries, CALIBRATION_QUERIES, seed, "calibration")
+    trial = draw_vectors(queries, TRIAL_QUERIES, seed, "trial")
     if not n_items or not len(trial):
         return small_table(spark, [], CANDIDATES)
-    centroids = _fit_centroids(items, n_items, ranking.dim, seed)
-    items = checkpoint(_with_cluster(items, centroids))
-    sizes, n_visits = together(
-        spark,
-        lambda: _cluster_sizes(items, len(centroids)),
-        lambda: _visits_needed(trial, items, centroids, ranking, recall),
-    )
-    log.info("each query visits %d of %d clusters", n_visits, len(centroids))
+    n_clusters = min(MAX_CLUSTERS, math.isqrt(2 * n_items))
+    centroids = fit_centroids(items, n_items, n_clusters, ranking.dim, seed)
+    items = checkpoint(with_cluster(items, centroids))
+    itinerary = _plan_visits(trial, items, centroids, ranking, recall)
+    log.info("each query visits %d of %d clusters", itinerary.n_visits, n_clusters)
+
+    visits = F.arrow_udf(lambda batch: itinerary.visits(batch, ranking.n), "array<int>")
+    routed, n_queries = checkpoint_counted(queries.withColumn("clusters", visits("vec")))
+    clusters = "clusters"
+    if itinerary.favorites:
+        clusters = f"array_append(clusters, {FAVORITES})"
+        is_favorite = f"id IN ({', '.join(map(str, itinerary.favorites))})"
+        items = items.selectExpr("id", "vec", f"IF({is_favorite}, {FAVORITES}, cluster) AS cluster")
+    visitors = routed.selectExpr("id", "vec", f"explode({clusters}) AS cluster")
+    return _search_clusters(visitors, items, ranking, n_queries * (itinerary.n_visits + 1))
+
 
-    @F.arrow_udf("array<int>")
-    def visits(batch: pa.Array) -> pa.Array:
+@dataclass(frozen=True)
+class _Itinerary:
+    """Which clusters a query visits.
+
+    Attributes:
+        sizes: The number of items in each cluster, not counting the favorites.
+        n_visits: How many of its best clusters a query visits at least.
+        favorites: A few items that win most places, such as contexts with a large bias, if there
+            are any. They form a cluster of their own, which every query visits as well.
+    """
+
+    centroids: np.ndarray
+    sizes: np.ndarray
+    n_visits: int
+    favorites: list[int]
+
+    def visits(self, queries: pa.Array, n_wanted: int) -> pa.Array:
+        """Each query's best non-empty clusters, and more until they hold ``n_wanted`` items."""
+        n = min(max(self.n_visits, n_wanted), len(self.sizes))
         chosen = []
-        for block in _in_steps(to_matrix(batch, ranking.dim), len(centroids)):
-            order = _best_clusters(block, centroids, sizes, max(n_visits, ranking.n))
-            seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            wanted = (np.arange(order.shape[1]) < n_visits) | (seen_before < ranking.n)
+        for block in in_steps(to_matrix(queries, self.centroids.shape[1]), len(self.sizes)):
+            dislike = np.where(self.sizes > 0, -(block @ self.centroids.T), np.inf)
+            best = np.argpartition(dislike, n - 1, axis=1)[:, :n]
+            best = np.take_along_axis(best, np.take_along_axis(dislike, best, 1).argsort(axis=1), 1)
+            n_before = len(self.favorites) + np.cumsum(self.sizes[best], axis=1) - self.sizes[best]
+            wanted = (np.arange(n) < self.n_visits) | (n_before < n_wanted)
             ends = np.r_[0, np.cumsum(wanted.sum(axis=1))].astype(np.int32)
-            chosen.append(pa.ListArray.from_arrays(ends, order[wanted].astype(np.int32)))
+            chosen.append(pa.ListArray.from_arrays(ends, best[wanted].astype(np.int32)))
         return pa.concat_arrays(chosen)
 
-    routed = checkpoint(queries.select("id", "vec", visits("vec").alias("clusters")))
-    visitors = routed.selectExpr("id", "vec", "explode(clusters) AS cluster")
-    return _search_clusters(visitors, items, ranking)
+
+def _plan_visits(
+    trial: pa.Table, items: DataFrame, centroids: np.ndarray, ranking: Ranking, recall: float
+) -> _Itinerary:
+    """Answer the trial queries exactly, and see how few clusters hold ``recall`` of the answers."""
+    best = best_candidates(_scan_items(trial, items, ranking), ranking.n)
+    homes = items.join(F.broadcast(best.selectExpr("query_id", "item_id AS id")), "id")
+    answers, counts = together(
+        items.sparkSession,
+        homes.select("query_id", "id", "cluster").toArrow,
+        items.groupBy("cluster").count().toArrow,
+    )
+    sizes = np.bincount(counts["cluster"], counts["count"], len(centroids))
+    item_ids, clusters = answers["id"].to_numpy(), answers["cluster"].to_numpy()
+
+    askers = positions(answers["query_id"], trial["id"])
+    visits_needed = np.zeros(len(answers), dtype=np.int64)
+    for asker, query in enumerate(to_matrix(trial["vec"], ranking.dim)):
+        appeal, asked = centroids @ query, askers == asker
+        visits_needed[asked] = (appeal >= appeal[clusters[asked], None]).sum(axis=1)
+
+    winners, first, at, wins = np.unique_all(item_ids)
+    # There are at most two clusters' worth of favorites, and each has won more than once.
+    bar = np.sort(wins)[::-1][2 * int(sizes.mean()) :].max(initial=1)
+    # An answer counts as found only if its item would be a favorite without it.
+    is_found = wins[at] - 1 > bar
+    is_favorite = (wins > bar) & (is_found.mean() >= FAVORITES_MIN_SHARE)
+    if is_favorite.any():
+        visits_needed[is_found] = 0
+        np.subtract.at(sizes, clusters[first[is_favorite]], 1)
+    n_visits = max(1, int(np.quantile(visits_needed, recall, method="higher")))
+    return _Itinerary(centroids, sizes, n_visits, winners[is_favorite].tolist())
 
 
 def _scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFrame:
@@ -156,82 +218,24 @@ def _scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFr
     return items.select("id", "vec").mapInArrow(scan, CANDIDATES)
 
 
-def _search_clusters(queries: DataFrame, items: DataFrame, ranking: Ranking) -> DataFrame:
-    """Compare the queries and the items that share a ``cluster``, in blocks of bounded size."""
-    queries, items = split_into_blocks(queries, items, "cluster", "id", "id")
-    return apply_to_groups(
-        queries, items, ["cluster", "block"], lambda q, i: ranking.compare(q, i), CANDIDATES
-    )
+def _search_clusters(
+    queries: DataFrame, items: DataFrame, ranking: Ranking, n_meetings: int
+) -> DataFrame:
+    """Compare the queries and the items that share a ``cluster``, in blocks of bounded size.
 
+    Each of about ``n_meetings`` of a query with a block is shuffled as one row of winners.
+    """
 
-def _draw(rows: DataFrame, n: int, seed: int, role: str) -> pa.Table:
-    """Fetch ``n`` random rows."""
-    shuffled = rows.select("id", "vec").orderBy(F.expr(draws.uniform(seed, role, "id")))
-    return shuffled.limit(n).toArrow()
+    def winners(block_queries: pa.Table, block_items: pa.Table) -> pa.Table:
+        found, n = ranking.compare(block_queries, block_items), min(ranking.n, len(block_items))
+        ids, item_ids, scores, _ = (c.to_numpy().reshape(-1, max(1, n)) for c in found.columns)
+        return pa.table(dict(id=ids[:, 0], items=to_vectors(item_ids), scores=to_vectors(scores)))
 
+    def merge(rows: pa.Table) -> pa.Table:
+        ids = np.repeat(rows["id"].to_numpy(), pc.list_value_length(rows["items"]))
+        item_ids, scores = (pc.list_flatten(rows[name]).to_numpy() for name in ("items", "scores"))
+        return ranking.keep_best(ranking.candidates(ids, item_ids, scores))
 
-def _fit_centroids(items: DataFrame, n_items: int, dim: int, seed: int) -> np.ndarray:
-    """A few steps of k-means from random items. A cluster that runs empty keeps its centroid."""
-    n_clusters = min(MAX_CLUSTERS, math.isqrt(2 * n_items))
-    centroids = to_matrix(_draw(items, n_clusters, seed, "centroids")["vec"], dim).copy()
-    share = ITEMS_PER_CENTROID * n_clusters / n_items
-    sample = items.where(f"{draws.uniform(seed, 'k-means', 'id')} < {share}D")
-    for _ in range(KMEANS_STEPS):
-        means = (
-            _with_cluster(sample, centroids)
-            .selectExpr("cluster", "posexplode(vec) AS (k, value)")
-            .groupBy("cluster", "k")
-            .agg(F.expr("avg(value) AS value"))
-            .toArrow()
-        )
-        centroids[means["cluster"].to_numpy(), means["k"].to_numpy()] = means["value"].to_numpy()
-    return centroids
-
-
-def _with_cluster(items: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """Add the number of the nearest centroid as ``cluster``."""
-    half_squares = 0.5 * np.vecdot(centroids, centroids)
-
-    @F.arrow_udf("int")
-    def nearest(batch: pa.Array) -> pa.Array:
-        blocks = _in_steps(to_matrix(batch, centroids.shape[1]), len(centroids))
-        found = [(block @ centroids.T - half_squares).argmax(axis=1) for block in blocks]
-        return pa.array(np.concatenate(found), pa.int32())
-
-    return items.withColumn("cluster", nearest("vec"))
-
-
-def _cluster_sizes(items: DataFrame, n_clusters: int) -> np.ndarray:
-    sizes = np.zeros(n_clusters, dtype=np.int64)
-    for cluster, size in items.groupBy("cluster").count().collect():
-        sizes[cluster] = size
-    return sizes
-
-
-def _visits_needed(
-    trial: pa.Table, items: DataFrame, centroids: np.ndarray, ranking: Ranking, recall: float
-) -> int:
-    """The fewest clusters per query that hold the share ``recall`` of the trial's best items."""
-    best = best_candidates(_scan_items(trial, items, ranking), ranking.n)
-    homes = items.join(F.broadcast(best.selectExpr("query_id", "item_id AS id")), "id")
-    vectors = dict(zip(trial["id"].to_pylist(), to_matrix(trial["vec"], ranking.dim)))
-    ranks = []
-    for query_id, clusters in homes.groupBy("query_id").agg(F.collect_list("cluster")).collect():
-        appeal = centroids @ vectors[query_id]
-        ranks += [np.count_nonzero(appeal >= appeal[cluster]) for cluster in clusters]
-    return int(np.quantile(ranks, recall, method="higher"))
-
-
-def _best_clusters(
-    queries: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, n: int
-) -> np.ndarray:
-    """For each query, the ``n`` non-empty clusters whose centroids it scores highest, in order."""
-    dislike = np.where(sizes > 0, -(queries @ centroids.T), np.inf)
-    n = min(n, np.count_nonzero(sizes))
-    best = np.argpartition(dislike, n - 1, axis=1)[:, :n]
-    return np.take_along_axis(best, np.take_along_axis(dislike, best, 1).argsort(axis=1), 1)
-
-
-def _in_steps(matrix: np.ndarray, n_columns: int) -> list[np.ndarray]:
-    """Split rows so that their product with ``n_columns`` columns stays small."""
-    return np.array_split(matrix, max(1, len(matrix) * n_columns // WORKING_SET))
+    queries, items = split_into_blocks(queries, items, "cluster", "id", "id")
+    met = apply_to_groups(queries, items, ["cluster", "block"], winners, WINNERS)
+    return apply_by_key(met, "id", tile_count(met, n_meetings, 4 * ranking.n), merge, CANDIDATES)

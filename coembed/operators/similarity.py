@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import vectors
+from coembed.operators.parameters import PARAMETERS
 from coembed.operators.row_matrix import unit_vectors
 from coembed.operators.search import Ranking, approximate_search, best_candidates, exact_search
+from coembed.plans.lineage import checkpoint
 from coembed.settings import DEFAULTS
 
 # Cosines that agree to this many decimals tie, and the lower id wins.
@@ -30,7 +32,7 @@ def related_words(
     words: DataFrame, dim: int, n: int, recall: float = DEFAULT_RECALL, seed: int = DEFAULTS.seed
 ) -> DataFrame:
     """For every word, about the ``n`` other words closest by cosine. The cosines are exact."""
-    units = unit_vectors(words)
+    units = checkpoint(unit_vectors(words.repartition("id")))
     ranking = Ranking(dim, n + 1, COSINE_DECIMALS)
     return _other_words(approximate_search(units, units, ranking, recall, seed), n)
 
@@ -66,6 +68,7 @@ def top_contexts(
     model: DataFrame, dim: int, n: int, recall: float = DEFAULT_RECALL, seed: int = DEFAULTS.seed
 ) -> DataFrame:
     """For every word, about the ``n`` contexts that it scores highest. The scores are exact."""
+    model = checkpoint(model.select("id", *PARAMETERS).repartition("id"))
     # With the biases appended like this, a pair's score is one dot product.
     words = model.selectExpr("id", "concat(w, array(b, 1D)) AS vec")
     contexts = model.selectExpr("id", "concat(wc, array(1D, bc)) AS vec")

@@ -63,3 +63,14 @@ def apply_to_groups(
     # Fresh columns keep Spark from taking two tables of common descent for an ambiguous self-join.
     right = right.toDF(*right.columns)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(kernel, schema)
+
+
+def apply_by_key(
+    frame: DataFrame, key: str, n_shares: int, kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``kernel`` on each of ``n_shares`` even shares of the keys, with all their rows.
+
+    It sees many small keys at once, which is far cheaper than a call for each.
+    """
+    shared = frame.selectExpr("*", f"{draws.slot('share', n_shares, key)} AS share")
+    return shared.repartitionById(n_shares, "share").groupBy("share").applyInArrow(kernel, schema)

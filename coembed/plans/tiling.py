@@ -34,9 +34,7 @@ class Tiles:
         for the array of all tiles that an id may occur in, or None to record where it does occur.
         """
         self.n_tiles = n_tiles
-        self.cells = (
-            self._by_tile(cells).sortWithinPartitions("tile", order, OTHER_SIDE[order]).persist()
-        )
+        self.cells = self._by_tile(cells).sortWithinPartitions(order).persist()
         # Later plans can rely on the partitioning of the cache only once it is filled.
         self.cells.count()
         self._reach = reach
@@ -120,8 +118,10 @@ def _line(key: str, n_lines: int, parts: str) -> str:
 
 
 def tile_count(cells: DataFrame, n_cells: int, dim: int) -> int:
-    """Enough tiles to keep every core busy and every tile within ``TILE_BYTES``."""
+    """Enough tiles to keep every tile within ``TILE_BYTES`` and every core busy to the end."""
     cores = cells.sparkSession.sparkContext.defaultParallelism
     bytes_per_cell = 8 * (dim + 8)
     to_fit = math.ceil(n_cells * bytes_per_cell / TILE_BYTES.of(cells))
+    if to_fit > cores:
+        return cores * math.ceil(to_fit / cores)
     return max(1, to_fit, min(cores, n_cells // MIN_TILE_CELLS))

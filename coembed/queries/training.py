@@ -38,6 +38,11 @@ def train_from_table(spark: SparkSession, data_dir: str, output: str | None = No
     return run.beside_random_start(settings)
 
 
+def cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost before each of three iterations on all cells, from standard-normal vectors."""
+    return train(Inputs(spark, data_dir).cells()).cost_history()
+
+
 def resume_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the saved model for three more iterations, and save and return the new state."""
     inputs = Inputs(spark, data_dir)

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coembed.functions import draws
 from coembed.functions.batches import padded_groups, to_matrix, to_vectors
 from coembed.operators.adagrad import apply_gradients
 from coembed.operators.entries import IS_USABLE, weighted_cells
 from coembed.operators.parameters import MODEL_COLUMNS, PARAMETERS, STATE, warm_start
+from coembed.plans.blocks import apply_by_key
 from coembed.plans.lineage import LoopCheckpoints, checkpoint, checkpoint_counted
 from coembed.plans.lookup import attach
 from coembed.plans.skew import HotKeys
@@ -60,13 +60,11 @@ def _links(triples: DataFrame, model: DataFrame, new_ids: DataFrame) -> DataFram
 def _fit_in_tasks(
     links: DataFrame, n_links: int, start: DataFrame, settings: Settings
 ) -> DataFrame:
-    share = draws.slot("fold in", tile_count(links, n_links, settings.dim), "id")
-    learned = (
-        weighted_cells(links, settings)
-        .selectExpr(f"{share} AS share", "id", "is_word", "vec", "f", "bias + neg_log_x AS offset")
-        .groupBy("share")
-        .applyInArrow(lambda rows: _descend(rows, settings), MODEL_SCHEMA)
+    weighted = weighted_cells(links, settings).selectExpr(
+        "id", "is_word", "vec", "f", "bias + neg_log_x AS offset"
     )
+    n_shares = tile_count(links, n_links, settings.dim)
+    learned = apply_by_key(weighted, "id", n_shares, lambda t: _descend(t, settings), MODEL_SCHEMA)
     return (
         start.alias("start")
         .join(learned.alias("learned"), "id", "left")

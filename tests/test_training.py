@@ -3,7 +3,6 @@
 import logging
 import math
 
-import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
@@ -13,6 +12,7 @@ from coembed.operators.parameters import STATE, init_model
 from coembed.queries import training
 from coembed.queries.common_sql import IN_VOCABULARY
 from coembed.queries.inputs import Inputs
+from coembed.sources.tables import small_table
 from coembed.training import experiments, schedules
 from coembed.training.least_squares import fit_least_squares
 from coembed.training.restartable import train_restartable
@@ -42,6 +42,15 @@ def test_training_from_a_table_follows_from_its_start(spark, awkward_dir, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == n_unfit > 0
 
 
+def test_cost_history_starts_from_the_seeded_draws_and_falls(spark, awkward_dir):
+    cells = plain_model.load_cells(awkward_dir)
+    ids = small_table(spark, list({(key,) for pair in cells for key in pair}), "id bigint")
+    start = plain_model.by_id(init_model(ids).toArrow())
+    costs = [plain_model.cost(plain_model.train(start, cells, n), cells) for n in range(3)]
+    assert_allclose(tuples(training.cost_history(spark, awkward_dir)), list(enumerate(costs, 1)))
+    assert costs == sorted(costs, reverse=True)
+
+
 def test_parts_and_suppliers_with_equal_numbers_are_unrelated(spark, awkward_dir):
     rows = training.train_item_vectors(spark, awkward_dir).collect()
     orders = """SELECT l_partkey, l_suppkey, sum(l_quantity) FROM lineitem
