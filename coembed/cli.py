@@ -14,6 +14,7 @@ from coembed.jobs import ingest, train
 from coembed.queries import algebra, counts, lookups, models, scoring, training, updates
 from coembed.session import build_session
 from coembed.settings import DEFAULTS, RULES, STARTS, Settings
+from coembed.sources import triples
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    full, trial, load = command("train", _train), command("trial", _trial), command("ingest", _ingest)
-    for reader in (full, trial, load):
+    full, trial = command("train", _train), command("trial", _trial)
+    for reader in (full, trial, command("ingest", _ingest), command("audit", _audit)):
         reader.add_argument("input", help="text files with one triple 'i j x' per line")
         reader.add_argument("output", help="folder for the results")
     for learner in (full, trial):
@@ -66,13 +67,14 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("data_dir", help="folder with the Parquet tables")
+    run.add_argument("--output", help="folder for the files of a job that writes some")
     run.add_argument("--result", help="write the result here as Parquet instead of showing its top")
     return parser
 
 
 def _train(arguments: argparse.Namespace) -> None:
     """train on text triple files and save the model"""
-    settings = Settings(**{field.name: getattr(arguments, field.name) for field in fields(Settings)})
+    settings = Settings(*(getattr(arguments, field.name) for field in fields(Settings)))
     paths = arguments.input, arguments.output
     train.train_from_file(build_session(), *paths, settings, arguments.vocab_size, arguments.sample)
 
@@ -89,6 +91,13 @@ def _ingest(arguments: argparse.Namespace) -> None:
     ingest.ingest_triple_files(build_session(), arguments.input, arguments.output)
 
 
+def _audit(arguments: argparse.Namespace) -> None:
+    """report the faults and the column types of each text triple file"""
+    lines = triples.read_numbered_lines(build_session(), arguments.input)
+    triples.file_faults(lines).write.parquet(f"{arguments.output}/faults")
+    triples.infer_schemas(lines).write.parquet(f"{arguments.output}/schemas")
+
+
 def _list(_: argparse.Namespace) -> None:
     """list the ready-made jobs over a data folder"""
     for name, job in ready_made_jobs().items():
@@ -97,7 +106,11 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """run one ready-made job"""
-    result = ready_made_jobs()[arguments.job](build_session(), arguments.data_dir)
+    job = ready_made_jobs()[arguments.job]
+    options = {"output": arguments.output} if arguments.output else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{arguments.job} writes no files of its own; use --result")
+    result = job(build_session(), arguments.data_dir, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
     else:

@@ -8,6 +8,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def steady(value: float) -> float:
+    """``value`` without the last digits, in which a distributed sum varies from run to run."""
+    return float(f"{value:.6e}")
+
+
 def is_finite(value: str) -> str:
     """True unless ``value`` is infinite or NaN, which Spark orders above infinity."""
     return f"({value} > double('-inf') AND {value} < double('inf'))"

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 INTEGER = r"[+-]?[0-9]++"
 NUMBER = rf"(?:{INTEGER}(?:[.][0-9]++)?(?:[eE]{INTEGER})?|NaN|-?Infinity)"
-TRIPLE = f"{INTEGER} {INTEGER} {NUMBER}"
 
 
 def matches(text: str, pattern: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from coembed.functions.scalars import double
+from coembed.functions.scalars import double, is_finite
 
 UNROLL_LIMIT = 16
 
@@ -55,16 +55,15 @@ def unit(vector: str) -> str:
 
 def is_nonzero(vector: str) -> str:
     """True if some component differs from 0."""
-    return f"(array_max({vector}) > 0 OR array_min({vector}) < 0)"
+    return f"exists({vector}, _v -> _v != 0)"
 
 
-def all_finite(vector: str) -> str:
-    """True if the vector exists and has no null, NaN or infinite component; never null."""
-    # array_contains gives null rather than false when the array holds a null.
-    found = (f"array_contains({vector}, float('{odd}'))" for odd in ("nan", "inf", "-inf"))
-    return f"(({' OR '.join(found)}) IS FALSE)"
+def all_finite(vector: str, at_least: float | None = None) -> str:
+    """True if the vector exists and its components are finite, and ``at_least``; never null."""
+    is_large = "true" if at_least is None else f"_v >= {double(at_least)}"
+    return f"(forall({vector}, _v -> {is_finite('_v')} AND {is_large}) IS TRUE)"
 
 
-def is_usable(vector: str, dim: int) -> str:
-    """True if the vector has exactly ``dim`` finite components; never null."""
-    return f"({all_finite(vector)} AND size({vector}) = {dim})"
+def is_usable(vector: str, dim: int, at_least: float | None = None) -> str:
+    """True if the vector has exactly ``dim`` components and is :func:`all_finite`; never null."""
+    return f"({all_finite(vector, at_least)} AND size({vector}) = {dim})"

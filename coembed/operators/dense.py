@@ -18,6 +18,7 @@ from coembed.operators.audits import require_square
 from coembed.operators.entries import sum_cells, weighted_cells
 from coembed.operators.objective import CONTEXT_SIDE, WORD_SIDE, pair_costs, with_fit
 from coembed.operators.row_matrix import moments
+from coembed.plans.lineage import checkpoint
 from coembed.plans.lookup import attach, measure
 from coembed.plans.ordering import top_per_group
 from coembed.plans.parallel import together
@@ -68,7 +69,7 @@ def residual_row_sums(
     contexts follow from theirs. The word's cells then correct for their log terms. The work grows
     with the number of words plus the number of cells.
     """
-    dim = settings.dim
+    dim, model = settings.dim, checkpoint(model.select("id", *WORD_SIDE, *CONTEXT_SIDE))
     _, contexts, fitted = together(
         model.sparkSession,
         lambda: require_square(model, dim),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import draws, vectors
-from coembed.functions.scalars import double
+from coembed.functions.scalars import double, steady
 from coembed.operators.entries import weighted_cells
 from coembed.operators.objective import pair_costs
 from coembed.plans.lineage import checkpoint
@@ -101,6 +101,4 @@ def _chance_line(n_cells: int, guess_sum: float | None) -> tuple[float, float]:
     n_wanted = SAMPLE_MARGIN * min(MAX_SAMPLE, max(MIN_SAMPLE, SAMPLE_SHARE * n_cells))
     if not guess_sum:
         return n_wanted / n_cells, 0.0
-    # The last digits of a distributed sum vary from run to run, and the sample must not.
-    steady_sum = float(f"{guess_sum:.4e}")
-    return EVEN_SHARE * n_wanted / n_cells, (1 - EVEN_SHARE) * n_wanted / steady_sum
+    return EVEN_SHARE * n_wanted / n_cells, (1 - EVEN_SHARE) * n_wanted / steady(guess_sum)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coembed.functions import draws
 from coembed.functions.scalars import count_weight, in_id_range, is_count, is_finite, neg_log_count
-from coembed.plans.lookup import attach_pairs
+from coembed.plans.lookup import mark_known_pairs
 from coembed.settings import DEFAULTS, Settings
 
 HAS_IDS = "(i IS NOT NULL AND j IS NOT NULL)"
@@ -31,7 +31,7 @@ def daily_cells(triples: DataFrame) -> DataFrame:
 
 def cells_among(cells: DataFrame, ids: DataFrame) -> DataFrame:
     """Keep the cells whose word and context are both among ``ids``."""
-    return attach_pairs(cells, ids)
+    return mark_known_pairs(cells, ids).where("is_known").drop("is_known")
 
 
 def weighted_cells(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,9 +87,7 @@ def validate_entries(triples: DataFrame, ids: DataFrame) -> DataFrame:
         WHEN x <= 0 THEN 'count_not_positive'
         WHEN NOT ({in_id_range("i", vocab_size)} AND {in_id_range("j", vocab_size)})
             THEN 'id_out_of_range'
-        WHEN i_known AND j_known THEN 'accepted'
+        WHEN is_known THEN 'accepted'
         ELSE 'id_unknown' END"""
-    looked_up = attach_pairs(
-        triples, ids, ["true AS i_known"], ["true AS j_known"], how="left", repeats=True
-    )
+    looked_up = mark_known_pairs(triples, ids, repeats=True)
     return looked_up.selectExpr(*triples.columns, f"{status} AS status")

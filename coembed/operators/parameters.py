@@ -110,8 +110,7 @@ def _start_state(w: str, wc: str, dim: int) -> dict[str, str]:
 def _is_sound(dim: int) -> str:
     tests = []
     for name in VECTORS:
-        tests += [vectors.is_usable(name, dim), vectors.is_usable(f"{name}_acc", dim)]
-        tests += [f"array_min({name}_acc) >= 1"]
+        tests += [vectors.is_usable(name, dim), vectors.is_usable(f"{name}_acc", dim, at_least=1)]
     for name in BIASES:
         tests += [is_finite(name), is_finite(f"{name}_acc"), f"{name}_acc >= 1"]
     return f"(({' AND '.join(tests)}) IS TRUE)"

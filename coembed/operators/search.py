@@ -8,7 +8,6 @@ then ranks them, after the caller has had the chance to strike some out.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -17,31 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coembed.functions.batches import in_steps, positions, to_matrix, to_vectors
-from coembed.operators.clustering import draw_vectors, fit_centroids, with_cluster
+from coembed.functions.batches import in_steps, to_matrix, to_vectors
 from coembed.plans.blocks import apply_by_key, apply_to_groups, split_into_blocks
 from coembed.plans.limits import BLOCK_ROWS
-from coembed.plans.lineage import checkpoint, checkpoint_counted
+from coembed.plans.lineage import checkpoint_counted
 from coembed.plans.ordering import top_per_group
-from coembed.plans.parallel import together
 from coembed.plans.tiling import tile_count
-from coembed.sources.tables import small_table
-
-log = logging.getLogger(__name__)
 
 CANDIDATES = "query_id bigint, item_id bigint, score double, rank_key double"
 WINNERS = "id bigint, items array<bigint>, scores array<double>"
 
-# Bounds the centroids that every task holds. Larger clusters are searched in more blocks.
-MAX_CLUSTERS = 1 << 16
-# The queries that are answered exactly to learn how many clusters a query has to visit.
-TRIAL_QUERIES = 400
-# The cluster of the favorite items, and the share of all places that they must take to get one.
-FAVORITES = -1
-FAVORITES_MIN_SHARE = 0.5
-
 
 @dataclass(frozen=True)
 class Ranking:
@@ -64,7 +49,8 @@ class Ranking:
         for rows, columns in self._shortlists(left, right):
             # Summed in a fixed order, unlike a matrix product, so that equal vectors tie exactly.
             scores = sum(left[rows, k] * right[columns, k] for k in range(self.dim))
-            found.append(self.keep_best(self.candidates(query_ids[rows], item_ids[columns], scores)))
+            shortlist = self.candidates(query_ids[rows], item_ids[columns], scores)
+            found.append(self.keep_best(shortlist))
         return pa.concat_tables(found)
 
     def keep_best(self, candidates: pa.Table) -> pa.Table:
@@ -101,111 +87,13 @@ def exact_search(queries: DataFrame, items: DataFrame, ranking: Ranking) -> Data
     limit = BLOCK_ROWS.of(queries)
     few = queries.select("id", "vec").limit(limit + 1).toArrow()
     if len(few) <= limit:
-        return _scan_items(few, items, ranking)
+        return scan_items(few, items, ranking)
     queries, n_queries = checkpoint_counted(queries.selectExpr("*", "0 AS cluster"))
     items, n_items = checkpoint_counted(items.selectExpr("*", "0 AS cluster"))
-    return _search_clusters(queries, items, ranking, n_queries * math.ceil(n_items / limit))
-
-
-def approximate_search(
-    queries: DataFrame, items: DataFrame, ranking: Ranking, recall: float, seed: int
-) -> DataFrame:
-    """Candidates that include about the share ``recall`` of all queries' best items.
+    return search_clusters(queries, items, ranking, n_queries * math.ceil(n_items / limit))
 
-    The items are clustered, and a query visits only the clusters whose centroids it scores highest.
-    How many that takes depends on the data, so it is measured on a sample of the queries. Every
-    query visits enough clusters to get ``ranking.n`` candidates, if there are as many items.
-    Both tables are read more than once.
-    """
-    spark = items.sparkSession
-    # Of many equal vectors only those with the lowest ids can win, and no centroid can part them.
-    contenders = top_per_group(items, "xxhash64(vec)", "id", ranking.n).select("id", "vec")
-    items, n_items = checkpoint_counted(contenders)
-    trial = draw_vectors(queries, TRIAL_QUERIES, seed, "trial")
-    if not n_items or not len(trial):
-        return small_table(spark, [], CANDIDATES)
-    n_clusters = min(MAX_CLUSTERS, math.isqrt(2 * n_items))
-    centroids = fit_centroids(items, n_items, n_clusters, ranking.dim, seed)
-    items = checkpoint(with_cluster(items, centroids))
-    itinerary = _plan_visits(trial, items, centroids, ranking, recall)
-    log.info("each query visits %d of %d clusters", itinerary.n_visits, n_clusters)
-
-    visits = F.arrow_udf(lambda batch: itinerary.visits(batch, ranking.n), "array<int>")
-    routed, n_queries = checkpoint_counted(queries.withColumn("clusters", visits("vec")))
-    clusters = "clusters"
-    if itinerary.favorites:
-        clusters = f"array_append(clusters, {FAVORITES})"
-        is_favorite = f"id IN ({', '.join(map(str, itinerary.favorites))})"
-        items = items.selectExpr("id", "vec", f"IF({is_favorite}, {FAVORITES}, cluster) AS cluster")
-    visitors = routed.selectExpr("id", "vec", f"explode({clusters}) AS cluster")
-    return _search_clusters(visitors, items, ranking, n_queries * (itinerary.n_visits + 1))
-
-
-@dataclass(frozen=True)
-class _Itinerary:
-    """Which clusters a query visits.
-
-    Attributes:
-        sizes: The number of items in each cluster, not counting the favorites.
-        n_visits: How many of its best clusters a query visits at least.
-        favorites: A few items that win most places, such as contexts with a large bias, if there
-            are any. They form a cluster of their own, which every query visits as well.
-    """
 
-    centroids: np.ndarray
-    sizes: np.ndarray
-    n_visits: int
-    favorites: list[int]
-
-    def visits(self, queries: pa.Array, n_wanted: int) -> pa.Array:
-        """Each query's best non-empty clusters, and more until they hold ``n_wanted`` items."""
-        n = min(max(self.n_visits, n_wanted), len(self.sizes))
-        chosen = []
-        for block in in_steps(to_matrix(queries, self.centroids.shape[1]), len(self.sizes)):
-            dislike = np.where(self.sizes > 0, -(block @ self.centroids.T), np.inf)
-            best = np.argpartition(dislike, n - 1, axis=1)[:, :n]
-            best = np.take_along_axis(best, np.take_along_axis(dislike, best, 1).argsort(axis=1), 1)
-            n_before = len(self.favorites) + np.cumsum(self.sizes[best], axis=1) - self.sizes[best]
-            wanted = (np.arange(n) < self.n_visits) | (n_before < n_wanted)
-            ends = np.r_[0, np.cumsum(wanted.sum(axis=1))].astype(np.int32)
-            chosen.append(pa.ListArray.from_arrays(ends, best[wanted].astype(np.int32)))
-        return pa.concat_arrays(chosen)
-
-
-def _plan_visits(
-    trial: pa.Table, items: DataFrame, centroids: np.ndarray, ranking: Ranking, recall: float
-) -> _Itinerary:
-    """Answer the trial queries exactly, and see how few clusters hold ``recall`` of the answers."""
-    best = best_candidates(_scan_items(trial, items, ranking), ranking.n)
-    homes = items.join(F.broadcast(best.selectExpr("query_id", "item_id AS id")), "id")
-    answers, counts = together(
-        items.sparkSession,
-        homes.select("query_id", "id", "cluster").toArrow,
-        items.groupBy("cluster").count().toArrow,
-    )
-    sizes = np.bincount(counts["cluster"], counts["count"], len(centroids))
-    item_ids, clusters = answers["id"].to_numpy(), answers["cluster"].to_numpy()
-
-    askers = positions(answers["query_id"], trial["id"])
-    visits_needed = np.zeros(len(answers), dtype=np.int64)
-    for asker, query in enumerate(to_matrix(trial["vec"], ranking.dim)):
-        appeal, asked = centroids @ query, askers == asker
-        visits_needed[asked] = (appeal >= appeal[clusters[asked], None]).sum(axis=1)
-
-    winners, first, at, wins = np.unique_all(item_ids)
-    # There are at most two clusters' worth of favorites, and each has won more than once.
-    bar = np.sort(wins)[::-1][2 * int(sizes.mean()) :].max(initial=1)
-    # An answer counts as found only if its item would be a favorite without it.
-    is_found = wins[at] - 1 > bar
-    is_favorite = (wins > bar) & (is_found.mean() >= FAVORITES_MIN_SHARE)
-    if is_favorite.any():
-        visits_needed[is_found] = 0
-        np.subtract.at(sizes, clusters[first[is_favorite]], 1)
-    n_visits = max(1, int(np.quantile(visits_needed, recall, method="higher")))
-    return _Itinerary(centroids, sizes, n_visits, winners[is_favorite].tolist())
-
-
-def _scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFrame:
+def scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFrame:
     """Compare a bounded table of queries with each partition of the items."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +106,7 @@ def _scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFr
     return items.select("id", "vec").mapInArrow(scan, CANDIDATES)
 
 
-def _search_clusters(
+def search_clusters(
     queries: DataFrame, items: DataFrame, ranking: Ranking, n_meetings: int
 ) -> DataFrame:
     """Compare the queries and the items that share a ``cluster``, in blocks of bounded size.

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import vectors
+from coembed.operators.approximate import approximate_search
 from coembed.operators.parameters import PARAMETERS
 from coembed.operators.row_matrix import unit_vectors
-from coembed.operators.search import Ranking, approximate_search, best_candidates, exact_search
+from coembed.operators.search import Ranking, best_candidates, exact_search
 from coembed.plans.lineage import checkpoint
 from coembed.settings import DEFAULTS
 

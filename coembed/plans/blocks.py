@@ -59,7 +59,7 @@ def split_into_blocks(
 def apply_to_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str
 ) -> DataFrame:
-    """Run ``kernel`` on the left and the right rows of each group, which must be of bounded size."""
+    """Run ``kernel`` on the left and the right rows of each group, whose size is bounded."""
     # Fresh columns keep Spark from taking two tables of common descent for an ambiguous self-join.
     right = right.toDF(*right.columns)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(kernel, schema)

@@ -21,6 +21,7 @@ from coembed.plans.skew import HotKeys
 HOT_KEY_SAMPLE = 0.02
 # What a row takes in a hash table besides its values.
 ROW_OVERHEAD_BYTES = 32
+ID_BYTES = ROW_OVERHEAD_BYTES + 16
 
 
 class Size(NamedTuple):
@@ -43,9 +44,10 @@ def attach(
 
     ``table`` must have few rows per key. Pass its ``size`` if it has been measured already.
     """
-    if (size or measure(table)).n_bytes <= BROADCAST_BYTES.of(rows):
+    size = size or measure(table)
+    if size.n_bytes <= BROADCAST_BYTES.of(rows):
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how, HotKeys.find(rows, [key]))
+    return _salted_join(rows, table, key, how, size, HotKeys.find(rows, [key]))
 
 
 def attach_pairs(
@@ -55,6 +57,7 @@ def attach_pairs(
     context_columns: Sequence[str] = (),
     how: str = "inner",
     repeats: bool = False,
+    size: Size | None = None,
 ) -> DataFrame:
     """Look up both ids of each pair ``(i, j)`` in a table with one row per ``id``.
 
@@ -64,21 +67,43 @@ def attach_pairs(
         how: ``"inner"`` drops the pairs with an id that the table lacks; ``"left"`` keeps them.
         repeats: Whether a pair may recur very often. If not, hot ids are told from a sample of the
             pairs, which Spark draws before any aggregation that produces them.
+        size: The size of the looked-up columns, if it has been measured already.
     """
     words = table.selectExpr("id AS i", *word_columns)
     contexts = table.selectExpr("id AS j", *context_columns)
-    size = measure(table.selectExpr("id", *word_columns, *context_columns))
+    size = size or measure(table.selectExpr("id", *word_columns, *context_columns))
     if size.n_bytes <= BROADCAST_BYTES.of(pairs):
         joined = pairs.join(F.broadcast(words), "i", how).join(F.broadcast(contexts), "j", how)
     else:
         share = 1.0 if repeats else HOT_KEY_SAMPLE
         counted = pairs.where(f"{draws.uniform(0, 'hot keys', 'i', 'j')} < {share}D")
         hot = HotKeys.find(counted, ["i", "j"], share)
-        joined = _salted_join(_salted_join(pairs, words, "i", how, hot), contexts, "j", how, hot)
+        joined = _salted_join(pairs, words, "i", how, size, hot)
+        joined = _salted_join(joined, contexts, "j", how, size, hot)
     return joined.selectExpr(*pairs.columns, *words.columns[1:], *contexts.columns[1:])
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
+def mark_known_pairs(pairs: DataFrame, ids: DataFrame, repeats: bool = False) -> DataFrame:
+    """Add ``is_known``: whether both ``i`` and ``j`` are among the distinct ``ids``.
+
+    Ids usually fill their range but for a few gaps. Where they are too many to broadcast, the
+    gaps are looked up instead, which mostly still spares the pairs their shuffles.
+    """
+    low, high, n_ids = ids.selectExpr("nvl(min(id), 1)", "nvl(max(id), 0)", "count(1)").collect()[0]
+    n_listed, is_known = n_ids, "i_listed AND j_listed"
+    if n_ids * ID_BYTES > BROADCAST_BYTES.of(ids) and high - low < 2 * n_ids:
+        ids = ids.sparkSession.range(low, high).join(ids, "id", "left_anti")
+        n_listed = high - low + 1 - n_ids
+        tests = (f"{key} BETWEEN {low} AND {high} AND {key}_listed IS NULL" for key in ("i", "j"))
+        is_known = " AND ".join(tests)
+    flags = ["true AS i_listed"], ["true AS j_listed"]
+    marked = attach_pairs(pairs, ids, *flags, "left", repeats, Size(n_listed, n_listed * ID_BYTES))
+    return marked.selectExpr(*pairs.columns, f"({is_known}) IS TRUE AS is_known")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, size: Size, hot: HotKeys
+) -> DataFrame:
     # Salting by source partition spreads even identical rows, and a retried task repeats it.
     salted = hot.mark(rows, key, "_copies").selectExpr(
         *rows.columns, "pmod(spark_partition_id(), _copies) AS _salt"
@@ -86,7 +111,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: Hot
     copies = hot.mark(table, key, "_copies").selectExpr(
         *table.columns, "explode(sequence(0, _copies - 1)) AS _salt"
     )
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    # Hashing saves sorting the rows, but only a merge join can spill.
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    method = "shuffle_hash" if size.n_bytes <= n_partitions * BROADCAST_BYTES.of(rows) else "merge"
+    return salted.join(copies.hint(method), [key, "_salt"], how).drop("_salt")
 
 
 def _field_bytes(field: StructField) -> str:

@@ -124,4 +124,5 @@ def tile_count(cells: DataFrame, n_cells: int, dim: int) -> int:
     to_fit = math.ceil(n_cells * bytes_per_cell / TILE_BYTES.of(cells))
     if to_fit > cores:
         return cores * math.ceil(to_fit / cores)
-    return max(1, to_fit, min(cores, n_cells // MIN_TILE_CELLS))
+    # Spark would shuffle a single partition anew for each join.
+    return max(2, to_fit, min(cores, n_cells // MIN_TILE_CELLS))

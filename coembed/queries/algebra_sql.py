@@ -33,7 +33,9 @@ SELECT i, j, coalesce(l.val, 0) + coalesce(r.val, 0) AS val
 FROM {_LEFT} l FULL JOIN {_RIGHT} r USING (i, j)
 """
 
-MATRIX_ELEMENTWISE = f"SELECT i, j, l.val * r.val AS val FROM {_LEFT} l JOIN {_RIGHT} r USING (i, j)"
+MATRIX_ELEMENTWISE = f"""
+SELECT i, j, l.val * r.val AS val FROM {_LEFT} l JOIN {_RIGHT} r USING (i, j)
+"""
 
 MATRIX_MULTIPLY = f"""
 SELECT l.i, r.j, sum(l.val * r.val) AS val FROM {_LEFT} l JOIN {_RIGHT} r ON l.j = r.i GROUP BY ALL

@@ -1,4 +1,7 @@
-"""DuckDB expressions and named subqueries that the other SQL modules build on."""
+"""DuckDB expressions and named subqueries that the other SQL modules build on.
+
+This SQL states results by brute force, for tests on small tables. It never runs on Spark.
+"""
 
 INTEGER = "[+-]?[0-9]+"
 NUMBER = f"{INTEGER}([.][0-9]+)?([eE]{INTEGER})?|NaN|-?Infinity"
@@ -43,7 +46,9 @@ WIDE_VECTORS = """wide AS (
     SELECT id, vec::DOUBLE[] AS vec FROM word_vectors
     WHERE len(vec) = 32 AND len([v FOR v IN vec IF isfinite(v)]) = 32
 ),
-components AS (SELECT id, (generate_subscripts(vec, 1) - 1)::INT AS k, unnest(vec) AS v FROM wide)"""
+components AS (
+    SELECT id, (generate_subscripts(vec, 1) - 1)::INT AS k, unnest(vec) AS v FROM wide
+)"""
 
 PARSED_LINES = f"""parsed AS (
     SELECT file_id, line_no, coalesce(raw_line, '') = '' AS is_blank,

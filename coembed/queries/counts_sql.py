@@ -12,7 +12,9 @@ from coembed.queries.common_sql import (
     WEIGHT,
 )
 
-TYPED_ENTRIES = f"WITH {PARSED_LINES} SELECT file_id, line_no, i, j, x FROM parsed WHERE NOT is_blank"
+TYPED_ENTRIES = f"""
+WITH {PARSED_LINES} SELECT file_id, line_no, i, j, x FROM parsed WHERE NOT is_blank
+"""
 
 
 def _field_type(field: str) -> str:

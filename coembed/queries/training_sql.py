@@ -7,13 +7,13 @@ from coembed.queries.common_sql import CELLS, IN_VOCABULARY, MODEL, USABLE, WEIG
 from coembed.queries.updates_sql import SAVED_STATE, fit_sql, update_sql
 
 _PARAMETERS = "id, k, w, wc, b, bc"
-_FRESH = ", ".join(
-    ["0::DOUBLE AS b", "0::DOUBLE AS bc", *(f"1::DOUBLE AS {p}_acc" for p in ("w", "wc", "b", "bc"))]
-)
+_FRESH = """0::DOUBLE AS b, 0::DOUBLE AS bc,
+    1::DOUBLE AS w_acc, 1::DOUBLE AS wc_acc, 1::DOUBLE AS b_acc, 1::DOUBLE AS bc_acc"""
 
 
 def _iterations(count: int, cells: str = "cells", weight: str = WEIGHT, **update) -> str:
-    return ", ".join(f"{fit_sql(n, cells, weight)}, {update_sql(n, **update)}" for n in range(count))
+    steps = (f"{fit_sql(n, cells, weight)}, {update_sql(n, **update)}" for n in range(count))
+    return ", ".join(steps)
 
 
 def _costs(updates: int, rule: str = "standard") -> str:

@@ -17,4 +17,5 @@ OPTIONS = {
 
 def build_session(name: str = "coembed", options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and all else are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=OPTIONS | dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=OPTIONS | dict(options or {}))
+    return builder.getOrCreate()

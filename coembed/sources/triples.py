@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from coembed.functions import text
 from coembed.functions.scalars import is_finite
+from coembed.plans.lineage import checkpoint
+from coembed.plans.lookup import attach
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +49,30 @@ def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFram
     return lines.selectExpr(f"string({file_id}) AS file_id", "value AS raw_line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Read lines with their file's path and their ``line_no`` from 1.
+
+    A large file is still read in splits by many tasks; each split's lines are counted first.
+    """
+    lines = checkpoint(
+        spark.read.text(path, lineSep=line_end).selectExpr(
+            "_metadata.file_path AS file_id",
+            "_metadata.file_block_start AS first_byte",
+            "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+            "monotonically_increasing_id() AS serial",
+            "value AS raw_line",
+        )
+    )
+    earlier_lines = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY first_byte) - n_lines"
+    shifts = (
+        lines.groupBy("file_id", "first_byte", "split")
+        .agg(F.expr("count(1) AS n_lines"), F.expr("min(serial) AS first_serial"))
+        .selectExpr("split", f"{earlier_lines} - first_serial + 1 AS shift")
+    )
+    numbered = attach(lines, checkpoint(shifts), "split")
+    return numbered.selectExpr("file_id", "serial + shift AS line_no", "raw_line")
+
+
 def watch_lines(
     spark: SparkSession, path: str, files_per_batch: int | None = None, line_end: str = "\n"
 ) -> DataFrame:

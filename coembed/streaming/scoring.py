@@ -46,4 +46,5 @@ class PairScorer(StreamJob):
         answered = self.read().where(f"request_id BETWEEN {span['first']} AND {span['last']}")
         fresh = requests.join(answered.select("request_id"), "request_id", "left_anti")
         scored = with_score(with_parameters(fresh, self.model, "left", repeats=True), self.dim)
-        return self._answers.upsert(scored.selectExpr(*fresh.columns, f"{STATUS} AS status", "score"))
+        answers = scored.selectExpr(*fresh.columns, f"{STATUS} AS status", "score")
+        return self._answers.upsert(answers)

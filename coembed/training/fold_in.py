@@ -43,7 +43,8 @@ def fold_in(triples: DataFrame, model: DataFrame, ids: DataFrame, settings: Sett
     fitted = _fit_in_tasks(links.where("parts = 1"), n_links, start("parts = 1"), settings)
     if not hot:
         return fitted
-    return fitted.union(_fit_in_passes(links.where("parts > 1"), model, start("parts > 1"), settings))
+    hot_fitted = _fit_in_passes(links.where("parts > 1"), model, start("parts > 1"), settings)
+    return fitted.union(hot_fitted)
 
 
 def _links(triples: DataFrame, model: DataFrame, new_ids: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def _descend(links: pa.Table, settings: Settings) -> pa.Table:
     features = np.c_[to_matrix(links["vec"], dim), np.ones(len(links))]
     weights, offsets = links["f"].to_numpy(), links["offset"].to_numpy()
     for rows, filled in padded_groups(side_at, dim + 1):
-        at, seen, f, offset = side_at[rows[:, 0]], features[rows], weights[rows] * filled, offsets[rows]
+        at, seen = side_at[rows[:, 0]], features[rows]
+        f, offset = weights[rows] * filled, offsets[rows]
         for _ in range(settings.iterations):
             gradient = np.vecmat(f * (np.matvec(seen, values[at]) + offset), seen)
             accumulators[at] += gradient * gradient
@@ -102,5 +104,6 @@ def _descend(links: pa.Table, settings: Settings) -> pa.Table:
     columns = {"id": ids}
     for suffix, state in (("", values), ("_acc", accumulators)):
         for vector, bias, side in (("w", "b", state[0::2]), ("wc", "bc", state[1::2])):
-            columns[vector + suffix], columns[bias + suffix] = to_vectors(side[:, :dim]), side[:, dim]
+            columns[vector + suffix] = to_vectors(side[:, :dim])
+            columns[bias + suffix] = side[:, dim]
     return pa.table(columns)

@@ -23,7 +23,6 @@ LARGE_TABLE_OPTIONS = {
 def spark():
     options = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

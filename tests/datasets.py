@@ -1,4 +1,4 @@
-"""Small data folders built by the tests. All of their content, corrupt text included, is made up."""
+"""Small data folders built by the tests. All content, corrupt text included, is made up."""
 
 import math
 from datetime import datetime, timedelta
@@ -78,7 +78,8 @@ def awkward_tables():
     triples = [*zip(skewed_ids(500), skewed_ids(500), amounts(500)), *[(1, 2, 0.25)] * 200]
     triples += [(3, 4, x) for x in (None, 0.0, -1.0, NAN, INF)] + [(31, 32, 100.0)]
     triples += [(stray, 1, 2.0) for stray in (None, 0, -1, 99, LARGEST)] + [(1, None, 2.0)]
-    arrivals = sorted(MONDAY + timedelta(hours=int(h)) for h in random.integers(0, 72, len(triples)))
+    hours = sorted(random.integers(0, 72, len(triples)).tolist())
+    arrivals = [MONDAY + timedelta(hours=hour) for hour in hours]
     delays = random.choice([0, 1, 24, 25, 90, -30, None], len(triples))
     pairs = [*zip(skewed_ids(60), skewed_ids(60)), (None, 1), (1, None), (99, 1), (5, 5)]
     lines = [f"{i} {j} {x}" for i, j, x in triples[:90]]

@@ -52,7 +52,8 @@ def test_a_matrix_can_be_multiplied_by_itself(spark):
 
 @pytest.mark.parametrize("width", [3, 40])
 def test_rows_survive_the_trip_through_cells(spark, width):
-    rows = list(enumerate(np.random.default_rng(4).integers(0, 4, (6, width)).astype(float).tolist()))
+    values = np.random.default_rng(4).integers(0, 4, (6, width)).astype(float)
+    rows = list(enumerate(values.tolist()))
     cells = matrix.rows_to_cells(small_table(spark, rows, ROWS)).where("val != 0")
     assert tuples(matrix.cells_to_rows(cells, width)) == rows
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coembed import Settings, Trainer
 from coembed.operators.parameters import id_range, init_model
 from coembed.plans import limits, lineage, ordering, tiling
-from coembed.plans.lookup import attach, measure
+from coembed.plans.lookup import attach, mark_known_pairs, measure
 from coembed.plans.skew import HotKeys
 from coembed.queries import scoring
 from coembed.queries.inputs import Inputs
@@ -35,9 +35,17 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark, star, options):
     assert size.n_rows == 1000
     assert size.n_bytes > 1000 * 11 * 8
     options({limits.BROADCAST_BYTES.option: size.n_bytes})
-    assert "SortMergeJoin" not in executed_plan(attach(star, table, "i"))
+    assert "Exchange hashpartitioning" not in executed_plan(attach(star, table, "i"))
     options({limits.BROADCAST_BYTES.option: size.n_bytes - 1})
-    assert "SortMergeJoin" in executed_plan(attach(star, table, "i"))
+    assert "Broadcast" not in executed_plan(attach(star, table, "i"))
+
+
+def test_a_large_vocabulary_with_few_gaps_is_checked_without_shuffling_pairs(spark, star, options):
+    options({limits.BROADCAST_BYTES.option: 100_000})
+    marked = mark_known_pairs(star, id_range(spark, 50_000).where("id % 100 != 7"))
+    assert not re.search(r"Exchange hashpartitioning\([ij]#", executed_plan(marked))
+    expected = "greatest(i, j) <= 50000 AND i % 100 != 7 AND j % 100 != 7"
+    assert marked.where(f"is_known = ({expected})").count() == 60_000
 
 
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
@@ -63,18 +71,20 @@ def test_hot_ids_do_not_overload_a_tile(star, options):
     with tiling.grid(star, 60_000, 4) as grid, tiling.strips(star, 60_000, 4, "i", hot) as strips:
         for tiles in (grid, strips):
             sizes = partition_sizes(tiles.cells)
-            assert (sum(sizes), tiles.n_tiles) == (60_000, 100)
-            assert max(sizes) < 2 * 600
+            assert sum(sizes) == 60_000
+            assert len(sizes) == tiles.n_tiles >= 100
+            assert max(sizes) < 2 * 60_000 / tiles.n_tiles
 
 
-@pytest.mark.parametrize("dim", [4, 20])
-def test_an_iteration_moves_parameters_and_sums_but_no_cells(spark, tiny_dir, options, dim):
+@pytest.mark.parametrize(("dim", "keys"), [(4, ["id", "tile", "tile"]), (20, ["share", "tile"])])
+def test_an_iteration_moves_parameters_and_sums_but_no_cells(spark, tiny_dir, options, dim, keys):
     options({limits.TILE_BYTES.option: 100_000})
     inputs, settings = Inputs(spark, tiny_dir), Settings(dim=dim)
     with Trainer(inputs.cells(), settings) as trainer:
         assert trainer.tiles.n_tiles > 1
         plan = executed_plan(trainer.gradients(init_model(inputs.ids(), settings)))
-    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan)) == {"id"}
+    outside_cache = plan[: plan.index("InMemoryRelation")] + plan[plan.rindex("Scan ExistingRDD") :]
+    assert re.findall(r"Exchange [\w(]+\((\w+)#", outside_cache) == keys
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
     assert ("Arrow" in plan) == (dim == 20)
     assert not trainer.cells.is_cached

@@ -55,7 +55,7 @@ def test_renumbering_writes_a_gapless_mapping(spark, awkward_dir, tmp_path):
     assert [new_id for new_id, _ in mapping] == list(range(1, len(mapping) + 1))
 
 
-def test_deliveries_count_once_across_a_crash_and_a_replay(spark, awkward_dir, tmp_path, monkeypatch):
+def test_deliveries_count_once_despite_crash_and_replay(spark, awkward_dir, tmp_path, monkeypatch):
     triples = Inputs(spark, awkward_dir).triples()
     assert DeliveredCounts(spark, str(tmp_path)).merge(triples, at_most=1) == ["2025-03-03"]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -136,4 +136,5 @@ def test_a_crash_neither_loses_nor_doubles_a_file(spark, inbox, tmp_path, monkey
         TripleFileTotals(spark, str(tmp_path)).catch_up(stream)
     job = TripleFileTotals(spark, str(tmp_path)).catch_up(stream)
     assert_allclose(tuples(job.read()), [(1, 2, 120, 2, 1), (3, 1, 6.25, 1, 0.125)])
-    assert tuples(job.quarantine().drop("file_id")) == [("1 2", "field_count"), ("x y z", "id_text")]
+    quarantined = tuples(job.quarantine().drop("file_id"))
+    assert quarantined == [("1 2", "field_count"), ("x y z", "id_text")]

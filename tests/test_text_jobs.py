@@ -10,7 +10,7 @@ from coembed import Settings, cli, train_from_file
 from coembed.jobs.ingest import ingest_triple_files
 from coembed.jobs.train import trial_run
 from coembed.operators.parameters import STATE
-from coembed.sources.triples import MalformedLinesError, read_cooccurrences
+from coembed.sources.triples import MalformedLinesError, read_cooccurrences, read_numbered_lines
 from tests import plain_model
 from tests.support import tuples
 
@@ -60,6 +60,25 @@ def test_parts_in_one_folder_count_as_one_file(spark, tmp_path):
     assert tuples(ingest.cells) == [(1, 2, 6.0, 2, 1)]
 
 
+def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, options):
+    options({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1})
+    for name in ("a", "b", "c"):
+        (tmp_path / name).write_text("\n".join(map(str, range(1, 301))))
+    lines = tuples(read_numbered_lines(spark, str(tmp_path)))
+    assert [line[1:] for line in lines] == [(n, str(n)) for n in range(1, 301)] * 3
+
+
+def test_command_line_tells_where_each_fault_first_occurs(spark, inbox, tmp_path):
+    cli.main(["audit", str(inbox / "a.txt"), str(tmp_path)])
+    assert tuples(spark.read.parquet(f"{tmp_path}/faults").drop("file_id")) == [
+        ("blank", 1, 3),
+        ("count_not_finite", 1, 7),
+        ("field_count", 1, 6),
+        ("good", 4, 1),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/schemas").first().i_type == "bigint"
+
+
 def test_ingest_accounts_for_every_line_and_can_run_again(spark, inbox, tmp_path):
     output = tmp_path / "out"
     first = ingest_triple_files(spark, str(inbox), str(output))

@@ -6,7 +6,7 @@ import math
 import pytest
 from numpy.testing import assert_allclose
 
-from coembed import DivergenceError, Settings, resume_training, train
+from coembed import DivergenceError, Settings, Trainer, resume_training, train
 from coembed.functions import draws
 from coembed.operators.parameters import STATE, init_model
 from coembed.queries import training
@@ -69,14 +69,14 @@ def test_parts_and_suppliers_with_equal_numbers_are_unrelated(spark, awkward_dir
 def test_any_vector_size_trains_alike(inputs, awkward_dir, dim, rule):
     settings = Settings(dim=dim, rule=rule, iterations=2)
     start = init_model(inputs.ids(), settings)
-    cells = plain_model.load_cells(awkward_dir)
-    expected = plain_model.train(plain_model.by_id(start.toArrow()), cells, 2, rule)
+    drawn, cells = plain_model.by_id(start.toArrow()), plain_model.load_cells(awkward_dir)
+    expected = plain_model.train(drawn, cells, 2, rule)
     run = train(inputs.cells(), settings, start)
     plain_model.assert_same_model(run.model, expected, STATE)
-    assert run.costs[0] == pytest.approx(plain_model.cost(plain_model.by_id(start.toArrow()), cells))
+    assert run.costs[0] == pytest.approx(plain_model.cost(drawn, cells))
 
 
-def test_saving_and_loading_between_iterations_changes_nothing(spark, inputs, awkward_dir, tmp_path):
+def test_a_save_between_iterations_changes_nothing(spark, inputs, awkward_dir, tmp_path):
     resume_training(inputs.triples(), inputs.saved(), f"{tmp_path}/a", Settings(iterations=2))
     saved = spark.read.parquet(f"{tmp_path}/a/model")
     assert saved.dtypes == inputs.saved().dtypes
@@ -88,6 +88,19 @@ def test_saving_and_loading_between_iterations_changes_nothing(spark, inputs, aw
         resume_training(inputs.triples(), saved, f"{tmp_path}/a")
 
 
+def test_losing_the_cached_cells_in_mid_run_changes_nothing(spark, inputs, awkward_dir):
+    def drop_cached_blocks(_):
+        cached = spark.sparkContext._jsc.getPersistentRDDs().values()
+        dropped.extend(rdd.unpersist(True) for rdd in cached)
+
+    dropped = []
+    with Trainer(inputs.cells()) as trainer:
+        run = trainer.fit(inputs.model(), watch=drop_cached_blocks)
+    assert dropped
+    start, cells = plain_model.load_model(awkward_dir), plain_model.load_cells(awkward_dir)
+    plain_model.assert_same_model(run.model, plain_model.train(start, cells), STATE)
+
+
 def test_restart_ignores_a_half_written_iteration(inputs, awkward_dir, tmp_path):
     def run(settings=Settings(), cells=inputs.cells(), **options):
         return train_restartable(cells, inputs.model(), str(tmp_path), settings, **options)
