@@ -19,7 +19,7 @@ from coembed.operators.entries import sum_cells, weighted_cells
 from coembed.operators.objective import CONTEXT_SIDE, WORD_SIDE, pair_costs, with_fit
 from coembed.operators.row_matrix import moments
 from coembed.plans.lineage import checkpoint
-from coembed.plans.lookup import attach, measure
+from coembed.plans.lookup import attach, checkpoint_measured
 from coembed.plans.ordering import top_per_group
 from coembed.plans.parallel import together
 from coembed.settings import DEFAULTS, Settings
@@ -128,7 +128,7 @@ def _full_rows(rows: DataFrame, columns: DataFrame, triples: DataFrame | None =
     The stored cells of a band of rows are joined to the columns first. The entries themselves, by
     far the largest table here, then arise where the columns lie and are never shuffled.
     """
-    size = measure(rows)
+    rows, size = checkpoint_measured(rows)
     n_bands = max(1, math.ceil(size.n_rows / BAND_ROWS))
     band = f"{draws.slot('band', n_bands, 'i')} AS band"
     columns = columns.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")

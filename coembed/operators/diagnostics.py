@@ -12,7 +12,7 @@ from coembed.functions.scalars import double, steady
 from coembed.operators.entries import weighted_cells
 from coembed.operators.objective import pair_costs
 from coembed.plans.lineage import checkpoint
-from coembed.plans.lookup import attach_pairs
+from coembed.plans.lookup import attach_pairs, checkpoint_measured
 from coembed.settings import DEFAULTS, Settings
 
 # A cost estimate scores at most this share of the cells, but within these numbers of them.
@@ -42,8 +42,9 @@ def worst_fit_cells(fitted: DataFrame, vocabulary: DataFrame, n: int) -> DataFra
         .limit(n)
         .selectExpr("*", "row_number() OVER (ORDER BY cost DESC, i, j) AS place")
     )
-    words = vocabulary.join(worst.selectExpr("explode(array(i, j)) AS id"), "id", "left_semi")
-    named = attach_pairs(worst, words, ["word"], ["word AS context_word"], how="left")
+    at_most_2n_ids = F.broadcast(worst.selectExpr("explode(array(i, j)) AS id"))
+    words, size = checkpoint_measured(vocabulary.join(at_most_2n_ids, "id", "left_semi"))
+    named = attach_pairs(worst, words, ["word"], ["word AS context_word"], how="left", size=size)
     return named.select("place", "i", "j", "word", "context_word", "x", "r", "cost")
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from coembed.functions import draws
 from coembed.plans.limits import BLOCK_ROWS
-from coembed.plans.lineage import checkpoint_counted
-from coembed.plans.lookup import attach, measure
+from coembed.plans.lookup import attach, checkpoint_measured
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -27,7 +26,7 @@ def split_into_blocks(
     every part of the other side.
     """
     rows = BLOCK_ROWS.of(left)
-    splits, n_splits = checkpoint_counted(
+    splits, size = checkpoint_measured(
         left.selectExpr(key, "true AS on_left")
         .unionByName(right.selectExpr(key, "false AS on_left"))
         .groupBy(key)
@@ -37,9 +36,8 @@ def split_into_blocks(
         )
         .where("left_parts > 1 OR right_parts > 1")
     )
-    if not n_splits:
+    if not size.n_rows:
         return left.selectExpr("*", "0L AS block"), right.selectExpr("*", "0L AS block")
-    size = measure(splits)
 
     def in_blocks(frame: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (

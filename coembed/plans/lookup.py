@@ -15,10 +15,13 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 
 from coembed.functions import draws
 from coembed.plans.limits import BROADCAST_BYTES
+from coembed.plans.lineage import checkpoint, observed
 from coembed.plans.skew import HotKeys
 
 # The share of distinct pairs that is counted to tell which ids are hot.
 HOT_KEY_SAMPLE = 0.02
+# With this many salts per shuffle partition a key is spread evenly; more would gain nothing.
+SALTS_PER_PARTITION = 8
 # What a row takes in a hash table besides its values.
 ROW_OVERHEAD_BYTES = 32
 ID_BYTES = ROW_OVERHEAD_BYTES + 16
@@ -33,8 +36,13 @@ class Size(NamedTuple):
 
 def measure(table: DataFrame) -> Size:
     """Measure a table of numbers, strings and arrays of numbers."""
-    row_bytes = " + ".join([str(ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
-    return Size(*table.selectExpr("count(1)", f"coalesce(sum({row_bytes}), 0)").collect()[0])
+    return Size(*table.selectExpr("count(1)", f"coalesce({_total_bytes(table)}, 0)").collect()[0])
+
+
+def checkpoint_measured(table: DataFrame) -> tuple[DataFrame, Size]:
+    """Checkpoint and measure a table in one pass, where it is costly to compute."""
+    stored, totals = observed(table, checkpoint, n_rows="count(1)", n_bytes=_total_bytes(table))
+    return stored, Size(**totals)
 
 
 def attach(
@@ -104,19 +112,24 @@ def mark_known_pairs(pairs: DataFrame, ids: DataFrame, repeats: bool = False) ->
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, size: Size, hot: HotKeys
 ) -> DataFrame:
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = f"least(_parts_needed, {SALTS_PER_PARTITION * n_partitions})"
     # Salting by source partition spreads even identical rows, and a retried task repeats it.
-    salted = hot.mark(rows, key, "_copies").selectExpr(
-        *rows.columns, "pmod(spark_partition_id(), _copies) AS _salt"
+    salted = hot.mark(rows, key, "_parts_needed").selectExpr(
+        *rows.columns, f"pmod(spark_partition_id(), {n_salts}) AS _salt"
     )
-    copies = hot.mark(table, key, "_copies").selectExpr(
-        *table.columns, "explode(sequence(0, _copies - 1)) AS _salt"
+    copies = hot.mark(table, key, "_parts_needed").selectExpr(
+        *table.columns, f"explode(sequence(0, {n_salts} - 1)) AS _salt"
     )
     # Hashing saves sorting the rows, but only a merge join can spill.
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     method = "shuffle_hash" if size.n_bytes <= n_partitions * BROADCAST_BYTES.of(rows) else "merge"
     return salted.join(copies.hint(method), [key, "_salt"], how).drop("_salt")
 
 
+def _total_bytes(table: DataFrame) -> str:
+    return f"sum({' + '.join([str(ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])})"
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, ArrayType):
         return f"24 + 8L * coalesce(array_size({field.name}), 0)"

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from coembed.functions import text
 from coembed.functions.scalars import is_finite
 from coembed.plans.lineage import checkpoint
-from coembed.plans.lookup import attach
+from coembed.plans.lookup import attach, checkpoint_measured
+from coembed.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +65,12 @@ def read_numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") ->
         )
     )
     earlier_lines = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY first_byte) - n_lines"
-    shifts = (
+    shifts, size = checkpoint_measured(
         lines.groupBy("file_id", "first_byte", "split")
         .agg(F.expr("count(1) AS n_lines"), F.expr("min(serial) AS first_serial"))
         .selectExpr("split", f"{earlier_lines} - first_serial + 1 AS shift")
     )
-    numbered = attach(lines, checkpoint(shifts), "split")
+    numbered = attach(lines, shifts, "split", size=size)
     return numbered.selectExpr("file_id", "serial + shift AS line_no", "raw_line")
 
 
@@ -77,10 +78,7 @@ def watch_lines(
     spark: SparkSession, path: str, files_per_batch: int | None = None, line_end: str = "\n"
 ) -> DataFrame:
     """Stream the lines of the text files that appear below ``path``, each with its file's path."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(path, lineSep=line_end, recursiveFileLookup=True)
+    lines = file_stream(spark, files_per_batch).text(path, lineSep=line_end)
     return lines.selectExpr("_metadata.file_path AS file_id", "value AS raw_line")
 
 

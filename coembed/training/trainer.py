@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from coembed.functions import vectors
 from coembed.operators.adagrad import apply_gradients, needs_squares
-from coembed.operators.entries import weighted_cells
+from coembed.operators.entries import IS_USABLE, weighted_cells
 from coembed.operators.gradients import gradient_sums, wide_gradient_sums
 from coembed.operators.objective import CONTEXT_SIDE, WORD_SIDE, with_fit
 from coembed.operators.parameters import PARAMETERS, init_model, start_vector
-from coembed.plans.lineage import LoopCheckpoints, checkpoint_counted, observed
+from coembed.plans.lineage import LoopCheckpoints, checkpoint, observed
 from coembed.plans.tiling import grid
 from coembed.settings import DEFAULTS, Settings
 
@@ -68,10 +68,13 @@ class Trainer:
     """
 
     def __init__(self, cells: DataFrame, settings: Settings = DEFAULTS, n_cells: int | None = None):
-        """Store and count ``cells``, unless they are a stored table of ``n_cells`` already."""
+        """Store and check ``cells``, unless they are a stored table of ``n_cells`` already."""
         cells = cells.select("i", "j", "x")
         if n_cells is None:
-            cells, n_cells = checkpoint_counted(cells)
+            cells, totals = observed(cells, checkpoint, n="count(1)", fit=f"count_if({IS_USABLE})")
+            n_cells = totals["n"]
+            if n_unfit := n_cells - totals["fit"]:
+                raise ValueError(f"{n_unfit} cells lack an id or a proper count; use sum_cells")
         self.settings = settings
         self.tiles = grid(weighted_cells(cells, settings), n_cells, settings.dim)
         self.cells = self.tiles.cells

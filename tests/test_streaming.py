@@ -1,5 +1,6 @@
 """The streaming jobs give the results of a single pass, wherever the batches end."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -118,6 +119,14 @@ def test_each_request_gets_one_answer(spark, inputs, deliver, tmp_path):
             assert (status, score) == ("null_id" if None in (i, j) else "unknown_id", None)
 
 
+def test_an_old_file_counts_when_it_is_moved_in(spark, inbox, tmp_path):
+    (inbox / "new").write_text("1 2 60")
+    job = TripleFileTotals(spark, str(tmp_path)).catch_up(watch_lines(spark, str(inbox)))
+    (inbox / "old").write_text("1 2 40")
+    os.utime(inbox / "old", (1e9, 1e9))
+    assert tuples(job.catch_up(watch_lines(spark, str(inbox))).read()) == [(1, 2, 100.0, 2, 1.0)]
+
+
 @pytest.mark.parametrize("crash", ["before the commit", "after the commit"])
 def test_a_crash_neither_loses_nor_doubles_a_file(spark, inbox, tmp_path, monkeypatch, crash):
     # The corrupt lines are made up for the test.

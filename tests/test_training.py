@@ -187,6 +187,11 @@ def test_least_squares_fit_is_the_same_when_hot_ids_are_split(inputs, request):
     plain_model.assert_same_model(split.model, plain_model.by_id(whole.model.toArrow()))
 
 
+def test_raw_triples_are_refused_as_cells(inputs):
+    with pytest.raises(ValueError, match="7 cells lack"):
+        train(inputs.triples())
+
+
 def test_without_cells_a_model_stays_as_it_started(inputs, awkward_dir):
     no_cells = inputs.cells().where("x < 0")
     run = train(no_cells, Settings(iterations=1), inputs.model())
