@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 
 def double(value: float) -> str:
     """A literal of type double; a bare ``0.75`` would be a decimal."""
-    return f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def steady(value: float) -> float:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import draws
+from coembed.functions.names import columns_of
 from coembed.functions.scalars import count_weight, in_id_range, is_count, is_finite, neg_log_count
 from coembed.plans.lookup import mark_known_pairs
 from coembed.settings import DEFAULTS, Settings
@@ -16,6 +17,12 @@ HAS_IDS = "(i IS NOT NULL AND j IS NOT NULL)"
 IS_USABLE = f"({HAS_IDS} AND {is_count('x')})"
 
 
+def as_triples(table: DataFrame) -> DataFrame:
+    """Take any table's first three columns, by position, as ``i``, ``j`` and ``x``."""
+    i, j, x = columns_of(table)[:3]
+    return table.selectExpr(f"bigint({i}) AS i", f"bigint({j}) AS j", f"double({x}) AS x")
+
+
 def sum_cells(triples: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Sum the triples with both ids and a finite, positive count into cells.
 
@@ -90,4 +97,4 @@ def validate_entries(triples: DataFrame, ids: DataFrame) -> DataFrame:
         WHEN is_known THEN 'accepted'
         ELSE 'id_unknown' END"""
     looked_up = mark_known_pairs(triples, ids, repeats=True)
-    return looked_up.selectExpr(*triples.columns, f"{status} AS status")
+    return looked_up.selectExpr(*columns_of(triples), f"{status} AS status")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coembed.functions import vectors
+from coembed.functions.names import columns_of
 from coembed.operators.entries import weighted_cells
 from coembed.plans.lookup import attach_pairs
 from coembed.settings import DEFAULTS, Settings
@@ -46,7 +47,7 @@ def pair_scores(
 ) -> DataFrame:
     """Add the ``score`` of each pair. Pairs with an id that the model lacks drop out."""
     scored = with_score(with_parameters(pairs, model, repeats=repeats), dim)
-    return scored.selectExpr(*pairs.columns, "score")
+    return scored.selectExpr(*columns_of(pairs), "score")
 
 
 def pair_costs(

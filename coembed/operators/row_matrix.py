@@ -67,8 +67,9 @@ def context_means(weighted: DataFrame, rows: DataFrame, dim: int) -> DataFrame:
     # Long vectors are summed in pieces, which keeps the generated code small.
     width = min(dim, vectors.UNROLL_LIMIT)
     sums = vectors.build(width, lambda k: f"sum(f * get(vec, first_k + {k}))")
+    contexts = rows.selectExpr("id AS j", "vec")
     return (
-        attach(weighted.select("i", "j", "f"), rows.selectExpr("id AS j", "vec"), "j")
+        attach(weighted.select("i", "j", "f"), contexts, "j", distinct_by=["i", "j"])
         .selectExpr("*", f"explode(sequence(0, {dim - 1}, {width})) AS first_k")
         .groupBy("i", "first_k")
         .agg(F.expr(f"{sums} AS sums"), F.expr("sum(f) AS weight"), F.expr("count(1) AS n"))

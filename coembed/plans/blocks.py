@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import draws
+from coembed.functions.names import columns_of
 from coembed.plans.limits import BLOCK_ROWS
 from coembed.plans.lookup import attach, checkpoint_measured
 
@@ -41,14 +42,14 @@ def split_into_blocks(
 
     def in_blocks(frame: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            attach(frame, splits, key, "left", size)
+            attach(frame, splits, key, "left", size, distinct_by=[key, row_id])
             .fillna(1, ["left_parts", "right_parts"])
             .selectExpr(
                 "*",
                 f"{draws.slot('block', f'{own}_parts', row_id)} AS {own}_part",
                 f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
             )
-            .selectExpr(*frame.columns, "left_part * right_parts + right_part AS block")
+            .selectExpr(*columns_of(frame), "left_part * right_parts + right_part AS block")
         )
 
     return in_blocks(left, left_id, "left", "right"), in_blocks(right, right_id, "right", "left")

@@ -14,6 +14,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from coembed.functions.names import columns_of
+
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
 
 
@@ -45,7 +47,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def save(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as Parquet to a path that must not exist, and return it as read back."""
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*columns_of(frame))
 
 
 def observed[T](

@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from coembed.functions import draws
+from coembed.functions.names import columns_of
 from coembed.plans.limits import BROADCAST_BYTES
 from coembed.plans.lineage import checkpoint, observed
 from coembed.plans.skew import HotKeys
 
-# The share of distinct pairs that is counted to tell which ids are hot.
-HOT_KEY_SAMPLE = 0.02
 # With this many salts per shuffle partition a key is spread evenly; more would gain nothing.
 SALTS_PER_PARTITION = 8
 # What a row takes in a hash table besides its values.
@@ -46,23 +44,31 @@ def checkpoint_measured(table: DataFrame) -> tuple[DataFrame, Size]:
 
 
 def attach(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", size: Size | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    size: Size | None = None,
+    distinct_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``table`` to ``rows`` on ``key``; ``how`` is ``"inner"`` or ``"left"``.
+    """Join ``table``, which has few rows per ``key``, to ``rows``.
 
-    ``table`` must have few rows per key. Pass its ``size`` if it has been measured already.
+    Args:
+        how: ``"inner"`` or ``"left"``.
+        size: The size of ``table``, if it has been measured already.
+        distinct_by: Columns that tell ``rows`` apart, which lets a sample tell the hot keys.
     """
     size = size or measure(table)
     if size.n_bytes <= BROADCAST_BYTES.of(rows):
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how, size, HotKeys.find(rows, [key]))
+    return _salted_join(rows, table, key, how, size, HotKeys.find(rows, [key], distinct_by))
 
 
 def attach_pairs(
     pairs: DataFrame,
     table: DataFrame,
-    word_columns: Sequence[str] = (),
-    context_columns: Sequence[str] = (),
+    word_columns: Sequence[str],
+    context_columns: Sequence[str],
     how: str = "inner",
     repeats: bool = False,
     size: Size | None = None,
@@ -73,8 +79,7 @@ def attach_pairs(
         word_columns: Expressions over the row of ``i`` to add to the pair.
         context_columns: Expressions over the row of ``j`` to add to the pair.
         how: ``"inner"`` drops the pairs with an id that the table lacks; ``"left"`` keeps them.
-        repeats: Whether a pair may recur very often. If not, hot ids are told from a sample of the
-            pairs, which Spark draws before any aggregation that produces them.
+        repeats: Whether a pair may recur very often. If not, a sample tells the hot ids.
         size: The size of the looked-up columns, if it has been measured already.
     """
     words = table.selectExpr("id AS i", *word_columns)
@@ -83,12 +88,10 @@ def attach_pairs(
     if size.n_bytes <= BROADCAST_BYTES.of(pairs):
         joined = pairs.join(F.broadcast(words), "i", how).join(F.broadcast(contexts), "j", how)
     else:
-        share = 1.0 if repeats else HOT_KEY_SAMPLE
-        counted = pairs.where(f"{draws.uniform(0, 'hot keys', 'i', 'j')} < {share}D")
-        hot = HotKeys.find(counted, ["i", "j"], share)
+        hot = HotKeys.find(pairs, ["i", "j"], distinct_by=[] if repeats else ["i", "j"])
         joined = _salted_join(pairs, words, "i", how, size, hot)
         joined = _salted_join(joined, contexts, "j", how, size, hot)
-    return joined.selectExpr(*pairs.columns, *words.columns[1:], *contexts.columns[1:])
+    return joined.selectExpr(*columns_of(pairs), *words.columns[1:], *contexts.columns[1:])
 
 
 def mark_known_pairs(pairs: DataFrame, ids: DataFrame, repeats: bool = False) -> DataFrame:
@@ -106,7 +109,7 @@ def mark_known_pairs(pairs: DataFrame, ids: DataFrame, repeats: bool = False) ->
         is_known = " AND ".join(tests)
     flags = ["true AS i_listed"], ["true AS j_listed"]
     marked = attach_pairs(pairs, ids, *flags, "left", repeats, Size(n_listed, n_listed * ID_BYTES))
-    return marked.selectExpr(*pairs.columns, f"({is_known}) IS TRUE AS is_known")
+    return marked.selectExpr(*columns_of(pairs), f"({is_known}) IS TRUE AS is_known")
 
 
 def _salted_join(
@@ -116,10 +119,10 @@ def _salted_join(
     n_salts = f"least(_parts_needed, {SALTS_PER_PARTITION * n_partitions})"
     # Salting by source partition spreads even identical rows, and a retried task repeats it.
     salted = hot.mark(rows, key, "_parts_needed").selectExpr(
-        *rows.columns, f"pmod(spark_partition_id(), {n_salts}) AS _salt"
+        *columns_of(rows), f"pmod(spark_partition_id(), {n_salts}) AS _salt"
     )
     copies = hot.mark(table, key, "_parts_needed").selectExpr(
-        *table.columns, f"explode(sequence(0, {n_salts} - 1)) AS _salt"
+        *columns_of(table), f"explode(sequence(0, {n_salts} - 1)) AS _salt"
     )
     # Hashing saves sorting the rows, but only a merge join can spill.
     method = "shuffle_hash" if size.n_bytes <= n_partitions * BROADCAST_BYTES.of(rows) else "merge"

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coembed.functions.names import columns_of
 from coembed.plans.lineage import checkpoint
 
 
@@ -16,7 +17,7 @@ def index_rows(
 ) -> DataFrame:
     """Number the rows consecutively from ``base``, in an ``order`` that has no ties."""
     ranges, offset, _ = _sorted_ranges(frame, order, "1")
-    return ranges.selectExpr(*frame.columns, f"{base} + {offset} + _position AS {name}")
+    return ranges.selectExpr(*columns_of(frame), f"{base} + {offset} + _position AS {name}")
 
 
 def total_before(
@@ -25,7 +26,7 @@ def total_before(
     """Add the sum of the integer ``weight`` over all earlier rows; also return the grand total."""
     ranges, offset, total = _sorted_ranges(frame, order, weight)
     within = f"sum({weight}) OVER (PARTITION BY _range ORDER BY _position) - {weight}"
-    return ranges.selectExpr(*frame.columns, f"{offset} + {within} AS {name}"), total
+    return ranges.selectExpr(*columns_of(frame), f"{offset} + {within} AS {name}"), total
 
 
 def top_per_group(frame: DataFrame, group: str, order: str, n: int) -> DataFrame:

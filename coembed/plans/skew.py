@@ -8,12 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coembed.functions import draws
+from coembed.functions.names import columns_of
 from coembed.plans.limits import GROUP_ROWS
 from coembed.plans.lineage import checkpoint_counted
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds at most a millionth of
 # the rows, and is processed whole.
 MAX_HOT_KEYS = 1_000_000
+# A sample of this share tells how large the hot keys are. It steers the plan, not the result.
+SAMPLE_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -24,15 +28,26 @@ class HotKeys:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], share: float = 1.0, n_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        distinct_by: Sequence[str] = (),
+        n_rows: int | None = None,
     ) -> HotKeys:
-        """Count the ids in the ``keys`` columns of ``rows``, a ``share`` of the whole table.
+        """Count the ids in the ``keys`` columns of ``rows``.
 
-        A table known to have too few rows (``n_rows``) for any hot key is not read.
+        Args:
+            distinct_by: Columns in which few rows agree. If given, only a sample is counted, which
+                Spark draws before any aggregation by these columns.
+            n_rows: The number of rows, if known. With too few for a hot key, nothing is read.
         """
-        if n_rows is not None and n_rows <= GROUP_ROWS.of(rows):
+        group_rows = GROUP_ROWS.of(rows)
+        if n_rows is not None and n_rows <= group_rows:
             return cls()
-        needed = f"int(ceil(count(1) / {share * GROUP_ROWS.of(rows)}D)) AS _parts"
+        if distinct_by:
+            rows = rows.where(f"{draws.uniform(0, 'hot keys', *distinct_by)} < {SAMPLE_SHARE}D")
+            group_rows *= SAMPLE_SHARE
+        needed = f"int(ceil(count(1) / {group_rows}D)) AS _parts"
         parts, n_hot = checkpoint_counted(
             rows.selectExpr(f"explode(array({', '.join(keys)})) AS _hot_key")
             .groupBy("_hot_key")
@@ -51,4 +66,4 @@ class HotKeys:
         if self.parts is None:
             return frame.selectExpr("*", f"1 AS {name}")
         marked = frame.join(F.broadcast(self.parts), F.expr(f"{key} <=> _hot_key"), "left")
-        return marked.selectExpr(*frame.columns, f"coalesce(_parts, 1) AS {name}")
+        return marked.selectExpr(*columns_of(frame), f"coalesce(_parts, 1) AS {name}")

@@ -48,6 +48,10 @@ class Tiles:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Free the cache."""
         for cached in (*self._routes.values(), self.cells):
             cached.unpersist()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coembed.jobs import train as jobs
-from coembed.operators.entries import mirrored_cells, sum_cells
+from coembed.operators.entries import as_triples, mirrored_cells, sum_cells
 from coembed.operators.objective import pair_scores
 from coembed.operators.parameters import PARAMETERS, by_component, start_vector, warm_start
 from coembed.plans.lineage import fresh_folder
@@ -98,8 +98,8 @@ def train_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     Parts take the word side of the model and suppliers the context side. The sides share no
     parameter, so a part and a supplier with the same number stay unrelated.
     """
-    orders = Inputs(spark, data_dir).table("lineitem")
-    run = train(sum_cells(orders.selectExpr("l_partkey AS i", "l_suppkey AS j", "l_quantity AS x")))
+    lines = Inputs(spark, data_dir).table("lineitem")
+    run = train(sum_cells(as_triples(lines.select("l_partkey", "l_suppkey", "l_quantity"))))
     sides = f"""stack(2,
         'part', id, word_cells, {start_vector("w")}, w, b,
         'supplier', id, context_cells, {start_vector("wc")}, wc, bc

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coembed.functions import text
+from coembed.functions.names import columns_of
 from coembed.functions.scalars import is_finite
 from coembed.plans.lineage import checkpoint
 from coembed.plans.lookup import attach, checkpoint_measured
@@ -123,7 +124,7 @@ def classify_lines(lines: DataFrame, vocab_size: int | None = None) -> DataFrame
         WHEN x <= 0 THEN 'count_not_positive'
         WHEN {too_large} THEN 'id_out_of_range'
         ELSE 'good' END"""
-    return _with_fields(lines).selectExpr(*lines.columns, "i", "j", "x", f"{status} AS status")
+    return _with_fields(lines).selectExpr(*columns_of(lines), "i", "j", "x", f"{status} AS status")
 
 
 def good_lines(classified: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
         'n_fields', size(fields))"""
     # Behind a generator a line is parsed once, and not again for each filter on its fields.
     return lines.selectExpr("*", "split(raw_line, ' ', 4) AS fields").selectExpr(
-        *lines.columns, f"inline(array({fields}))"
+        *columns_of(lines), f"inline(array({fields}))"
     )
 
 

@@ -53,7 +53,8 @@ def _links(triples: DataFrame, model: DataFrame, new_ids: DataFrame) -> DataFram
         "stack(2, i, j, true, j, i, false) AS (id, other, is_word)", "x"
     )
     cells = attach(ends, new_ids, "id").groupBy("id", "other", "is_word").agg(F.expr("sum(x) AS x"))
-    return attach(cells, model.selectExpr("id AS other", *PARAMETERS), "other").selectExpr(
+    known = model.selectExpr("id AS other", *PARAMETERS)
+    return attach(cells, known, "other", distinct_by=["id", "other"]).selectExpr(
         *cells.columns, "IF(is_word, wc, w) AS vec", "IF(is_word, bc, b) AS bias"
     )
 

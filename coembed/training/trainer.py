@@ -84,7 +84,7 @@ class Trainer:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.tiles.__exit__(*error)
+        self.tiles.close()
 
     def only(self, condition: str) -> Trainer:
         """A trainer for the cells that meet an SQL ``condition``, on the same tiles."""

@@ -106,6 +106,14 @@ def test_supplied_derivatives_of_the_same_cost_give_the_same_step(cells, model):
     plain_model.assert_same_model(updated, expected, model.columns)
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_a_callers_own_columns_pass_through_scoring(spark, model):
+    table = small_table(spark, [(1, 3, "7", "a")], "`the word` int, `a.b` int, n string, m string")
+    assert tuples(entries.as_triples(table)) == [(1, 3, 7.0)]
+    pairs = table.toDF("i", "j", "sent by", "a.b")
+    assert tuples(objective.pair_scores(pairs, model, 2)) == [(1, 3, "7", "a", pytest.approx(0.16))]
+
+
 def test_weights_rise_with_the_count_up_to_one(spark):
     counts = small_table(spark, [(1, 1, x) for x in (1e-300, 2.5, 10.0, 1e300)], CELLS_SCHEMA)
     weighted = entries.weighted_cells(counts, Settings(x_max=10, alpha=0.5))
