@@ -100,8 +100,8 @@ def _audit(arguments: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """list the ready-made jobs over a data folder"""
-    for name, job in ready_made_jobs().items():
-        print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+    jobs = ready_made_jobs().items()
+    print("\n".join(f"{name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
 
 
 def _run(arguments: argparse.Namespace) -> None:

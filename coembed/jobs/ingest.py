@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +40,11 @@ def ingest_triple_files(spark: SparkSession, input_path: str, output: str) -> In
         cells, (quarantine, n_lines) = together(
             spark,
             lambda: manifest.write("cells", _sum_lines(triples.good_lines(lines))),
-            partial(
-                observed,
-                lines,
-                lambda counted: manifest.write("quarantine", triples.bad_lines(counted)),
-                good="count_if(status = 'good')",
-                blank="count_if(status = 'blank')",
-                quarantined="count_if(status NOT IN ('good', 'blank'))",
-            ),
+            lambda: _write_quarantine(manifest, lines),
         )
         manifest.commit(fingerprint=fingerprint, cells=cells, quarantine=quarantine, lines=n_lines)
         log.info("lines ingested from %s: %s", input_path, n_lines)
+    log.info("the cells are at %s", manifest.folder.path(manifest.state["cells"]))
     return Ingest(
         manifest.read(f"{CELLS_SCHEMA}, n_lines bigint, n_files bigint", manifest.state["cells"]),
         manifest.read(triples.QUARANTINE_SCHEMA, manifest.state["quarantine"]),
@@ -68,6 +61,17 @@ def split_entries(entries: DataFrame, ids: DataFrame, output: str) -> DataFrame:
     return save(validate_entries(entries, ids).selectExpr("*", outcome), output, ["outcome"])
 
 
+def _write_quarantine(manifest: Manifest, lines: DataFrame) -> tuple[str, dict[str, int]]:
+    """Write the bad lines, and count all lines by outcome on the way."""
+    return observed(
+        lines,
+        lambda counted: manifest.write("quarantine", triples.bad_lines(counted)),
+        good="count_if(status = 'good')",
+        blank="count_if(status = 'blank')",
+        quarantined="count_if(status NOT IN ('good', 'blank'))",
+    )
+
+
 def _sum_lines(good: DataFrame) -> DataFrame:
     # A hash stands in for the file's path, which would be most of the shuffle.
     return good.groupBy("i", "j").agg(

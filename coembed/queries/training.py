@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from coembed.jobs import train as jobs
 from coembed.operators.entries import as_triples, mirrored_cells, sum_cells
 from coembed.operators.objective import pair_scores
-from coembed.operators.parameters import PARAMETERS, by_component, start_vector, warm_start
+from coembed.operators.parameters import (
+    PARAMETERS,
+    by_component,
+    id_range,
+    init_model,
+    start_vector,
+    warm_start,
+)
 from coembed.plans.lineage import fresh_folder
 from coembed.queries.inputs import WIDE_DIM, Inputs
 from coembed.settings import DEFAULTS, Settings
@@ -38,6 +45,16 @@ def train_from_table(spark: SparkSession, data_dir: str, output: str | None = No
     return run.beside_random_start(settings)
 
 
+def train_id_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every id of 1..V, retired ones too, so that the result is a matrix without gaps.
+
+    Both vectors of an id start from the same standard-normal draw. Cells outside 1..V are ignored.
+    """
+    inputs, settings = Inputs(spark, data_dir), Settings(tied=True)
+    start = init_model(id_range(spark, inputs.vocab_size()), settings)
+    return train(inputs.cells(), settings, start).beside_random_start(settings)
+
+
 def cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost before each of three iterations on all cells, from standard-normal vectors."""
     return train(Inputs(spark, data_dir).cells()).cost_history()

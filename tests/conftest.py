@@ -22,7 +22,10 @@ LARGE_TABLE_OPTIONS = {
 @pytest.fixture(scope="session")
 def spark():
     options = {
-        "spark.master": "local[*]",
+        "spark.master": "local[8]",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

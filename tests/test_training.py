@@ -42,6 +42,14 @@ def test_training_from_a_table_follows_from_its_start(spark, awkward_dir, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == n_unfit > 0
 
 
+def test_training_the_whole_range_covers_retired_ids(spark, awkward_dir):
+    result = training.train_id_range(spark, awkward_dir)
+    start = {row.id: plain_model.fresh(row.w0, row.w0) for row in result.collect()}
+    assert sorted(start) == list(range(1, 36))
+    expected = plain_model.train(start, plain_model.load_cells(awkward_dir))
+    plain_model.assert_same_model(result, expected)
+
+
 def test_cost_history_starts_from_the_seeded_draws_and_falls(spark, awkward_dir):
     cells = plain_model.load_cells(awkward_dir)
     ids = small_table(spark, list({(key,) for pair in cells for key in pair}), "id bigint")
