@@ -92,9 +92,8 @@ def wide_gradient_sums(
 ) -> DataFrame:
     """The table of sums for long vectors, straight from tiled, weighted cells.
 
-    With an aggregate per component the generated code outgrows the JIT and runs several times
-    slower, so each tile is summed with batched matrix products instead. An id is then left with
-    one partial sum per tile that it occurs in.
+    An aggregate per component gets slow as the vectors grow, so each tile is summed with batched
+    matrix products instead. An id is then left with one partial sum per tile that it occurs in.
     """
     words = model.selectExpr("id AS i", "id", "true AS is_word", "w AS vec", "b AS bias")
     contexts = model.selectExpr("id AS j", "id", "false AS is_word", "wc AS vec", "bc AS bias")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from coembed.functions.names import columns_of
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
+MAX_ESTIMATE_DIGITS = 800
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,21 +70,14 @@ def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, totals["n_rows"]
 
 
-class LoopCheckpoints:
-    """Cuts the lineage of a table that a loop keeps replacing.
+def checkpoint_step(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for a table that a loop keeps replacing.
 
     A checkpoint keeps the optimizer's size estimate, and a step that joins the table with itself
     multiplies the digits of that estimate until planning stalls. So every few steps the table is
     written as Parquet instead, which is slower but brings the estimate back to the true size.
     """
-
-    STEPS_PER_RESET = 6
-
-    def __init__(self) -> None:
-        self._steps = 0
-
-    def __call__(self, frame: DataFrame) -> DataFrame:
-        self._steps += 1
-        if self._steps % self.STEPS_PER_RESET:
-            return checkpoint(frame)
-        return save(frame, fresh_folder(frame.sparkSession, "loop"))
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate < 10**MAX_ESTIMATE_DIGITS:
+        return checkpoint(frame)
+    return save(frame, fresh_folder(frame.sparkSession, "step"))

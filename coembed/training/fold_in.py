@@ -14,7 +14,7 @@ from coembed.operators.adagrad import apply_gradients
 from coembed.operators.entries import IS_USABLE, weighted_cells
 from coembed.operators.parameters import MODEL_COLUMNS, PARAMETERS, STATE, warm_start
 from coembed.plans.blocks import apply_by_key
-from coembed.plans.lineage import LoopCheckpoints, checkpoint, checkpoint_counted
+from coembed.plans.lineage import checkpoint, checkpoint_counted, checkpoint_step
 from coembed.plans.lookup import attach
 from coembed.plans.skew import HotKeys
 from coembed.plans.tiling import tile_count
@@ -78,11 +78,11 @@ def _fit_in_passes(
     links: DataFrame, frozen: DataFrame, start: DataFrame, settings: Settings
 ) -> DataFrame:
     cells = links.selectExpr("IF(is_word, id, other) AS i", "IF(is_word, other, id) AS j", "x")
-    learned, checkpoints = start, LoopCheckpoints()
+    learned = start
     with Trainer(cells, settings) as trainer:
         for _ in range(settings.iterations):
             sums = trainer.gradients(frozen.select(*MODEL_COLUMNS).union(learned))
-            learned = checkpoints(apply_gradients(learned, sums, settings))
+            learned = checkpoint_step(apply_gradients(learned, sums, settings))
     return learned
 
 

@@ -17,12 +17,14 @@ from coembed.operators.entries import IS_USABLE, weighted_cells
 from coembed.operators.gradients import gradient_sums, wide_gradient_sums
 from coembed.operators.objective import CONTEXT_SIDE, WORD_SIDE, with_fit
 from coembed.operators.parameters import PARAMETERS, init_model, start_vector
-from coembed.plans.lineage import LoopCheckpoints, checkpoint, observed
+from coembed.plans.lineage import checkpoint, checkpoint_step, observed
 from coembed.plans.tiling import grid
 from coembed.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
 
+# Up to this vector size, one aggregate per component is the faster way to sum the gradients.
+MAX_NARROW_DIM = 10
 # What a step tells about each id besides its new state.
 STEP_FACTS = ("word_cells", "context_cells", "word_cost")
 
@@ -78,7 +80,6 @@ class Trainer:
         self.settings = settings
         self.tiles = grid(weighted_cells(cells, settings), n_cells, settings.dim)
         self.cells = self.tiles.cells
-        self._checkpoints = LoopCheckpoints()
 
     def __enter__(self) -> Trainer:
         return self
@@ -95,7 +96,7 @@ class Trainer:
     def using(self, settings: Settings) -> Trainer:
         """A trainer for a separate run with other settings, on the same tiles."""
         view = copy.copy(self)
-        view.settings, view._checkpoints = settings, LoopCheckpoints()
+        view.settings = settings
         if (settings.x_max, settings.alpha) != (self.settings.x_max, self.settings.alpha):
             view.cells = weighted_cells(self.cells, settings)
         return view
@@ -117,21 +118,20 @@ class Trainer:
     def gradients(self, model: DataFrame) -> DataFrame:
         """The gradient sums of ``model`` that the update rule needs."""
         dim, squares = self.settings.dim, needs_squares(self.settings)
-        if dim > vectors.UNROLL_LIMIT:
+        if dim > MAX_NARROW_DIM:
             return wide_gradient_sums(self.tiles, self.cells, model, dim, squares)
         return gradient_sums(self.fitted(model), dim, squares)
 
-    def step(
-        self, model: DataFrame, store: Callable[[DataFrame], Any] | None = None
-    ) -> tuple[Any, float]:
-        """Update ``model`` once. Return the new model and the cost before the update.
+    def step[T](
+        self, model: DataFrame, store: Callable[[DataFrame], T] = checkpoint_step
+    ) -> tuple[T, float]:
+        """Update ``model`` once. Return the new model as stored, and the cost before the update.
 
-        The new model also has the ``STEP_FACTS`` columns. It is checkpointed, unless there is a
-        function to ``store`` it; then that function's result is returned in its place.
+        The new model also has the ``STEP_FACTS`` columns.
         """
         facts = [f"coalesce({name}, 0) AS {name}" for name in STEP_FACTS]
         updated = apply_gradients(model, self.gradients(model), self.settings, facts)
-        stored, totals = observed(updated, store or self._checkpoints, cost="sum(word_cost)")
+        stored, totals = observed(updated, store, cost="sum(word_cost)")
         return stored, totals["cost"]
 
     def fit(self, model: DataFrame, watch: Callable[[DataFrame], Any] | None = None) -> TrainingRun:

@@ -82,6 +82,13 @@ def test_cost_history(cells, model, rule, costs):
     assert_allclose(tuples(history), list(enumerate(costs, start=1)), atol=1e-6)
 
 
+def test_short_runs_can_be_chained_without_end(cells, model):
+    expected = plain_model.train(plain_model.by_id(model.toArrow()), CELLS, 18)
+    for _ in range(6):
+        model = train(cells, Settings(dim=2), model).model
+    plain_model.assert_same_model(model, expected)
+
+
 def test_gradient_sums_are_the_slopes_of_the_total_cost(cells, model):
     fitted = objective.pair_costs(cells, model, Settings(dim=2))
     start = plain_model.by_id(model.toArrow())

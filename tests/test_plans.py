@@ -91,13 +91,13 @@ def test_an_iteration_moves_parameters_and_sums_but_no_cells(spark, tiny_dir, op
 
 
 def test_neither_plan_nor_size_estimate_outgrows_a_loop(spark):
-    table, checkpoints, digits = spark.range(100), lineage.LoopCheckpoints(), []
-    for _ in range(2 * checkpoints.STEPS_PER_RESET):
-        table = checkpoints(table.join(table, "id"))
+    table = spark.range(100)
+    for _ in range(12):
+        table = lineage.checkpoint_step(table.join(table, "id").join(table, "id"))
         plan = table._jdf.queryExecution().optimizedPlan()
         assert plan.children().isEmpty()
-        digits.append(len(str(plan.stats().sizeInBytes())))
-    assert digits[-1] <= digits[0]
+        assert plan.stats().sizeInBytes() < 10**lineage.MAX_ESTIMATE_DIGITS
+    assert table.count() == 100
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, tiny_dir, options):

@@ -73,7 +73,7 @@ def test_parts_and_suppliers_with_equal_numbers_are_unrelated(spark, awkward_dir
         assert row.n_cells == sum(row[:2] in pair for pair in cells)
 
 
-@pytest.mark.parametrize(("dim", "rule"), [(1, "standard"), (16, "lagged"), (17, "lagged")])
+@pytest.mark.parametrize(("dim", "rule"), [(1, "standard"), *((n, "lagged") for n in (10, 16, 17))])
 def test_any_vector_size_trains_alike(inputs, awkward_dir, dim, rule):
     settings = Settings(dim=dim, rule=rule, iterations=2)
     start = init_model(inputs.ids(), settings)
