@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 # Bounds the centroids that every task holds. Larger clusters are searched in more blocks.
 MAX_CLUSTERS = 1 << 16
+# The number of items below which a cluster is not worth a visit of its own.
+SMALL_CLUSTER = 64
 # The queries that are answered exactly to learn how many clusters a query has to visit.
 TRIAL_QUERIES = 400
 # The cluster of the favorite items, and the share of all places that they must take to get one.
@@ -49,7 +51,7 @@ def approximate_search(
     trial = draw_vectors(queries, TRIAL_QUERIES, seed, "trial")
     if not n_items or not len(trial):
         return small_table(items.sparkSession, [], search.CANDIDATES)
-    n_clusters = min(MAX_CLUSTERS, math.isqrt(2 * n_items))
+    n_clusters = _cluster_count(n_items)
     centroids = fit_centroids(items, n_items, n_clusters, ranking.dim, seed)
     items = checkpoint(with_cluster(items, centroids))
     itinerary = _plan_visits(trial, items, centroids, ranking, recall)
@@ -66,6 +68,12 @@ def approximate_search(
     return search.search_clusters(visitors, items, ranking, n_queries * (itinerary.n_visits + 1))
 
 
+def _cluster_count(n_items: int) -> int:
+    """Scoring a centroid is far cheaper than a visit, so clusters are small while that holds."""
+    root = math.isqrt(n_items)
+    return min(max(root, n_items // SMALL_CLUSTER), 16 * root, MAX_CLUSTERS)
+
+
 @dataclass(frozen=True)
 class _Itinerary:
     """Which clusters a query visits.
@@ -117,7 +125,7 @@ def _plan_visits(
         appeal, asked = centroids @ query, askers == asker
         visits_needed[asked] = (appeal >= appeal[clusters[asked], None]).sum(axis=1)
 
-    favorites_at, is_covered = _favorites(winners, at_most=2 * int(sizes.mean()))
+    favorites_at, is_covered = _favorites(winners, at_most=2 * math.isqrt(int(sizes.sum())))
     np.subtract.at(sizes, clusters[favorites_at], 1)
     n_visits = np.quantile(np.where(is_covered, 1, visits_needed), recall, method="higher")
     return _Itinerary(centroids, sizes, int(n_visits), winners[favorites_at].tolist())
