@@ -141,15 +141,13 @@ def count_quantiles(
 ) -> DataFrame:
     """Estimate quantiles of the cell totals, beside the exact numbers of all and capped cells."""
     shares = vectors.literal(percent / 100 for percent in percents)
-    return (
-        cells.selectExpr(
-            f"array({', '.join(map(str, percents))}) AS pct",
-            f"percentile_approx(x, {shares}, {QUANTILE_ACCURACY}) AS x_quantile",
-            "count(1) AS n_cells",
-            f"count_if(x > {double(x_max)}) AS n_capped",
-        )
-        .selectExpr("inline(arrays_zip(pct, x_quantile))", "n_cells", "n_capped")
+    summary = cells.selectExpr(
+        f"array({', '.join(map(str, percents))}) AS pct",
+        f"percentile_approx(x, {shares}, {QUANTILE_ACCURACY}) AS x_quantile",
+        "count(1) AS n_cells",
+        f"count_if(x > {double(x_max)}) AS n_capped",
     )
+    return summary.selectExpr("inline(arrays_zip(pct, x_quantile))", "n_cells", "n_capped")
 
 
 def distinct_contexts(triples: DataFrame) -> DataFrame:

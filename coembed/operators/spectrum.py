@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 OVERSAMPLING = 12
 # A direction whose square falls below this share of the largest one is rounding noise.
 RANK_CUTOFF = 1e-13
-MAX_PASSES = 200
+# Counts take under ten passes; a spectrum without any gap can take a few hundred.
+MAX_PASSES = 1000
 
 
 class Spectrum(NamedTuple):

@@ -65,19 +65,16 @@ class CostMonitor(StreamJob):
         return cells | days
 
     def _daily_changes(self, arrivals: DataFrame) -> DataFrame:
+        """For each day of a batch, how many cells it adds and by how much it changes the cost."""
         stored = self._cells.read(only=arrivals).selectExpr("*", "true AS is_stored")
-        so_far = "OVER (PARTITION BY i, j ORDER BY day, is_stored DESC ROWS UNBOUNDED PRECEDING)"
+        history = "PARTITION BY i, j ORDER BY day, is_stored DESC"
+        out_of_order = "raise_error('batches must come in order of arrived_at')"
         totals = (
             arrivals.selectExpr("*", "false AS is_stored")
             .unionByName(stored)
-            .selectExpr("i", "j", "day", "is_stored", f"sum(x) {so_far} AS total")
-            .selectExpr(
-                "*", "lag(total) OVER (PARTITION BY i, j ORDER BY day, is_stored DESC) AS previous"
-            )
-            .where(
-                "IF(is_stored AND previous IS NOT NULL,"
-                " raise_error('batches must come in order of arrived_at'), NOT is_stored)"
-            )
+            .selectExpr("*", f"sum(x) OVER ({history} ROWS UNBOUNDED PRECEDING) AS total")
+            .selectExpr("*", f"lag(total) OVER ({history}) AS previous")
+            .where(f"IF(is_stored AND previous IS NOT NULL, {out_of_order}, NOT is_stored)")
             .selectExpr("i", "j", "day", "stack(2, 1, total, -1, previous) AS (sign, x)")
             .where("x IS NOT NULL")
         )

@@ -8,6 +8,8 @@ from numpy.testing import assert_allclose
 
 from coembed.operators import audits, dense, id_ranges, matrix, row_matrix
 from coembed.operators.parameters import id_range, init_model
+from coembed.plans.blocks import split_into_blocks
+from coembed.plans.limits import BLOCK_ROWS
 from coembed.sources.tables import CELLS_SCHEMA, small_table
 from tests.datasets import LARGEST
 from tests.support import tuples
@@ -50,6 +52,15 @@ def test_a_matrix_can_be_multiplied_by_itself(spark):
     assert_allclose(as_array(product), as_array(cells) @ as_array(cells))
 
 
+def test_a_full_column_meets_a_full_row_in_small_blocks(spark, options):
+    options({BLOCK_ROWS.option: 20})
+    column, row = (spark.range(200).selectExpr("0L AS k", f"id AS {name}") for name in "ij")
+    left, right = split_into_blocks(column, row, "k", "i", "j")
+    pairs = left.join(right, ["k", "block"])
+    assert tuples(pairs.selectExpr("count(1)", "count(DISTINCT i, j)")) == [(40_000, 40_000)]
+    assert max(size for _, size in pairs.groupBy("block").count().collect()) < 3 * 20 * 20
+
+
 @pytest.mark.parametrize("width", [3, 40])
 def test_rows_survive_the_trip_through_cells(spark, width):
     values = np.random.default_rng(4).integers(0, 4, (6, width)).astype(float)

@@ -1,13 +1,18 @@
 """The properties that let the jobs scale: even tasks, bounded broadcasts and short plans."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from coembed import Settings, Trainer
 from coembed.operators.parameters import id_range, init_model
+from coembed.operators.search import Ranking
 from coembed.plans import limits, lineage, ordering, tiling
 from coembed.plans.lookup import attach, mark_known_pairs, measure
 from coembed.plans.skew import HotKeys
@@ -129,6 +134,19 @@ def test_totals_of_a_table_known_to_be_empty_are_zero(spark):
     assert lineage.checkpoint_counted(small_table(spark, [], "id bigint"))[1] == 0
 
 
+def test_code_for_tasks_runs_where_the_package_is_not_installed():
+    def task():
+        vectors = pa.table({"id": [1, 2], "vec": [[1.0], [2.0]]})
+        return Ranking(dim=1, n=1).compare(vectors, vectors)["item_id"].to_pylist()
+
+    hide_package = "import pickle, sys; sys.modules['coembed'] = None"
+    script = f"{hide_package}; print(pickle.load(sys.stdin.buffer)())"
+    worker = subprocess.run(
+        [sys.executable, "-c", script], input=cloudpickle.dumps(task), capture_output=True
+    )
+    assert worker.stdout.strip() == b"[2, 2]", worker.stderr
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, configured=None):
         used = []

@@ -105,6 +105,27 @@ def test_a_day_is_learned_once_and_only_when_it_is_complete(
         job.absorb(inputs.triples(), 3)
 
 
+def test_a_crash_between_two_days_of_a_batch_skips_neither(
+    spark, inputs, deliver, cells_by_day, tmp_path, monkeypatch
+):
+    (stream,), commit = deliver("cooccurrences"), Manifest.commit
+
+    def failing_commit(manifest, **changes):
+        if changes.get("trained_through") == "2025-03-04":
+            raise OSError("power cut")
+        commit(manifest, **changes)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Manifest, "commit", failing_commit)
+        DailyTraining(spark, str(tmp_path), inputs.model()).catch_up(stream)
+    job = DailyTraining(spark, str(tmp_path), inputs.model())
+    assert job.trained_through == "2025-03-03"
+    expected = plain_model.load_model(inputs.folder)
+    for cells in list(cells_by_day.values())[:2]:
+        expected = plain_model.step(expected, cells)
+    plain_model.assert_same_model(job.catch_up(stream).read(), expected, STATE)
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_each_request_gets_one_answer(spark, inputs, deliver, tmp_path):
     for stream in deliver("pair_requests", 30, 80):
@@ -119,6 +140,20 @@ def test_each_request_gets_one_answer(spark, inputs, deliver, tmp_path):
             assert (status, score) == ("null_id" if None in (i, j) else "unknown_id", None)
 
 
+def test_totals_can_be_read_while_the_stream_runs(spark, inbox, tmp_path):
+    job = TripleFileTotals(spark, f"{tmp_path}/job")
+    query = job.start(watch_lines(spark, str(inbox)), processingTime="100 milliseconds")
+    try:
+        for n in (1, 2):
+            (tmp_path / "draft").write_text("1 2 100")
+            (tmp_path / "draft").rename(inbox / f"{n}.txt")
+            while job.manifest.state.get("batch") != n - 1:
+                query.processAllAvailable()
+            assert tuples(job.read()) == [(1, 2, 100.0 * n, n, 1.0)]
+    finally:
+        query.stop()
+
+
 def test_an_old_file_counts_when_it_is_moved_in(spark, inbox, tmp_path):
     (inbox / "new").write_text("1 2 60")
     job = TripleFileTotals(spark, str(tmp_path)).catch_up(watch_lines(spark, str(inbox)))
