@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 
 from coembed.functions import draws
 from coembed.functions.names import columns_of
-from coembed.plans.limits import BLOCK_ROWS
-from coembed.plans.lookup import attach, checkpoint_measured
+from coembed.plans.limits import BLOCK_ROWS, shuffle_partitions
+from coembed.plans.lineage import checkpoint, observed
+from coembed.plans.lookup import attach, measure
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
+# With more blocks than this, a task takes several of them in turn.
+MAX_BLOCK_TASKS = 50_000
+
 
 def split_into_blocks(
     left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
@@ -27,20 +32,26 @@ def split_into_blocks(
     every part of the other side.
     """
     rows = BLOCK_ROWS.of(left)
-    splits, size = checkpoint_measured(
+    is_split = "left_parts > 1 OR right_parts > 1"
+    splits, totals = observed(
         left.selectExpr(key, "true AS on_left")
         .unionByName(right.selectExpr(key, "false AS on_left"))
         .groupBy(key)
         .agg(
             F.expr(f"greatest(1, ceil(count_if(on_left) / {rows})) AS left_parts"),
             F.expr(f"greatest(1, ceil(count_if(NOT on_left) / {rows})) AS right_parts"),
-        )
-        .where("left_parts > 1 OR right_parts > 1")
+            F.expr("double(count_if(on_left)) * count_if(NOT on_left) AS n_pairs"),
+        ),
+        lambda sizes: checkpoint(sizes.where(is_split).drop("n_pairs")),
+        n_splits=f"count_if({is_split})",
+        n_pairs="sum(n_pairs)",
     )
-    if not size.n_rows:
-        return left.selectExpr("*", "0L AS block"), right.selectExpr("*", "0L AS block")
+    size = measure(splits) if totals["n_splits"] else None
+    n_tasks = min(math.ceil(2 * totals["n_pairs"] / rows**2), MAX_BLOCK_TASKS)
 
     def in_blocks(frame: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        if size is None:
+            return frame.selectExpr("*", f"bigint({key}) AS block")
         return (
             attach(frame, splits, key, "left", size, distinct_by=[key, row_id])
             .fillna(1, ["left_parts", "right_parts"])
@@ -52,7 +63,17 @@ def split_into_blocks(
             .selectExpr(*columns_of(frame), "left_part * right_parts + right_part AS block")
         )
 
-    return in_blocks(left, left_id, "left", "right"), in_blocks(right, right_id, "right", "left")
+    def spread(frame: DataFrame) -> DataFrame:
+        # Blocks are far more work than their few input bytes suggest. A fixed number of partitions
+        # keeps adaptive execution from merging them into one task.
+        if n_tasks <= 1:
+            return frame
+        return frame.repartition(max(n_tasks, shuffle_partitions(frame)), key, "block")
+
+    return (
+        spread(in_blocks(left, left_id, "left", "right")),
+        spread(in_blocks(right, right_id, "right", "left")),
+    )
 
 
 def apply_to_groups(

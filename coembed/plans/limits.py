@@ -30,4 +30,9 @@ TILE_BYTES = Limit("spark.coembed.tileBytes", 256 << 20)
 # The most tiles that an id is sent to without checking which of them hold one of its cells.
 BLIND_FANOUT = Limit("spark.coembed.blindFanout", 8)
 # The most rows on either side of one block of a many-to-many join.
-BLOCK_ROWS = Limit("spark.coembed.blockRows", 4096)
+BLOCK_ROWS = Limit("spark.coembed.blockRows", 2048)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the session of ``frame`` shuffles into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

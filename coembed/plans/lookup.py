@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from coembed.functions.names import columns_of
-from coembed.plans.limits import BROADCAST_BYTES
+from coembed.plans.limits import BROADCAST_BYTES, shuffle_partitions
 from coembed.plans.lineage import checkpoint, observed
 from coembed.plans.skew import HotKeys
 
@@ -115,7 +115,7 @@ def mark_known_pairs(pairs: DataFrame, ids: DataFrame, repeats: bool = False) ->
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, size: Size, hot: HotKeys
 ) -> DataFrame:
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(rows)
     n_salts = f"least(_parts_needed, {SALTS_PER_PARTITION * n_partitions})"
     # Salting by source partition spreads even identical rows, and a retried task repeats it.
     salted = hot.mark(rows, key, "_parts_needed").selectExpr(

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from coembed.operators import audits, dense, id_ranges, matrix, row_matrix
 from coembed.operators.parameters import id_range, init_model
@@ -52,13 +53,17 @@ def test_a_matrix_can_be_multiplied_by_itself(spark):
     assert_allclose(as_array(product), as_array(cells) @ as_array(cells))
 
 
-def test_a_full_column_meets_a_full_row_in_small_blocks(spark, options):
+@pytest.mark.parametrize(("n_keys", "per_key"), [(1, 200), (100, 20)])
+def test_a_large_product_is_spread_in_small_blocks(spark, options, n_keys, per_key):
     options({BLOCK_ROWS.option: 20})
-    column, row = (spark.range(200).selectExpr("0L AS k", f"id AS {name}") for name in "ij")
-    left, right = split_into_blocks(column, row, "k", "i", "j")
-    pairs = left.join(right, ["k", "block"])
+    rows = spark.range(n_keys * per_key)
+    sides = (rows.selectExpr(f"id % {n_keys} AS k", f"id AS {name}") for name in "ij")
+    left, right = split_into_blocks(*sides, "k", "i", "j")
+    pairs = left.join(right.hint("merge"), ["k", "block"])
     assert tuples(pairs.selectExpr("count(1)", "count(DISTINCT i, j)")) == [(40_000, 40_000)]
-    assert max(size for _, size in pairs.groupBy("block").count().collect()) < 3 * 20 * 20
+    assert max(row["count"] for row in pairs.groupBy("k", "block").count().collect()) < 3 * 20 * 20
+    per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in per_task) < 40_000 / 8
 
 
 @pytest.mark.parametrize("width", [3, 40])
