@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from coembed.functions import draws
 from coembed.functions.names import columns_of
 from coembed.plans.limits import GROUP_ROWS
-from coembed.plans.lineage import checkpoint_counted
+from coembed.plans.lineage import checkpoint, observed
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds at most a millionth of
-# the rows, and is processed whole.
-MAX_HOT_KEYS = 1_000_000
+# A key is hot only if it also holds this share of the rows. So few keys can, however large the
+# table, that their list may be broadcast.
+MIN_HOT_SHARE = 1e-6
 # A sample of this share tells how large the hot keys are. It steers the plan, not the result.
 SAMPLE_SHARE = 0.02
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The ids with more than ``GROUP_ROWS`` rows, and the number of parts that each needs."""
+    """The keys beyond both ``GROUP_ROWS`` and ``MIN_HOT_SHARE``, and the parts that each needs."""
 
     parts: DataFrame | None = None
 
@@ -47,16 +47,19 @@ class HotKeys:
         if distinct_by:
             rows = rows.where(f"{draws.uniform(0, 'hot keys', *distinct_by)} < {SAMPLE_SHARE}D")
             group_rows *= SAMPLE_SHARE
-        needed = f"int(ceil(count(1) / {group_rows}D)) AS _parts"
-        parts, n_hot = checkpoint_counted(
+        large, totals = observed(
             rows.selectExpr(f"explode(array({', '.join(keys)})) AS _hot_key")
             .groupBy("_hot_key")
-            .agg(F.expr(needed))
-            .where("_parts > 1")
-            .orderBy(F.desc("_parts"))
-            .limit(MAX_HOT_KEYS)
+            .agg(F.expr("count(1) AS n")),
+            lambda counts: checkpoint(counts.where(f"n > {group_rows}D")),
+            n_counted="sum(n)",
+            largest="max(n)",
         )
-        return cls(parts if n_hot else None)
+        threshold = max(group_rows, MIN_HOT_SHARE * totals["n_counted"])
+        if totals["largest"] <= threshold:
+            return cls()
+        needed = f"int(ceil(n / {group_rows}D)) AS _parts"
+        return cls(large.where(f"n > {threshold}D").selectExpr("_hot_key", needed))
 
     def __bool__(self) -> bool:
         return self.parts is not None
