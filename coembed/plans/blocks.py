@@ -24,12 +24,25 @@ MAX_BLOCK_TASKS = 50_000
 def split_into_blocks(
     left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
 ) -> tuple[DataFrame, DataFrame]:
+    """Apply :func:`label_blocks`, and partition both tables by ``key`` and ``block``."""
+    left, right, n_tasks = label_blocks(left, right, key, left_id, right_id)
+    if n_tasks <= 1:
+        return left, right
+    # Blocks are far more work than their few input bytes suggest. A fixed number of partitions
+    # keeps adaptive execution from merging them into one task.
+    n_tasks = max(n_tasks, shuffle_partitions(left))
+    return left.repartition(n_tasks, key, "block"), right.repartition(n_tasks, key, "block")
+
+
+def label_blocks(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+) -> tuple[DataFrame, DataFrame, int]:
     """Add a ``block`` column to both tables, to be matched on together with ``key``.
 
     A left and a right row with the same key meet in exactly one block, and a block holds about
     ``BLOCK_ROWS`` rows of each side at most. To that end a large key is cut into parts by
     ``left_id`` and by ``right_id``, which must tell its rows apart, and each part is repeated for
-    every part of the other side.
+    every part of the other side. Also returns the number of tasks that the pairs are worth.
     """
     rows = BLOCK_ROWS.of(left)
     is_split = "left_parts > 1 OR right_parts > 1"
@@ -63,16 +76,10 @@ def split_into_blocks(
             .selectExpr(*columns_of(frame), "left_part * right_parts + right_part AS block")
         )
 
-    def spread(frame: DataFrame) -> DataFrame:
-        # Blocks are far more work than their few input bytes suggest. A fixed number of partitions
-        # keeps adaptive execution from merging them into one task.
-        if n_tasks <= 1:
-            return frame
-        return frame.repartition(max(n_tasks, shuffle_partitions(frame)), key, "block")
-
     return (
-        spread(in_blocks(left, left_id, "left", "right")),
-        spread(in_blocks(right, right_id, "right", "left")),
+        in_blocks(left, left_id, "left", "right"),
+        in_blocks(right, right_id, "right", "left"),
+        n_tasks,
     )
 
 

@@ -61,7 +61,7 @@ def attach(
     size = size or measure(table)
     if size.n_bytes <= BROADCAST_BYTES.of(rows):
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how, size, HotKeys.find(rows, [key], distinct_by))
+    return _sized_join(rows, table, key, how, size, HotKeys.find(rows, [key], distinct_by))
 
 
 def attach_pairs(
@@ -89,8 +89,8 @@ def attach_pairs(
         joined = pairs.join(F.broadcast(words), "i", how).join(F.broadcast(contexts), "j", how)
     else:
         hot = HotKeys.find(pairs, ["i", "j"], distinct_by=[] if repeats else ["i", "j"])
-        joined = _salted_join(pairs, words, "i", how, size, hot)
-        joined = _salted_join(joined, contexts, "j", how, size, hot)
+        joined = _sized_join(pairs, words, "i", how, size, hot)
+        joined = _sized_join(joined, contexts, "j", how, size, hot)
     return joined.selectExpr(*columns_of(pairs), *words.columns[1:], *contexts.columns[1:])
 
 
@@ -112,11 +112,14 @@ def mark_known_pairs(pairs: DataFrame, ids: DataFrame, repeats: bool = False) ->
     return marked.selectExpr(*columns_of(pairs), f"({is_known}) IS TRUE AS is_known")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, size: Size, hot: HotKeys
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys, method: str | None = None
 ) -> DataFrame:
-    n_partitions = shuffle_partitions(rows)
-    n_salts = f"least(_parts_needed, {SALTS_PER_PARTITION * n_partitions})"
+    """Join ``table`` to ``rows``, spreading each ``hot`` key over several copies of its entry.
+
+    ``method`` is a join hint. Without one, Spark chooses.
+    """
+    n_salts = f"least(_parts_needed, {SALTS_PER_PARTITION * shuffle_partitions(rows)})"
     # Salting by source partition spreads even identical rows, and a retried task repeats it.
     salted = hot.mark(rows, key, "_parts_needed").selectExpr(
         *columns_of(rows), f"pmod(spark_partition_id(), {n_salts}) AS _salt"
@@ -124,9 +127,15 @@ def _salted_join(
     copies = hot.mark(table, key, "_parts_needed").selectExpr(
         *columns_of(table), f"explode(sequence(0, {n_salts} - 1)) AS _salt"
     )
+    return salted.join(copies.hint(method) if method else copies, [key, "_salt"], how).drop("_salt")
+
+
+def _sized_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, size: Size, hot: HotKeys
+) -> DataFrame:
     # Hashing saves sorting the rows, but only a merge join can spill.
-    method = "shuffle_hash" if size.n_bytes <= n_partitions * BROADCAST_BYTES.of(rows) else "merge"
-    return salted.join(copies.hint(method), [key, "_salt"], how).drop("_salt")
+    fits = size.n_bytes <= shuffle_partitions(rows) * BROADCAST_BYTES.of(rows)
+    return salted_join(rows, table, key, how, hot, "shuffle_hash" if fits else "merge")
 
 
 def _total_bytes(table: DataFrame) -> str:
