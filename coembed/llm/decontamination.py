@@ -55,7 +55,7 @@ def find_contamination(
     A null or empty text has no words, on either side. An item with a null id hits words but is not
     listed; items that share an id are listed once. Every row of ``docs`` has a row in the result,
     whatever its ``doc_id``, and other columns pass through unless an output column has their name.
-    The benchmark is broadcast only if its measured size allows, and else joined by a salted shuffle.
+    The benchmark is broadcast if its measured size allows, and else joined by a salted shuffle.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")

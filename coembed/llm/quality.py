@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from coembed.llm.arrays import count_between, covered, from_bytes, offsets_of
+from coembed.llm.arrays import count_between, covered, offsets_of
 from coembed.llm.frames import Columns, annotate
 from coembed.llm.words import Words
 

@@ -6,14 +6,43 @@ two runs are cheap to compare. The operators' docstrings say how odd rows are tr
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coembed.llm.decontamination import find_contamination
+from coembed.llm.frames import whole_text
+from coembed.llm.language import identify_languages, learn_profiles
 from coembed.llm.licenses import LICENSE_NAMES, scan_licenses
+from coembed.llm.packing import Limits, pack_examples
+from coembed.llm.pii import find_personal_data, label_by_shape, train_pii_tagger
+from coembed.llm.pii_patterns import CHECKED_KINDS
 from coembed.llm.quality import clean_lines
+from coembed.llm.sharding import assign_shards
+from coembed.llm.simhash import near_duplicate_groups
 from coembed.llm.substrings import remove_repeated_spans
 from coembed.llm.tables import read_documents, read_table
+from coembed.llm.urls import ListEntry, apply_url_list, filter_urls, mine_block_rules
+
+N_SHARDS = 40
+# What a stored row takes besides its text.
+ROW_OVERHEAD_BYTES = 16
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+# The curated list of sites.
+URL_LIST = (
+    ListEntry("allow", "com", "/"),
+    ListEntry("block", "example.com", "/en/"),
+    ListEntry("allow", "www.example.com", "/en/"),
+    ListEntry("block", "net", "/es/"),
+    ListEntry("block", "net", "/fr/"),
+)
+# Words in the names of gambling, adult, drug and spam sites.
+SPAM_WORDS = (
+    "adult bet bets betting casino escort gambling jackpot lottery payday pills poker porn slots"
+    " spam viagra warez xxx"
+).split()
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +100,22 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of nearly equal bytes, with equal texts kept together.
+
+    A change in the number of shards deals them anew, so there is no ``grown_shard``.
+    """
+    sizes = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.xxhash64(whole_text()).alias("text_hash"),
+    )
+    placed = assign_shards(sizes, sizes.size, sizes.text_hash, n_shards=N_SHARDS, order=["doc_id"])
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, by windows of 13 words, and from which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -84,6 +129,88 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with a tagger that learns from the corpus's own shapes.
+
+    The counts and ``base_sha256`` cover the spans that the patterns confirm; ``spans`` has all.
+    """
+    texts = _texts(spark, data_dir)
+    found = find_personal_data(texts, train_pii_tagger(label_by_shape(texts)))
+    counts = (
+        F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in CHECKED_KINDS
+    )
+    return found.withColumn("base", F.filter("spans", lambda span: span.checked)).select(
+        "doc_id",
+        *counts,
+        F.sha2(_listed(F.col("base"), "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum."""
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack whole documents for pretraining, where every token bears loss and cuts do little harm.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_examples(docs, tokenizer, END_OF_DOCUMENT, Limits(), max_gap=16).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "ids",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the curated list, or else by mined rules.
+
+    The pages come without labels, so the rules learn from weak ones: the list's verdict, and for
+    other pages whether the host has one of the ``SPAM_WORDS``.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    is_spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(SPAM_WORDS))
+    blocked = F.coalesce(F.col("verdict") == "block", is_spam)
+    labelled = apply_url_list(pages, URL_LIST).select("url", blocked.alias("blocked"))
+    return filter_urls(pages, URL_LIST, mine_block_rules(labelled)).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        "verdict",
+        "array_join(mined_rule, ' ') AS mined_rule",
+        "confidence",
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and its group under links of at most four bits."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from profiles of the three quarters that are not ``held_out``.
+
+    A row with a null id belongs to no quarter: it is neither held out nor learned from.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    profiles = learn_profiles(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), profiles).select(
+        "doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score"
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 

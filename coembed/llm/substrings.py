@@ -109,7 +109,8 @@ def _broadcast(shards: DataFrame) -> Broadcast:
 def _visit_shards(shards: DataFrame, visitors: DataFrame, min_words: int) -> DataFrame:
     """The matches of each visitor in the automaton of its shard, as spans of its stretch."""
     columns = ["shard", "digest", "first_word", "text"]
-    both = shards.selectExpr(*columns, "0 AS role").union(visitors.selectExpr(*columns, "1 AS role"))
+    own = shards.selectExpr(*columns, "0 AS role")
+    both = own.union(visitors.selectExpr(*columns, "1 AS role"))
     return map_partitions(
         both.repartition("shard").sortWithinPartitions("shard", "role"),
         partial(_match_visitors, min_words=min_words),
