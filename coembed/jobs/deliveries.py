@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coembed.operators.entries import daily_cells, weighted_cells
 from coembed.plans.lineage import fresh_folder
@@ -41,11 +41,19 @@ class DeliveredCounts:
         """The days merged so far, as ISO dates."""
         return self._manifest.state.get("days", [])
 
+    def pending(self, triples: DataFrame) -> DataFrame:
+        """The triples of the days not yet merged, by bounds that let a scan skip the rest."""
+        merged = set(map(date.fromisoformat, self.merged_days))
+        following = {day + timedelta(days=1) for day in merged}
+        for first, after in zip(sorted(merged - following), sorted(following - merged)):
+            triples = triples.where(f"arrived_at < '{first}' OR arrived_at >= '{after}'")
+        return triples.where("arrived_at IS NOT NULL")
+
     def merge(self, triples: DataFrame, at_most: int | None = None) -> list[str]:
         """Upsert the deliveries not yet merged, oldest first, and return their days."""
         spark = self._manifest.spark
         # One pass over the triples parts all pending days, instead of a scan for each.
-        pending = daily_cells(triples).where(~F.col("day").cast("string").isin(self.merged_days))
+        pending = daily_cells(self.pending(triples))
         inbox = Manifest(spark, fresh_folder(spark, "deliveries"))
         deliveries = list(inbox.write_partitions("cells", pending, "day").items())[:at_most]
         for day, name in deliveries:

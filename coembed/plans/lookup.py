@@ -112,6 +112,25 @@ def mark_known_pairs(pairs: DataFrame, ids: DataFrame, repeats: bool = False) ->
     return marked.selectExpr(*columns_of(pairs), f"({is_known}) IS TRUE AS is_known")
 
 
+def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``, shuffling hardly any of the others.
+
+    They first pass a Bloom filter of ``wanted``, in which a key sets three bits of one word. It has
+    no more words than may be broadcast, and only those in use are sent.
+    """
+    n_words = max(1, BROADCAST_BYTES.of(rows) // ID_BYTES)
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({digest}, {n_words}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (40, 46, 52))
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    likely = rows.selectExpr("*", word).join(
+        F.broadcast(words.withColumnRenamed("_word", "_at")),
+        F.expr(f"_word = _at AND ({bits}) & ~_bits = 0"),
+        "left_semi",
+    )
+    return likely.drop("_word").join(wanted, list(keys), "left_semi")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys, method: str | None = None
 ) -> DataFrame:

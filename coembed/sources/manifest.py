@@ -12,6 +12,8 @@ from coembed.sources.folders import Folder
 from coembed.sources.tables import small_table
 
 RECORDS = "_manifest"
+# A table is named for the version that it was written for, and a random tag.
+TABLE_PATTERN = f"{'[0-9]' * 8}-{'[0-9a-f]' * 12}"
 
 
 class Manifest:
@@ -54,5 +56,23 @@ class Manifest:
         self.folder.publish_text(f"{RECORDS}/{state['version']:012d}.json", json.dumps(state))
         self.state = state
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The paths of the tables that none of the latest ``keep`` records names.
+
+        No later record will name them either, so they are safe to delete. A table that a running
+        job may be about to commit is not listed.
+        """
+        if keep < 1:
+            raise ValueError("keep at least the latest record")
+        records = self.folder.names(RECORDS, "*.json")[-keep:]
+        in_use = "".join(self.folder.read_text(f"{RECORDS}/{record}") for record in records)
+        latest = int(records[-1].removesuffix(".json")) if records else 0
+        return [
+            self.folder.path(f"{purpose}/{name}")
+            for purpose in self.folder.names("", "[!_]*")
+            for name in self.folder.names(purpose, TABLE_PATTERN)
+            if int(name.partition("-")[0]) <= latest and f"{purpose}/{name}" not in in_use
+        ]
+
     def _new_name(self, purpose: str) -> str:
         return f"{purpose}/{self.state['version'] + 1:08d}-{uuid4().hex[:12]}"

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coembed.plans.lookup import matching_rows
 from coembed.sources.manifest import Manifest
 
 
@@ -37,8 +38,8 @@ class UpsertTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The committed rows, or just those whose keys occur in ``only``."""
         rows = self._scan(self._parts)
-        if only is not None:
-            rows = rows.join(only, list(self.keys), "left_semi")
+        if only is not None and self._parts:
+            rows = matching_rows(rows, only, self.keys)
         return self._merge(rows) if len(self._parts) > 1 else rows
 
     def upsert(self, rows: DataFrame) -> dict[str, Any]:
