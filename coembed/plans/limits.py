@@ -27,8 +27,6 @@ BROADCAST_BYTES = Limit("spark.coembed.broadcastBytes", 128 << 20)
 GROUP_ROWS = Limit("spark.coembed.groupRows", 100_000)
 # The memory that the cells of one tile and their vectors may take in a task.
 TILE_BYTES = Limit("spark.coembed.tileBytes", 256 << 20)
-# The most tiles that an id is sent to without checking which of them hold one of its cells.
-BLIND_FANOUT = Limit("spark.coembed.blindFanout", 8)
 # The most rows on either side of one block of a many-to-many join.
 BLOCK_ROWS = Limit("spark.coembed.blockRows", 2048)
 

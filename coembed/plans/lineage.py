@@ -6,6 +6,8 @@ loss of an executor never loses a result that later stages depend on.
 
 from __future__ import annotations
 
+import logging
+import re
 import tempfile
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -16,7 +18,13 @@ from pyspark.sql import functions as F
 
 from coembed.functions.names import columns_of
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
+# Set this to true if a ``file:`` folder is a network mount that every machine of the cluster has.
+MOUNTED_OPTION = "spark.coembed.checkpointDirIsMounted"
+# Masters whose executors run on the machine of the session.
+ONE_MACHINE = r"local|spark://(localhost|127\.)"
 MAX_ESTIMATE_DIGITS = 800
 
 
@@ -29,6 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_OPTION} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="coembed-")
+    is_mounted = spark.conf.get(MOUNTED_OPTION, None) == "true"
+    if folder.startswith("file:") and not (is_mounted or re.match(ONE_MACHINE, context.master)):
+        raise ValueError(f"{folder} is on one machine; name a shared one or set {MOUNTED_OPTION}")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -39,6 +50,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """Where a job leaves its files: ``output``, or else a fresh folder that is named in the log."""
+    if not output:
+        output = fresh_folder(spark, purpose)
+        log.warning("no output was named, so it goes among the intermediate results: %s", output)
+    return output
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return it cut from its lineage."""
     shared_folder(frame.sparkSession)

@@ -1,21 +1,24 @@
 """Cells laid out once for jobs that pass over them many times.
 
-The cells are cut into tiles and cached, one tile per partition. Each pass then sends the much
-smaller parameter tables to the tiles that need them. The cells are never shuffled again and
-nothing is broadcast, so a task holds only the parameters of its own tile, however large the model.
-A tile lost with its executor is rebuilt from the stored cells.
+The cells are cut into tiles and cached, one tile per partition, along with the *routes*: which ids
+occur in which tile. Each pass sends a parameter only along its routes. The cells are never shuffled
+again and the model is never broadcast, so a task holds only the parameters of its own cells,
+however large the model. A tile lost with its executor is rebuilt from the stored cells.
 """
 
 from __future__ import annotations
 
+import copy
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coembed.functions import draws
 from coembed.plans.blocks import Kernel, apply_to_groups
-from coembed.plans.limits import BLIND_FANOUT, TILE_BYTES
+from coembed.plans.limits import BROADCAST_BYTES, TILE_BYTES
+from coembed.plans.lookup import ID_BYTES
 from coembed.plans.skew import HotKeys
 
 # Below this many cells per tile, more tasks cost more than they gain.
@@ -27,21 +30,23 @@ OTHER_SIDE = {"i": "j", "j": "i"}
 class Tiles:
     """Cached cells with a ``tile`` column. Use it in a ``with`` block, which frees the cache."""
 
-    def __init__(self, cells: DataFrame, n_tiles: int, order: str, reach: Mapping[str, str | None]):
-        """Lay out ``cells``, sorted by the id column ``order`` within each tile.
+    def __init__(self, cells: DataFrame, n_tiles: int, order: str, keys: Sequence[str]):
+        """Lay out ``cells``, sorted by their ``lot``, if they have one, and the id in ``order``.
 
-        ``reach`` has an entry for each id column that parameters will be sent by: an expression
-        for the array of all tiles that an id may occur in, or None to record where it does occur.
+        ``keys`` are the id columns that parameters will be sent by.
         """
+        lot = ["lot"] if "lot" in cells.columns else []
         self.n_tiles = n_tiles
-        self.cells = self._by_tile(cells).sortWithinPartitions(order).persist()
+        self.cells = self._by_tile(cells).sortWithinPartitions(*lot, order).persist()
         # Later plans can rely on the partitioning of the cache only once it is filled.
-        self.cells.count()
-        self._reach = reach
+        n_cells = self.cells.count()
+        # A route has a bit for each lot that uses it; lots 64 apart share theirs.
+        lots = F.expr(f"bit_or(shiftleft(1L, {'lot' if lot else 0})) AS lots")
+        routes = {key: self.cells.groupBy(key, "tile").agg(lots) for key in keys}
+        self._has_few_routes = n_cells * ID_BYTES <= BROADCAST_BYTES.of(cells)
         self._routes = {
-            key: self.cells.select(key, "tile").distinct().repartition(key).persist()
-            for key, tiles in reach.items()
-            if tiles is None
+            key: (table if self._has_few_routes else table.repartition(key)).persist()
+            for key, table in routes.items()
         }
 
     def __enter__(self) -> Tiles:
@@ -55,11 +60,18 @@ class Tiles:
         for cached in (*self._routes.values(), self.cells):
             cached.unpersist()
 
+    def of_lots(self, lots: Iterable[int]) -> Tiles:
+        """A view of the cells of some lots. It skips the others' cache blocks and their ids."""
+        view, lots = copy.copy(self), sorted(lots)
+        view.cells = self.cells.where(F.col("lot").isin(lots))
+        is_used = f"lots & ({' | '.join(f'shiftleft(1L, {lot})' for lot in lots)}) != 0"
+        view._routes = {key: table.where(is_used) for key, table in self._routes.items()}
+        return view
+
     def address(self, table: DataFrame, key: str) -> DataFrame:
-        """Repeat each row of a table keyed by ``i`` or ``j`` for every tile that needs it."""
-        if key in self._routes:
-            return table.join(self._routes[key].hint("merge"), key)
-        return table.selectExpr("*", f"explode({self._reach[key]}) AS tile")
+        """Repeat each row of a table keyed by ``i`` or ``j`` for every tile that has its id."""
+        routes = self._routes[key].drop("lots")
+        return table.join(routes.hint("broadcast" if self._has_few_routes else "merge"), key)
 
     def join(self, cells: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Inner-join ``table`` to ``cells``, which is ``self.cells`` filtered or widened."""
@@ -80,27 +92,18 @@ def grid(cells: DataFrame, n_cells: int, dim: int) -> Tiles:
     """Tile by word in one direction and by context in the other.
 
     An id then occurs in one line of the grid, about the square root of all tiles, and that bounds
-    how often its vector is copied. In a large grid a hot id is spread over several lines.
+    how often its vector is copied. A hot id is spread over several lines.
     """
     n_tiles = tile_count(cells, n_cells, dim)
     n_columns = math.isqrt(n_tiles)
     n_rows = math.ceil(n_tiles / n_columns)
-    n_tiles = n_rows * n_columns
-    if n_rows <= BLIND_FANOUT.of(cells):
-        marked = cells
-        row, column = draws.slot("row", n_rows, "i"), draws.slot("column", n_columns, "j")
-        reach = {
-            "i": f"sequence({row} * {n_columns}, ({row} + 1) * {n_columns} - 1)",
-            "j": f"sequence({column}, {n_tiles - 1}, {n_columns})",
-        }
-    else:
-        hot = HotKeys.find(cells, ["i", "j"])
-        marked = hot.mark(hot.mark(cells, "i", "i_parts"), "j", "j_parts")
-        row = _line("i", n_rows, f"ceil(i_parts / {n_columns})")
-        column = _line("j", n_columns, f"ceil(j_parts / {n_rows})")
-        reach = {"i": None, "j": None}
+    # An id needs a second line only if its share of a single tile is too large.
+    hot = HotKeys.find(cells, ["i", "j"], n_rows=math.ceil(n_cells / n_columns))
+    marked = hot.mark(hot.mark(cells, "i", "i_parts"), "j", "j_parts")
+    row = _line("i", n_rows, f"ceil(i_parts / {n_columns})")
+    column = _line("j", n_columns, f"ceil(j_parts / {n_rows})")
     tiled = marked.selectExpr(*cells.columns, f"{row} * {n_columns} + {column} AS tile")
-    return Tiles(tiled, n_tiles, "i", reach)
+    return Tiles(tiled, n_rows * n_columns, "i", ["i", "j"])
 
 
 def strips(cells: DataFrame, n_cells: int, dim: int, key: str, hot: HotKeys) -> Tiles:
@@ -112,8 +115,7 @@ def strips(cells: DataFrame, n_cells: int, dim: int, key: str, hot: HotKeys) ->
     tiled = hot.mark(cells, key, "parts").selectExpr(
         *cells.columns, "parts > 1 AS is_split", f"{_line(key, n_tiles, 'parts')} AS tile"
     )
-    everywhere = f"sequence(0, {n_tiles - 1})" if n_tiles <= BLIND_FANOUT.of(cells) else None
-    return Tiles(tiled, n_tiles, key, {OTHER_SIDE[key]: everywhere})
+    return Tiles(tiled, n_tiles, key, [OTHER_SIDE[key]])
 
 
 def _line(key: str, n_lines: int, parts: str) -> str:

@@ -1,7 +1,7 @@
 """Ready-made jobs over a data folder; ``coembed.sources.tables`` lists its tables.
 
 Each is a function ``(spark, data_dir) -> DataFrame``. Those that write files take an ``output``
-folder as well, and by default use a new one inside ``spark.checkpoint.dir``.
+folder as well. Without one they use a new folder inside ``spark.checkpoint.dir``, and log its path.
 
 The modules named ``*_sql`` state the results in plain DuckDB SQL, which the tests compare with.
 """

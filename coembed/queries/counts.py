@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from coembed.jobs import ingest, publish
 from coembed.jobs.deliveries import DeliveredCounts
 from coembed.operators import audits, entries, id_ranges
-from coembed.plans.lineage import fresh_folder
+from coembed.plans.lineage import output_folder
 from coembed.queries.inputs import Inputs
 from coembed.sources import triples
+from coembed.sources.folders import Folder
 
 SAMPLE_SHARE = 0.01
 SHARDS = 4
@@ -37,7 +38,7 @@ def triple_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Part the triples into accepted and quarantined ones, and count the outcomes per day."""
     inputs = Inputs(spark, data_dir)
-    output = output or fresh_folder(spark, "entries")
+    output = output_folder(spark, output, "entries")
     return (
         ingest.split_entries(inputs.triples(), inputs.ids(), output)
         .groupBy(F.expr("to_date(arrived_at) AS arrival_day"), "status")
@@ -47,7 +48,8 @@ def validate_entries(spark: SparkSession, data_dir: str, output: str | None = No
 
 def sample_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% sample of the triples. Equal rows are drawn independently."""
-    place_in_table = ["_metadata.file_name", "_metadata.row_index"]
+    table = Folder(spark, f"{data_dir}/cooccurrences.parquet")
+    place_in_table = [table.relative("_metadata.file_path"), "_metadata.row_index"]
     rows = Inputs(spark, data_dir).triples()
     return entries.sample_entries(rows, SAMPLE_SHARE, by=place_in_table).select("i", "j", "x")
 
@@ -71,7 +73,7 @@ def merge_count_deliveries(
     stored, is offered all days again: it passes over the merged ones and takes in the rest.
     """
     delivered = Inputs(spark, data_dir).triples()
-    output = output or fresh_folder(spark, "training-table")
+    output = output_folder(spark, output, "training-table")
     DeliveredCounts(spark, output).merge(delivered, at_most=days_per_run)
     table = DeliveredCounts(spark, output)
     table.merge(delivered)
@@ -124,7 +126,7 @@ def approx_distinct_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cells as four shards by word id range, and return them."""
     inputs = Inputs(spark, data_dir)
-    output = output or fresh_folder(spark, "cell-shards")
+    output = output_folder(spark, output, "cell-shards")
     return publish.shard_cells(inputs.triples(), inputs.vocab_size(), SHARDS, output)
 
 
@@ -138,6 +140,6 @@ def renumber_by_frequency(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The cells with new ids in 1..V, most frequent first. The mapping goes to ``output``."""
-    output = output or fresh_folder(spark, "id-mapping")
+    output = output_folder(spark, output, "id-mapping")
     renumbered = publish.renumber_by_frequency(Inputs(spark, data_dir).cells(), output)
     return renumbered.select("i", "j", "new_i", "new_j", "x")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coembed.jobs import publish
 from coembed.operators.parameters import PARAMETERS, by_component, init_matrices, init_model
-from coembed.plans.lineage import fresh_folder
+from coembed.plans.lineage import output_folder
 from coembed.queries.counts import SHARDS
 from coembed.queries.inputs import Inputs
 from coembed.settings import Settings
@@ -27,14 +27,14 @@ def upsert_model_vocabulary(
 ) -> DataFrame:
     """Merge the saved model with the vocabulary; each id is kept, added, reset or removed."""
     inputs = Inputs(spark, data_dir)
-    output = output or fresh_folder(spark, "merged-model")
+    output = output_folder(spark, output, "merged-model")
     return publish.upsert_model_vocabulary(inputs.saved(), inputs.ids(), output)
 
 
 def bucket_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the saved model as four shards of equally wide id ranges; list each id's shard."""
     inputs = Inputs(spark, data_dir)
-    output = output or fresh_folder(spark, "model-shards")
+    output = output_folder(spark, output, "model-shards")
     shards = publish.shard_model(inputs.saved(), inputs.vocab_size(), SHARDS, output)
     return shards.select("id", "bucket")
 
@@ -42,5 +42,5 @@ def bucket_ids(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def export_word_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one finished vector per word, as a table and as text."""
     inputs = Inputs(spark, data_dir)
-    output = output or fresh_folder(spark, "word-vectors")
+    output = output_folder(spark, output, "word-vectors")
     return publish.export_word_vectors(inputs.model(), inputs.vocabulary(), output)

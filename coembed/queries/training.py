@@ -15,7 +15,7 @@ from coembed.operators.parameters import (
     start_vector,
     warm_start,
 )
-from coembed.plans.lineage import fresh_folder
+from coembed.plans.lineage import output_folder
 from coembed.queries.inputs import WIDE_DIM, Inputs
 from coembed.settings import DEFAULTS, Settings
 from coembed.training import baseline, experiments, schedules
@@ -28,6 +28,9 @@ from coembed.training.trainer import train
 # by 10. It keeps a pair and its mirror, which have much the same count, on the same side.
 HELD_OUT = "(pmod(i, 10) + pmod(j, 10)) IN (0, 10)"
 
+# A fit that has not reached its goal after this many passes fails.
+MAX_PASSES = 60
+
 TRIALS = (
     DEFAULTS,
     Settings(eta=0.01),
@@ -40,7 +43,7 @@ TRIALS = (
 def train_from_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the whole vocabulary from uniform vectors; show each word's start and result."""
     inputs, settings = Inputs(spark, data_dir), Settings(start="uniform")
-    output = output or fresh_folder(spark, "run")
+    output = output_folder(spark, output, "run")
     run = jobs.train_from_table(inputs.triples(), inputs.ids(), output, settings)
     return run.beside_random_start(settings)
 
@@ -63,21 +66,24 @@ def cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the saved model for three more iterations, and save and return the new state."""
     inputs = Inputs(spark, data_dir)
-    output = output or fresh_folder(spark, "run")
+    output = output_folder(spark, output, "run")
     return by_component(jobs.resume_training(inputs.triples(), inputs.saved(), output).model)
 
 
-def train_mirrored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_mirrored_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train the saved model with every count tying its two words in both directions."""
     inputs = Inputs(spark, data_dir)
     run = train(mirrored_cells(inputs.triples()), start=inputs.model())
+    jobs.save_run(run, output_folder(spark, output, "run"))
     return by_component(run.model, PARAMETERS)
 
 
 def train_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cost history of six iterations that stop after the third and restart from files."""
     inputs, settings = Inputs(spark, data_dir), Settings(iterations=6)
-    output = output or fresh_folder(spark, "run")
+    output = output_folder(spark, output, "run")
     train_restartable(inputs.cells(), inputs.model(), output, settings, stop_after=3)
     return train_restartable(inputs.cells(), inputs.model(), output, settings).cost_history()
 
@@ -90,15 +96,16 @@ def train_until_converged(
     run, converged = schedules.train_until_converged(
         inputs.cells(), inputs.model(), Settings(iterations=30), min_gain=0.05
     )
-    jobs.save_run(run, output or fresh_folder(spark, "run"))
+    jobs.save_run(run, output_folder(spark, output, "run"))
     is_last = f"iteration = {len(run.costs)}"
     return run.cost_history().selectExpr("*", f"{converged} AND {is_last} AS converged")
 
 
-def train_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_minibatch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the saved model for two passes of five random batches each."""
     inputs, settings = Inputs(spark, data_dir), Settings(iterations=2)
     run = schedules.train_minibatch(inputs.cells(), inputs.model(), settings, batches=5)
+    jobs.save_run(run, output_folder(spark, output, "run"))
     return run.model.select("id", *PARAMETERS)
 
 
@@ -109,7 +116,7 @@ def train_wide_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_component(train(inputs.cells(), Settings(dim=WIDE_DIM), start).model, PARAMETERS)
 
 
-def train_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_item_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn vectors for parts and suppliers from the quantities ordered of each pair.
 
     Parts take the word side of the model and suppliers the context side. The sides share no
@@ -117,6 +124,7 @@ def train_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = Inputs(spark, data_dir).table("lineitem")
     run = train(sum_cells(as_triples(lines.select("l_partkey", "l_suppkey", "l_quantity"))))
+    jobs.save_run(run, output_folder(spark, output, "run"))
     sides = f"""stack(2,
         'part', id, word_cells, {start_vector("w")}, w, b,
         'supplier', id, context_cells, {start_vector("wc")}, wc, bc
@@ -151,17 +159,18 @@ def search_training_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_wide_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn 64-component vectors from scratch, until a tenth of the flat model's cost is left."""
-    inputs, settings = Inputs(spark, data_dir), Settings(dim=64, iterations=20)
+    inputs, settings = Inputs(spark, data_dir), Settings(dim=64, iterations=MAX_PASSES)
     run = fit_least_squares(
         inputs.cells(), inputs.ids(), settings, Ridge(strength=0.5, decay=0.7), good_enough=0.1
     )
-    jobs.save_run(run, output or fresh_folder(spark, "run"))
-    return run.model
+    jobs.save_run(run, output_folder(spark, output, "run"))
+    return run.model.select("id", *PARAMETERS)
 
 
 def predict_heldout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on nine tenths of the cells, and predict the log counts of the others."""
+    """Train on nine tenths of the cells until the cost settles; predict the others' log counts."""
     inputs = Inputs(spark, data_dir)
     cells = inputs.cells()
-    run = fit_least_squares(cells.where(f"NOT {HELD_OUT}"), inputs.ids(), Settings(iterations=8))
+    taught, settings = cells.where(f"NOT {HELD_OUT}"), Settings(iterations=MAX_PASSES)
+    run = fit_least_squares(taught, inputs.ids(), settings, min_gain=0.03)
     return pair_scores(cells.where(HELD_OUT), run.model)

@@ -21,6 +21,11 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    def relative(self, column: str) -> str:
+        """An expression for the file URIs in ``column`` without the part that leads to the root."""
+        depth = self._files.makeQualified(self._hadoop_path(self.root)).depth()
+        return f"regexp_replace({column}, '^[^/]+:(//[^/]*)?(/[^/]+){{{depth}}}', '')"
+
     def exists(self, name: str) -> bool:
         """Whether there is such an entry."""
         return self._files.exists(self._locate(name))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +28,8 @@ def fold_in(triples: DataFrame, model: DataFrame, ids: DataFrame, settings: Sett
     known words frozen, no new word depends on another. So all iterations of a word run in one
     task, and only words with too many cells for that take a pass over the cluster per iteration.
     """
-    settings = replace(settings, rule="standard")
+    if settings.rule != "standard":
+        raise ValueError(f"new words are folded in under the standard rule, not {settings.rule!r}")
     new_ids = checkpoint(ids.join(model, "id", "left_anti"))
     links, n_links = checkpoint_counted(_links(triples, model, new_ids))
     hot = HotKeys.find(links, ["id"], n_rows=n_links)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 
 from coembed.functions import draws
 from coembed.settings import Settings
 from coembed.training.trainer import Trainer, TrainingRun, report_cost
 
+# Batches are put together from this many lots each, so that no two passes split the cells alike.
+# Spark skips cache blocks only by lists of up to ten values.
+LOTS_PER_BATCH = 10
+
 
 def train_until_converged(
     cells: DataFrame, start: DataFrame, settings: Settings, min_gain: float
@@ -20,10 +26,11 @@ def train_until_converged(
     model, costs = start, []
     with Trainer(cells, settings) as trainer:
         while True:
-            updated, cost = trainer.step(model)
+            is_last = len(costs) + 1 == settings.iterations
+            updated, cost = (model, trainer.cost(model)) if is_last else trainer.step(model)
             converged = bool(costs) and cost >= (1 - min_gain) * costs[-1]
             costs.append(report_cost(len(costs) + 1, cost))
-            if converged or len(costs) == settings.iterations:
+            if converged or is_last:
                 return TrainingRun(model, costs), converged
             model = updated
 
@@ -33,13 +40,25 @@ def train_minibatch(
 ) -> TrainingRun:
     """Make ``settings.iterations`` passes, each with one update per random batch of the cells.
 
-    Every pass splits the cells anew. The reported costs are those of all cells after each pass.
+    The cells are dealt into random lots once, and every pass deals the lots into batches anew. The
+    reported costs are those of all cells after each pass.
     """
     model, costs = start, []
-    with Trainer(cells, settings) as trainer:
+    with Trainer(cells, settings, lot=lot_of_cell(settings.seed, batches)) as trainer:
         for number in range(1, settings.iterations + 1):
-            batch_of_cell = draws.slot(f"pass {number} of seed {settings.seed}", batches, "i", "j")
-            for batch in range(batches):
-                model, _ = trainer.only(f"{batch_of_cell} = {batch}").step(model)
+            for lots in batches_of_pass(settings.seed, number, batches):
+                model, _ = trainer.of_lots(lots).step(model)
             costs.append(report_cost(number, trainer.cost(model)))
     return TrainingRun(model, costs)
+
+
+def lot_of_cell(seed: int, batches: int) -> str:
+    """The expression for the lot of the cell ``(i, j)``."""
+    return draws.slot(f"lots of seed {seed}", batches * LOTS_PER_BATCH, "i", "j")
+
+
+def batches_of_pass(seed: int, number: int, batches: int) -> list[list[int]]:
+    """The lots of each batch of one pass."""
+    lots = list(range(batches * LOTS_PER_BATCH))
+    random.Random(f"pass {number} of seed {seed}").shuffle(lots)
+    return [lots[batch::batches] for batch in range(batches)]

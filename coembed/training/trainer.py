@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -35,10 +35,11 @@ class DivergenceError(ArithmeticError):
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A trained model and the total cost that each iteration reported."""
+    """A trained model, the cost that each iteration reported, and the cells if it made them."""
 
     model: DataFrame
     costs: list[float]
+    cells: DataFrame | None = None
 
     def cost_history(self) -> DataFrame:
         """The costs as a table ``(iteration, cost)``, numbered from 1."""
@@ -52,6 +53,12 @@ class TrainingRun:
         starts = (f"{start_vector(name, settings)} AS {name}0" for name in ("w", "wc"))
         return self.model.selectExpr("id", "word_cells AS n_cells", *starts, *PARAMETERS)
 
+    def with_word_totals(self, settings: Settings) -> DataFrame:
+        """:meth:`beside_random_start`, with ``x_sum``, the total of each id's cells as a word."""
+        totals = self.cells.groupBy("i").sum("x").toDF("id", "x_sum")
+        both = self.beside_random_start(settings).join(totals, "id", "left")
+        return both.selectExpr("id", "n_cells", "nvl(x_sum, 0D) AS x_sum", "w0", "wc0", *PARAMETERS)
+
 
 def report_cost(iteration: int, cost: float) -> float:
     """Log an iteration's cost and return it; fail if it is not finite."""
@@ -69,14 +76,25 @@ class Trainer:
     Cells with an id that the model lacks are ignored.
     """
 
-    def __init__(self, cells: DataFrame, settings: Settings = DEFAULTS, n_cells: int | None = None):
-        """Store and check ``cells``, unless they are a stored table of ``n_cells`` already."""
+    def __init__(
+        self,
+        cells: DataFrame,
+        settings: Settings = DEFAULTS,
+        n_cells: int | None = None,
+        lot: str | None = None,
+    ):
+        """Store and check ``cells``, unless they are a stored table of ``n_cells`` already.
+
+        ``lot`` is an expression that deals the cells into numbered lots, for :meth:`of_lots`.
+        """
         cells = cells.select("i", "j", "x")
         if n_cells is None:
             cells, totals = observed(cells, checkpoint, n="count(1)", fit=f"count_if({IS_USABLE})")
             n_cells = totals["n"]
             if n_unfit := n_cells - totals["fit"]:
                 raise ValueError(f"{n_unfit} cells lack an id or a proper count; use sum_cells")
+        if lot:
+            cells = cells.selectExpr("*", f"{lot} AS lot")
         self.settings = settings
         self.tiles = grid(weighted_cells(cells, settings), n_cells, settings.dim)
         self.cells = self.tiles.cells
@@ -93,6 +111,13 @@ class Trainer:
         view.cells = self.cells.where(condition)
         return view
 
+    def of_lots(self, lots: Iterable[int]) -> Trainer:
+        """A trainer for the cells of some lots, which moves only the parameters of their ids."""
+        view = copy.copy(self)
+        view.tiles = self.tiles.of_lots(lots)
+        view.cells = view.tiles.cells
+        return view
+
     def using(self, settings: Settings) -> Trainer:
         """A trainer for a separate run with other settings, on the same tiles."""
         view = copy.copy(self)

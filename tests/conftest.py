@@ -13,7 +13,6 @@ LARGE_TABLE_OPTIONS = {
     limits.BROADCAST_BYTES.option: "0",
     limits.GROUP_ROWS.option: "8",
     limits.TILE_BYTES.option: "8000",
-    limits.BLIND_FANOUT.option: "0",
     limits.BLOCK_ROWS.option: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -65,14 +64,20 @@ def either_plan(request):
         request.getfixturevalue("large_plans")
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -51,3 +51,17 @@ def executed_plan(frame):
     frame.collect()
     plan = frame._jdf.queryExecution().executedPlan()
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
+
+
+def executed_nodes(frame):
+    """Run a frame and list the operators of its final plan from the top, without cached ones."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return nodes

@@ -10,16 +10,18 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from coembed import Settings, Trainer
+from coembed import Settings, Trainer, train
 from coembed.operators.parameters import id_range, init_model
 from coembed.operators.search import Ranking
 from coembed.plans import limits, lineage, ordering, tiling
-from coembed.plans.lookup import attach, mark_known_pairs, measure
+from coembed.plans.lookup import attach, mark_known_pairs, matching_rows, measure
 from coembed.plans.skew import HotKeys
 from coembed.queries import scoring
 from coembed.queries.inputs import Inputs
 from coembed.sources.tables import small_table
-from tests.support import executed_plan, tuples
+from coembed.training.least_squares import fit_least_squares
+from coembed.training.schedules import train_minibatch
+from tests.support import executed_nodes, executed_plan, tuples
 
 
 def partition_sizes(frame):
@@ -81,16 +83,64 @@ def test_hot_ids_do_not_overload_a_tile(star, options):
             assert max(sizes) < 2 * 60_000 / tiles.n_tiles
 
 
+def test_a_hot_id_is_split_in_a_small_grid_too(star, options):
+    options({limits.GROUP_ROWS.option: 1000})
+    with tiling.grid(star, 60_000, 4) as tiles:
+        assert tiles.cells.where("i = 1").select("tile").distinct().count() == tiles.n_tiles == 3
+
+
+@pytest.fixture
+def deliveries(monkeypatch):
+    """For each table that is sent to tiles: what each tile gets, and what its cells need."""
+    address, seen = tiling.Tiles.address, []
+
+    def watched(tiles, table, key):
+        addressed = address(tiles, table, key)
+        needed = tiles.cells.select("tile", key).distinct()
+        seen.append((tuples(addressed.select("tile", key)), tuples(needed)))
+        return addressed
+
+    monkeypatch.setattr(tiling.Tiles, "address", watched)
+    return seen
+
+
+@pytest.mark.parametrize("method", ["narrow", "wide", "least squares", "batches"])
+def test_a_tile_gets_only_its_own_ids_of_a_far_larger_model(spark, deliveries, method):
+    cells = spark.range(200).selectExpr("1 + id * 7 AS i", "1 + id * id % 999 AS j", "2D + id AS x")
+    ids = id_range(spark, 40_000)
+    settings = Settings(dim=12 if method == "wide" else 4, iterations=1)
+    if method == "least squares":
+        fit_least_squares(cells, ids, Settings(iterations=2))
+    elif method == "batches":
+        train_minibatch(cells, init_model(ids, settings), settings, batches=2)
+        assert len(deliveries[0][0]) + len(deliveries[2][0]) == 200
+    else:
+        train(cells, settings, init_model(ids, settings))
+    assert len(deliveries) >= 2
+    assert all(sent == needed for sent, needed in deliveries)
+
+
+def test_few_stored_rows_are_shuffled_to_find_those_of_a_batch(spark, star, options):
+    options({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    found = matching_rows(star, star.where("(i + j) % 100 = 0"), ["i", "j"])
+    assert found.count() == 800
+    exchanges = (node for node in executed_nodes(found) if node.nodeName() == "Exchange")
+    shuffled = [node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges]
+    assert 0 < max(shuffled) < 900
+
+
 @pytest.mark.parametrize(("dim", "keys"), [(4, ["id", "tile", "tile"]), (20, ["share", "tile"])])
 def test_an_iteration_moves_parameters_and_sums_but_no_cells(spark, tiny_dir, options, dim, keys):
     options({limits.TILE_BYTES.option: 100_000})
     inputs, settings = Inputs(spark, tiny_dir), Settings(dim=dim)
     with Trainer(inputs.cells(), settings) as trainer:
         assert trainer.tiles.n_tiles > 1
-        plan = executed_plan(trainer.gradients(init_model(inputs.ids(), settings)))
-    outside_cache = plan[: plan.index("InMemoryRelation")] + plan[plan.rindex("Scan ExistingRDD") :]
-    assert re.findall(r"Exchange [\w(]+\((\w+)#", outside_cache) == keys
-    assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
+        nodes = executed_nodes(trainer.gradients(init_model(inputs.ids(), settings)))
+    plan = "\n".join(node.simpleString(100) for node in nodes)
+    assert re.findall(r"^Exchange [\w(]+\((\w+)#", plan, re.MULTILINE) == keys
+    broadcasts = (node for node in nodes if node.nodeName() == "BroadcastExchange")
+    assert {name for node in broadcasts for name in node.schema().names()} <= {"i", "j", "tile"}
+    assert not re.search("Cartesian|BatchEvalPython", plan)
     assert ("Arrow" in plan) == (dim == 20)
     assert not trainer.cells.is_cached
 
@@ -158,6 +208,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         lineage.shared_folder(session("yarn")[0])
+    with pytest.raises(ValueError, match="on one machine"):
+        lineage.shared_folder(session("yarn", "file:///scratch")[0])
     cluster, used = session("yarn", "hdfs:///shared")
     assert [lineage.shared_folder(cluster)] == used == ["hdfs:///shared"]
     local, used = session("local[2]")

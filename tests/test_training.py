@@ -7,17 +7,17 @@ import pytest
 from numpy.testing import assert_allclose
 
 from coembed import DivergenceError, Settings, Trainer, resume_training, train
-from coembed.functions import draws
 from coembed.operators.parameters import STATE, init_model
 from coembed.queries import training
 from coembed.queries.common_sql import IN_VOCABULARY
 from coembed.queries.inputs import Inputs
 from coembed.sources.tables import small_table
 from coembed.training import experiments, schedules
-from coembed.training.least_squares import fit_least_squares
+from coembed.training.fold_in import fold_in
+from coembed.training.least_squares import TargetMissedError, fit_least_squares
 from coembed.training.restartable import train_restartable
-from tests import plain_model
-from tests.support import run_sql, tuples
+from tests import datasets, plain_model
+from tests.support import assert_same_table, run_sql, tuples
 
 
 @pytest.fixture
@@ -152,10 +152,13 @@ def test_a_run_that_does_not_converge_returns_the_model_of_its_last_cost(inputs,
 
 def test_a_pass_of_batches_uses_each_cell_once(inputs, awkward_dir):
     run = schedules.train_minibatch(inputs.cells(), inputs.model(), Settings(iterations=1), 2)
-    dealt = tuples(inputs.cells().selectExpr("*", draws.slot("pass 1 of seed 8", 2, "i", "j")))
+    dealt = tuples(inputs.cells().selectExpr("*", schedules.lot_of_cell(8, 2)))
     expected = plain_model.load_model(awkward_dir)
-    for number in range(2):
-        expected = plain_model.step(expected, {(i, j): x for i, j, x, n in dealt if n == number})
+    first, second = schedules.batches_of_pass(8, 1, 2)
+    assert all((lot in first) != (lot in second) for *_, lot in dealt)
+    assert set(first) not in map(set, schedules.batches_of_pass(8, 2, 2))
+    for lots in (first, second):
+        expected = plain_model.step(expected, {(i, j): x for i, j, x, lot in dealt if lot in lots})
     plain_model.assert_same_model(run.model, expected, STATE)
     assert_allclose(run.costs, [plain_model.cost(expected, plain_model.load_cells(awkward_dir))])
 
@@ -178,6 +181,47 @@ def test_wide_vectors_fit_the_counts_closely(spark, small_dir, tmp_path):
     plain_model.assert_same_model(spark.read.parquet(f"{tmp_path}/model"), model)
 
 
+def test_wide_vectors_repeat_and_training_goes_on_from_them(spark, inputs, awkward_dir, tmp_path):
+    runs = (training.learn_wide_vectors(spark, awkward_dir, f"{tmp_path}/{name}") for name in "ab")
+    assert_same_table(next(runs), next(runs).toArrow())
+    saved = spark.read.parquet(f"{tmp_path}/a/model")
+    run = resume_training(inputs.triples(), saved, f"{tmp_path}/c", Settings(dim=64, iterations=1))
+    start, cells = plain_model.by_id(saved.toArrow()), plain_model.load_cells(awkward_dir)
+    plain_model.assert_same_model(run.model, plain_model.step(start, cells), STATE)
+
+
+@pytest.mark.parametrize("goal", [{"good_enough": 1e-3}, {"min_gain": 1e-6}])
+def test_a_fit_that_misses_its_goal_fails(inputs, goal):
+    with pytest.raises(TargetMissedError):
+        fit_least_squares(inputs.cells(), inputs.ids(), Settings(iterations=3), **goal)
+
+
+def test_held_out_counts_do_not_reach_the_scores(spark, awkward_dir, tmp_path):
+    tables = datasets.awkward_tables()
+    tables["cooccurrences"] = [
+        (i, j, 7 * x if None not in (i, j, x) and (i + j) % 10 == 0 else x, *times)
+        for i, j, x, *times in tables["cooccurrences"]
+    ]
+    folders = awkward_dir, datasets.write_folder(tmp_path, tables)
+    given, changed = (training.predict_heldout_counts(spark, folder) for folder in folders)
+    assert given.count() > 0
+    assert_same_table(given.selectExpr("i", "j", "7 * x AS x", "score"), changed.toArrow())
+
+
+@pytest.mark.parametrize(
+    "job", [training.train_mirrored_pairs, training.train_item_vectors, training.train_minibatch]
+)
+def test_a_run_without_an_output_logs_where_its_costs_are(spark, awkward_dir, caplog, job):
+    job(spark, awkward_dir)
+    (folder,) = (record.args[0] for record in caplog.records if "no output" in record.message)
+    assert spark.read.parquet(f"{folder}/costs").where("cost > 0").count() >= 2
+
+
+def test_folding_in_refuses_a_rule_that_it_would_not_follow(inputs):
+    with pytest.raises(ValueError, match="standard rule"):
+        fold_in(inputs.triples(), inputs.model(), inputs.ids(), Settings(rule="lagged"))
+
+
 def test_vectors_predict_held_out_counts(spark, small_dir):
     rows = training.predict_heldout_counts(spark, small_dir).collect()
     taught = plain_model.load_cells(small_dir, f"{IN_VOCABULARY} AND (i + j) % 10 != 0")
@@ -206,7 +250,8 @@ def test_without_cells_a_model_stays_as_it_started(inputs, awkward_dir):
     assert run.costs == [0]
     plain_model.assert_same_model(run.model, plain_model.load_model(awkward_dir), STATE)
     flat = fit_least_squares(no_cells, inputs.ids(), Settings()).model
-    assert tuples(flat.drop("id").distinct()) == [([0.0] * 4, [0.0] * 4, 0.0, 0.0)]
+    zeros, ones = [0.0] * 4, [1.0] * 4
+    assert tuples(flat.drop("id").distinct()) == [(zeros, zeros, 0.0, 0.0, ones, ones, 1.0, 1.0)]
 
 
 def test_without_a_model_no_cell_counts(inputs):
