@@ -15,6 +15,7 @@ from coembed.queries import algebra, counts, lookups, models, scoring, training,
 from coembed.session import build_session
 from coembed.settings import DEFAULTS, RULES, STARTS, Settings
 from coembed.sources import triples
+from coembed.sources.manifest import Manifest
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -47,13 +48,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     full, trial = command("train", _train), command("trial", _trial)
-    for reader in (full, trial, command("ingest", _ingest), command("audit", _audit)):
+    loaders = full, trial, command("ingest", _ingest)
+    for reader in (*loaders, command("audit", _audit)):
         reader.add_argument("input", help="text files with one triple 'i j x' per line")
         reader.add_argument("output", help="folder for the results")
+    for loader in loaders:
+        loader.add_argument("--extra-fields", action="store_true", help="ignore further fields")
+        loader.add_argument("--crlf", action="store_true", help="accept CRLF line ends as well")
     for learner in (full, trial):
         learner.add_argument("--dim", type=int, default=DEFAULTS.dim, help="size of the vectors")
         learner.add_argument("--vocab-size", type=int, help="give the model the ids from 1 to this")
     full.add_argument("--sample", type=float, default=1.0, help="share of the lines to train on")
+    full.add_argument("--mirror", action="store_true", help="count each line in both directions")
     full.add_argument("--iterations", type=int, default=DEFAULTS.iterations, help="updates to run")
     full.add_argument("--eta", type=float, default=DEFAULTS.eta, help="learning rate")
     full.add_argument("--x-max", type=float, default=DEFAULTS.x_max, help="count of full weight")
@@ -63,11 +69,15 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--tied", action="store_true", help="start both vectors of an id equal")
     full.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of all draws")
 
+    stale = command("superseded", _superseded)
+    stale.add_argument("folder", help="the output folder of an incremental or streaming job")
+    stale.add_argument("--keep", type=int, default=2, help="the latest versions that stay readable")
+
     command("list", _list)
     run = command("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("data_dir", help="folder with the Parquet tables")
-    run.add_argument("--output", help="folder for the files of a job that writes some")
+    run.add_argument("--output", help="folder for its files, required if the job writes any")
     run.add_argument("--result", help="write the result here as Parquet instead of showing its top")
     return parser
 
@@ -76,19 +86,25 @@ def _train(arguments: argparse.Namespace) -> None:
     """train on text triple files and save the model"""
     settings = Settings(*(getattr(arguments, field.name) for field in fields(Settings)))
     paths = arguments.input, arguments.output
-    train.train_from_file(build_session(), *paths, settings, arguments.vocab_size, arguments.sample)
+    reading = arguments.vocab_size, arguments.sample, _line_format(arguments), arguments.mirror
+    train.train_from_file(build_session(), *paths, settings, *reading)
 
 
 def _trial(arguments: argparse.Namespace) -> None:
     """try three lagged updates on a hundredth of the lines"""
-    paths = arguments.input, arguments.output
-    cells = train.trial_run(build_session(), *paths, arguments.dim, arguments.vocab_size)
+    paths, sizes = (arguments.input, arguments.output), (arguments.dim, arguments.vocab_size)
+    cells = train.trial_run(build_session(), *paths, *sizes, line_format=_line_format(arguments))
     cells.write.parquet(f"{arguments.output}/cells")
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """sum text triple files into a table of cells"""
-    ingest.ingest_triple_files(build_session(), arguments.input, arguments.output)
+    paths = arguments.input, arguments.output
+    ingest.ingest_triple_files(build_session(), *paths, _line_format(arguments))
+
+
+def _line_format(arguments: argparse.Namespace) -> triples.LineFormat:
+    return triples.LineFormat(arguments.extra_fields, arguments.crlf)
 
 
 def _audit(arguments: argparse.Namespace) -> None:
@@ -98,6 +114,12 @@ def _audit(arguments: argparse.Namespace) -> None:
     triples.infer_schemas(lines).write.parquet(f"{arguments.output}/schemas")
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    """list the stored tables that a job no longer needs"""
+    for path in Manifest(build_session(), arguments.folder).superseded(arguments.keep):
+        print(path)
+
+
 def _list(_: argparse.Namespace) -> None:
     """list the ready-made jobs over a data folder"""
     jobs = ready_made_jobs().items()
@@ -107,9 +129,12 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """run one ready-made job"""
     job = ready_made_jobs()[arguments.job]
-    options = {"output": arguments.output} if arguments.output else {}
-    if not options.keys() <= inspect.signature(job).parameters.keys():
+    writes_files = "output" in inspect.signature(job).parameters
+    if writes_files and not arguments.output:
+        raise SystemExit(f"{arguments.job} writes files; name their folder with --output")
+    if arguments.output and not writes_files:
         raise SystemExit(f"{arguments.job} writes no files of its own; use --result")
+    options = {"output": arguments.output} if writes_files else {}
     result = job(build_session(), arguments.data_dir, **options)
     if arguments.result:
         result.write.parquet(arguments.result)

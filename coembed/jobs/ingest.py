@@ -26,17 +26,22 @@ class Ingest(NamedTuple):
     n_lines: dict[str, int]
 
 
-def ingest_triple_files(spark: SparkSession, input_path: str, output: str) -> Ingest:
+def ingest_triple_files(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    line_format: triples.LineFormat = triples.LineFormat(),
+) -> Ingest:
     """Sum the good lines of text triple files into cells, and quarantine the bad ones unchanged.
 
     Each cell has the number of lines and of files that it comes from. Both tables are committed
     together. Running again on the same files does nothing; if files were added, changed or
-    removed, both tables are rebuilt as a new version.
+    removed, or ``line_format`` differs, both tables are rebuilt as a new version.
     """
     manifest = Manifest(spark, output)
-    fingerprint = _fingerprint(spark, input_path)
+    fingerprint = [*_fingerprint(spark, input_path), *line_format]
     if manifest.state.get("fingerprint") != fingerprint:
-        lines = triples.classify_lines(triples.read_lines(spark, input_path))
+        lines = triples.classify_lines(triples.read_lines(spark, input_path), None, line_format)
         cells, (quarantine, n_lines) = together(
             spark,
             lambda: manifest.write("cells", _sum_lines(triples.good_lines(lines))),
@@ -44,6 +49,8 @@ def ingest_triple_files(spark: SparkSession, input_path: str, output: str) -> In
         )
         manifest.commit(fingerprint=fingerprint, cells=cells, quarantine=quarantine, lines=n_lines)
         log.info("lines ingested from %s: %s", input_path, n_lines)
+    if not manifest.state["lines"]["good"]:
+        log.warning("no good line at %s; the reasons are in the quarantine", input_path)
     log.info("the cells are at %s", manifest.folder.path(manifest.state["cells"]))
     return Ingest(
         manifest.read(f"{CELLS_SCHEMA}, n_lines bigint, n_files bigint", manifest.state["cells"]),

@@ -7,12 +7,15 @@ by the score is ``g = f * r``. Pairs without a cell weigh nothing, so only cells
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from coembed.functions import vectors
 from coembed.functions.names import columns_of
 from coembed.operators.entries import weighted_cells
-from coembed.plans.lookup import attach_pairs
+from coembed.plans.lookup import attach_pairs, checkpoint_measured
 from coembed.settings import DEFAULTS, Settings
 
 WORD_SIDE = ("w", "b")
@@ -60,6 +63,21 @@ def pair_costs(
     return with_fit(weighted_cells(with_parameters(cells, model, how), settings), settings.dim)
 
 
+def cost_trace(cells: DataFrame, models: Sequence[DataFrame], settings: Settings) -> DataFrame:
+    """Add ``costs``: each cell's cost under each of a few models, from one look-up for them all."""
+    places = range(len(models))
+    renamed = (
+        model.selectExpr("id", *(f"{name} AS {name}_{n}" for name in WORD_SIDE + CONTEXT_SIDE))
+        for n, model in enumerate(models)
+    )
+    table, size = checkpoint_measured(reduce(lambda left, right: left.join(right, "id"), renamed))
+    sides = ([f"{name}_{n}" for n in places for name in side] for side in (WORD_SIDE, CONTEXT_SIDE))
+    scores = (f"{vectors.dot(f'w_{n}', f'wc_{n}', settings.dim)} + b_{n} + bc_{n}" for n in places)
+    costs = ", ".join(f"0.5D * f * pow({score} + neg_log_x, 2)" for score in scores)
+    weighted = weighted_cells(attach_pairs(cells, table, *sides, size=size), settings)
+    return weighted.selectExpr(*columns_of(cells), f"array({costs}) AS costs")
+
+
 def total_cost(cells: DataFrame, model: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: how many cells the model can and cannot score, and the sum of their costs."""
     return pair_costs(cells, model, settings, "left").selectExpr(

@@ -27,12 +27,25 @@ FIELD_TYPES = ("int", "bigint", "double", "string")
 QUARANTINE_SCHEMA = "file_id string, raw_line string, status string"
 
 _IS_BLANK = "(raw_line IS NULL OR raw_line = '')"
+_WITHOUT_RETURN = r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
 
 
 class MalformedLinesError(ValueError):
     """A strict read met lines that are not triples."""
 
 
+class LineFormat(NamedTuple):
+    """What a line may have besides its three fields. By default, nothing.
+
+    Attributes:
+        extra_fields: Whether further fields are ignored.
+        crlf: Whether one carriage return at the end is ignored, so that both line ends work.
+    """
+
+    extra_fields: bool = False
+    crlf: bool = False
+
+
 class TripleScan(NamedTuple):
     """The triples of some text files, and how many of their lines were malformed."""
 
@@ -47,19 +60,20 @@ def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFram
     a folder ``file_id=<id>``; its lines then carry that id.
     """
     lines = spark.read.text(path, lineSep=line_end)
-    file_id = "file_id" if "file_id" in lines.columns else "_metadata.file_path"
-    return lines.selectExpr(f"string({file_id}) AS file_id", "value AS raw_line")
+    return lines.selectExpr(_file_id(lines), "value AS raw_line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Read lines with their file's path and their ``line_no`` from 1.
+    """Like :func:`read_lines`, with each line's ``line_no`` in its file, from 1.
 
-    A large file is still read in splits by many tasks; each split's lines are counted first.
+    A large file is still read in splits by many tasks; each split's lines are counted first. The
+    parts of a file follow each other in the order of their names.
     """
+    lines = spark.read.text(path, lineSep=line_end)
     lines = checkpoint(
-        spark.read.text(path, lineSep=line_end).selectExpr(
-            "_metadata.file_path AS file_id",
-            "_metadata.file_block_start AS first_byte",
+        lines.selectExpr(
+            _file_id(lines),
+            "struct(_metadata.file_name, _metadata.file_block_start) AS first_byte",
             "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
             "monotonically_increasing_id() AS serial",
             "value AS raw_line",
@@ -111,12 +125,15 @@ def typed_entries(lines: DataFrame) -> DataFrame:
     return _with_fields(lines.where(f"NOT {_IS_BLANK}")).drop("raw_line", "n_fields")
 
 
-def classify_lines(lines: DataFrame, vocab_size: int | None = None) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, vocab_size: int | None = None, line_format: LineFormat = LineFormat()
+) -> DataFrame:
     """Add ``i``, ``j``, ``x`` and a ``status``: ``good``, ``blank`` or the line's first fault."""
     too_large = f"greatest(i, j) > {vocab_size}" if vocab_size is not None else "false"
+    content = _WITHOUT_RETURN if line_format.crlf else "raw_line"
     status = f"""CASE
-        WHEN {_IS_BLANK} THEN 'blank'
-        WHEN n_fields != 3 THEN 'field_count'
+        WHEN nvl({content}, '') = '' THEN 'blank'
+        WHEN n_fields {"<" if line_format.extra_fields else "!="} 3 THEN 'field_count'
         WHEN i IS NULL OR j IS NULL THEN 'id_text'
         WHEN x IS NULL THEN 'count_text'
         WHEN i <= 0 OR j <= 0 THEN 'id_not_positive'
@@ -124,7 +141,8 @@ def classify_lines(lines: DataFrame, vocab_size: int | None = None) -> DataFrame
         WHEN x <= 0 THEN 'count_not_positive'
         WHEN {too_large} THEN 'id_out_of_range'
         ELSE 'good' END"""
-    return _with_fields(lines).selectExpr(*columns_of(lines), "i", "j", "x", f"{status} AS status")
+    parsed = _with_fields(lines, content)
+    return parsed.selectExpr(*columns_of(lines), "i", "j", "x", f"{status} AS status")
 
 
 def good_lines(classified: DataFrame) -> DataFrame:
@@ -173,7 +191,12 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _file_id(text_lines: DataFrame) -> str:
+    name = "file_id" if "file_id" in text_lines.columns else "_metadata.file_path"
+    return f"string({name}) AS file_id"
+
+
+def _with_fields(lines: DataFrame, content: str = "raw_line") -> DataFrame:
     """Add ``i``, ``j``, ``x`` and ``n_fields``, which stops counting at four."""
     fields = f"""named_struct(
         'i', {text.as_integer("get(fields, 0)")},
@@ -181,7 +204,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
         'x', {text.as_number("get(fields, 2)")},
         'n_fields', size(fields))"""
     # Behind a generator a line is parsed once, and not again for each filter on its fields.
-    return lines.selectExpr("*", "split(raw_line, ' ', 4) AS fields").selectExpr(
+    return lines.selectExpr("*", f"split({content}, ' ', 4) AS fields").selectExpr(
         *columns_of(lines), f"inline(array({fields}))"
     )
 

@@ -84,6 +84,7 @@ def awkward_tables():
     pairs = [*zip(skewed_ids(60), skewed_ids(60)), (None, 1), (1, None), (99, 1), (5, 5)]
     lines = [f"{i} {j} {x}" for i, j, x in triples[:90]]
     files = [lines[:60], lines[40:] + ODD_LINES, ["3000000000 1 2", "1 2 3"], [None], ["x"]]
+    files.append(["\ufeff1 2 3"])
     words = ["cat", "Cat", None, "", "two words", "tab\tbed", "line\n", "é", "é", "😀", "cat"]
     return {
         "cooccurrences": [

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from coembed import cli
 from coembed.jobs.deliveries import DeliveredCounts
 from coembed.operators.entries import sum_cells
 from coembed.queries import counts, counts_sql, models
@@ -12,7 +13,7 @@ from coembed.queries.inputs import Inputs
 from coembed.sources.manifest import Manifest
 from coembed.sources.tables import small_table
 from coembed.sources.upserts import UpsertTable
-from tests.support import assert_same_table, run_sql, tuples
+from tests.support import assert_same_table, executed_plan, run_sql, tuples
 
 
 def test_validation_keeps_every_row_unchanged(spark, awkward_dir, tmp_path):
@@ -69,6 +70,29 @@ def test_deliveries_count_once_despite_crash_and_replay(spark, awkward_dir, tmp_
     assert_same_table(table.read(), run_sql(awkward_dir, counts_sql.MERGE_COUNT_DELIVERIES))
 
 
+def test_merged_days_are_skipped_by_the_scan(spark, awkward_dir, tmp_path, options):
+    options({"spark.sql.maxMetadataStringLength": 1000})
+    triples, table = Inputs(spark, awkward_dir).triples(), DeliveredCounts(spark, str(tmp_path))
+    assert table.merge(triples.where("day(arrived_at) != 4")) == ["2025-03-03", "2025-03-05"]
+    pushed = executed_plan(table.pending(triples)).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(arrived_at,2025-03-04T00:00)" in pushed
+    assert "LessThan(arrived_at,2025-03-05T00:00)" in pushed
+    assert table.merge(triples) == ["2025-03-04"]
+
+
+def test_only_tables_that_no_reader_or_writer_needs_are_listed(spark, tmp_path, capsys):
+    manifest, rows = Manifest(spark, str(tmp_path)), spark.range(1).selectExpr("id", "id AS day")
+    oldest = manifest.write_partitions("days", rows, "day")
+    versions = []
+    for _ in range(3):
+        versions.append(manifest.write("model", rows))
+        manifest.commit(days=oldest, model=versions[-1])
+    manifest.write("model", rows)
+    assert manifest.superseded() == [f"{tmp_path}/{name}" for name in versions[:2]]
+    cli.main(["superseded", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/{versions[0]}"]
+
+
 def test_upserts_leave_a_large_part_alone_and_keep_the_parts_few(spark, tmp_path):
     manifest, schema = Manifest(spark, str(tmp_path)), "id bigint, n bigint"
     table = UpsertTable(manifest, "totals", schema, ["id"], {"n": "sum"})

@@ -9,10 +9,16 @@ from numpy.testing import assert_allclose
 from coembed import Settings, cli, train_from_file
 from coembed.jobs.ingest import ingest_triple_files
 from coembed.jobs.train import trial_run
-from coembed.operators.parameters import STATE
-from coembed.sources.triples import MalformedLinesError, read_cooccurrences, read_numbered_lines
+from coembed.operators.parameters import STATE, id_range, init_model
+from coembed.sources.triples import (
+    LineFormat,
+    MalformedLinesError,
+    file_faults,
+    read_cooccurrences,
+    read_numbered_lines,
+)
 from tests import plain_model
-from tests.support import tuples
+from tests.support import assert_same_table, tuples
 
 FILES = {
     "a.txt": ["1 2 10.0", "1 2 10", "", "2 1 1e2", "3000000000 2 1.5", "1  2 3.0", "2 1 NaN"],
@@ -124,6 +130,53 @@ def test_trial_run_traces_the_cells_of_a_hundredth_of_the_lines(spark, tmp_path)
         model = plain_model.step(model, cells, "lagged")
 
 
+def test_trial_run_draws_the_same_lines_wherever_they_lie_and_however_they_are_split(
+    spark, tmp_path, options
+):
+    drawn = []
+    for name, split_bytes in (("here", 1 << 27), ("some/where else", 7000)):
+        options({"spark.sql.files.maxPartitionBytes": split_bytes})
+        (tmp_path / name / "in").mkdir(parents=True)
+        (tmp_path / name / "in/a").write_text("\n".join(f"{1 + n % 97} 1 2" for n in range(9000)))
+        drawn.append(trial_run(spark, f"{tmp_path}/{name}/in", f"{tmp_path}/{name}/out"))
+    assert drawn[0].count() > 30
+    assert_same_table(drawn[0], drawn[1].toArrow())
+
+
+@pytest.mark.parametrize(
+    ("flags", "cells"),
+    [
+        ("--crlf", {(1, 2): 3.0, (2, 2): 5.0}),
+        ("--extra-fields", {(1, 2): 7.0, (2, 2): 5.0}),
+        ("--crlf --extra-fields --mirror", {(1, 2): 10.0, (2, 1): 10.0, (2, 2): 10.0}),
+    ],
+)
+def test_command_line_trains_on_files_as_a_counter_leaves_them(spark, tmp_path, flags, cells):
+    (tmp_path / "raw").write_bytes(b"1 2 3\r\n\r\n1 2 7 more\r\n2 2 5\n1 2 9\r\r\n1 2\r\n")
+    cli.main(["train", f"{tmp_path}/raw", str(tmp_path), "--iterations", "1", *flags.split()])
+    start = plain_model.by_id(init_model(id_range(spark, 2)).toArrow())
+    saved = spark.read.parquet(f"{tmp_path}/model")
+    plain_model.assert_same_model(saved, plain_model.step(start, cells), STATE)
+
+
+def test_files_without_a_good_line_are_warned_of_and_can_be_read_again(spark, tmp_path, caplog):
+    (tmp_path / "raw").write_bytes(b"1 2 3 4\r\n")
+    train_from_file(spark, f"{tmp_path}/raw", f"{tmp_path}/run", Settings(iterations=1))
+    paths = f"{tmp_path}/raw", f"{tmp_path}/cells"
+    assert ingest_triple_files(spark, *paths).cells.count() == 0
+    tolerant = ingest_triple_files(spark, *paths, LineFormat(extra_fields=True))
+    assert tuples(tolerant.cells) == [(1, 2, 3.0, 1, 1)]
+    assert sum("no good line" in message for message in caplog.messages) == 2
+
+
+def test_reader_and_audit_agree_on_byte_order_marks(spark, tmp_path):
+    (tmp_path / "marked").write_text("\ufeff1 2 3\n\ufeff4 5 6\n", "utf-8")
+    entries, n_malformed = read_cooccurrences(spark, f"{tmp_path}/marked")
+    faults = file_faults(read_numbered_lines(spark, f"{tmp_path}/marked")).drop("file_id")
+    assert (entries.count(), n_malformed) == (1, 1)
+    assert tuples(faults) == [("good", 1, 1), ("id_text", 1, 2)]
+
+
 def test_trial_run_may_draw_no_line_at_all(spark, inbox, tmp_path):
     assert trial_run(spark, str(inbox), str(tmp_path), sample=0.0).collect() == []
 
@@ -142,3 +195,5 @@ def test_command_line_lists_and_runs_ready_made_jobs(spark, tiny_dir, tmp_path,
     assert "matrix_shape" in capsys.readouterr().out
     cli.main(["run", "matrix_shape", tiny_dir, "--result", f"{tmp_path}/shapes"])
     assert spark.read.parquet(f"{tmp_path}/shapes").count() == 4
+    with pytest.raises(SystemExit, match="--output"):
+        cli.main(["run", "resume_training", tiny_dir])
