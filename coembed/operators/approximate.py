@@ -1,7 +1,9 @@
 """A search for very many queries that compares each with only a small part of the items.
 
-The items are clustered, and a query visits only the clusters whose centroids it scores highest.
-How many that takes depends on the data, so it is measured on a sample of the queries.
+The index has two levels. The items form small clusters, and a query is compared only with those
+whose centroids it scores highest. Neighbouring clusters form regions of about one block, and a
+query travels to each region just once, however many of its clusters it visits. How many visits
+reach the recall depends on the data, so that is measured on trial queries.
 """
 
 from __future__ import annotations
@@ -9,77 +11,140 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coembed.functions import draws
 from coembed.functions.batches import in_steps, to_matrix
 from coembed.operators import search
 from coembed.operators.clustering import draw_vectors, fit_centroids, with_cluster
 from coembed.operators.search import Ranking
+from coembed.plans.limits import BLOCK_ROWS
 from coembed.plans.lineage import checkpoint, checkpoint_counted
 from coembed.plans.ordering import top_per_group
 from coembed.plans.parallel import together
+from coembed.settings import DEFAULTS
 from coembed.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# Bounds the centroids that every task holds. Larger clusters are searched in more blocks.
-MAX_CLUSTERS = 1 << 16
 # The number of items below which a cluster is not worth a visit of its own.
 SMALL_CLUSTER = 64
-# The queries that are answered exactly to learn how many clusters a query has to visit.
-TRIAL_QUERIES = 400
-# The cluster of the favorite items, and the share of all places that they must take to get one.
+# The cluster, and the region, of the favorite items.
 FAVORITES = -1
-FAVORITES_MIN_SHARE = 0.5
+
+
+@dataclass(frozen=True)
+class SearchSettings:
+    """All that decides which items an approximate search finds.
+
+    Attributes:
+        recall: The share of all queries' best items to aim for.
+        trial_queries: The queries that are answered exactly to learn how many visits that takes.
+        favorites_share: The share of all places that a few items must win to be visited by all.
+        kmeans_steps: The passes over all items that fit the centroids.
+        index_items: The most items of one index; more are dealt over several, and all are searched.
+            This bounds the centroids that are broadcast by 16 times its square root.
+        seed: The seed of the first centroids and of the trial queries.
+    """
+
+    recall: float = 0.97
+    trial_queries: int = 400
+    favorites_share: float = 0.5
+    kmeans_steps: int = 2
+    index_items: int = 10**8
+    seed: int = DEFAULTS.seed
 
 
 def approximate_search(
-    queries: DataFrame, items: DataFrame, ranking: Ranking, recall: float, seed: int
+    queries: DataFrame, items: DataFrame, ranking: Ranking, settings: SearchSettings
 ) -> DataFrame:
-    """Candidates that include about the share ``recall`` of all queries' best items.
+    """Candidates that include about the share ``settings.recall`` of all queries' best items.
 
     Every query gets ``ranking.n`` candidates, if there are as many items. The queries are read
     more than once.
     """
     # Of many equal vectors only those with the lowest ids can win, and no centroid can part them.
-    contenders = top_per_group(items, "xxhash64(vec)", "id", ranking.n).select("id", "vec")
+    contenders = top_per_group(items, "vec", "id", ranking.n).select("id", "vec")
     items, n_items = checkpoint_counted(contenders)
-    trial = draw_vectors(queries, TRIAL_QUERIES, seed, "trial")
+    trial = draw_vectors(queries, settings.trial_queries, settings.seed, "trial")
     if not n_items or not len(trial):
         return small_table(items.sparkSession, [], search.CANDIDATES)
-    n_clusters = _cluster_count(n_items)
-    centroids = fit_centroids(items, n_items, n_clusters, ranking.dim, seed)
-    items = checkpoint(with_cluster(items, centroids))
-    itinerary = _plan_visits(trial, items, centroids, ranking, recall)
-    log.info("each query visits %d of %d clusters", itinerary.n_visits, n_clusters)
-
-    visits = F.arrow_udf(lambda batch: itinerary.visits(batch, ranking.n), "array<int>")
-    routed, n_queries = checkpoint_counted(queries.withColumn("clusters", visits("vec")))
-    clusters = "clusters"
-    if itinerary.favorites:
-        clusters = f"array_append(clusters, {FAVORITES})"
-        is_favorite = f"id IN ({', '.join(map(str, itinerary.favorites))})"
-        items = items.selectExpr("id", "vec", f"IF({is_favorite}, {FAVORITES}, cluster) AS cluster")
-    visitors = routed.selectExpr("id", "vec", f"explode({clusters}) AS cluster")
-    return search.search_clusters(visitors, items, ranking, n_queries * (itinerary.n_visits + 1))
+    n_indexes = math.ceil(n_items / settings.index_items)
+    n_clusters = _cluster_count(n_items // n_indexes)
+    index_of_item = draws.slot("index", n_indexes, "id")
+    shares = (items.where(f"{index_of_item} = {number}") for number in range(n_indexes))
+    found = (_search_index(queries, trial, own, n_clusters, ranking, settings) for own in shares)
+    return reduce(DataFrame.union, found)
 
 
 def _cluster_count(n_items: int) -> int:
     """Scoring a centroid is far cheaper than a visit, so clusters are small while that holds."""
     root = math.isqrt(n_items)
-    return min(max(root, n_items // SMALL_CLUSTER), 16 * root, MAX_CLUSTERS)
+    return min(max(root, n_items // SMALL_CLUSTER), 16 * root)
 
 
-@dataclass(frozen=True)
-class _Itinerary:
+def _search_index(
+    queries: DataFrame,
+    trial: pa.Table,
+    items: DataFrame,
+    n_clusters: int,
+    ranking: Ranking,
+    settings: SearchSettings,
+) -> DataFrame:
+    centroids = fit_centroids(items, n_clusters, ranking.dim, settings.seed, settings.kmeans_steps)
+    items = checkpoint(with_cluster(items, centroids))
+    itinerary = _plan_visits(trial, items, centroids, ranking, settings)
+    shared = items.sparkSession.sparkContext.broadcast(tuple(itinerary))
+    visited = itinerary.visits(trial["vec"], ranking.n)[1]
+    share = itinerary.sizes[visited].sum() / (len(trial) * itinerary.sizes.sum())
+    log.info("each query is compared with %.4f of the items", share)
+
+    @F.arrow_udf("array<struct<region: int, clusters: array<int>>>")
+    def tour(batch: pa.Array) -> pa.Array:
+        return _Itinerary(*shared.value).tours(batch, ranking.n)
+
+    @F.arrow_udf("int")
+    def region(clusters: pa.Array) -> pa.Array:
+        return pa.array(_Itinerary(*shared.value).regions[clusters.to_numpy()])
+
+    cluster = F.when(F.col("id").isin(itinerary.favorites), FAVORITES).otherwise(F.col("cluster"))
+    (visitors, n_meetings), items = together(
+        items.sparkSession,
+        lambda: checkpoint_counted(queries.select("id", "vec", F.inline(tour("vec")))),
+        lambda: checkpoint(items.withColumns({"cluster": cluster, "region": region(cluster)})),
+    )
+
+    def compare(block_queries: pa.Table, block_items: pa.Table) -> pa.Table:
+        return _compare_visited(block_queries, block_items, ranking)
+
+    return search.search_regions(visitors, items, ranking, n_meetings, compare)
+
+
+def _compare_visited(queries: pa.Table, items: pa.Table, ranking: Ranking) -> pa.Table:
+    """The candidates from one block of a region, where each query has its list of ``clusters``."""
+    lists = queries["clusters"].combine_chunks()
+    visitors, visited = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    queries, homes = queries.select(["id", "vec"]), items["cluster"].to_numpy()
+    found = [ranking.compare(queries, items[:0])]
+    for cluster in np.intersect1d(visited, homes):
+        meeting = queries.take(visitors[visited == cluster]), items.filter(homes == cluster)
+        found.append(ranking.compare(*meeting))
+    return ranking.keep_best(pa.concat_tables(found))
+
+
+class _Itinerary(NamedTuple):
     """Which clusters a query visits.
 
     Attributes:
-        sizes: The number of items in each cluster, not counting the favorites.
+        sizes: The number of items in each cluster, and last in that of the favorites.
+        regions: The region of each cluster, and last that of the favorites.
         n_visits: How many of its best clusters a query visits at least.
         favorites: A few items that win most places, such as contexts with a large bias, if there
             are any. They form a cluster of their own, which every query visits as well.
@@ -87,30 +152,50 @@ class _Itinerary:
 
     centroids: np.ndarray
     sizes: np.ndarray
+    regions: np.ndarray
     n_visits: int
     favorites: list[int]
 
-    def visits(self, queries: pa.Array, n_wanted: int) -> pa.Array:
-        """Each query's best non-empty clusters, and more until they hold ``n_wanted`` items."""
-        n = min(max(self.n_visits, n_wanted), len(self.sizes))
-        chosen = []
-        for block in in_steps(to_matrix(queries, self.centroids.shape[1]), len(self.sizes)):
-            dislike = np.where(self.sizes > 0, -(block @ self.centroids.T), np.inf)
+    def visits(self, queries: pa.Array, n_wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows beside their best non-empty clusters, and more until those hold ``n_wanted``."""
+        vectors, sizes = to_matrix(queries, self.centroids.shape[1]), self.sizes[:-1]
+        everyone, n = np.arange(len(vectors)), min(max(self.n_visits, n_wanted), len(sizes))
+        chosen = [(everyone, np.full(len(vectors), FAVORITES))] if self.favorites else []
+        for rows in in_steps(everyone, len(sizes)):
+            dislike = np.where(sizes > 0, -(vectors[rows] @ self.centroids.T), np.inf)
             best = np.argpartition(dislike, n - 1, axis=1)[:, :n]
             best = np.take_along_axis(best, np.take_along_axis(dislike, best, 1).argsort(axis=1), 1)
-            n_before = len(self.favorites) + np.cumsum(self.sizes[best], axis=1) - self.sizes[best]
+            n_before = len(self.favorites) + np.cumsum(sizes[best], axis=1) - sizes[best]
             wanted = (np.arange(n) < self.n_visits) | (n_before < n_wanted)
-            ends = np.r_[0, np.cumsum(wanted.sum(axis=1))].astype(np.int32)
-            chosen.append(pa.ListArray.from_arrays(ends, best[wanted].astype(np.int32)))
-        return pa.concat_arrays(chosen)
+            chosen.append((np.repeat(rows, wanted.sum(axis=1)), best[wanted]))
+        return tuple(map(np.concatenate, zip(*chosen)))
+
+    def tours(self, queries: pa.Array, n_wanted: int) -> pa.Array:
+        """Each query's :meth:`visits` as a list of regions, each with its clusters."""
+        rows, clusters = self.visits(queries, n_wanted)
+        stops = rows * len(self.regions) + self.regions[clusters]
+        order = np.argsort(stops)
+        clusters, firsts = clusters[order], np.unique(stops[order], return_index=True)[1]
+        lists = _lists(np.append(firsts, len(order)), pa.array(clusters, pa.int32()))
+        regions = self.regions[clusters[firsts]]
+        both = pa.StructArray.from_arrays([regions, lists], ["region", "clusters"])
+        return _lists(np.searchsorted(rows[order[firsts]], np.arange(len(queries) + 1)), both)
+
+
+def _lists(offsets: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def _plan_visits(
-    trial: pa.Table, items: DataFrame, centroids: np.ndarray, ranking: Ranking, recall: float
+    trial: pa.Table,
+    items: DataFrame,
+    centroids: np.ndarray,
+    ranking: Ranking,
+    settings: SearchSettings,
 ) -> _Itinerary:
-    """Answer the trial queries exactly, and see how few clusters hold ``recall`` of the answers."""
+    """Answer the trial queries exactly, and see how few clusters hold enough of the answers."""
     best = search.best_candidates(search.scan_items(trial, items, ranking), ranking.n)
-    # There are ranking.n answers for each of at most TRIAL_QUERIES queries.
+    # There are ranking.n answers for each of at most settings.trial_queries queries.
     homes = items.join(F.broadcast(best.selectExpr("query_id", "item_id AS id")), "id")
     answers, counts = together(
         items.sparkSession,
@@ -125,17 +210,38 @@ def _plan_visits(
         appeal, asked = centroids @ query, askers == asker
         visits_needed[asked] = (appeal >= appeal[clusters[asked], None]).sum(axis=1)
 
-    favorites_at, is_covered = _favorites(winners, at_most=2 * math.isqrt(int(sizes.sum())))
+    at_most = 2 * math.isqrt(int(sizes.sum()))
+    favorites_at, is_covered = _favorites(winners, at_most, settings.favorites_share)
     np.subtract.at(sizes, clusters[favorites_at], 1)
-    n_visits = np.quantile(np.where(is_covered, 1, visits_needed), recall, method="higher")
-    return _Itinerary(centroids, sizes, int(n_visits), winners[favorites_at].tolist())
+    n_visits = np.quantile(np.where(is_covered, 1, visits_needed), settings.recall, method="higher")
+    return _Itinerary(
+        centroids,
+        np.append(sizes, len(favorites_at)),
+        np.append(_regions(centroids, sizes, BLOCK_ROWS.of(items)), FAVORITES).astype(np.int32),
+        int(n_visits),
+        winners[favorites_at].tolist(),
+    )
+
+
+def _regions(centroids: np.ndarray, sizes: np.ndarray, max_items: int) -> np.ndarray:
+    """Halve the clusters across their widest extent until each part holds ``max_items`` at most."""
+    regions, parts = np.empty(len(centroids), int), [np.arange(len(centroids))]
+    while parts:
+        members = parts.pop()
+        if len(members) == 1 or sizes[members].sum() <= max_items:
+            regions[members] = members[0]
+            continue
+        centered = centroids[members] - centroids[members].mean(axis=0)
+        axis = np.linalg.eigh(centered.T @ centered).eigenvectors[:, -1]
+        parts += np.array_split(members[np.argsort(centered @ axis)], 2)
+    return regions
 
 
-def _favorites(winners: np.ndarray, at_most: int) -> tuple[np.ndarray, np.ndarray]:
+def _favorites(winners: np.ndarray, at_most: int, share: float) -> tuple[np.ndarray, np.ndarray]:
     """One position in ``winners`` for each favorite, and which of the wins the favorites cover."""
     _, first_at, item_at, wins = np.unique_all(winners)
     bar = np.sort(wins)[::-1][at_most:].max(initial=1)
     # A win counts only if its item would be a favorite without it, as for a query not yet seen.
     is_covered = wins[item_at] - 1 > bar
-    pays_off = is_covered.mean() >= FAVORITES_MIN_SHARE
+    pays_off = is_covered.mean() >= share
     return first_at[(wins > bar) & pays_off], is_covered & pays_off

@@ -1,18 +1,63 @@
-"""A rough k-means clustering of vectors ``(id, vec)``, good enough to steer a search."""
+"""k-means clustering of vectors ``(id, vec)``. Every step looks at all of them.
+
+A step is one pass without a shuffle of the vectors: each task sums its vectors per cluster, and
+only those sums move. The centroids are the one thing that every executor gets.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import draws
-from coembed.functions.batches import in_steps, to_matrix
+from coembed.functions.batches import in_steps, positions, to_matrix, to_vectors
+from coembed.plans.lineage import checkpoint
+from coembed.sources.tables import small_table
+
+CLASSES = "id bigint, class_id bigint, class_size bigint, sq_distance double"
+# Squared distances this close are a tie, so that the rounding of a distributed sum moves nothing.
+TIE = 1e-12
+NO_ID = np.iinfo(np.int64).max
+
+
+class Clustering(NamedTuple):
+    """Puts each vector with its nearest centroid, but the id ``anchors[k]`` always in cluster k."""
+
+    centroids: np.ndarray
+    anchors: np.ndarray = np.empty(0, np.int64)
 
-# Each step looks at about this many vectors per cluster.
-VECTORS_PER_CENTROID = 64
-STEPS = 2
+    def assign(self, ids: pa.Array, vectors: np.ndarray) -> np.ndarray:
+        """The cluster of each vector; a tie goes to the first."""
+        nearest = [(gaps <= TIE).argmax(axis=1) for _, gaps in self._gaps(vectors)]
+        anchored = positions(ids, pa.array(self.anchors))
+        return np.where(anchored >= 0, anchored, np.concatenate(nearest))
+
+    def is_misplaced(self, vectors: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+        """Whether each vector has a nearer centroid than that of its cluster."""
+        own = [gaps[np.arange(len(rows)), clusters[rows]] for rows, gaps in self._gaps(vectors)]
+        return np.concatenate(own) > TIE
+
+    def _gaps(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some rows at a time, how much further each centroid is than the nearest."""
+        squares = np.vecdot(self.centroids, self.centroids)
+        for rows in in_steps(np.arange(len(vectors)), len(self.centroids)):
+            distances = squares - 2 * vectors[rows] @ self.centroids.T
+            yield rows, distances - distances.min(axis=1, keepdims=True)
+
+
+class Tally(NamedTuple):
+    """For each cluster its size, mean, least id, and least id that is rightly in it."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    least_ids: np.ndarray
+    least_settled_ids: np.ndarray
+    n_misplaced_before: int
 
 
 def draw_vectors(rows: DataFrame, n: int, seed: int, role: str) -> pa.Table:
@@ -21,31 +66,102 @@ def draw_vectors(rows: DataFrame, n: int, seed: int, role: str) -> pa.Table:
     return shuffled.limit(n).toArrow()
 
 
-def fit_centroids(rows: DataFrame, n_rows: int, n_clusters: int, dim: int, seed: int) -> np.ndarray:
-    """A few steps of k-means from random rows. A cluster that runs empty keeps its centroid."""
-    centroids = to_matrix(draw_vectors(rows, n_clusters, seed, "centroids")["vec"], dim).copy()
-    share = VECTORS_PER_CENTROID * n_clusters / n_rows
-    sample = rows.where(f"{draws.uniform(seed, 'k-means', 'id')} < {share}D")
-    for _ in range(STEPS):
-        means = (
-            with_cluster(sample, centroids)
-            .selectExpr("cluster", "posexplode(vec) AS (k, value)")
-            .groupBy("cluster", "k")
-            .agg(F.expr("avg(value) AS value"))
-            .toArrow()
-        )
-        centroids[means["cluster"].to_numpy(), means["k"].to_numpy()] = means["value"].to_numpy()
+def fit_centroids(rows: DataFrame, n_clusters: int, dim: int, seed: int, steps: int) -> np.ndarray:
+    """Some steps of k-means from random rows. A cluster that runs empty keeps its centroid."""
+    centroids = to_matrix(draw_vectors(rows, n_clusters, seed, "centroids")["vec"], dim)
+    for _ in range(steps):
+        centroids = tally(rows, Clustering(centroids)).means
     return centroids
 
 
 def with_cluster(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add the number of the nearest centroid as ``cluster``."""
-    half_squares = 0.5 * np.vecdot(centroids, centroids)
+    shared = rows.sparkSession.sparkContext.broadcast(centroids)
 
     @F.arrow_udf("int")
-    def nearest(batch: pa.Array) -> pa.Array:
-        blocks = in_steps(to_matrix(batch, centroids.shape[1]), len(centroids))
-        found = [(block @ centroids.T - half_squares).argmax(axis=1) for block in blocks]
-        return pa.array(np.concatenate(found), pa.int32())
+    def nearest(ids: pa.Array, batch: pa.Array) -> pa.Array:
+        vectors = to_matrix(batch, shared.value.shape[1])
+        return pa.array(Clustering(shared.value).assign(ids, vectors), pa.int32())
+
+    return rows.withColumn("cluster", nearest("id", "vec"))
+
+
+def word_classes(
+    rows: DataFrame, dim: int, n_classes: int, max_misplaced: float = 0.01, max_steps: int = 300
+) -> DataFrame:
+    """Split the vectors into exactly ``n_classes`` non-empty classes, or one each if fewer.
+
+    Lloyd's steps start from the vectors of the smallest ids, and go on until at most the share
+    ``max_misplaced`` lies nearer to the mean of another class than to that of its own. One member
+    of each class sits out each step, so that none runs empty even among equal vectors. A class is
+    named for its smallest id, and ``sq_distance`` is a vector's squared distance from its mean.
+    """
+    spark, rows = rows.sparkSession, checkpoint(rows.select("id", "vec"))
+    seeds = rows.orderBy("id").limit(n_classes).toArrow()
+    if not len(seeds):
+        return small_table(spark, [], CLASSES)
+    clustering = Clustering(to_matrix(seeds["vec"], dim), seeds["id"].to_numpy())
+    found = tally(rows, clustering)
+    for _ in range(max_steps):
+        settled = found.least_settled_ids
+        following = Clustering(found.means, np.where(settled < NO_ID, settled, clustering.anchors))
+        after = tally(rows, following, before=clustering)
+        if after.n_misplaced_before <= max_misplaced * found.sizes.sum():
+            return _describe_members(rows, clustering, found)
+        clustering, found = following, after
+    raise ArithmeticError(f"the classes have not settled after {max_steps} steps")
+
+
+def tally(rows: DataFrame, clustering: Clustering, before: Clustering | None = None) -> Tally:
+    """Sum up the clusters, and count whom ``before`` puts with a centroid that is not nearest."""
+    shared = rows.sparkSession.sparkContext.broadcast([tuple(c) for c in (clustering, before) if c])
+    n_clusters, dim = clustering.centroids.shape
+    totals = (
+        rows.select("id", "vec")
+        .mapInArrow(
+            lambda batches: _tally_partition(batches, *(Clustering(*c) for c in shared.value)),
+            "cluster bigint, sums array<double>, least bigint, settled bigint",
+        )
+        .selectExpr("*", "posexplode(sums) AS (k, total)")
+        .groupBy("cluster", "k")
+        .agg(F.sum("total"), F.min("least"), F.min("settled"))
+    )
+    clusters, places, *values = (column.to_numpy() for column in totals.toArrow().columns)
+    sums, least = np.zeros((n_clusters, dim + 2)), np.full((2, n_clusters), NO_ID)
+    sums[clusters, places], least[0, clusters], least[1, clusters] = values
+    sizes = sums[:, dim, None]
+    means = np.where(sizes > 0, sums[:, :dim] / np.maximum(sizes, 1), clustering.centroids)
+    return Tally(sizes.ravel().astype(np.int64), means, *least, int(sums[:, -1].sum()))
+
+
+def _tally_partition(
+    batches: Iterable[pa.RecordBatch], clustering: Clustering, before: Clustering | None = None
+) -> Iterator[pa.RecordBatch]:
+    """``sums`` holds the sum of a cluster's vectors, their number, and those misplaced before."""
+    n_clusters, dim = clustering.centroids.shape
+    sums, (least, settled) = np.zeros((n_clusters, dim + 2)), np.full((2, n_clusters), NO_ID)
+    for batch in filter(len, batches):
+        ids, vectors = batch["id"].to_numpy(), to_matrix(batch["vec"], dim)
+        clusters, was_misplaced = clustering.assign(batch["id"], vectors), np.zeros(len(ids))
+        if before:
+            was_misplaced = clustering.is_misplaced(vectors, before.assign(batch["id"], vectors))
+        is_forced = np.isin(ids, clustering.anchors)
+        is_forced[is_forced] = clustering.is_misplaced(vectors[is_forced], clusters[is_forced])
+        np.add.at(sums, clusters, np.c_[vectors, np.ones(len(ids)), was_misplaced])
+        np.minimum.at(least, clusters, ids)
+        np.minimum.at(settled, clusters[~is_forced], ids[~is_forced])
+    used = np.flatnonzero(sums[:, dim])
+    columns = dict(sums=to_vectors(sums[used]), least=least[used], settled=settled[used])
+    yield pa.record_batch({"cluster": used, **columns})
+
+
+def _describe_members(rows: DataFrame, clustering: Clustering, found: Tally) -> DataFrame:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors = to_matrix(batch["vec"], found.means.shape[1])
+            own = clustering.assign(batch["id"], vectors)
+            offsets = vectors - found.means[own]
+            names = dict(id=batch["id"], class_id=found.least_ids[own], class_size=found.sizes[own])
+            yield pa.record_batch({**names, "sq_distance": np.vecdot(offsets, offsets)})
 
-    return rows.withColumn("cluster", nearest("vec"))
+    return rows.mapInArrow(describe, CLASSES)

@@ -4,24 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import draws, vectors
 from coembed.functions.scalars import double, steady
-from coembed.operators.entries import weighted_cells
+from coembed.operators.entries import cells_among, weighted_cells
 from coembed.operators.objective import pair_costs
-from coembed.plans.lineage import checkpoint
-from coembed.plans.lookup import attach_pairs, checkpoint_measured
+from coembed.operators.parameters import PARAMETERS, VECTORS
+from coembed.plans.lineage import checkpoint, checkpoint_counted, observed
+from coembed.plans.lookup import attach, attach_pairs, checkpoint_measured
+from coembed.plans.ordering import mean_ranks
+from coembed.plans.skew import HotKeys
 from coembed.settings import DEFAULTS, Settings
 
-# A cost estimate scores at most this share of the cells, but within these numbers of them.
+# A cost estimate scores at most this share of the cells, or this number of them if that is more.
 SAMPLE_SHARE = 0.05
-MIN_SAMPLE, MAX_SAMPLE = 10_000, 500_000
+MIN_SAMPLE = 10_000
 # The draw aims this far below its allowance: over ten standard deviations even at MIN_SAMPLE.
 SAMPLE_MARGIN = 0.9
-# The part of the sample that is drawn evenly, so that no cell's chance is negligible.
-EVEN_SHARE = 0.1
+# Added to the weight of each cell in the draw, so that no cell's chance is negligible.
+EVEN_WEIGHT = 0.05
+# An id stands out if its squared parameters sum to this many times the mean. The cells of such ids
+# get this share of the sample on top of their part in the rest.
+OUTLIER_FACTOR = 20
+OUTLIER_SHARE = 0.2
 
 
 def cost_by_word(fitted: DataFrame) -> DataFrame:
@@ -60,46 +67,84 @@ def fit_by_count_band(fitted: DataFrame, bands: Sequence[int]) -> DataFrame:
     )
 
 
+def context_ranking(fitted: DataFrame, decimals: int = 6) -> DataFrame:
+    """For each word, how well its contexts' scores and their popularity order its counts.
+
+    ``model_corr`` and ``baseline_corr`` are the Spearman correlations of the two with the counts,
+    all compared at ``decimals``, and null where a ranking is constant. A context's popularity is
+    the total of its cells.
+    """
+    cells, n_cells = checkpoint_counted(fitted.select("i", "j", "x", "score"))
+    totals, size = checkpoint_measured(cells.groupBy("j").agg(F.expr("sum(x) AS popularity")))
+    popular = attach(cells, totals, "j", size=size, distinct_by=["i", "j"])
+    values = {f"{x}_rank": f"round({x}, {decimals})" for x in ("x", "score", "popularity")}
+    hot = HotKeys.find(cells, ["i"], distinct_by=["i", "j"], n_rows=n_cells)
+
+    def correlation(rank: str, name: str) -> Column:
+        plain = f"try_divide(covar_pop(x_rank, {rank}), sqrt(var_pop(x_rank) * var_pop({rank})))"
+        return F.expr(f"{plain} / greatest(1D, abs({plain})) AS {name}")
+
+    return (
+        mean_ranks(popular.drop("j"), "i", values, hot)
+        .groupBy("i")
+        .agg(
+            F.expr("count(1) AS n_cells"),
+            correlation("score_rank", "model_corr"),
+            correlation("popularity_rank", "baseline_corr"),
+        )
+    )
+
+
 def estimate_total_cost(
     cells: DataFrame, model: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row: the exact number of cells in the model, and their cost estimated from a sample.
 
-    A few cells carry much of the cost, so each is drawn with a chance that follows a guess at its
-    cost, and is weighted by the inverse of that chance (Horvitz and Thompson, 1952). The guess
-    needs only the biases and the lengths of the vectors; only drawn cells get the vectors.
+    A few cells carry much of the cost: the heavy ones, and those of ids whose parameters stand out.
+    A cell's chance follows both, and its cost counts by the inverse of that chance (Horvitz and
+    Thompson, 1952). One pass counts the cells by their ids alone and keeps those that may be drawn.
+    Only the drawn ones are joined to their parameters.
     """
-    lengths = [f"{vectors.dot(name, name, settings.dim)} AS {name}_square" for name in ("w", "wc")]
-    guess = f"f * (pow(b + bc + neg_log_x, 2) + w_square * wc_square / {settings.dim})"
-    outlined = attach_pairs(cells, model, ["b", lengths[0]], ["bc", lengths[1]])
-    n_cells, guess_sum, guess_max = (
-        weighted_cells(outlined, settings)
-        .selectExpr(f"{guess} AS guess")
-        .selectExpr("count(1)", "sum(guess)", "max(guess)")
-        .collect()[0]
+    squares = " + ".join([*(vectors.dot(v, v, settings.dim) for v in VECTORS), "b * b + bc * bc"])
+    model, sizes = observed(
+        model.selectExpr("id", *PARAMETERS, f"{squares} AS size"),
+        checkpoint,
+        mean="avg(size)",
+        largest="max(size)",
     )
-    floor, slope = _chance_line(n_cells, guess_sum)
+    rated, excess = weighted_cells(cells_among(cells, model.select("id")), settings), "0D"
+    if sizes["largest"] > (bar := OUTLIER_FACTOR * steady(sizes["mean"])):
+        outliers = model.where(f"size > {double(bar)}")
+        rated = attach_pairs(rated, outliers, ["size AS i_size"], ["size AS j_size"], "left")
+        excess = "f * (nvl(i_size, 0) + nvl(j_size, 0))"
+    rated = rated.selectExpr("i", "j", "x", f"f + {EVEN_WEIGHT}D AS weight", f"{excess} AS excess")
+
     draw = draws.uniform(settings.seed, "cost sample", "i", "j")
-    # No chance exceeds that of the largest guess, and this filter reaches down to the scan.
-    candidates = cells.where(f"{draw} < {double(floor + slope * (guess_max or 0))}")
-    return (
-        pair_costs(candidates, model, settings)
-        .selectExpr("*", *lengths)
-        .selectExpr("*", f"least(1D, {double(floor)} + {double(slope)} * {guess}) AS chance")
+    candidates, totals = observed(
+        rated,
+        lambda counted: checkpoint(counted.where(f"{draw} < weight OR excess > 0")),
+        n_cells="count(1)",
+        weight="sum(weight)",
+        excess="sum(excess)",
+    )
+    per_weight, per_excess = _chances(**totals)
+    # Only a table of so few cells that most of them are drawn has to be read again.
+    drawn = (
+        (candidates if per_weight <= 1 else rated)
+        .selectExpr("*", f"least(1D, {per_weight}D * weight + {per_excess}D * excess) AS chance")
         .where(f"{draw} < chance")
-        .selectExpr(
-            f"{n_cells}L AS n_cells",
-            "count(1) AS n_sampled",
-            "coalesce(sum(cost / chance), 0D) AS cost_estimate",
-        )
+    )
+    return pair_costs(drawn, model, settings).selectExpr(
+        f"{totals['n_cells']}L AS n_cells",
+        "count(1) AS n_sampled",
+        "coalesce(sum(cost / chance), 0D) AS cost_estimate",
     )
 
 
-def _chance_line(n_cells: int, guess_sum: float | None) -> tuple[float, float]:
-    """A cell's chance of being drawn, as ``floor + slope * guess``."""
+def _chances(n_cells: int, weight: float, excess: float) -> tuple[float, float]:
+    """The chance that a cell gets for each unit of its weight, and for each of its excess."""
     if n_cells <= MIN_SAMPLE:
-        return 1.0, 0.0
-    n_wanted = SAMPLE_MARGIN * min(MAX_SAMPLE, max(MIN_SAMPLE, SAMPLE_SHARE * n_cells))
-    if not guess_sum:
-        return n_wanted / n_cells, 0.0
-    return EVEN_SHARE * n_wanted / n_cells, (1 - EVEN_SHARE) * n_wanted / steady(guess_sum)
+        return 1 / EVEN_WEIGHT, 0.0
+    n_wanted = SAMPLE_MARGIN * max(MIN_SAMPLE, SAMPLE_SHARE * n_cells)
+    n_outlying = OUTLIER_SHARE * n_wanted if excess else 0
+    return (n_wanted - n_outlying) / steady(weight), n_outlying / steady(excess or 1)

@@ -79,12 +79,17 @@ def context_means(weighted: DataFrame, rows: DataFrame, dim: int) -> DataFrame:
     )
 
 
-def times_matrix(rows: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Multiply every ``vec`` from the right by a small dense matrix."""
+def times_matrix(
+    rows: DataFrame,
+    matrix: np.ndarray,
+    before: np.ndarray | float = 0.0,
+    after: np.ndarray | float = 0.0,
+) -> DataFrame:
+    """Multiply every ``vec`` from the right by a small dense matrix, between two shifts."""
 
     @F.arrow_udf("array<double>")
     def product(batch: pa.Array) -> pa.Array:
-        return to_vectors(to_matrix(batch, len(matrix)) @ matrix)
+        return to_vectors((to_matrix(batch, len(matrix)) + before) @ matrix + after)
 
     return rows.withColumn("vec", product("vec"))
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from coembed.functions.batches import in_steps, to_matrix, to_vectors
-from coembed.plans.blocks import apply_by_key, apply_to_groups, split_into_blocks
+from coembed.functions.batches import in_steps, to_matrix
+from coembed.plans.blocks import Kernel, apply_by_key, apply_to_groups, split_into_blocks
 from coembed.plans.limits import BLOCK_ROWS
 from coembed.plans.lineage import checkpoint_counted
 from coembed.plans.ordering import top_per_group
@@ -88,9 +88,10 @@ def exact_search(queries: DataFrame, items: DataFrame, ranking: Ranking) -> Data
     few = queries.select("id", "vec").limit(limit + 1).toArrow()
     if len(few) <= limit:
         return scan_items(few, items, ranking)
-    queries, n_queries = checkpoint_counted(queries.selectExpr("*", "0 AS cluster"))
-    items, n_items = checkpoint_counted(items.selectExpr("*", "0 AS cluster"))
-    return search_clusters(queries, items, ranking, n_queries * math.ceil(n_items / limit))
+    queries, n_queries = checkpoint_counted(queries.selectExpr("*", "0 AS region"))
+    items, n_items = checkpoint_counted(items.selectExpr("*", "0 AS region"))
+    n_meetings = n_queries * math.ceil(n_items / limit)
+    return search_regions(queries, items, ranking, n_meetings, ranking.compare)
 
 
 def scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFrame:
@@ -106,24 +107,24 @@ def scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFra
     return items.select("id", "vec").mapInArrow(scan, CANDIDATES)
 
 
-def search_clusters(
-    queries: DataFrame, items: DataFrame, ranking: Ranking, n_meetings: int
+def search_regions(
+    queries: DataFrame, items: DataFrame, ranking: Ranking, n_meetings: int, compare: Kernel
 ) -> DataFrame:
-    """Compare the queries and the items that share a ``cluster``, in blocks of bounded size.
+    """``compare`` the queries and the items that share a ``region``, in blocks of bounded size.
 
     Each of about ``n_meetings`` of a query with a block is shuffled as one row of winners.
     """
 
     def winners(block_queries: pa.Table, block_items: pa.Table) -> pa.Table:
-        found, n = ranking.compare(block_queries, block_items), min(ranking.n, len(block_items))
-        ids, item_ids, scores, _ = (c.to_numpy().reshape(-1, max(1, n)) for c in found.columns)
-        return pa.table(dict(id=ids[:, 0], items=to_vectors(item_ids), scores=to_vectors(scores)))
+        found = compare(block_queries, block_items).group_by("query_id", use_threads=False)
+        listed = found.aggregate([("item_id", "list"), ("score", "list")])
+        return listed.rename_columns(["id", "items", "scores"])
 
     def merge(rows: pa.Table) -> pa.Table:
         ids = np.repeat(rows["id"].to_numpy(), pc.list_value_length(rows["items"]))
         item_ids, scores = (pc.list_flatten(rows[name]).to_numpy() for name in ("items", "scores"))
         return ranking.keep_best(ranking.candidates(ids, item_ids, scores))
 
-    queries, items = split_into_blocks(queries, items, "cluster", "id", "id")
-    met = apply_to_groups(queries, items, ["cluster", "block"], winners, WINNERS)
+    queries, items = split_into_blocks(queries, items, "region", "id", "id")
+    met = apply_to_groups(queries, items, ["region", "block"], winners, WINNERS)
     return apply_by_key(met, "id", tile_count(met, n_meetings, 4 * ranking.n), merge, CANDIDATES)

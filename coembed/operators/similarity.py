@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import vectors
-from coembed.operators.approximate import approximate_search
+from coembed.operators.approximate import SearchSettings, approximate_search
 from coembed.operators.parameters import PARAMETERS
 from coembed.operators.row_matrix import unit_vectors
 from coembed.operators.search import Ranking, best_candidates, exact_search
 from coembed.plans.lineage import checkpoint
-from coembed.settings import DEFAULTS
 
 # Cosines that agree to this many decimals tie, and the lower id wins.
 COSINE_DECIMALS = 9
-DEFAULT_RECALL = 0.97
 
 
 def nearest_words(words: DataFrame, asked: DataFrame, dim: int, n: int) -> DataFrame:
@@ -30,12 +28,12 @@ def nearest_words(words: DataFrame, asked: DataFrame, dim: int, n: int) -> DataF
 
 
 def related_words(
-    words: DataFrame, dim: int, n: int, recall: float = DEFAULT_RECALL, seed: int = DEFAULTS.seed
+    words: DataFrame, dim: int, n: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """For every word, about the ``n`` other words closest by cosine. The cosines are exact."""
     units = checkpoint(unit_vectors(words.repartition("id")))
     ranking = Ranking(dim, n + 1, COSINE_DECIMALS)
-    return _other_words(approximate_search(units, units, ranking, recall, seed), n)
+    return _other_words(approximate_search(units, units, ranking, settings), n)
 
 
 def word_analogies(words: DataFrame, probes: DataFrame, dim: int, n: int) -> DataFrame:
@@ -66,14 +64,14 @@ def word_analogies(words: DataFrame, probes: DataFrame, dim: int, n: int) -> Dat
 
 
 def top_contexts(
-    model: DataFrame, dim: int, n: int, recall: float = DEFAULT_RECALL, seed: int = DEFAULTS.seed
+    model: DataFrame, dim: int, n: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """For every word, about the ``n`` contexts that it scores highest. The scores are exact."""
     model = checkpoint(model.select("id", *PARAMETERS).repartition("id"))
     # With the biases appended like this, a pair's score is one dot product.
     words = model.selectExpr("id", "concat(w, array(b, 1D)) AS vec")
     contexts = model.selectExpr("id", "concat(wc, array(1D, bc)) AS vec")
-    found = approximate_search(words, contexts, Ranking(dim + 2, n), recall, seed)
+    found = approximate_search(words, contexts, Ranking(dim + 2, n), settings)
     return best_candidates(found, n).selectExpr("query_id AS i", "place", "item_id AS j", "score")
 
 

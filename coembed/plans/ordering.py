@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from coembed.functions.names import columns_of
 from coembed.plans.lineage import checkpoint
+from coembed.plans.lookup import salted_join
+from coembed.plans.skew import HotKeys
 
 
 def index_rows(
@@ -38,6 +40,40 @@ def top_per_group(frame: DataFrame, group: str, order: str, n: int) -> DataFrame
     return frame.selectExpr("*", place).where(f"place <= {n}")
 
 
+def mean_ranks(frame: DataFrame, group: str, values: Mapping[str, str], hot: HotKeys) -> DataFrame:
+    """Add the rank within its ``group`` of each named expression; equal values share their mean.
+
+    An ordinary group is ranked in one task, and a ``hot`` one by a sort across the cluster.
+    """
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        windows = {name: f"OVER (PARTITION BY {group} ORDER BY {x})" for name, x in values.items()}
+        ranks = (f"(rank() {over} + count(1) {over}) / 2 AS {x}" for x, over in windows.items())
+        return rows.selectExpr("*", *ranks)
+
+    if not hot:
+        return in_one_task(frame)
+    marked = hot.mark(frame, group, "_n_parts")
+    large = checkpoint(marked.where("_n_parts > 1").drop("_n_parts"))
+    ranked = large
+    for name, value in values.items():
+        level = f"struct({group} AS owner, {value} AS value) AS _level"
+        levels = large.selectExpr(level)
+        ranks = _rank_levels(levels).toDF("_level", name)
+        crowded = HotKeys.find(levels, ["_level"])
+        ranked = salted_join(ranked.selectExpr("*", level), ranks, "_level", "inner", crowded)
+        ranked = ranked.drop("_level")
+    return in_one_task(marked.where("_n_parts = 1").drop("_n_parts")).unionByName(ranked)
+
+
+def _rank_levels(levels: DataFrame) -> DataFrame:
+    """The mean rank of each distinct ``_level`` among the rows of its owner, a hot key."""
+    counted, _ = total_before(levels.groupBy("_level").count(), ["_level"], "count", "before")
+    counted = counted.selectExpr("*", "_level.owner")
+    origins = F.broadcast(counted.groupBy("owner").agg(F.expr("min(before) AS origin")))
+    return counted.join(origins, "owner").selectExpr("_level", "before - origin + (count + 1) / 2")
+
+
 def _sorted_ranges(
     frame: DataFrame, order: Sequence[str | Column], weight: str
 ) -> tuple[DataFrame, str, int]:

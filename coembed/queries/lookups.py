@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coembed.operators import dense, similarity
+from coembed.functions import vectors
+from coembed.operators import clustering, dense, projections, similarity
+from coembed.operators.row_matrix import unit_vectors
 from coembed.queries.inputs import WIDE_DIM, Inputs
 from coembed.settings import DEFAULTS
 
 LIST_LENGTH = 10
 ANALOGY_ANSWERS = 3
+WORD_CLASSES = 50
 
 
 def nearest_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +44,22 @@ def approx_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten likeliest contexts of every word of the saved model."""
     return similarity.top_contexts(Inputs(spark, data_dir).model(), DEFAULTS.dim, LIST_LENGTH)
+
+
+def cluster_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty classes of related words, by k-means on the directions of the wide vectors."""
+    directions = unit_vectors(Inputs(spark, data_dir).wide_vectors())
+    return clustering.word_classes(directions, WIDE_DIM, WORD_CLASSES)
+
+
+def reduce_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four principal components of the wide vectors, for a plot or as the start of a model."""
+    words = Inputs(spark, data_dir).wide_vectors()
+    return projections.principal_components(words, WIDE_DIM, DEFAULTS.dim)
+
+
+def align_vector_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide vectors mapped into the saved model's space, and how far each misses its own."""
+    inputs = Inputs(spark, data_dir)
+    finished = inputs.model().selectExpr("id", f"{vectors.elementwise('w', 'wc', '+')} AS vec")
+    return projections.align_vectors(inputs.wide_vectors(), WIDE_DIM, finished, DEFAULTS.dim)

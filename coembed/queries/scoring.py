@@ -42,6 +42,11 @@ def cost_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.cost_by_word(Inputs(spark, data_dir).fitted())
 
 
+def evaluate_context_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word, whether the model orders its contexts better than their frequency does."""
+    return diagnostics.context_ranking(Inputs(spark, data_dir).fitted())
+
+
 def worst_fit_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred cells that the model explains worst, with their words."""
     inputs = Inputs(spark, data_dir)

@@ -25,6 +25,21 @@ SELECT i, count(*) AS n_cells, sum(cost) AS cost, sum(g) / sum(f) AS mean_residu
 FROM fitted GROUP BY i
 """
 
+_MEAN_RANK = """(rank() OVER (PARTITION BY i ORDER BY round({0}, 6))
+    + count(*) OVER (PARTITION BY i ORDER BY round({0}, 6))) / 2"""
+
+EVALUATE_CONTEXT_RANKING = f"""
+WITH {FITTED},
+ranked AS (
+    SELECT i, {_MEAN_RANK.format("x")} AS by_count, {_MEAN_RANK.format("score")} AS by_score,
+           {_MEAN_RANK.format("popularity")} AS by_popularity
+    FROM (SELECT *, sum(x) OVER (PARTITION BY j) AS popularity FROM fitted)
+)
+SELECT i, count(*) AS n_cells, nullif(corr(by_count, by_score), 'NaN') AS model_corr,
+       nullif(corr(by_count, by_popularity), 'NaN') AS baseline_corr
+FROM ranked GROUP BY i
+"""
+
 WORST_FIT_CELLS = f"""
 WITH {FITTED}
 SELECT (row_number() OVER (ORDER BY cost DESC, i, j))::INT AS place, i, j,

@@ -1,5 +1,6 @@
 """Samples, sketches and approximate searches, measured against exact answers."""
 
+import logging
 import math
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from coembed.operators import diagnostics, entries, objective, similarity
+from coembed.operators.approximate import SearchSettings
 from coembed.operators.spectrum import leading_singular_values
 from coembed.queries import algebra, counts, lookups, scoring
 from coembed.queries.common_sql import IN_VOCABULARY, USABLE, WIDE_VECTORS
@@ -16,6 +18,8 @@ from coembed.sources.tables import small_table
 from tests import plain_model
 from tests.support import run_sql, tuples
 
+VECTOR_ROWS = "id bigint, vec array<double>"
+
 
 def recall_of(found, ids, scores, decimals):
     """Check lists ``(id, place, other, score)`` against all scores; -inf marks a barred pair."""
@@ -59,11 +63,29 @@ def test_top_contexts_are_nearly_all_among_the_true_ten(spark, folder):
 @pytest.mark.parametrize("n_words", [3, 1500])
 def test_search_adapts_to_vectors_without_any_clusters(spark, n_words):
     vectors = np.random.default_rng(2).normal(size=(n_words, 24))
-    words = small_table(spark, list(enumerate(vectors.tolist())), "id bigint, vec array<double>")
+    words = small_table(spark, list(enumerate(vectors.tolist())), VECTOR_ROWS)
     found = similarity.related_words(words, 24, 10)
     assert recall_of(found, np.arange(n_words), cosines(vectors), 9) > 0.94
 
 
+def test_the_share_of_pairs_compared_falls_as_the_table_grows(spark, caplog):
+    caplog.set_level(logging.INFO, "coembed")
+    for n_words in (1500, 6000):
+        vectors = np.random.default_rng(3).normal(size=(n_words, 12))
+        rows = list(enumerate(vectors.tolist()))
+        found = similarity.related_words(small_table(spark, rows, VECTOR_ROWS), 12, 10)
+        assert recall_of(found, np.arange(n_words), cosines(vectors), 9) > 0.94
+    small, large = (record.args[0] for record in caplog.records if "compared" in record.message)
+    assert large < 0.7 * small
+
+
+def test_items_beyond_one_index_are_all_searched(spark):
+    vectors = np.random.default_rng(4).normal(size=(500, 6))
+    words = small_table(spark, list(enumerate(vectors.tolist())), VECTOR_ROWS)
+    found = similarity.related_words(words, 6, 10, SearchSettings(index_items=200))
+    assert recall_of(found, np.arange(500), cosines(vectors), 9) > 0.94
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -151,6 +173,20 @@ def test_sample_is_a_repeatable_hundredth_of_the_rows(spark, small_dir):
     assert drawn() == sample
 
 
+def test_sample_meets_its_bounds_where_partitions_have_files_of_one_name(spark, tmp_path):
+    rows = spark.range(200_000, numPartitions=1).selectExpr(
+        "IF(id % 4 = 0, 1, id) AS i", "id % 1000 AS j", "id % 125D AS x", "id div 1000 AS hour"
+    )
+    rows.write.partitionBy("hour").parquet(f"{tmp_path}/here/cooccurrences.parquet")
+    sample = tuples(counts.sample_entries(spark, f"{tmp_path}/here"))
+    hot, heavy = [row for row in sample if row[0] == 1], [row for row in sample if row[2] > 100]
+    for drawn, n_rows in (sample, 200_000), (hot, 50_000), (heavy, 38_400):
+        assert abs(len(drawn) - n_rows / 100) <= 5 * math.sqrt(0.0099 * n_rows) + 1
+    assert len({place_in_file for _, place_in_file, _ in sample}) > 700
+    (tmp_path / "another name").symlink_to(tmp_path / "here")
+    assert tuples(counts.sample_entries(spark, f"{tmp_path}/another name")) == sample
+
+
 def test_copies_of_a_row_are_sampled_independently(spark):
     copies = spark.range(10_000).selectExpr("id", "1 AS i", "2 AS j", "3D AS x")
     for by in ([], ["id"]):
