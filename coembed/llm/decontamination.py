@@ -3,19 +3,21 @@
 Both sides keep only the least n-gram hash of every sliding window (Schleimer, Wilkerson and Aiken,
 2003). Equal windows keep the same hash, so a join of these fingerprints finds every shared span of
 at least a window. Each hit is then extended word by word, which also weeds out false ones.
+
+A benchmark whose fingerprints measure less than the broadcast limit is joined inside the tasks that
+read the documents, in one pass without a shuffle. A larger one is joined by a salted shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coembed.llm.arrays import count_between, covered, equal_runs, nest, set_runs
+from coembed.llm.arrays import count_between, covered, equal_runs, nest, ranges, set_runs
 from coembed.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -29,7 +31,8 @@ from coembed.llm.frames import (
     whole_text,
 )
 from coembed.llm.words import BY_PUNCTUATION_LOWER, Words
-from coembed.plans.lookup import attach
+from coembed.plans.limits import BROADCAST_BYTES
+from coembed.plans.lookup import attach, checkpoint_measured
 
 SCHEMA = (
     "n_words bigint, n_hit bigint, hit_spans array<struct<start: bigint, end: bigint>>,"
@@ -39,6 +42,7 @@ SCHEMA = (
 SEED_SCHEMA = (
     "fingerprint bigint, guarantee int, item_id string, window int, n_before int, context string"
 )
+HIT_FIELDS = ["item_id", "window", "n_before", "context"]
 
 
 def find_contamination(
@@ -55,18 +59,25 @@ def find_contamination(
     A null or empty text has no words, on either side. An item with a null id hits words but is not
     listed; items that share an id are listed once. Every row of ``docs`` has a row in the result,
     whatever its ``doc_id``, and other columns pass through unless an output column has their name.
-    The benchmark is broadcast if its measured size allows, and else joined by a salted shuffle.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    seeds = store(_seeds(benchmark, window_words), "benchmark-seeds")
+    seeds, size = checkpoint_measured(_seeds(benchmark, window_words))
     guarantees = [row.guarantee for row in seeds.select("guarantee").distinct().collect()]
-    hits = attach(_fingerprints(docs, guarantees), seeds.drop("guarantee"), "fingerprint")
-    findings = hits.groupBy(*ROW_KEY).agg(
-        F.expr("collect_set(struct(position, item_id, window, n_before, context)) AS found")
-    )
-    judge = partial(_extend_hits, min_hit_percent=min_hit_percent)
-    return annotate(docs, judge, SCHEMA, store(findings, "benchmark-hits"))
+    index = findings = None
+    if size.n_bytes <= BROADCAST_BYTES.of(docs):
+        index = docs.sparkSession.sparkContext.broadcast(seeds.toArrow().sort_by("fingerprint"))
+    else:
+        joined = attach(_fingerprints(docs, guarantees), seeds, "fingerprint", size=size)
+        found = F.collect_set(F.struct("position", *HIT_FIELDS)).alias("found")
+        findings = store(joined.groupBy(*ROW_KEY).agg(found), "benchmark-hits")
+
+    def judge(chunk: pa.RecordBatch) -> Columns:
+        words = Words(chunk["text"], BY_PUNCTUATION_LOWER)
+        hits = _probe(words, index.value, guarantees) if index else chunk["found"].to_pylist()
+        return _extend_hits(words, hits, min_hit_percent)
+
+    return annotate(docs, judge, SCHEMA, findings)
 
 
 def _winnow(words: Words, guarantee: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +127,24 @@ def _fingerprints(docs: DataFrame, guarantees: Sequence[int]) -> DataFrame:
     return map_partitions(keyed_texts(docs), task, schema)
 
 
-def _extend_hits(chunk: pa.RecordBatch, min_hit_percent: int) -> Columns:
-    words = Words(chunk["text"], BY_PUNCTUATION_LOWER)
-    spans, item_ids = [], [set() for _ in range(len(chunk))]
-    for row, hits in enumerate(chunk["found"].to_pylist()):
+def _probe(words: Words, seeds: pa.Table, guarantees: Sequence[int]) -> list[list[dict]]:
+    """Each text's hits among ``seeds``, which are sorted by fingerprint."""
+    known, hits = seeds["fingerprint"].to_numpy(), [[] for _ in words.counts]
+    for guarantee in guarantees:
+        places, hashes = _winnow(words, guarantee)
+        firsts = np.searchsorted(known, hashes)
+        counts = np.searchsorted(known, hashes, side="right") - firsts
+        places = np.repeat(places, counts)
+        met = seeds.select(HIT_FIELDS).take(ranges(firsts, counts))
+        met = met.append_column("position", pa.array(words.within_text(places)))
+        for row, hit in zip(words.owners[places].tolist(), met.to_pylist()):
+            hits[row].append(hit)
+    return hits
+
+
+def _extend_hits(words: Words, all_hits: list[list[dict] | None], min_hit_percent: int) -> Columns:
+    spans, item_ids = [], [set() for _ in all_hits]
+    for row, hits in enumerate(all_hits):
         if not hits:
             continue
         first, last = words.first[row : row + 2]
@@ -138,7 +163,7 @@ def _extend_hits(chunk: pa.RecordBatch, min_hit_percent: int) -> Columns:
     return {
         "n_words": words.counts,
         "n_hit": n_hit,
-        "hit_spans": nest(owners, len(chunk), start=starts - origins, end=ends - origins),
+        "hit_spans": nest(owners, len(all_hits), start=starts - origins, end=ends - origins),
         "item_ids": [sorted(found - {None}) for found in item_ids],
         "contaminated": (n_hit > 0) & (100 * n_hit >= min_hit_percent * words.counts),
     }
