@@ -109,15 +109,20 @@ def pack_examples(
     return map_partitions(_in_pools(examples, pool_examples), task, schema)
 
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``segments`` that they consist of."""
+def assemble_sequences(pieces: DataFrame, pad_to: int = 0, pad_id: int = 0) -> DataFrame:
+    """One row per sequence: its ``ids`` end to end, and the ``segments`` that they consist of.
+
+    The ids are filled up to the length ``pad_to``, unless their number is a power of two.
+    """
     ordered = "sort_array(collect_list(struct(offset, length, loss_tokens, ids))) AS pieces"
+    ids = "aggregate(pieces.ids, X'', (done, next) -> concat(done, next))"
+    n_bytes = f"{ID_TYPE.itemsize} * int(if(bit_count(n) = 1, n, greatest(n, {pad_to})))"
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.expr(ordered))
+        .agg(F.expr(ordered), F.sum("length").alias("n"))
         .selectExpr(
             "sequence_id",
-            "aggregate(pieces.ids, X'', (done, next) -> concat(done, next)) AS ids",
+            f"rpad({ids}, {n_bytes}, X'{np.array(pad_id, ID_TYPE).tobytes().hex()}') AS ids",
             "transform(pieces, p -> struct(p.offset, p.length, p.loss_tokens)) AS segments",
         )
     )

@@ -8,6 +8,7 @@ Summing, sorting and numbering the groups and the rows is all done by Spark.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -22,17 +23,19 @@ from coembed.plans.lookup import attach
 from coembed.plans.ordering import index_rows
 
 SIZE_BITS = 12
+# Shards whose sizes differ by less than this share count as equal.
+TOLERANCE = 0.001
 
 # Sizes in decreasing order, each with its number of groups.
 Histogram = Sequence[tuple[int, int]]
 
 
-class Packing(NamedTuple):
-    """For the groups in order of decreasing size: the next ``counts[k]`` go to ``shards[k]``."""
+class Run(NamedTuple):
+    """Some groups of one size that go to one shard. A packing lists its runs by decreasing size."""
 
-    shards: list[int]
-    counts: list[int]
-    n_shards: int
+    size: int
+    n_groups: int
+    shard: int
 
 
 def assign_shards(
@@ -48,8 +51,9 @@ def assign_shards(
 
     Rows with the same ``group`` get neighbouring slots of one shard, in the ``order`` of some
     columns. Give either the ``capacity`` of a shard, or ``n_shards``, for which the least capacity
-    that suffices is searched, so that the shards come out nearly equal. A group beyond the capacity
-    gets a shard to itself. Ties between groups are broken by a hash, so a rerun repeats the result.
+    that suffices is searched and the shards are made nearly equal. A group beyond the capacity gets
+    a shard to itself. Ties between groups are broken by a hash, so a rerun repeats the result.
+    All columns are shuffled along, so it is cheapest to assign a table of keys and sizes.
 
     Any table will do, an empty one too. Repeated rows each get a slot, null groups are one group,
     and a null or negative ``size`` counts as 0. Columns named ``shard`` or ``slot`` are replaced.
@@ -69,6 +73,8 @@ def assign_shards(
     ranked = index_rows(groups, [F.desc("size"), "group"], "rank")
     histogram = sorted(map(tuple, ranked.groupBy("size").count().collect()), reverse=True)
     packing = best_fit_decreasing(histogram, capacity or least_capacity(histogram, n_shards))
+    if n_shards:
+        packing = level(packing, n_shards)
     homes = store(ranked.select("group", _shard_of(packing, "rank").alias("shard")), "shard-homes")
 
     numbered = index_rows(look_up(members, homes, "group"), ["shard", "group", "order"], "place")
@@ -82,20 +88,19 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def best_fit_decreasing(histogram: Histogram, capacity: int) -> Packing:
+def best_fit_decreasing(histogram: Histogram, capacity: int) -> list[Run]:
     """Put each group, largest first, into the shard with the least room that still holds it."""
-    open_shards, shards, counts, n_shards = BalancedTree(), [], [], 0
+    open_shards, packing, n_shards = BalancedTree(), [], 0
     for size, n_groups in histogram:
         while n_groups:
             room, shard = open_shards.pop_at_least((size, 0)) or (capacity, n_shards)
             n_shards = max(n_shards, shard + 1)
             # The tightest shard stays the tightest for as long as another such group fits.
             taken = min(n_groups, max(1, room // size)) if size else n_groups
-            shards.append(shard)
-            counts.append(taken)
+            packing.append(Run(size, taken, shard))
             n_groups -= taken
             open_shards.add((room - taken * size, shard))
-    return Packing(shards, counts, n_shards)
+    return packing
 
 
 def least_capacity(histogram: Histogram, n_shards: int) -> int:
@@ -108,10 +113,10 @@ def least_capacity(histogram: Histogram, n_shards: int) -> int:
     even_share = max(1, -(-rest // n_left))
 
     def suffices(capacity: int) -> bool:
-        return best_fit_decreasing(histogram, capacity).n_shards <= n_shards
+        return all(run.shard < n_shards for run in best_fit_decreasing(histogram, capacity))
 
-    # What all other shards gain, the last one lacks. This keeps that below a thousandth of it.
-    precision = max(1, even_share // (1000 * n_shards))
+    # What all other shards gain, the last one lacks.
+    precision = max(1, int(TOLERANCE * even_share / n_shards))
     low, high = even_share - 1, even_share - 1 + precision
     while not suffices(high):
         low, high = high, high + 2 * (high - low)
@@ -121,13 +126,37 @@ def least_capacity(histogram: Histogram, n_shards: int) -> int:
     return high
 
 
+def level(packing: Sequence[Run], n_shards: int) -> list[Run]:
+    """Move the smallest groups of the fullest shards to the emptiest, while that narrows a gap.
+
+    Best fit leaves all slack in its last shards, which shows where the groups are few or alike.
+    """
+    contents, loads = [Counter() for _ in range(n_shards)], np.zeros(n_shards, np.int64)
+    for size, n_groups, shard in packing:
+        contents[shard][size] += n_groups
+        loads[shard] += size * n_groups
+    can_give = np.ones(n_shards, bool)
+    while (1 - TOLERANCE) * (loads * can_give).max() > loads.min():
+        giver, taker = (loads * can_give).argmax(), loads.argmin()
+        gap = int(loads[giver] - loads[taker])
+        size = min(size for size, n_groups in contents[giver].items() if size and n_groups)
+        n_moved = min(contents[giver][size], (gap + size - 1) // (2 * size))
+        for shard, change in (giver, -n_moved), (taker, n_moved):
+            contents[shard][size] += change
+            loads[shard] += size * change
+        can_give[giver] = n_moved > 0
+    runs = (Run(size, n, shard) for shard, own in enumerate(contents) for size, n in own.items())
+    return sorted(runs, key=lambda run: -run.size)
+
+
 def _round_up(size: Column) -> Column:
     step = F.pow(F.lit(2), F.greatest(F.length(F.bin(size)) - SIZE_BITS, F.lit(0))).cast("long")
     return size + F.pmod(-size, step)
 
 
-def _shard_of(packing: Packing, rank: str) -> Column:
-    ends, shards = np.cumsum(packing.counts), np.array(packing.shards, np.int32)
+def _shard_of(packing: Sequence[Run], rank: str) -> Column:
+    ends = np.cumsum([run.n_groups for run in packing])
+    shards = np.array([run.shard for run in packing], np.int32)
 
     @F.arrow_udf("int")
     def shard_of(ranks: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coembed.llm.frames import look_up, other_columns, store, unused_name, whole_text
+from coembed.llm.frames import look_up, other_columns, store, whole_text
 from coembed.plans.lookup import attach
 
 # The item that stands for the label in a basket. Every token of a URL has a colon, and this none.
@@ -110,18 +110,17 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     Both columns are null if no rule fits, as for a null URL. Every row has a row in the result, and
     other columns pass through unless they have one of these two names.
     """
-    key, best = unused_name(), unused_name()
     found = (
         _matches(pages.select(url_tokens().alias("tokens")).distinct(), rules)
-        .groupBy(F.array_join("tokens", " ").alias(key))
-        .agg(F.max("rule").alias(best))
+        .groupBy(F.array_join("tokens", " ").alias("key"))
+        .agg(F.max("rule").alias("best"))
     )
-    keyed = pages.withColumn(key, F.array_join(url_tokens(), " "))
-    return look_up(keyed, store(found, "url-matches"), key, "left").select(
-        *other_columns(pages, ["mined_rule", "confidence"]),
-        F.col(best).tokens.alias("mined_rule"),
-        F.col(best).confidence.alias("confidence"),
+    keyed = pages.select(
+        F.struct(*other_columns(pages, ["mined_rule", "confidence"])).alias("row"),
+        F.array_join(url_tokens(), " ").alias("key"),
     )
+    matched = look_up(keyed, store(found, "url-matches"), "key", "left")
+    return matched.selectExpr("row.*", "best.tokens AS mined_rule", "best.confidence")
 
 
 def filter_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame) -> DataFrame:

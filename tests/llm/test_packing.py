@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from coembed.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack_examples
 from coembed.llm.tokens import ID_TYPE, Encoder
 from coembed.sources.tables import small_table
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 END = 2
 FRAGMENTS = [*"aZé'sSß1.!- \n\xa0\xad\x85\x1cµİΣ́<|>😀", "'ll", "'RE", "<|endoftext|>"]
@@ -88,6 +88,13 @@ def test_instruction_data_keeps_all_three_limits_and_every_id(spark, tokenizer_f
         assert (unscored, scored) == (prompt, [*answer, END])
 
 
+@pytest.mark.parametrize(("text", "ending"), [("a b", [END, 9, 9, 9]), ("a b c", [END])])
+def test_sequences_are_padded_except_at_a_power_of_two(spark, tokenizer_file, text, ending):
+    pieces = pack_examples(documents(spark, [text]), tokenizer_file, END)
+    (row,) = assemble_sequences(pieces, pad_to=6, pad_id=9).collect()
+    assert np.frombuffer(row.ids, ID_TYPE)[len(text.split()) :].tolist() == ending
+
+
 @pytest.mark.usefixtures("large_plans")
 def test_identical_rows_are_all_packed_and_spread_over_pools(spark, tokenizer_file):
     copies = spark.range(0, 200, 1, 8).selectExpr("7L AS doc_id", "'same' AS text")

@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coembed.llm.balanced_tree import BalancedTree
-from coembed.llm.sharding import assign_shards, best_fit_decreasing, least_capacity, write_shards
+from coembed.llm.sharding import (
+    assign_shards,
+    best_fit_decreasing,
+    least_capacity,
+    level,
+    write_shards,
+)
 from coembed.sources.tables import small_table
 
 
@@ -52,15 +58,20 @@ def test_the_tree_acts_like_a_sorted_list_and_stays_balanced(steps):
 @given(st.lists(st.integers(0, 30)), st.integers(1, 40))
 def test_packing_the_histogram_equals_packing_group_by_group(sizes, capacity):
     packing = best_fit_decreasing(histogram(sizes), capacity)
-    shards = [shard for shard, count in zip(packing.shards, packing.counts) for _ in range(count)]
+    shards = [run.shard for run in packing for _ in range(run.n_groups)]
     assert shards == list(one_by_one(sizes, capacity))
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 1000)), st.integers(1, 6))
-def test_the_capacity_found_suffices(sizes, n_shards):
-    capacity = least_capacity(histogram(sizes), n_shards)
-    assert best_fit_decreasing(histogram(sizes), capacity).n_shards <= n_shards
+@given(st.lists(st.integers(0, 200)) | st.lists(st.just(7)), st.integers(1, 6))
+def test_a_given_number_of_shards_holds_all_and_differs_by_one_group_at_most(sizes, n_shards):
+    packing = best_fit_decreasing(histogram(sizes), least_capacity(histogram(sizes), n_shards))
+    loads, placed = [0] * n_shards, []
+    for size, n_groups, shard in level(packing, n_shards):
+        loads[shard] += size * n_groups
+        placed += [size] * n_groups
+    assert placed == sorted(sizes, reverse=True)
+    assert max(loads) - min(loads) <= max(sizes, default=0)
 
 
 @pytest.mark.usefixtures("large_plans")
