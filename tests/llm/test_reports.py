@@ -5,9 +5,11 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import duckdb
+import pytest
 from tokenizers import Tokenizer
 
-from coembed.llm import queries
+from coembed.llm import queries, queries_sql
 from coembed.llm.licenses import LICENSE_NAMES
 from tests.llm import plain
 from tests.llm.corpus import read_rows
@@ -24,6 +26,17 @@ def assert_begin_with(rows, expected):
     assert Counter(tuple(row[:width]) for row in rows) == Counter(expected)
 
 
+@pytest.mark.parametrize("report", [queries.repeated_spans, queries.benchmark_overlap])
+def test_a_report_matches_its_sql(spark, odd_corpus, report):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{odd_corpus}/{name}.parquet'")
+        expected = database.sql(getattr(queries_sql, report.__name__.upper()))
+        result = report(spark, odd_corpus)
+        assert result.columns == expected.columns
+        assert_begin_with(result.collect(), expected.fetchall())
+
+
 def test_license_notices(spark, folder):
     def expected(doc_id, text):
         found = plain.license_places(text, LICENSE_NAMES)
