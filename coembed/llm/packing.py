@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from coembed.llm.frames import Columns, in_chunks, map_partitions, whole_text
 from coembed.llm.tokens import ID_TYPE, Encoder, shared_encoder
+from coembed.plans.limits import shuffle_partitions
 from coembed.plans.skew import HotKeys
 
 PIECE_FIELDS = (
@@ -157,14 +158,15 @@ def fill_sequences(
 
 def _in_pools(examples: DataFrame, pool_examples: int) -> DataFrame:
     n_rows = examples.count()
+    n_pools = max(1, math.ceil(n_rows / pool_examples))
     keyed = examples.selectExpr("*", "xxhash64(doc_id) AS id_hash")
     # Identical rows have one hash, so those of a hot id are also spread by where they come from.
     marked = HotKeys.find(keyed, ["id_hash"], n_rows=n_rows).mark(keyed, "id_hash", "parts")
     draw = "xxhash64(id_hash, prompt, text, if(parts > 1, spark_partition_id(), 0)) AS draw"
     return (
         marked.selectExpr(*examples.columns, draw)
-        .selectExpr("*", f"pmod(draw, {max(1, math.ceil(n_rows / pool_examples))}) AS pool")
-        .repartition("pool")
+        .selectExpr("*", f"int(pmod(draw, {n_pools})) AS pool")
+        .repartitionById(min(n_pools, shuffle_partitions(examples)), "pool")
         .sortWithinPartitions("pool", "draw")
     )
 
