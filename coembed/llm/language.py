@@ -51,17 +51,15 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, max_chars: int = 4) ->
         raise ValueError("max_chars must lie in 1..7")
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     count = partial(_count_by_language, max_chars=max_chars)
-    totals = (
+    totals = store(
         map_texts(texts, count, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        "gram-counts",
     )
     ranked = "transform(sort_array(collect_list(struct(place, gram))), x -> x.gram) AS grams"
-    top = top_per_group(totals, "lang", "n DESC, gram", size).groupBy("lang").agg(F.expr(ranked))
-    top = store(top, "language-profiles")
-    if top.count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values; is it the right column?")
-    rows = sorted(top.collect())
+    top = top_per_group(_contenders(totals, size), "lang", "n DESC, gram", size)
+    rows = sorted(top.groupBy("lang").agg(F.expr(ranked)).collect())
     grams = [np.array(row.grams) for row in rows]
     return Profiles([row.lang for row in rows], grams, size, max_chars)
 
@@ -85,6 +83,24 @@ def identify_languages(docs: DataFrame, profiles: Profiles, doc_grams: int = 300
     return annotate(docs, identify, "lang_pred string, score double")
 
 
+def _contenders(totals: DataFrame, size: int) -> DataFrame:
+    """Little more than each language's ``size`` top n-grams, found by a histogram of the counts."""
+    banded = totals.selectExpr("*", "floor(4 * log2(n)) AS band")
+    n_above = "sum(count) OVER (PARTITION BY lang ORDER BY band DESC) - count AS n_above"
+    floors = store(
+        banded.groupBy("lang", "band")
+        .count()
+        .selectExpr("*", n_above)
+        .where(f"n_above < {size}")
+        .groupBy("lang")
+        .agg(F.min("band").alias("lowest")),
+        "gram-floors",
+    )
+    if floors.count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values; is it the right column?")
+    return banded.join(F.broadcast(floors), "lang").where("band >= lowest")
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts with a letter, in lower case between spaces, and each place's row."""
     chars = to_code_points(f" {'  '.join(texts.to_pylist())} ")

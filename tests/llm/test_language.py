@@ -25,6 +25,12 @@ def test_a_profile_has_the_distinct_ngrams_of_padded_words(spark):
     assert len(profiles.grams[0]) == len(grams - {" "})
 
 
+def test_a_short_profile_is_the_beginning_of_the_full_ranking(spark):
+    table = small_table(spark, [(lang, prose(1, 300, lang)) for lang in SYLLABLES], LABELLED)
+    for short, full in zip(*(learn_profiles(table, size).grams for size in (50, 10_000))):
+        assert short.tolist() == full[:50].tolist()
+
+
 def test_the_distance_counts_places_out_of_rank(spark):
     rows = [("up", "aaa bb c"), ("down", "ccc bb a")]
     found = predict(spark, rows, ["AAAbbc", "bbbcca", "cccczzb"], size=10, max_chars=1)
