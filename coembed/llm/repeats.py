@@ -77,8 +77,9 @@ class Repeats:
 
         Both arguments are expressions over the ``heat`` and the ``owner`` of a window.
         """
-        homes = self._repeated.where(is_wanted).select(*FINGERPRINT, shard.alias("label"))
-        routed = self._windows.drop("copies").join(homes, FINGERPRINT)
+        # Half of the fingerprint will do: a collision only sends a passage to one shard too many.
+        homes = self._repeated.where(is_wanted).select("high", shard.alias("label"))
+        routed = self._windows.select("high", "stretch", "position").join(homes, "high")
         return self._passages(routed).withColumnRenamed("label", "shard")
 
     def in_documents(self, spans: DataFrame) -> DataFrame:
@@ -168,15 +169,14 @@ def _fingerprint_windows(chunk: pa.RecordBatch, min_words: int) -> Columns:
 
 def _cut_passages(chunk: pa.RecordBatch, min_words: int) -> Columns:
     words = Words(chunk["text"])
-    rows, positions, given = unnest(chunk["found"], "position", "label")
-    labels = np.full(len(words), -1)
-    labels[words.first[rows] + positions] = given
-    starts, ends = equal_runs(labels, words.owners)
-    is_labelled = labels[starts] >= 0
-    starts, ends = starts[is_labelled], ends[is_labelled] + min_words - 1
+    rows, positions, labels = unnest(chunk["found"], "position", "label")
+    order = np.lexsort((positions, rows, labels))
+    rows, places, labels = rows[order], (words.first[rows] + positions)[order], labels[order]
+    firsts, lasts = equal_runs(labels, rows, places - np.arange(len(places)))
+    starts, ends = places[firsts], places[lasts - 1] + min_words
     return {
         **{name: chunk[name].take(words.owners[starts]) for name in ("stretch", "digest")},
-        "label": labels[starts],
+        "label": labels[firsts],
         "first_word": words.within_text(starts),
         "n_words": ends - starts,
         "text": words.phrases(starts, ends),
