@@ -61,19 +61,17 @@ def drop_near_duplicates(
     It is the row with the smallest ``doc_id``. Null ids come last, and a digest of the text breaks
     ties. Of rows that agree in both id and text, any one stays.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"),
-        F.col("doc_id"),
-        F.unhex(F.md5(whole_text())).alias("digest"),
-    )
-    prints = add_fingerprints(docs.select(identity.alias("identity"), "text"), shingle_words)
-    prints = store(prints.drop("text"), "fingerprints")
-    _, firsts = _components(prints, F.col("identity"), max_distance)
+    id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    # One flat key, so that the join below keeps the partitioning and the text is shuffled once.
+    identity = F.concat(F.md5(whole_text()), id_text)
+    prints = add_fingerprints(docs.select("doc_id", "text", identity.alias("key")), shingle_words)
+    order = F.expr("struct(doc_id IS NULL AS lacks_id, doc_id, key)")
+    _, firsts = _components(store(prints.drop("text"), "fingerprints"), order, max_distance)
     key = unused_name()
     return (
         docs.withColumn(key, identity)
         .dropDuplicates([key])
-        .join(firsts.select(F.col("first").alias(key)), key)
+        .join(firsts.select(F.col("first.key").alias(key)), key)
         .selectExpr(*columns_of(docs))
     )
 

@@ -16,10 +16,12 @@ from coembed.llm.hamming import (
     link_within,
 )
 from coembed.llm.simhash import drop_near_duplicates
+from coembed.llm.tables import read_table
 from coembed.plans.limits import BLOCK_ROWS
 from coembed.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.corpus import prose
+from tests.support import executed_nodes
 
 
 def clustered_fingerprints():
@@ -86,3 +88,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string")).collect()
     assert len(kept) == 4
     assert set(kept) == {(3, f"{text} more"), (3, other), (8, None), (None, third)}
+
+
+def test_dropping_duplicates_shuffles_the_text_once(spark, tiny_dir, options):
+    options({"spark.sql.autoBroadcastJoinThreshold": -1})
+    nodes = executed_nodes(drop_near_duplicates(read_table(spark, tiny_dir, "documents")))
+    widths = [node.output().size() for node in nodes if node.nodeName() == "Exchange"]
+    assert sum(width > 1 for width in widths) == 1
