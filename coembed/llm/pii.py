@@ -25,7 +25,7 @@ SCHEMA = f"spans array<struct<{SPAN_FIELDS}, checked: boolean>>, masked_text str
 
 
 def label_by_shape(docs: DataFrame) -> DataFrame:
-    """Add ``spans`` for all that looks like one of the ``KINDS``, for a corpus without labels."""
+    """Add ``spans`` for all that looks like one of the ``KINDS``, as a first draft of labels."""
     return annotate(docs, _label, f"spans array<struct<{SPAN_FIELDS}>>")
 
 
@@ -34,6 +34,11 @@ def train_pii_tagger(labelled: DataFrame, settings: TaggerSettings = TaggerSetti
     return train_tagger(labelled, KINDS, settings)
 
 
+def train_on_shapes(docs: DataFrame, settings: TaggerSettings = TaggerSettings()) -> Tagger:
+    """The same for a corpus without labels, from those of :func:`label_by_shape`, in one pass."""
+    return train_tagger(docs, KINDS, settings, _label)
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger, min_chars: int = 7) -> DataFrame:
     """Add ``spans`` and ``masked_text``, in which a marker such as ``[EMAIL]`` stands for each.
 
@@ -52,7 +57,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, min_chars: int = 7) -> D
 def _label(chunk: pa.RecordBatch) -> Columns:
     spans = [[] for _ in range(len(chunk))]
     for row, span, _ in find_shapes(chunk["text"], KINDS):
-        spans[row].append(span)
+        spans[row].append(span._asdict())
     return {"spans": spans}
 
 

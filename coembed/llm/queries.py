@@ -16,7 +16,7 @@ from coembed.llm.frames import whole_text
 from coembed.llm.language import identify_languages, learn_profiles
 from coembed.llm.licenses import LICENSE_NAMES, scan_licenses
 from coembed.llm.packing import Limits, pack_examples
-from coembed.llm.pii import find_personal_data, label_by_shape, train_pii_tagger
+from coembed.llm.pii import find_personal_data, train_on_shapes
 from coembed.llm.pii_patterns import CHECKED_KINDS
 from coembed.llm.quality import clean_lines
 from coembed.llm.sharding import assign_shards
@@ -135,7 +135,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts and ``base_sha256`` cover the spans that the patterns confirm; ``spans`` has all.
     """
     texts = _texts(spark, data_dir)
-    found = find_personal_data(texts, train_pii_tagger(label_by_shape(texts)))
+    found = find_personal_data(texts, train_on_shapes(texts))
     counts = (
         F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
         for kind in CHECKED_KINDS

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from coembed.llm.frames import Columns, map_texts, whole_text
+from coembed.llm.frames import Columns, Kernel, map_texts, whole_text
 from coembed.llm.tagger import N_SYMBOLS, OUTSIDE, PADDING, SYMBOL_CLASSES, Tagger
 
 EXAMPLE_CHARS = 80
@@ -40,18 +40,23 @@ class TaggerSettings:
 
 
 def train_tagger(
-    labelled: DataFrame, kinds: Sequence[str], settings: TaggerSettings = TaggerSettings()
+    labelled: DataFrame,
+    kinds: Sequence[str],
+    settings: TaggerSettings = TaggerSettings(),
+    label: Kernel | None = None,
 ) -> Tagger:
     """Fit a tagger to a table of ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end``.
 
     The sample is drawn from the whole table by a hash of the snippets, so copies count once and the
     layout of the table does not matter. Spans that are of other ``kinds``, empty or partly null are
     ignored, and a null list has none. Without any spans the tagger finds nothing.
+
+    ``label`` computes the ``spans`` of a chunk of texts, for a table that has no such column.
     """
-    spans = F.filter("spans", lambda span: span.start < span.end)
+    given = [] if label else [F.filter("spans", lambda span: span.start < span.end).alias("spans")]
     snippets = map_texts(
-        labelled.select(whole_text().alias("text"), spans.alias("spans")),
-        partial(_cut_examples, kinds=list(kinds)),
+        labelled.select(whole_text().alias("text"), *given),
+        partial(_cut_examples, kinds=list(kinds), label=label),
         "group int, symbols binary, tags binary",
     )
     sample = (
@@ -184,8 +189,9 @@ def _initial_weights(
     return Tagger(*(part.astype(np.float32) for part in parts))
 
 
-def _cut_examples(chunk: pa.RecordBatch, kinds: list[str]) -> Columns:
-    rows = zip(chunk["text"].cast(pa.binary()).to_pylist(), chunk["spans"].to_pylist())
+def _cut_examples(chunk: pa.RecordBatch, kinds: list[str], label: Kernel | None) -> Columns:
+    labels = label(chunk)["spans"] if label else chunk["spans"].to_pylist()
+    rows = zip(chunk["text"].cast(pa.binary()).to_pylist(), labels)
     examples = [example for text, spans in rows for example in _examples(text, spans or [], kinds)]
     names = "group", "symbols", "tags"
     return {name: [example[place] for example in examples] for place, name in enumerate(names)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coembed.llm.decontamination import find_contamination
 from coembed.llm.frames import other_columns, store
-from coembed.llm.pii import find_personal_data, label_by_shape, train_pii_tagger
+from coembed.llm.pii import find_personal_data, train_on_shapes
 from coembed.llm.quality import clean_lines
 from coembed.llm.queries import pack_documents
 from coembed.llm.simhash import drop_near_duplicates
@@ -42,7 +42,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put markers in place of personal data and credentials. Every row stays; a null text too."""
-    tagger = train_pii_tagger(label_by_shape(docs.select("text")))
+    tagger = train_on_shapes(docs)
     return _revise(docs, lambda texts: find_personal_data(texts, tagger), "masked_text")
 
 

@@ -7,7 +7,7 @@ from coembed.llm.decontamination import find_contamination
 from coembed.llm.frames import CHUNK_BYTES
 from coembed.llm.language import identify_languages, learn_profiles
 from coembed.llm.licenses import scan_licenses
-from coembed.llm.pii import find_personal_data, label_by_shape, train_pii_tagger
+from coembed.llm.pii import find_personal_data, train_on_shapes
 from coembed.llm.quality import clean_lines
 from coembed.llm.queries import URL_LIST, pack_documents
 from coembed.llm.sharding import assign_shards
@@ -44,7 +44,7 @@ OPERATORS = {
         lambda row: row.n_hit == 30,
     ),
     "personal data": (
-        lambda docs: find_personal_data(docs, train_pii_tagger(label_by_shape(docs))),
+        lambda docs: find_personal_data(docs, train_on_shapes(docs)),
         lambda row: row.masked_text.endswith("MIT License [EMAIL]"),
     ),
     "urls": (
