@@ -131,12 +131,14 @@ def _compare_visited(queries: pa.Table, items: pa.Table, ranking: Ranking) -> pa
     """The candidates from one block of a region, where each query has its list of ``clusters``."""
     lists = queries["clusters"].combine_chunks()
     visitors, visited = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    queries, homes = queries.select(["id", "vec"]), items["cluster"].to_numpy()
-    found = [ranking.compare(queries, items[:0])]
-    for cluster in np.intersect1d(visited, homes):
-        meeting = queries.take(visitors[visited == cluster]), items.filter(homes == cluster)
-        found.append(ranking.compare(*meeting))
-    return ranking.keep_best(pa.concat_tables(found))
+    items = items.sort_by("cluster")
+    left, right = to_matrix(queries["vec"], ranking.dim), to_matrix(items["vec"], ranking.dim)
+    scores = np.full((len(left), len(right)), -np.inf)
+    clusters, firsts, _, sizes = np.unique_all(items["cluster"].to_numpy())
+    for cluster, first, last in zip(clusters, firsts, firsts + sizes):
+        rows = visitors[visited == cluster]
+        scores[rows, first:last] = left[rows] @ right[first:last].T
+    return ranking.compare(queries, items, scores)
 
 
 class _Itinerary(NamedTuple):

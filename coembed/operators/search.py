@@ -41,12 +41,17 @@ class Ranking:
         keys = scores if self.decimals is None else np.round(scores, self.decimals)
         return pa.table(dict(query_id=queries, item_id=items, score=scores, rank_key=keys))
 
-    def compare(self, queries: pa.Table, items: pa.Table | pa.RecordBatch) -> pa.Table:
-        """The candidates from one block of queries and one block of items."""
+    def compare(
+        self, queries: pa.Table, items: pa.Table | pa.RecordBatch, known: np.ndarray | None = None
+    ) -> pa.Table:
+        """The candidates from one block of queries and one block of items.
+
+        ``known`` may hold the matrix of their scores already, with -inf for pairs to leave out.
+        """
         query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
         left, right = to_matrix(queries["vec"], self.dim), to_matrix(items["vec"], self.dim)
         found = [self.candidates(query_ids[:0], item_ids[:0], np.empty(0))]
-        for rows, columns in self._shortlists(left, right):
+        for rows, columns in self._shortlists(left, right, known):
             # Summed in a fixed order, unlike a matrix product, so that equal vectors tie exactly.
             scores = sum(left[rows, k] * right[columns, k] for k in range(self.dim))
             shortlist = self.candidates(query_ids[rows], item_ids[columns], scores)
@@ -60,16 +65,18 @@ class Ranking:
         places = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
         return candidates.take(order[places < self.n])
 
-    def _shortlists(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _shortlists(
+        self, left: np.ndarray, right: np.ndarray, known: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """The pairs that score within a rounding error of their query's n-th best."""
         if not len(right):
             return
         n = min(self.n, len(right))
         slack = 2 * 10.0 ** -(12 if self.decimals is None else self.decimals)
         for chosen in in_steps(np.arange(len(left)), len(right)):
-            scores = left[chosen] @ right.T
+            scores = left[chosen] @ right.T if known is None else known[chosen]
             nth = np.partition(scores, -n, axis=1)[:, -n, None]
-            rows, columns = np.nonzero(scores >= nth - slack * np.maximum(1, np.abs(nth)))
+            rows, columns = np.nonzero(scores > nth - slack * np.maximum(1, np.abs(nth)))
             yield chosen[rows], columns
 
 
