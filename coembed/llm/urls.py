@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coembed.llm.frames import look_up, other_columns, store, whole_text
+from coembed.plans.lineage import observed
 from coembed.plans.lookup import attach
 
 # The item that stands for the label in a basket. Every token of a URL has a colon, and this none.
@@ -72,35 +74,44 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.95,
     min_urls: int = 5,
-    max_url_tokens: int = 14,
+    basket_tokens: int = 14,
 ) -> DataFrame:
     """The smallest sets of ``tokens`` that predict ``blocked`` for a labelled ``url``.
 
     A rule's ``support`` is the share of examples that have its tokens and are blocked, and must
     also come to ``min_urls``. Its ``confidence`` is the blocked share of those with its tokens.
-    Rows with a null label are no examples, and repeated rows all count.
+    Both are exact over all tokens of all examples. Rows with a null label are no examples, and
+    repeated rows all count.
 
-    ``max_url_tokens`` bounds the training sample: a URL with more tokens is not learned from, as a
-    frequent one would yield every subset of them. That also bounds the number of itemsets by
-    ``2 ** (max_url_tokens + 1) / min_support``. Rules are matched against URLs of any length.
+    FP-growth lists every subset of a frequent basket. So a URL with more than ``basket_tokens``
+    tokens proposes rules from that many of its frequent ones, those most often blocked. That bounds
+    the number of itemsets by ``2 ** (basket_tokens + 1) / min_support``.
     """
-    baskets = store(
+    is_long = f"size(tokens) > {basket_tokens}"
+    examples, totals = observed(
         labelled.where(F.col("blocked").isNotNull())
         .select(url_tokens().alias("tokens"), "blocked")
-        .where(F.size("tokens") <= max_url_tokens)
-        .selectExpr(f"if(blocked, array_append(tokens, '{BLOCKED}'), tokens) AS items"),
-        "url-baskets",
+        .withColumn("example", F.monotonically_increasing_id()),
+        partial(store, purpose="url-examples"),
+        n="count(1)",
+        n_long=f"count_if({is_long})",
     )
-    support = max(min_support, min_urls / max(baskets.count(), 1))
-    model = FPGrowth(minSupport=min(support, 1.0), minConfidence=min_confidence).fit(baskets)
-    rules = store(
-        model.associationRules.where(F.col("consequent")[0] == BLOCKED)
-        .where(F.col("support") >= support)
-        .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support"),
-        "url-rules",
-    )
-    implied = _matches(rules.select("tokens"), rules).where("size(rule.tokens) < size(tokens)")
-    return store(rules.join(implied.select("tokens"), "tokens", "left_anti"), "url-rules")
+    n_examples = max(totals["n"], 1)
+    support = max(min_support, min_urls / n_examples)
+    baskets = examples.where(f"NOT {is_long}")
+    if not totals["n_long"]:
+        return _smallest(_grow_rules(baskets, support, min_confidence))
+
+    shares = _frequent_tokens(examples, n_examples, support)
+    baskets = baskets.unionByName(_shortened(examples.where(is_long), shares, basket_tokens))
+    proposed = _grow_rules(baskets, support, min_confidence)
+    # A rule that fails on the whole URLs makes way for the larger ones that contain it.
+    while True:
+        rules = _recounted(_smallest(proposed), examples, n_examples)
+        refuted = rules.where(F.col("confidence") < min_confidence).select("tokens")
+        if refuted.isEmpty():
+            return rules
+        proposed = store(proposed.join(refuted, "tokens", "left_anti"), "url-rules")
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -133,8 +144,68 @@ def filter_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame
     return judged.withColumn("verdict", F.coalesce("verdict", mined))
 
 
+def _frequent_tokens(examples: DataFrame, n_examples: int, support: float) -> DataFrame:
+    """Each ``token`` that has the support to be in a rule, with its blocked ``share``."""
+    counts = (
+        examples.select(F.explode("tokens").alias("token"), "blocked")
+        .groupBy("token")
+        .agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"))
+        .where(F.col("n_blocked") / n_examples >= support)
+    )
+    return store(counts.selectExpr("token", "n_blocked / n AS share"), "url-tokens")
+
+
+def _shortened(examples: DataFrame, shares: DataFrame, n_tokens: int) -> DataFrame:
+    """Each example with the ``n_tokens`` of its tokens that have the highest ``shares``."""
+    tokens = examples.select("example", "blocked", F.explode("tokens").alias("token"))
+    ranked = "sort_array(collect_list(if(share IS NULL, NULL, struct(-share, token)))).token"
+    baskets = (
+        attach(tokens, shares, "token", "left")
+        .groupBy("example", "blocked")
+        .agg(F.expr(f"slice({ranked}, 1, {n_tokens}) AS tokens"))
+    )
+    return store(baskets, "url-baskets")
+
+
+def _grow_rules(baskets: DataFrame, support: float, confidence: float) -> DataFrame:
+    """All sets of ``tokens`` that predict ``blocked`` in some baskets, by FP-growth."""
+    items = baskets.selectExpr(f"if(blocked, array_append(tokens, '{BLOCKED}'), tokens) AS items")
+    # FP-growth rounds its share up to a count, which a rounding error could make one too high.
+    lenient = min(support, 1.0) * (1 - 1e-12)
+    model = FPGrowth(minSupport=lenient, minConfidence=confidence).fit(items)
+    return store(
+        model.associationRules.where(F.col("consequent")[0] == BLOCKED)
+        .where(F.col("support") >= support)
+        .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support"),
+        "url-rules",
+    )
+
+
+def _smallest(rules: DataFrame) -> DataFrame:
+    """The rules that contain no other rule."""
+    # Nearly all others are a rule plus one token. An equi-join finds those without the index, in
+    # which the many subsets of one basket would all meet each other.
+    extensions = rules.selectExpr(
+        "tokens", "explode(transform(tokens, token -> array_remove(tokens, token))) AS shorter"
+    ).join(rules.selectExpr("tokens AS shorter"), "shorter", "left_semi")
+    rules = store(rules.join(extensions.select("tokens"), "tokens", "left_anti"), "url-rules")
+    implied = _matches(rules.select("tokens"), rules).where("size(rule.tokens) < size(tokens)")
+    return store(rules.join(implied.select("tokens"), "tokens", "left_anti"), "url-rules")
+
+
+def _recounted(rules: DataFrame, examples: DataFrame, n_examples: int) -> DataFrame:
+    """The rules with their ``confidence`` and ``support`` among all ``examples``."""
+    n_blocked = F.count_if("blocked")
+    counted = (
+        _matches(examples, rules)
+        .groupBy(F.col("rule.tokens").alias("tokens"))
+        .agg(n_blocked / F.count("*"), n_blocked / n_examples)
+    )
+    return store(counted.toDF("tokens", "confidence", "support"), "url-rules")
+
+
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each set of ``tokens`` beside every ``rule`` that it contains.
+    """Each row of ``baskets`` beside every ``rule`` that its ``tokens`` contain.
 
     The inverted index lists each rule once, under that token of it which the fewest rules have.
     """
@@ -147,9 +218,10 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
         .select("token", "rule.*")
         .selectExpr("token", "confidence", "support", "array_join(tokens, ' ') AS needs")
     )
+    listed = "struct(confidence, support, split(needs, ' ') AS tokens) AS rule"
     return (
         attach(baskets.withColumn("token", F.explode("tokens")), store(index, "url-index"), "token")
-        .selectExpr("tokens", "struct(confidence, support, split(needs, ' ') AS tokens) AS rule")
+        .selectExpr(*baskets.columns, listed)
         .where("size(array_except(rule.tokens, tokens)) = 0")
     )
 

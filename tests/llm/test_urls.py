@@ -45,6 +45,34 @@ def test_rules_are_the_smallest_sets_with_enough_support_and_confidence(labelled
     assert expected.keys() == {("host:casino",), ("host:free", "path:bonus")}
 
 
+def mined(spark, rows, **limits):
+    rules = mine_block_rules(small_table(spark, rows, "url string, blocked boolean"), **limits)
+    return {" ".join(rule.tokens): (rule.confidence, rule.support) for rule in rules.collect()}
+
+
+def test_a_site_with_only_long_urls_is_learned(spark):
+    path = "/".join("abcdefghijklmnopqrstuvwxyz")
+    rows = [(f"http://{site}.org/{path}", site == "slots") for site in ("slots", "news")] * 6
+    assert mined(spark, rows) == {"host:slots": (1.0, 0.5)}
+
+
+def test_a_rule_that_whole_urls_refute_gives_way_to_a_larger_one(spark):
+    # The long URLs propose only their two most blocked tokens, which hides that "free" is harmless.
+    rows = [("http://free/bonus", True)] * 6 + [("http://news/bonus", False)] * 6
+    rows += [("http://spam/x", True), ("http://spam/y", True)] * 12
+    rows += [("http://free/x/y", False)] * 4
+    assert mined(spark, rows, basket_tokens=2) == {
+        "host:free path:bonus": (1.0, 6 / 40),
+        "host:spam": (1.0, 24 / 40),
+    }
+
+
+def test_a_rule_with_exactly_the_fewest_urls_is_kept(spark):
+    rows = [("http://slots", True)] * 7 + [("http://news", False)] * 18
+    assert 7 / 25 * 25 > 7
+    assert mined(spark, rows, min_urls=7) == {"host:slots": (1.0, 7 / 25)}
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_the_list_comes_first_and_a_rule_needs_all_its_tokens(spark, labelled):
     verdicts = {
