@@ -10,14 +10,17 @@ read the documents, in one pass without a shuffle. A larger one is joined by a s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coembed.llm.arrays import count_between, covered, equal_runs, nest, ranges, set_runs
+from coembed.llm.arrays import count_between, equal_runs, nest, offsets_of, set_runs, unnest
 from coembed.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -43,6 +46,20 @@ SEED_SCHEMA = (
     "fingerprint bigint, guarantee int, item_id string, window int, n_before int, context string"
 )
 HIT_FIELDS = ["item_id", "window", "n_before", "context"]
+# A phrase that many items and many texts share makes far more hits than a task could hold, so they
+# are unpacked this many at a time.
+HITS_AT_ONCE = 1 << 14
+
+
+class Hit(NamedTuple):
+    """A ``position`` in the text of a ``row`` that has the fingerprint of a seed, and that seed."""
+
+    row: int
+    position: int
+    item_id: str | None
+    window: int
+    n_before: int
+    context: str
 
 
 def find_contamination(
@@ -74,7 +91,7 @@ def find_contamination(
 
     def judge(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"], BY_PUNCTUATION_LOWER)
-        hits = _probe(words, index.value, guarantees) if index else chunk["found"].to_pylist()
+        hits = _probe(words, index.value, guarantees) if index else _joined(chunk["found"])
         return _extend_hits(words, hits, min_hit_percent)
 
     return annotate(docs, judge, SCHEMA, findings)
@@ -127,35 +144,41 @@ def _fingerprints(docs: DataFrame, guarantees: Sequence[int]) -> DataFrame:
     return map_partitions(keyed_texts(docs), task, schema)
 
 
-def _probe(words: Words, seeds: pa.Table, guarantees: Sequence[int]) -> list[list[dict]]:
-    """Each text's hits among ``seeds``, which are sorted by fingerprint."""
-    known, hits = seeds["fingerprint"].to_numpy(), [[] for _ in words.counts]
+def _probe(words: Words, seeds: pa.Table, guarantees: Sequence[int]) -> Iterator[Hit]:
+    """The hits of the texts among ``seeds``, which are sorted by fingerprint."""
+    known, fields = seeds["fingerprint"].to_numpy(), seeds.select(HIT_FIELDS)
     for guarantee in guarantees:
         places, hashes = _winnow(words, guarantee)
         firsts = np.searchsorted(known, hashes)
-        counts = np.searchsorted(known, hashes, side="right") - firsts
-        places = np.repeat(places, counts)
-        met = seeds.select(HIT_FIELDS).take(ranges(firsts, counts))
-        met = met.append_column("position", pa.array(words.within_text(places)))
-        for row, hit in zip(words.owners[places].tolist(), met.to_pylist()):
-            hits[row].append(hit)
-    return hits
-
-
-def _extend_hits(words: Words, all_hits: list[list[dict] | None], min_hit_percent: int) -> Columns:
-    spans, item_ids = [], [set() for _ in all_hits]
-    for row, hits in enumerate(all_hits):
-        if not hits:
-            continue
+        offsets = offsets_of(np.searchsorted(known, hashes, side="right") - firsts)
+        for low in range(0, offsets[-1], HITS_AT_ONCE):
+            hits = np.arange(low, min(low + HITS_AT_ONCE, offsets[-1]))
+            asking = np.searchsorted(offsets, hits, side="right") - 1
+            met = fields.take(firsts[asking] + hits - offsets[asking])
+            rows, positions = words.owners[places[asking]], words.within_text(places[asking])
+            yield from map(Hit, rows.tolist(), positions.tolist(), *met.to_pydict().values())
+
+
+def _joined(found: pa.ListArray) -> Iterator[Hit]:
+    """The hits that a join has listed for each text."""
+    rows, structs = unnest(found)[0], found.flatten()
+    for low in range(0, len(rows), HITS_AT_ONCE):
+        some = slice(low, low + HITS_AT_ONCE)
+        fields = (field.to_pylist() for field in structs[some].flatten())
+        yield from map(Hit, rows[some].tolist(), *fields)
+
+
+def _extend_hits(words: Words, hits: Iterable[Hit], min_hit_percent: int) -> Columns:
+    is_hit, item_ids = np.zeros(len(words), bool), [set() for _ in words.counts]
+    for row, own_hits in groupby(hits, attrgetter("row")):
         first, last = words.first[row : row + 2]
         own = words.joined[words.offsets[first] : words.offsets[last] - 1].decode().split(" ")
-        for hit in hits:
-            start, end = _extend(own, hit["position"], hit["context"].split(" "), hit["n_before"])
-            if end - start >= hit["window"]:
-                spans.append((first + start, first + end))
-                item_ids[row].add(hit["item_id"])
+        for hit in own_hits:
+            start, end = _extend(own, hit.position, hit.context.split(" "), hit.n_before)
+            if end - start >= hit.window:
+                is_hit[first + start : first + end] = True
+                item_ids[row].add(hit.item_id)
 
-    is_hit = covered(len(words), *np.array(spans, np.int64).reshape(-1, 2).T)
     n_hit = count_between(is_hit, words.first)
     starts, ends = set_runs(is_hit, words.owners)
     owners = words.owners[starts]
@@ -163,7 +186,7 @@ def _extend_hits(words: Words, all_hits: list[list[dict] | None], min_hit_percen
     return {
         "n_words": words.counts,
         "n_hit": n_hit,
-        "hit_spans": nest(owners, len(all_hits), start=starts - origins, end=ends - origins),
+        "hit_spans": nest(owners, len(item_ids), start=starts - origins, end=ends - origins),
         "item_ids": [sorted(found - {None}) for found in item_ids],
         "contaminated": (n_hit > 0) & (100 * n_hit >= min_hit_percent * words.counts),
     }

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from coembed.llm.decontamination import find_contamination
+from coembed.llm.decontamination import HITS_AT_ONCE, find_contamination
 from coembed.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.corpus import SCHEMAS, documents, in_order, prose
@@ -31,6 +31,17 @@ def test_every_shared_window_is_found_for_items_of_every_length(spark):
         assert {place for span in row.hit_spans for place in range(*span)} == hit
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_an_instruction_that_all_items_and_texts_share_names_every_item(spark):
+    instruction = prose("instruction", 20)
+    items = [(n, f"{instruction} question {n}") for n in range(300)]
+    texts = [f"text {n} {instruction} end" for n in range(2 * HITS_AT_ONCE // len(items))]
+    expected = 20, sorted(str(n) for n, _ in items)
+    rows = judge(spark, [" ".join(texts), *texts], items)
+    assert (rows[0].n_hit / len(texts), rows[0].item_ids) == expected
+    assert all((row.n_hit, row.item_ids) == expected for row in rows[1:])
+
+
 def test_a_twentieth_is_contaminated_and_less_is_not(spark):
     item = prose("item", 13)
     rows = judge(spark, [f"{prose(1, n)} {item}" for n in (247, 248)], [(1, item)])
