@@ -41,19 +41,24 @@ def needs_squares(settings: Settings) -> bool:
 
 
 def apply_gradients(
-    model: DataFrame, sums: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()
+    model: DataFrame,
+    sums: DataFrame,
+    settings: Settings = DEFAULTS,
+    keep: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Update a model from a table of gradient sums. Parameters without a cell stay as they are.
 
-    ``keep`` lists expressions over the sums to carry along with the new model.
+    ``keep`` lists expressions over the sums to add to the new model, and ``carry`` further columns
+    of the old one.
     """
     updated = {}
     for side, vector, bias, _ in SIDES:
         for suffix, formula in zip(("", "_acc"), FORMULAS[settings.rule]):
             for name, value in _new_values(formula, vector, bias, settings).items():
                 updated[name + suffix] = f"IF({side}_cells > 0, {value}, {name}{suffix})"
-    both = model.selectExpr(*MODEL_COLUMNS).join(sums.hint("merge"), "id", "left")
-    return both.selectExpr("id", *(f"{updated[name]} AS {name}" for name in STATE), *keep)
+    both = model.selectExpr(*MODEL_COLUMNS, *carry).join(sums.hint("merge"), "id", "left")
+    return both.selectExpr("id", *(f"{updated[name]} AS {name}" for name in STATE), *keep, *carry)
 
 
 def adagrad_step(cells: DataFrame, model: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

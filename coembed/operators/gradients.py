@@ -95,8 +95,9 @@ def wide_gradient_sums(
     An aggregate per component gets slow as the vectors grow, so each tile is summed with batched
     matrix products instead. An id is then left with one partial sum per tile that it occurs in.
     """
-    words = model.selectExpr("id AS i", "id", "true AS is_word", "w AS vec", "b AS bias")
-    contexts = model.selectExpr("id AS j", "id", "false AS is_word", "wc AS vec", "bc AS bias")
+    common = ["id", *tiles.carried_by(model)]
+    words = model.selectExpr("id AS i", *common, "true AS is_word", "w AS vec", "b AS bias")
+    contexts = model.selectExpr("id AS j", *common, "false AS is_word", "wc AS vec", "bc AS bias")
     partial = tiles.apply(
         cells.select("tile", "i", "j", "f", "neg_log_x"),
         tiles.address(words, "i").drop("i").unionByName(tiles.address(contexts, "j").drop("j")),

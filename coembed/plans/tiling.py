@@ -4,6 +4,8 @@ The cells are cut into tiles and cached, one tile per partition, along with the
 occur in which tile. Each pass sends a parameter only along its routes. The cells are never shuffled
 again and the model is never broadcast, so a task holds only the parameters of its own cells,
 however large the model. A tile lost with its executor is rebuilt from the stored cells.
+
+A table that is sent many times can carry its routes in a column, which spares each pass the joins.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import copy
 import math
 from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +46,9 @@ class Tiles:
         # A route has a bit for each lot that uses it; lots 64 apart share theirs.
         lots = F.expr(f"bit_or(shiftleft(1L, {'lot' if lot else 0})) AS lots")
         routes = {key: self.cells.groupBy(key, "tile").agg(lots) for key in keys}
+        self._lots, self._is_used = lots, "true"
+        # The name keeps the routes of one layout from being followed in another.
+        self._routes_column = f"routes_{uuid4().hex}"
         self._has_few_routes = n_cells * ID_BYTES <= BROADCAST_BYTES.of(cells)
         self._routes = {
             key: (table if self._has_few_routes else table.repartition(key)).persist()
@@ -64,13 +70,33 @@ class Tiles:
         """A view of the cells of some lots. It skips the others' cache blocks and their ids."""
         view, lots = copy.copy(self), sorted(lots)
         view.cells = self.cells.where(F.col("lot").isin(lots))
-        is_used = f"lots & ({' | '.join(f'shiftleft(1L, {lot})' for lot in lots)}) != 0"
-        view._routes = {key: table.where(is_used) for key, table in self._routes.items()}
+        view._is_used = f"lots & ({' | '.join(f'shiftleft(1L, {lot})' for lot in lots)}) != 0"
         return view
 
+    def with_routes(self, table: DataFrame) -> DataFrame:
+        """Add the routes of each ``id`` to a table. An id has at most two for each tile."""
+        routes = (
+            self.cells.selectExpr("*", "stack(2, i, true, j, false) AS (id, by_word)")
+            .groupBy("id", "by_word", "tile")
+            .agg(self._lots)
+            .groupBy("id")
+            .agg(F.collect_list(F.struct("by_word", "tile", "lots")).alias(self._routes_column))
+        )
+        return table.join(routes.hint("merge"), "id", "left")
+
+    def carried_by(self, table: DataFrame) -> list[str]:
+        """The columns of ``table`` that :meth:`with_routes` added, if any."""
+        return [name for name in table.columns if name == self._routes_column]
+
     def address(self, table: DataFrame, key: str) -> DataFrame:
         """Repeat each row of a table keyed by ``i`` or ``j`` for every tile that has its id."""
-        routes = self._routes[key].drop("lots")
+        if self.carried_by(table):
+            return (
+                table.select("*", F.inline(self._routes_column))
+                .where(f"by_word = {key == 'i'} AND {self._is_used}")
+                .drop(self._routes_column, "by_word", "lots")
+            )
+        routes = self._routes[key].where(self._is_used).drop("lots")
         return table.join(routes.hint("broadcast" if self._has_few_routes else "merge"), key)
 
     def join(self, cells: DataFrame, table: DataFrame, key: str) -> DataFrame:

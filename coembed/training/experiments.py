@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from coembed.plans.lineage import checkpoint
 from coembed.plans.parallel import together
 from coembed.settings import DEFAULTS, RULES, Settings
 from coembed.sources.tables import small_table
@@ -38,8 +37,9 @@ def compare_update_rules(
             for n_updates, cost in enumerate(costs)
         ]
 
-    spark, start = cells.sparkSession, checkpoint(start)
+    spark = cells.sparkSession
     with Trainer(cells, settings) as shared:
+        start = shared.routed(start)
         runs = (partial(trace, shared.using(replace(settings, rule=rule))) for rule in RULES)
         rows = [row for run in together(spark, *runs) for row in run]
     return small_table(spark, rows, "rule string, n_updates int, cost double, diverged boolean")
@@ -58,8 +58,9 @@ def search_settings(
         model = trainer.only(f"NOT ({held_out})").fit(start).model
         return trainer.only(held_out).fitted(model).selectExpr("sqrt(avg(r * r))").collect()[0][0]
 
-    spark, start = cells.sparkSession, checkpoint(start)
+    spark = cells.sparkSession
     with Trainer(cells, trials[0]) as shared:
+        start = shared.routed(start)
         errors = together(spark, *(partial(error, shared.using(trial)) for trial in trials))
     lowest = min((value for value in errors if value is not None), default=math.nan)
     best = errors.index(lowest) if lowest in errors else None

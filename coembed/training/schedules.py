@@ -23,15 +23,15 @@ def train_until_converged(
     The run ends at ``settings.iterations`` at the latest. Its last iteration only measures, so the
     returned model has the last reported cost. Also returns whether the run converged.
     """
-    model, costs = start, []
     with Trainer(cells, settings) as trainer:
+        model, costs = trainer.routed(start), []
         while True:
             is_last = len(costs) + 1 == settings.iterations
             updated, cost = (model, trainer.cost(model)) if is_last else trainer.step(model)
             converged = bool(costs) and cost >= (1 - min_gain) * costs[-1]
             costs.append(report_cost(len(costs) + 1, cost))
             if converged or is_last:
-                return TrainingRun(model, costs), converged
+                return TrainingRun(trainer.unrouted(model), costs), converged
             model = updated
 
 
@@ -43,13 +43,13 @@ def train_minibatch(
     The cells are dealt into random lots once, and every pass deals the lots into batches anew. The
     reported costs are those of all cells after each pass.
     """
-    model, costs = start, []
     with Trainer(cells, settings, lot=lot_of_cell(settings.seed, batches)) as trainer:
+        model, costs = trainer.routed(start), []
         for number in range(1, settings.iterations + 1):
             for lots in batches_of_pass(settings.seed, number, batches):
                 model, _ = trainer.of_lots(lots).step(model)
             costs.append(report_cost(number, trainer.cost(model)))
-    return TrainingRun(model, costs)
+        return TrainingRun(trainer.unrouted(model), costs)
 
 
 def lot_of_cell(seed: int, batches: int) -> str:

@@ -130,10 +130,21 @@ class Trainer:
         """The ids that occur in a cell, on either side."""
         return self.cells.selectExpr("explode(array(i, j)) AS id").distinct()
 
+    def routed(self, model: DataFrame) -> DataFrame:
+        """Store ``model`` with the routes of its ids, which every :meth:`step` then hands on."""
+        if self.tiles.carried_by(model):
+            return model
+        return checkpoint_step(self.tiles.with_routes(model))
+
+    def unrouted(self, model: DataFrame) -> DataFrame:
+        """The inverse of :meth:`routed`, for a model that leaves this trainer."""
+        return model.drop(*self.tiles.carried_by(model))
+
     def fitted(self, model: DataFrame) -> DataFrame:
         """The cells with their parameters, score, residual and cost under ``model``."""
-        cells = self.tiles.join(self.cells, model.selectExpr("id AS i", *WORD_SIDE), "i")
-        cells = self.tiles.join(cells, model.selectExpr("id AS j", *CONTEXT_SIDE), "j")
+        routes = self.tiles.carried_by(model)
+        cells = self.tiles.join(self.cells, model.selectExpr("id AS i", *WORD_SIDE, *routes), "i")
+        cells = self.tiles.join(cells, model.selectExpr("id AS j", *CONTEXT_SIDE, *routes), "j")
         return with_fit(cells, self.settings.dim)
 
     def cost(self, model: DataFrame) -> float:
@@ -155,19 +166,20 @@ class Trainer:
         The new model also has the ``STEP_FACTS`` columns.
         """
         facts = [f"coalesce({name}, 0) AS {name}" for name in STEP_FACTS]
-        updated = apply_gradients(model, self.gradients(model), self.settings, facts)
+        routes = self.tiles.carried_by(model)
+        updated = apply_gradients(model, self.gradients(model), self.settings, facts, routes)
         stored, totals = observed(updated, store, cost="sum(word_cost)")
         return stored, totals["cost"]
 
     def fit(self, model: DataFrame, watch: Callable[[DataFrame], Any] | None = None) -> TrainingRun:
         """Run all iterations from ``model``. ``watch`` gets the model that each one starts from."""
-        costs = []
+        model, costs = self.routed(model), []
         for iteration in range(1, self.settings.iterations + 1):
             if watch:
-                watch(model)
+                watch(self.unrouted(model))
             model, cost = self.step(model)
             costs.append(report_cost(iteration, cost))
-        return TrainingRun(model, costs)
+        return TrainingRun(self.unrouted(model), costs)
 
 
 def train(

@@ -21,7 +21,7 @@ from coembed.queries.inputs import Inputs
 from coembed.sources.tables import small_table
 from coembed.training.least_squares import fit_least_squares
 from coembed.training.schedules import train_minibatch
-from tests.support import executed_nodes, executed_plan, tuples
+from tests.support import assert_same_table, executed_nodes, executed_plan, tuples
 
 
 def partition_sizes(frame):
@@ -145,6 +145,23 @@ def test_an_iteration_moves_parameters_and_sums_but_no_cells(spark, tiny_dir, op
     assert not trainer.cells.is_cached
 
 
+@pytest.mark.usefixtures("large_plans")
+@pytest.mark.parametrize(("dim", "keys"), [(4, ["id", "tile", "tile"]), (20, ["share", "tile"])])
+def test_a_routed_model_reaches_the_tiles_without_a_join(spark, dim, keys):
+    cells = spark.range(200).selectExpr("1 + id % 50 AS i", "1 + id AS j", "2D + id AS x")
+    settings = Settings(dim=dim)
+    start = init_model(id_range(spark, 300), settings)
+    with Trainer(cells, settings) as trainer:
+        model, cost = trainer.step(trainer.routed(start))
+        nodes = executed_nodes(trainer.gradients(model))
+        joined_model, joined_cost = trainer.step(start)
+    plan = "\n".join(node.simpleString(100) for node in nodes)
+    assert re.findall(r"^Exchange [\w(]+\((\w+)#", plan, re.MULTILINE) == keys
+    assert not re.search("Broadcast|SortMergeJoin", plan)
+    assert cost == pytest.approx(joined_cost)
+    assert_same_table(trainer.unrouted(model), joined_model.toArrow())
+
+
 def test_neither_plan_nor_size_estimate_outgrows_a_loop(spark):
     table = spark.range(100)
     for _ in range(12):
