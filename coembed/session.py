@@ -12,6 +12,12 @@ OPTIONS = {
     # Iterations generate the same code. These two let them share it, JIT-compiled.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loops build and run many short plans. These two spare each a stack trace per expression, and
+    # a long description of itself after every stage.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Checkpoints are written with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 
