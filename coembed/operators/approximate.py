@@ -4,6 +4,9 @@ The index has two levels. The items form small clusters, and a query is compared
 whose centroids it scores highest. Neighbouring clusters form regions of about one block, and a
 query travels to each region just once, however many of its clusters it visits. How many visits
 reach the recall depends on the data, so that is measured on trial queries.
+
+Where queries visit many regions, each goes to its best region first. What it finds there sets a
+floor, and the other regions rank and return only the few items that reach it.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from coembed.functions.batches import in_steps, to_matrix
 from coembed.operators import search
 from coembed.operators.clustering import draw_vectors, fit_centroids, with_cluster
 from coembed.operators.search import Ranking
-from coembed.plans.limits import BLOCK_ROWS
-from coembed.plans.lineage import checkpoint, checkpoint_counted
+from coembed.plans.limits import BLOCK_ROWS, ONE_PASS_REGIONS
+from coembed.plans.lineage import checkpoint, checkpoint_counted, observed
 from coembed.plans.ordering import top_per_group
 from coembed.plans.parallel import together
 from coembed.settings import DEFAULTS
@@ -106,7 +109,7 @@ def _search_index(
     share = itinerary.sizes[visited].sum() / (len(trial) * itinerary.sizes.sum())
     log.info("each query is compared with %.4f of the items", share)
 
-    @F.arrow_udf("array<struct<region: int, clusters: array<int>>>")
+    @F.arrow_udf("array<struct<region: int, is_best: boolean, clusters: array<int>>>")
     def tour(batch: pa.Array) -> pa.Array:
         return _Itinerary(*shared.value).tours(batch, ranking.n)
 
@@ -115,16 +118,34 @@ def _search_index(
         return pa.array(_Itinerary(*shared.value).regions[clusters.to_numpy()])
 
     cluster = F.when(F.col("id").isin(itinerary.favorites), FAVORITES).otherwise(F.col("cluster"))
-    (visitors, n_meetings), items = together(
+    planned = queries.select("id", "vec", tour("vec").alias("tour"))
+    (tours, totals), items = together(
         items.sparkSession,
-        lambda: checkpoint_counted(queries.select("id", "vec", F.inline(tour("vec")))),
+        lambda: observed(planned, checkpoint, n_queries="count(1)", n_stops="sum(size(tour))"),
         lambda: checkpoint(items.withColumns({"cluster": cluster, "region": region(cluster)})),
     )
+    return _follow_tours(tours, items, ranking, **totals)
+
+
+def _follow_tours(
+    tours: DataFrame, items: DataFrame, ranking: Ranking, n_queries: int, n_stops: int
+) -> DataFrame:
+    """The candidates that each query finds in the regions of its ``tour``."""
 
     def compare(block_queries: pa.Table, block_items: pa.Table) -> pa.Table:
         return _compare_visited(block_queries, block_items, ranking)
 
-    return search.search_regions(visitors, items, ranking, n_meetings, compare)
+    stops = tours.select("id", "vec", F.inline("tour"))
+    if n_stops <= ONE_PASS_REGIONS.of(tours) * n_queries:
+        return search.search_regions(stops, items, ranking, n_stops, compare)
+    near = search.search_regions(stops.where("is_best"), items, ranking, n_queries, compare)
+    near = checkpoint(near)
+    floors = near.groupBy(F.col("query_id").alias("id")).agg(
+        F.expr(f"IF(count(1) < {ranking.n}, NULL, min(score)) AS floor")
+    )
+    stops = tours.join(floors, "id", "left").select("id", "vec", "floor", F.inline("tour"))
+    far = search.search_regions(stops.where("NOT is_best"), items, ranking, n_stops, compare)
+    return near.union(far)
 
 
 def _compare_visited(queries: pa.Table, items: pa.Table, ranking: Ranking) -> pa.Table:
@@ -133,12 +154,20 @@ def _compare_visited(queries: pa.Table, items: pa.Table, ranking: Ranking) -> pa
     visitors, visited = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
     items = items.sort_by("cluster")
     left, right = to_matrix(queries["vec"], ranking.dim), to_matrix(items["vec"], ranking.dim)
-    scores = np.full((len(left), len(right)), -np.inf)
     clusters, firsts, _, sizes = np.unique_all(items["cluster"].to_numpy())
-    for cluster, first, last in zip(clusters, firsts, firsts + sizes):
-        rows = visitors[visited == cluster]
-        scores[rows, first:last] = left[rows] @ right[first:last].T
-    return ranking.compare(queries, items, scores)
+    meetings = zip((visitors[visited == cluster] for cluster in clusters), firsts, firsts + sizes)
+    if "floor" not in queries.column_names:
+        scores = np.full((len(left), len(right)), -np.inf)
+        for rows, first, last in meetings:
+            scores[rows, first:last] = left[rows] @ right[first:last].T
+        return ranking.compare(queries, items, scores)
+
+    bars = ranking.just_below(queries["floor"].fill_null(-np.inf).to_numpy())
+    pairs = [np.empty((2, 0), np.int64)]
+    for rows, first, last in meetings:
+        at, columns = np.nonzero(left[rows] @ right[first:last].T > bars[rows, None])
+        pairs.append(np.stack([rows[at], first + columns]))
+    return ranking.among(queries, items, [tuple(np.hstack(pairs))])
 
 
 class _Itinerary(NamedTuple):
@@ -175,13 +204,15 @@ class _Itinerary(NamedTuple):
     def tours(self, queries: pa.Array, n_wanted: int) -> pa.Array:
         """Each query's :meth:`visits` as a list of regions, each with its clusters."""
         rows, clusters = self.visits(queries, n_wanted)
+        best_regions = self.regions[clusters[np.unique(rows, return_index=True)[1]]]
         stops = rows * len(self.regions) + self.regions[clusters]
         order = np.argsort(stops)
         clusters, firsts = clusters[order], np.unique(stops[order], return_index=True)[1]
         lists = _lists(np.append(firsts, len(order)), pa.array(clusters, pa.int32()))
-        regions = self.regions[clusters[firsts]]
-        both = pa.StructArray.from_arrays([regions, lists], ["region", "clusters"])
-        return _lists(np.searchsorted(rows[order[firsts]], np.arange(len(queries) + 1)), both)
+        rows, regions = rows[order[firsts]], self.regions[clusters[firsts]]
+        fields = {"region": regions, "is_best": regions == best_regions[rows], "clusters": lists}
+        listed = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return _lists(np.searchsorted(rows, np.arange(len(queries) + 1)), listed)
 
 
 def _lists(offsets: np.ndarray, values: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from coembed.plans.tiling import tile_count
 
 CANDIDATES = "query_id bigint, item_id bigint, score double, rank_key double"
 WINNERS = "id bigint, items array<bigint>, scores array<double>"
+# Moving a block of vectors costs more than scoring it, so this many of each side travel together.
+BLOCKS_PER_TRIP = 4
 
 
 @dataclass(frozen=True)
@@ -48,10 +51,20 @@ class Ranking:
 
         ``known`` may hold the matrix of their scores already, with -inf for pairs to leave out.
         """
+        left, right = to_matrix(queries["vec"], self.dim), to_matrix(items["vec"], self.dim)
+        return self.among(queries, items, self._shortlists(left, right, known))
+
+    def among(
+        self,
+        queries: pa.Table,
+        items: pa.Table | pa.RecordBatch,
+        shortlists: Iterable[tuple[np.ndarray, ...]],
+    ) -> pa.Table:
+        """The candidates from each list of pairs, given as rows of ``queries`` and of ``items``."""
         query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
         left, right = to_matrix(queries["vec"], self.dim), to_matrix(items["vec"], self.dim)
         found = [self.candidates(query_ids[:0], item_ids[:0], np.empty(0))]
-        for rows, columns in self._shortlists(left, right, known):
+        for rows, columns in shortlists:
             # Summed in a fixed order, unlike a matrix product, so that equal vectors tie exactly.
             scores = sum(left[rows, k] * right[columns, k] for k in range(self.dim))
             shortlist = self.candidates(query_ids[rows], item_ids[columns], scores)
@@ -65,6 +78,11 @@ class Ranking:
         places = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
         return candidates.take(order[places < self.n])
 
+    def just_below(self, scores: np.ndarray) -> np.ndarray:
+        """Bars that every score clears which could tie with one of ``scores`` once rounded."""
+        slack = 2 * 10.0 ** -(12 if self.decimals is None else self.decimals)
+        return scores - slack * np.maximum(1, np.abs(scores))
+
     def _shortlists(
         self, left: np.ndarray, right: np.ndarray, known: np.ndarray | None
     ) -> Iterator[tuple[np.ndarray, ...]]:
@@ -72,11 +90,10 @@ class Ranking:
         if not len(right):
             return
         n = min(self.n, len(right))
-        slack = 2 * 10.0 ** -(12 if self.decimals is None else self.decimals)
         for chosen in in_steps(np.arange(len(left)), len(right)):
             scores = left[chosen] @ right.T if known is None else known[chosen]
             nth = np.partition(scores, -n, axis=1)[:, -n, None]
-            rows, columns = np.nonzero(scores > nth - slack * np.maximum(1, np.abs(nth)))
+            rows, columns = np.nonzero(scores > self.just_below(nth))
             yield chosen[rows], columns
 
 
@@ -121,9 +138,14 @@ def search_regions(
 
     Each of about ``n_meetings`` of a query with a block is shuffled as one row of winners.
     """
+    limit = BLOCK_ROWS.of(queries)
+
+    def blocks(table: pa.Table) -> list[pa.Table]:
+        return [table.slice(first, limit) for first in range(0, max(len(table), 1), limit)]
 
-    def winners(block_queries: pa.Table, block_items: pa.Table) -> pa.Table:
-        found = compare(block_queries, block_items).group_by("query_id", use_threads=False)
+    def winners(own_queries: pa.Table, own_items: pa.Table) -> pa.Table:
+        compared = starmap(compare, product(blocks(own_queries), blocks(own_items)))
+        found = pa.concat_tables(compared).group_by("query_id", use_threads=False)
         listed = found.aggregate([("item_id", "list"), ("score", "list")])
         return listed.rename_columns(["id", "items", "scores"])
 
@@ -132,6 +154,6 @@ def search_regions(
         item_ids, scores = (pc.list_flatten(rows[name]).to_numpy() for name in ("items", "scores"))
         return ranking.keep_best(ranking.candidates(ids, item_ids, scores))
 
-    queries, items = split_into_blocks(queries, items, "region", "id", "id")
+    queries, items = split_into_blocks(queries, items, "region", "id", "id", BLOCKS_PER_TRIP)
     met = apply_to_groups(queries, items, ["region", "block"], winners, WINNERS)
     return apply_by_key(met, "id", tile_count(met, n_meetings, 4 * ranking.n), merge, CANDIDATES)

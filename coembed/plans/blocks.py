@@ -22,10 +22,10 @@ MAX_BLOCK_TASKS = 50_000
 
 
 def split_into_blocks(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, scale: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Apply :func:`label_blocks`, and partition both tables by ``key`` and ``block``."""
-    left, right, n_tasks = label_blocks(left, right, key, left_id, right_id)
+    left, right, n_tasks = label_blocks(left, right, key, left_id, right_id, scale)
     if n_tasks <= 1:
         return left, right
     # Blocks are far more work than their few input bytes suggest. A fixed number of partitions
@@ -35,16 +35,16 @@ def split_into_blocks(
 
 
 def label_blocks(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, scale: int = 1
 ) -> tuple[DataFrame, DataFrame, int]:
     """Add a ``block`` column to both tables, to be matched on together with ``key``.
 
     A left and a right row with the same key meet in exactly one block, and a block holds about
-    ``BLOCK_ROWS`` rows of each side at most. To that end a large key is cut into parts by
+    ``scale * BLOCK_ROWS`` rows of each side at most. To that end a large key is cut into parts by
     ``left_id`` and by ``right_id``, which must tell its rows apart, and each part is repeated for
     every part of the other side. Also returns the number of tasks that the pairs are worth.
     """
-    rows = BLOCK_ROWS.of(left)
+    rows = scale * BLOCK_ROWS.of(left)
     is_split = "left_parts > 1 OR right_parts > 1"
     splits, totals = observed(
         left.selectExpr(key, "true AS on_left")

@@ -29,6 +29,8 @@ GROUP_ROWS = Limit("spark.coembed.groupRows", 100_000)
 TILE_BYTES = Limit("spark.coembed.tileBytes", 256 << 20)
 # The most rows on either side of one block of a many-to-many join.
 BLOCK_ROWS = Limit("spark.coembed.blockRows", 2048)
+# The regions that a query of a vector search visits on average, beyond which it takes two passes.
+ONE_PASS_REGIONS = Limit("spark.coembed.onePassRegions", 8)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -11,6 +11,7 @@ from numpy.testing import assert_allclose
 from coembed.operators import diagnostics, entries, objective, similarity
 from coembed.operators.approximate import SearchSettings
 from coembed.operators.spectrum import leading_singular_values
+from coembed.plans import limits
 from coembed.queries import algebra, counts, lookups, scoring
 from coembed.queries.common_sql import IN_VOCABULARY, USABLE, WIDE_VECTORS
 from coembed.queries.inputs import Inputs
@@ -79,6 +80,19 @@ def test_the_share_of_pairs_compared_falls_as_the_table_grows(spark, caplog):
     assert large < 0.7 * small
 
 
+@pytest.mark.parametrize("n", [10, 120])
+def test_floors_from_the_best_region_change_no_neighbour(spark, options, n):
+    # Whole numbers make many ties, and no region holds 120 words.
+    vectors = np.random.default_rng(6).integers(-2, 3, size=(600, 6)).astype(float)
+    words = small_table(spark, list(enumerate(vectors.tolist())), VECTOR_ROWS)
+    found = []
+    for n_regions in (0, len(vectors)):
+        options({limits.BLOCK_ROWS.option: 100, limits.ONE_PASS_REGIONS.option: n_regions})
+        found.append(tuples(similarity.related_words(words, 6, n)))
+    assert len(found[0]) == n * vectors.any(axis=1).sum()
+    assert found[0] == found[1]
+
+
 def test_items_beyond_one_index_are_all_searched(spark):
     vectors = np.random.default_rng(4).normal(size=(500, 6))
     words = small_table(spark, list(enumerate(vectors.tolist())), VECTOR_ROWS)
