@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -21,6 +21,7 @@ from coembed.plans.lookup import attach
 # The item that stands for the label in a basket. Every token of a URL has a colon, and this none.
 BLOCKED = "blocked"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+EACH_TOKEN_LEFT_OUT = "explode(transform(tokens, token -> array_remove(tokens, token))) AS shorter"
 
 
 class ListEntry(NamedTuple):
@@ -83,9 +84,9 @@ def mine_block_rules(
     Both are exact over all tokens of all examples. Rows with a null label are no examples, and
     repeated rows all count.
 
-    FP-growth lists every subset of a frequent basket. So a URL with more than ``basket_tokens``
-    tokens proposes rules from that many of its frequent ones, those most often blocked. That bounds
-    the number of itemsets by ``2 ** (basket_tokens + 1) / min_support``.
+    FP-growth lists every subset of a frequent basket, so it gets the URLs of up to
+    ``basket_tokens`` frequent tokens. The rules within longer ones are searched size by size, which
+    skips the sets that cannot be smallest. The result does not depend on ``basket_tokens``.
     """
     is_long = f"size(tokens) > {basket_tokens}"
     examples, totals = observed(
@@ -98,14 +99,16 @@ def mine_block_rules(
     )
     n_examples = max(totals["n"], 1)
     support = max(min_support, min_urls / n_examples)
-    baskets = examples.where(f"NOT {is_long}")
     if not totals["n_long"]:
-        return _smallest(_grow_rules(baskets, support, min_confidence))
+        return _smallest(_grow_rules(examples, support, min_confidence))
 
-    shares = _frequent_tokens(examples, n_examples, support)
-    baskets = baskets.unionByName(_shortened(examples.where(is_long), shares, basket_tokens))
-    proposed = _grow_rules(baskets, support, min_confidence)
-    # A rule that fails on the whole URLs makes way for the larger ones that contain it.
+    examples = _without_rare_tokens(examples, is_long, n_examples, support)
+    baskets = examples.selectExpr(f"if({is_long}, array(), tokens) AS tokens", "blocked")
+    proposed = _grow_rules(baskets, support, min_confidence).unionByName(
+        _search_by_size(examples, is_long, n_examples, support, min_confidence)
+    )
+    proposed = store(proposed.dropDuplicates(["tokens"]), "url-rules")
+    # A rule that fails once the long URLs count too makes way for the larger ones that contain it.
     while True:
         rules = _recounted(_smallest(proposed), examples, n_examples)
         refuted = rules.where(F.col("confidence") < min_confidence).select("tokens")
@@ -144,27 +147,75 @@ def filter_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame
     return judged.withColumn("verdict", F.coalesce("verdict", mined))
 
 
-def _frequent_tokens(examples: DataFrame, n_examples: int, support: float) -> DataFrame:
-    """Each ``token`` that has the support to be in a rule, with its blocked ``share``."""
-    counts = (
-        examples.select(F.explode("tokens").alias("token"), "blocked")
+def _without_rare_tokens(
+    examples: DataFrame, is_long: str, n_examples: int, support: float
+) -> DataFrame:
+    """The examples, of which the long ones keep only tokens with the support to be in a rule."""
+    frequent = (
+        examples.where("blocked")
+        .select(F.explode("tokens").alias("token"))
         .groupBy("token")
-        .agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"))
-        .where(F.col("n_blocked") / n_examples >= support)
+        .count()
+        .where(F.col("count") / n_examples >= support)
+    )
+    tokens = examples.where(is_long).selectExpr("example", "blocked", "explode(tokens) AS token")
+    shortened = (
+        attach(tokens, store(frequent, "url-tokens"), "token", "left")
+        .groupBy("example", "blocked")
+        .agg(F.expr("sort_array(collect_list(if(count IS NULL, NULL, token))) AS tokens"))
     )
-    return store(counts.selectExpr("token", "n_blocked / n AS share"), "url-tokens")
+    return store(examples.where(f"NOT {is_long}").unionByName(shortened), "url-examples")
 
 
-def _shortened(examples: DataFrame, shares: DataFrame, n_tokens: int) -> DataFrame:
-    """Each example with the ``n_tokens`` of its tokens that have the highest ``shares``."""
-    tokens = examples.select("example", "blocked", F.explode("tokens").alias("token"))
-    ranked = "sort_array(collect_list(if(share IS NULL, NULL, struct(-share, token)))).token"
-    baskets = (
-        attach(tokens, shares, "token", "left")
-        .groupBy("example", "blocked")
-        .agg(F.expr(f"slice({ranked}, 1, {n_tokens}) AS tokens"))
+def _search_by_size(
+    examples: DataFrame, is_long: str, n_examples: int, support: float, confidence: float
+) -> DataFrame:
+    """The smallest rules among the subsets of long blocked examples, counted over all examples.
+
+    A set grows by one token at a time for as long as it is frequent but not confident, and some URL
+    that has it is blocked often enough for a larger set to be.
+    """
+    labels = F.expr("count_if(blocked) AS n_blocked"), F.expr("count(1) AS n")
+    baskets = store(examples.groupBy("tokens").agg(*labels), "url-baskets")
+    stems, shorter, rules = baskets.selectExpr("*", "array() AS stem", "tokens AS later"), None, []
+    while True:
+        sets = (
+            stems.withColumn("token", F.explode("later"))
+            .groupBy(F.expr("concat(stem, array(token)) AS grown"))
+            .agg(
+                F.expr("sum(n_blocked) / sum(n) AS confidence"),
+                F.expr(f"sum(n_blocked) / {n_examples} AS support"),
+                F.expr("sum(n - n_blocked) AS n_allowed"),
+                F.expr("max(n_blocked / n) AS best"),
+                F.expr(f"any(n_blocked > 0 AND {is_long}) AS is_wanted"),
+            )
+            .where(f"is_wanted AND support >= {support}D AND best >= {confidence}D")
+            .selectExpr("grown AS tokens", "confidence", "support", "n_allowed")
+        )
+        sets = store(sets if shorter is None else _narrowing(sets, shorter), "url-sets")
+        rules.append(sets.where(F.col("confidence") >= confidence).drop("n_allowed"))
+        shorter = sets.where(F.col("confidence") < confidence)
+        if shorter.isEmpty():
+            return reduce(DataFrame.unionByName, rules)
+        stems = _matches(baskets, shorter).selectExpr(
+            "*", "rule.tokens AS stem", "filter(tokens, t -> t > array_max(rule.tokens)) AS later"
+        )
+
+
+def _narrowing(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets that without any one token are among ``shorter``, and fit more allowed examples.
+
+    A token that rules out no allowed example cannot raise the confidence of any larger set either.
+    """
+    return (
+        sets.selectExpr("*", EACH_TOKEN_LEFT_OUT)
+        .join(shorter.selectExpr("tokens AS shorter", "n_allowed AS n_before"), "shorter")
+        .where("n_before > n_allowed")
+        .groupBy(*sets.columns)
+        .count()
+        .where("count = size(tokens)")
+        .drop("count")
     )
-    return store(baskets, "url-baskets")
 
 
 def _grow_rules(baskets: DataFrame, support: float, confidence: float) -> DataFrame:
@@ -185,9 +236,8 @@ def _smallest(rules: DataFrame) -> DataFrame:
     """The rules that contain no other rule."""
     # Nearly all others are a rule plus one token. An equi-join finds those without the index, in
     # which the many subsets of one basket would all meet each other.
-    extensions = rules.selectExpr(
-        "tokens", "explode(transform(tokens, token -> array_remove(tokens, token))) AS shorter"
-    ).join(rules.selectExpr("tokens AS shorter"), "shorter", "left_semi")
+    subsets = rules.selectExpr("tokens", EACH_TOKEN_LEFT_OUT)
+    extensions = subsets.join(rules.selectExpr("tokens AS shorter"), "shorter", "left_semi")
     rules = store(rules.join(extensions.select("tokens"), "tokens", "left_anti"), "url-rules")
     implied = _matches(rules.select("tokens"), rules).where("size(rule.tokens) < size(tokens)")
     return store(rules.join(implied.select("tokens"), "tokens", "left_anti"), "url-rules")

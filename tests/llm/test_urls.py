@@ -31,20 +31,41 @@ def test_tokens_tell_the_parts_of_a_url_apart(spark):
     ]
 
 
-def test_rules_are_the_smallest_sets_with_enough_support_and_confidence(labelled):
+def smallest_rules(labelled, confidence):
+    """The confidence of each rule, from a count of every subset of every URL."""
     baskets = labelled.dropna(subset="blocked").select(url_tokens(), "blocked").collect()
     seen, blocked = Counter(), Counter()
     for tokens, is_blocked in baskets:
         subsets = [some for n in range(len(tokens)) for some in combinations(tokens, n + 1)]
         seen.update(subsets)
         blocked.update(subsets * is_blocked)
-    good = {some: n / seen[some] for some, n in blocked.items() if n >= 5 and n / seen[some] >= 0.9}
-    expected = {some: x for some, x in good.items() if not any(set(y) < set(some) for y in good)}
+    frequent = {some: n / seen[some] for some, n in blocked.items() if n >= 5}
+    good = {some: share for some, share in frequent.items() if share >= confidence}
+    return {some: x for some, x in good.items() if not any(set(y) < set(some) for y in good)}
+
+
+def test_rules_are_the_smallest_sets_with_enough_support_and_confidence(labelled):
+    expected = smallest_rules(labelled, 0.9)
     rules = mine_block_rules(labelled, min_confidence=0.9).collect()
     assert {tuple(rule.tokens): rule.confidence for rule in rules} == pytest.approx(expected)
     assert expected.keys() == {("host:casino",), ("host:free", "path:bonus")}
 
 
+@pytest.mark.parametrize("basket_tokens", [2, 6])
+def test_no_rule_is_lost_among_urls_too_long_for_fp_growth(spark, basket_tokens):
+    draw, rows = random.Random(3), []
+    for n in range(300):
+        words = set(draw.sample("abcdefghij", draw.randint(1, 8)))
+        is_bad = {"a", "b", "c"} <= words or {"d", "e"} <= words
+        rows.append((f"http://site/{'/'.join(sorted(words))}", is_bad != (n % 50 == 0)))
+    labelled = small_table(spark, rows, "url string, blocked boolean")
+    expected = smallest_rules(labelled, 0.9)
+    rules = mine_block_rules(labelled, min_confidence=0.9, basket_tokens=basket_tokens).collect()
+    assert len(rules) == len(expected)
+    assert {tuple(rule.tokens): rule.confidence for rule in rules} == pytest.approx(expected)
+    assert ("path:a", "path:b", "path:c") in expected
+
+
 def mined(spark, rows, **limits):
     rules = mine_block_rules(small_table(spark, rows, "url string, blocked boolean"), **limits)
     return {" ".join(rule.tokens): (rule.confidence, rule.support) for rule in rules.collect()}
@@ -57,7 +78,7 @@ def test_a_site_with_only_long_urls_is_learned(spark):
 
 
 def test_a_rule_that_whole_urls_refute_gives_way_to_a_larger_one(spark):
-    # The long URLs propose only their two most blocked tokens, which hides that "free" is harmless.
+    # Only the long URLs, which FP-growth does not get, show that "free" alone is harmless.
     rows = [("http://free/bonus", True)] * 6 + [("http://news/bonus", False)] * 6
     rows += [("http://spam/x", True), ("http://spam/y", True)] * 12
     rows += [("http://free/x/y", False)] * 4
