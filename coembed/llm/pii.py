@@ -1,7 +1,8 @@
 """Finding and masking personal data with a character tagger and checked patterns.
 
 The tagger reads every character of every text, in a single pass without a shuffle. It also finds
-what strict patterns reject or do not cover, such as mistyped card numbers and credentials.
+what strict patterns reject or do not cover, such as mistyped card numbers and credentials, and any
+further kind that it is given labels for, such as names.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +26,45 @@ SPAN_FIELDS = "kind: string, start: bigint, end: bigint"
 SCHEMA = f"spans array<struct<{SPAN_FIELDS}, checked: boolean>>, masked_text string"
 
 
+class PiiModel(NamedTuple):
+    """A trained tagger, and the names of the kinds of span that it tells apart."""
+
+    tagger: Tagger
+    kinds: tuple[str, ...]
+
+
 def label_by_shape(docs: DataFrame) -> DataFrame:
     """Add ``spans`` for all that looks like one of the ``KINDS``, as a first draft of labels."""
     return annotate(docs, _label, f"spans array<struct<{SPAN_FIELDS}>>")
 
 
-def train_pii_tagger(labelled: DataFrame, settings: TaggerSettings = TaggerSettings()) -> Tagger:
-    """Learn the ``KINDS`` from a bounded sample of a table with ``text`` and labelled ``spans``."""
-    return train_tagger(labelled, KINDS, settings)
+def train_pii_tagger(
+    labelled: DataFrame, settings: TaggerSettings = TaggerSettings(), kinds: Sequence[str] = KINDS
+) -> PiiModel:
+    """Learn some ``kinds`` from a bounded sample of a table of ``text`` and labelled ``spans``."""
+    if not kinds or len(set(kinds)) < len(kinds):
+        raise ValueError("give at least one kind, and each only once")
+    return PiiModel(train_tagger(labelled, kinds, settings), tuple(kinds))
 
 
-def train_on_shapes(docs: DataFrame, settings: TaggerSettings = TaggerSettings()) -> Tagger:
-    """The same for a corpus without labels, from those of :func:`label_by_shape`, in one pass."""
-    return train_tagger(docs, KINDS, settings, _label)
+def train_on_shapes(docs: DataFrame, settings: TaggerSettings = TaggerSettings()) -> PiiModel:
+    """Learn the ``KINDS`` without labels, from those of :func:`label_by_shape`, in one pass."""
+    return PiiModel(train_tagger(docs, KINDS, settings, _label), KINDS)
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger, min_chars: int = 7) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: PiiModel, min_chars: int = 7) -> DataFrame:
     """Add ``spans`` and ``masked_text``, in which a marker such as ``[EMAIL]`` stands for each.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in characters; the list is ordered
-    by kind as in ``KINDS``, then by start. ``checked`` spans are the valid addresses and numbers
-    that the patterns find, and are always listed. The others are the tagger's spans of at least
-    ``min_chars``, widened so as not to end amid letters and digits, unless they overlap a checked
-    one. Overlapping spans share the first one's marker.
+    by kind, ``CHECKED_KINDS`` before the model's others, then by start. ``checked`` spans are the
+    valid addresses and numbers that the patterns find, and are always listed. The others are the
+    tagger's spans of at least ``min_chars``, widened so as not to end amid letters and digits,
+    unless they overlap a checked one. Overlapping spans share the first one's marker.
 
     A null text counts as empty and has no spans. Every row is read whole and on its own, whatever
     its id; other columns pass through unless an output column has their name.
     """
-    return annotate(docs, partial(_find, tagger=tagger, min_chars=min_chars), SCHEMA)
+    return annotate(docs, partial(_find, model=model, min_chars=min_chars), SCHEMA)
 
 
 def _label(chunk: pa.RecordBatch) -> Columns:
@@ -61,17 +74,17 @@ def _label(chunk: pa.RecordBatch) -> Columns:
     return {"spans": spans}
 
 
-def _find(chunk: pa.RecordBatch, tagger: Tagger, min_chars: int) -> Columns:
-    texts = chunk["text"].to_pylist()
+def _find(chunk: pa.RecordBatch, model: PiiModel, min_chars: int) -> Columns:
+    texts, (tagger, kinds) = chunk["text"].to_pylist(), model
     tagged, checked = ([[] for _ in texts] for _ in range(2))
     for row, kind, start, end in np.column_stack(tagger.find_spans(chunk["text"])).tolist():
         floor = tagged[row][-1].end if tagged[row] else 0
         if end - (start := max(start, floor)) >= min_chars:
-            tagged[row].append(Span(KINDS[kind], *_widen(texts[row], start, end, floor)))
+            tagged[row].append(Span(kinds[kind], *_widen(texts[row], start, end, floor)))
     for row, span, wording in find_shapes(chunk["text"], CHECKED_KINDS):
         if is_valid(span.kind, wording):
             checked[row].append(span)
-    spans = list(map(_reconcile, checked, tagged))
+    spans = list(map(partial(_reconcile, order=CHECKED_KINDS + kinds), checked, tagged))
     return {"spans": spans, "masked_text": list(map(_mask, texts, spans))}
 
 
@@ -88,13 +101,13 @@ def _widen(text: str, start: int, end: int, floor: int) -> tuple[int, int]:
     return start, end
 
 
-def _reconcile(checked: list[Span], tagged: list[Span]) -> list[tuple]:
+def _reconcile(checked: list[Span], tagged: list[Span], order: Sequence[str]) -> list[tuple]:
     checked = sorted(checked, key=lambda span: span.start)
     starts = [span.start for span in checked]
     reach = list(accumulate((span.end for span in checked), max, initial=0))
     added = [span for span in tagged if reach[bisect_left(starts, span.end)] <= span.start]
     spans = [(*span, True) for span in checked] + [(*span, False) for span in added]
-    return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
+    return sorted(spans, key=lambda span: (order.index(span[0]), span[1]))
 
 
 def _mask(text: str, spans: Sequence[tuple]) -> str:

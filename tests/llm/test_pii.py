@@ -1,4 +1,4 @@
-"""The tagger and the patterns. All addresses, numbers and credentials are made up for the tests."""
+"""Tagger and patterns. All names, addresses, numbers and keys are made up for the tests."""
 
 import random
 from itertools import pairwise, product
@@ -41,6 +41,16 @@ def labelled_text(seed):
     return f"{before}{value} {prose(seed, 9)}", [(kind, len(before), len(before) + len(value))]
 
 
+def text_with_a_person(seed):
+    """Prose that has a capital and a number of its own, around a name or a street address."""
+    draw = random.Random(seed)
+    first, second = prose(-seed, 2).rstrip(".").title().split()
+    street = f"{draw.randrange(1, 300)} {first} Street"
+    kind, value = draw.choice([("name", f"{first} {second}"), ("street", street)])
+    before = f"In {draw.randrange(2000)} {prose(seed, draw.randrange(1, 80))[:-1]} "
+    return f"{before}{value} {prose(seed, 9)}", [(kind, len(before), len(before) + len(value))]
+
+
 def random_tagger(seed, n_tags=5):
     draw = np.random.default_rng(seed)
     shapes = (3, N_SYMBOLS), (2, 8, 6), (2, n_tags, 3), (n_tags, n_tags)
@@ -52,7 +62,7 @@ def spans_of(tagger, texts):
 
 
 @pytest.fixture(scope="module")
-def tagger(spark):
+def model(spark):
     return train_pii_tagger(small_table(spark, list(map(labelled_text, range(600))), LABELLED))
 
 
@@ -97,22 +107,22 @@ def test_skipping_plain_text_equals_one_viterbi_pass_over_all_windows(lead):
     assert kinds.tolist() == ((tags - 1) // 2).tolist()
 
 
-def test_the_tagger_alone_finds_held_out_spans_exactly(tagger):
+def test_the_tagger_alone_finds_held_out_spans_exactly(model):
     texts, labels = zip(*map(labelled_text, range(1000, 1400)))
     truth = {(row, KINDS.index(kind), *span) for row, [(kind, *span)] in enumerate(labels)}
-    found = spans_of(tagger, texts)
+    found = spans_of(model.tagger, texts)
     assert len(found & truth) >= 0.95 * len(found | truth)
     assert any(start // CORE_CHARS < (end - 1) // CORE_CHARS for *_, start, end in found & truth)
 
 
-def test_the_tagger_adds_to_the_checked_spans_and_all_are_masked(spark, tagger):
+def test_the_tagger_adds_to_the_checked_spans_and_all_are_masked(spark, model):
     texts = [
         "é kakito 4111111111111112 tomari sk_9f3a77c01b5de2468a0c13f5 rokima a@b.example tamiro",
         "kakito 1.2.3.4@5.6.7.8 tomari",
         prose(1, 50),
         None,
     ]
-    rows = in_order(find_personal_data(documents(spark, texts), tagger))
+    rows = in_order(find_personal_data(documents(spark, texts), model))
     assert [row.masked_text for row in rows] == [
         "é kakito [CARD] tomari [SECRET] rokima [EMAIL] tamiro",
         "kakito [EMAIL] tomari",
@@ -123,11 +133,23 @@ def test_the_tagger_adds_to_the_checked_spans_and_all_are_masked(spark, tagger):
     assert [span.kind for span in rows[1].spans] == ["email", "ip", "ip"]
 
 
+def test_kinds_that_no_pattern_covers_are_learned_from_their_labels(spark):
+    labelled = small_table(spark, list(map(text_with_a_person, range(1, 600))), LABELLED)
+    model = train_pii_tagger(labelled, kinds=["name", "street"])
+    texts, labels = zip(*map(text_with_a_person, range(1000, 1200)))
+    mixed = "kakito Tomari Rokima tamiro 12 Kakito Street rokima a@b.example tomari"
+    *rows, last = in_order(find_personal_data(documents(spark, [*texts, mixed]), model))
+    n_exact = sum([span[:3] for span in row.spans] == spans for row, spans in zip(rows, labels))
+    assert n_exact >= 0.95 * len(rows)
+    assert last.masked_text == "kakito [NAME] tamiro [STREET] rokima [EMAIL] tomari"
+    assert [span.kind for span in last.spans] == ["email", "name", "street"]
+
+
 def test_clean_held_out_documents_are_left_alone(spark, small_dir):
     labelled = label_by_shape(read_table(spark, small_dir, "documents"))
-    tagger = train_pii_tagger(labelled.where("doc_id < 500"))
+    model = train_pii_tagger(labelled.where("doc_id < 500"))
     clean = labelled.where("doc_id >= 500 AND size(spans) = 0")
-    assert find_personal_data(clean, tagger).where("masked_text != text").count() == 0
+    assert find_personal_data(clean, model).where("masked_text != text").count() == 0
 
 
 def test_training_ignores_the_layout_and_odd_labels(spark):
@@ -135,7 +157,8 @@ def test_training_ignores_the_layout_and_odd_labels(spark):
     rows = list(map(labelled_text, range(40)))
     rows += [(None, None), ("abc", [("ip", -5, 99), ("name", 0, 1), ("ip", None, 2), None])]
     table = small_table(spark, rows, LABELLED)
-    for first, second in zip(*(train_pii_tagger(table.repartition(n), brief) for n in (1, 5))):
+    taggers = (train_pii_tagger(table.repartition(n), brief).tagger for n in (1, 5))
+    for first, second in zip(*taggers):
         np.testing.assert_array_equal(first, second)
 
 
