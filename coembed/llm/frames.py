@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -125,20 +126,23 @@ def to_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(field) for field in layout], schema=layout)
 
 
-def store(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back, so that it outlives any executor.
-
-    Spark is asked to release the shuffle files that led to it right away.
-    """
-    spark = frame.sparkSession
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark releases the shuffle files of each action as soon as it ends."""
     before = spark.conf.get(SHUFFLE_CLEANUP_OPTION)
     spark.conf.set(SHUFFLE_CLEANUP_OPTION, "true")
     try:
-        return save(frame, fresh_folder(spark, purpose))
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_OPTION, before)
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back, so that it outlives any executor."""
+    with releasing_shuffles(frame.sparkSession):
+        return save(frame, fresh_folder(frame.sparkSession, purpose))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a ``table`` that has one row per ``key`` and grows with the corpus; salt hot keys."""
     return salted_join(rows, table, key, how, HotKeys.find(rows, [key]))

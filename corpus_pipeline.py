@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coembed.llm.decontamination import find_contamination
-from coembed.llm.frames import other_columns, store
+from coembed.llm.frames import other_columns
 from coembed.llm.pii import find_personal_data, train_on_shapes
 from coembed.llm.quality import clean_lines
 from coembed.llm.queries import pack_documents
 from coembed.llm.simhash import drop_near_duplicates
-from coembed.llm.tables import read_documents, read_table
+from coembed.llm.stages import run_stages
+from coembed.llm.tables import read_table
+from coembed.plans.lineage import output_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +62,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces.
+
+    Called again with the same ``output``, it goes on after the last stage that was finished there.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_folder(spark, output, "corpus"))
 
 
 def _revise(
