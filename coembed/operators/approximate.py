@@ -1,7 +1,7 @@
 """A search for very many queries that compares each with only a small part of the items.
 
 The index has two levels. The items form small clusters, and a query is compared only with those
-whose centroids it scores highest. Neighbouring clusters form regions of about one block, and a
+whose centroids it scores highest. Neighbouring clusters form a few large regions, and a
 query travels to each region just once, however many of its clusters it visits. How many visits
 reach the recall depends on the data, so that is measured on trial queries.
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -28,7 +29,7 @@ from coembed.functions.batches import in_steps, to_matrix
 from coembed.operators import search
 from coembed.operators.clustering import draw_vectors, fit_centroids, with_cluster
 from coembed.operators.search import Ranking
-from coembed.plans.limits import BLOCK_ROWS, ONE_PASS_REGIONS
+from coembed.plans.limits import BLOCK_ROWS, ONE_PASS_REGIONS, TILE_BYTES
 from coembed.plans.lineage import checkpoint, checkpoint_counted, observed
 from coembed.plans.ordering import top_per_group
 from coembed.plans.parallel import together
@@ -41,6 +42,11 @@ log = logging.getLogger(__name__)
 SMALL_CLUSTER = 64
 # The cluster, and the region, of the favorite items.
 FAVORITES = -1
+# A region may hold this share of the items. So regions grow with the table while they fit a task,
+# and their number, which bounds the copies of a query, does not.
+REGION_SHARE = 1 / 12
+# The visits, and the pairs, that a task works on at a time.
+WORKING_PAIRS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -124,50 +130,98 @@ def _search_index(
         lambda: observed(planned, checkpoint, n_queries="count(1)", n_stops="sum(size(tour))"),
         lambda: checkpoint(items.withColumns({"cluster": cluster, "region": region(cluster)})),
     )
-    return _follow_tours(tours, items, ranking, **totals)
+    region_items = _region_items(items, itinerary.sizes.sum(), ranking.dim)
+    return _follow_tours(tours, items, ranking, region_items, **totals)
+
+
+def _region_items(items: DataFrame, n_items: int, dim: int) -> int:
+    """The most items of a region. A task holds them and as many queries."""
+    fitting = TILE_BYTES.of(items) // (2 * 8 * (dim + 8))
+    return max(BLOCK_ROWS.of(items), min(int(REGION_SHARE * n_items), fitting))
 
 
 def _follow_tours(
-    tours: DataFrame, items: DataFrame, ranking: Ranking, n_queries: int, n_stops: int
+    tours: DataFrame,
+    items: DataFrame,
+    ranking: Ranking,
+    region_items: int,
+    n_queries: int,
+    n_stops: int,
 ) -> DataFrame:
     """The candidates that each query finds in the regions of its ``tour``."""
 
     def compare(block_queries: pa.Table, block_items: pa.Table) -> pa.Table:
         return _compare_visited(block_queries, block_items, ranking)
 
+    def visit(stops: DataFrame, n_meetings: int) -> DataFrame:
+        return search.search_regions(stops, items, ranking, n_meetings, compare, region_items)
+
     stops = tours.select("id", "vec", F.inline("tour"))
     if n_stops <= ONE_PASS_REGIONS.of(tours) * n_queries:
-        return search.search_regions(stops, items, ranking, n_stops, compare)
-    near = search.search_regions(stops.where("is_best"), items, ranking, n_queries, compare)
-    near = checkpoint(near)
+        return visit(stops, n_stops)
+    near = checkpoint(visit(stops.where("is_best"), n_queries))
     floors = near.groupBy(F.col("query_id").alias("id")).agg(
         F.expr(f"IF(count(1) < {ranking.n}, NULL, min(score)) AS floor")
     )
     stops = tours.join(floors, "id", "left").select("id", "vec", "floor", F.inline("tour"))
-    far = search.search_regions(stops.where("NOT is_best"), items, ranking, n_stops, compare)
-    return near.union(far)
+    return near.union(visit(stops.where("NOT is_best"), n_stops))
 
 
 def _compare_visited(queries: pa.Table, items: pa.Table, ranking: Ranking) -> pa.Table:
     """The candidates from one block of a region, where each query has its list of ``clusters``."""
+    if not len(queries) or not len(items):
+        return ranking.among(queries, items, [])
+    items = items.sort_by("cluster").combine_chunks().to_batches()[0]
+    n_visits = pc.sum(pc.list_value_length(queries["clusters"])).as_py()
+    step = max(1, WORKING_PAIRS // max(n_visits // len(queries), 4 * ranking.n))
+    pieces = (queries.slice(first, step) for first in range(0, len(queries), step))
+    return pa.concat_tables(
+        ranking.among(piece, items, _visited_pairs(piece, items, ranking)) for piece in pieces
+    )
+
+
+def _visited_pairs(
+    queries: pa.Table, items: pa.RecordBatch, ranking: Ranking
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Go through ``items``, sorted by cluster, and list the pairs that may be a query's best.
+
+    Each query has a bar just below its n-th best score so far, or below its ``floor``.
+    """
     lists = queries["clusters"].combine_chunks()
-    visitors, visited = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    items = items.sort_by("cluster")
+    visited = lists.flatten().to_numpy()
+    order = np.argsort(visited)
+    clusters, starts = np.unique(visited[order], return_index=True)
+    visitors = np.split(pc.list_parent_indices(lists).to_numpy()[order], starts[1:])
+    firsts, lasts = np.searchsorted(items["cluster"].to_numpy(), [clusters, clusters + 1])
     left, right = to_matrix(queries["vec"], ranking.dim), to_matrix(items["vec"], ranking.dim)
-    clusters, firsts, _, sizes = np.unique_all(items["cluster"].to_numpy())
-    meetings = zip((visitors[visited == cluster] for cluster in clusters), firsts, firsts + sizes)
-    if "floor" not in queries.column_names:
-        scores = np.full((len(left), len(right)), -np.inf)
-        for rows, first, last in meetings:
-            scores[rows, first:last] = left[rows] @ right[first:last].T
-        return ranking.compare(queries, items, scores)
-
-    bars = ranking.just_below(queries["floor"].fill_null(-np.inf).to_numpy())
-    pairs = [np.empty((2, 0), np.int64)]
-    for rows, first, last in meetings:
-        at, columns = np.nonzero(left[rows] @ right[first:last].T > bars[rows, None])
-        pairs.append(np.stack([rows[at], first + columns]))
-    return ranking.among(queries, items, [tuple(np.hstack(pairs))])
+    best = np.full((len(left), ranking.n), -np.inf)
+    if "floor" in queries.column_names:
+        best[:] = queries["floor"].fill_null(-np.inf).to_numpy()[:, None]
+    bars, held, n_held = ranking.just_below(best[:, 0]), [], 0
+
+    def survivors() -> tuple[np.ndarray, np.ndarray]:
+        rows, columns, scores = map(np.concatenate, zip(*held))
+        is_above = scores > bars[rows]
+        return rows[is_above], columns[is_above]
+
+    for everyone, first, last in zip(visitors, firsts, lasts):
+        for rows in in_steps(everyone, last - first):
+            scores = left[rows] @ right[first:last].T
+            gains = (scores > bars[rows, None]).any(axis=1)
+            if not gains.any():
+                continue
+            rows, scores = rows[gains], scores[gains]
+            both = np.hstack([best[rows], scores])
+            best[rows] = np.partition(both, -ranking.n, axis=1)[:, -ranking.n :]
+            bars[rows] = ranking.just_below(best[rows, 0])
+            at, columns = np.nonzero(scores > bars[rows, None])
+            held.append((rows[at], first + columns, scores[at, columns]))
+            n_held += len(at)
+            if n_held > WORKING_PAIRS:
+                yield survivors()
+                held, n_held = [], 0
+    if held:
+        yield survivors()
 
 
 class _Itinerary(NamedTuple):
@@ -247,10 +301,11 @@ def _plan_visits(
     favorites_at, is_covered = _favorites(winners, at_most, settings.favorites_share)
     np.subtract.at(sizes, clusters[favorites_at], 1)
     n_visits = np.quantile(np.where(is_covered, 1, visits_needed), settings.recall, method="higher")
+    region_items = _region_items(items, sizes.sum(), ranking.dim)
     return _Itinerary(
         centroids,
         np.append(sizes, len(favorites_at)),
-        np.append(_regions(centroids, sizes, BLOCK_ROWS.of(items)), FAVORITES).astype(np.int32),
+        np.append(_regions(centroids, sizes, region_items), FAVORITES).astype(np.int32),
         int(n_visits),
         winners[favorites_at].tolist(),
     )

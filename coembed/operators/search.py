@@ -115,7 +115,15 @@ def exact_search(queries: DataFrame, items: DataFrame, ranking: Ranking) -> Data
     queries, n_queries = checkpoint_counted(queries.selectExpr("*", "0 AS region"))
     items, n_items = checkpoint_counted(items.selectExpr("*", "0 AS region"))
     n_meetings = n_queries * math.ceil(n_items / limit)
-    return search_regions(queries, items, ranking, n_meetings, ranking.compare)
+
+    def blocks(table: pa.Table) -> list[pa.Table]:
+        return [table.slice(first, limit) for first in range(0, max(len(table), 1), limit)]
+
+    def compare(own_queries: pa.Table, own_items: pa.Table) -> pa.Table:
+        pairs = product(blocks(own_queries), blocks(own_items))
+        return pa.concat_tables(starmap(ranking.compare, pairs))
+
+    return search_regions(queries, items, ranking, n_meetings, compare)
 
 
 def scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFrame:
@@ -132,20 +140,22 @@ def scan_items(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFra
 
 
 def search_regions(
-    queries: DataFrame, items: DataFrame, ranking: Ranking, n_meetings: int, compare: Kernel
+    queries: DataFrame,
+    items: DataFrame,
+    ranking: Ranking,
+    n_meetings: int,
+    compare: Kernel,
+    region_items: int = 0,
 ) -> DataFrame:
     """``compare`` the queries and the items that share a ``region``, in blocks of bounded size.
 
-    Each of about ``n_meetings`` of a query with a block is shuffled as one row of winners.
+    Each of about ``n_meetings`` of a query with a block is shuffled as one row of winners. A
+    region of up to ``region_items`` is not cut, so each of its queries travels there just once.
     """
-    limit = BLOCK_ROWS.of(queries)
-
-    def blocks(table: pa.Table) -> list[pa.Table]:
-        return [table.slice(first, limit) for first in range(0, max(len(table), 1), limit)]
+    scale = max(BLOCKS_PER_TRIP, math.ceil(region_items / BLOCK_ROWS.of(queries)))
 
     def winners(own_queries: pa.Table, own_items: pa.Table) -> pa.Table:
-        compared = starmap(compare, product(blocks(own_queries), blocks(own_items)))
-        found = pa.concat_tables(compared).group_by("query_id", use_threads=False)
+        found = compare(own_queries, own_items).group_by("query_id", use_threads=False)
         listed = found.aggregate([("item_id", "list"), ("score", "list")])
         return listed.rename_columns(["id", "items", "scores"])
 
@@ -154,6 +164,6 @@ def search_regions(
         item_ids, scores = (pc.list_flatten(rows[name]).to_numpy() for name in ("items", "scores"))
         return ranking.keep_best(ranking.candidates(ids, item_ids, scores))
 
-    queries, items = split_into_blocks(queries, items, "region", "id", "id", BLOCKS_PER_TRIP)
+    queries, items = split_into_blocks(queries, items, "region", "id", "id", scale)
     met = apply_to_groups(queries, items, ["region", "block"], winners, WINNERS)
     return apply_by_key(met, "id", tile_count(met, n_meetings, 4 * ranking.n), merge, CANDIDATES)

@@ -3,10 +3,14 @@
 from contextlib import suppress
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from coembed import Settings
+from coembed.operators import approximate, similarity
 from coembed.operators.parameters import id_range
+from coembed.plans import limits
+from coembed.sources.tables import small_table
 from coembed.training import least_squares
 
 
@@ -40,3 +44,17 @@ def test_the_vectors_sent_in_earlier_passes_do_not_stay_on_disk(spark, cells, mo
     # Each of two tiles gets all vectors. Spark may still be freeing those of the latest pass.
     one_pass = 2 * 300 * 65 * 8
     assert left[-1] - left[0] < 1.5 * one_pass
+
+
+def test_a_query_has_few_regions_to_travel_to_however_many_blocks(spark, options, monkeypatch):
+    def watched(tours, *arguments, **totals):
+        stops.append(totals["n_stops"] / totals["n_queries"])
+        return follow(tours, *arguments, **totals)
+
+    follow, stops = approximate._follow_tours, []
+    monkeypatch.setattr(approximate, "_follow_tours", watched)
+    options({limits.BLOCK_ROWS.option: 50})
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(4000, 24)).tolist()))
+    words = small_table(spark, rows, "id bigint, vec array<double>")
+    assert similarity.related_words(words, 24, 10).count() == 40_000
+    assert stops[0] <= 20
