@@ -6,12 +6,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from coembed import Settings
+from coembed import Settings, Trainer
 from coembed.operators import approximate, similarity
-from coembed.operators.parameters import id_range
+from coembed.operators.parameters import id_range, init_model
 from coembed.plans import limits
 from coembed.sources.tables import small_table
 from coembed.training import least_squares
+from tests.support import executed_nodes
 
 
 @pytest.fixture
@@ -58,3 +59,21 @@ def test_a_query_has_few_regions_to_travel_to_however_many_blocks(spark, options
     words = small_table(spark, rows, "id bigint, vec array<double>")
     assert similarity.related_words(words, 24, 10).count() == 40_000
     assert stops[0] <= 20
+
+
+def shuffled_columns(frame):
+    """The names of all columns that pass through a shuffle when a frame is run."""
+    exchanges = (node for node in executed_nodes(frame) if node.nodeName() == "Exchange")
+    return {name for node in exchanges for name in node.schema().names()}
+
+
+@pytest.mark.parametrize("dim", [4, 32])
+def test_an_update_leaves_the_model_where_it_is(spark, cells, options, dim):
+    options({limits.TILE_BYTES.option: 1000 * 6 * (dim + 8)})
+    settings = Settings(dim=dim)
+    with Trainer(cells, settings) as trainer:
+        model, _ = trainer.step(trainer.routed(init_model(id_range(spark, 300), settings)))
+        moved, _ = trainer.step(model, shuffled_columns)
+    assert "id" in moved
+    assert "w_acc" not in moved
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
