@@ -1,12 +1,15 @@
 """How much the jobs shuffle, leave on disk and hold in a task."""
 
+import tracemalloc
 from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from coembed import Settings, Trainer
+from coembed.functions.batches import to_vectors
 from coembed.operators import approximate, similarity
 from coembed.operators.parameters import id_range, init_model
 from coembed.plans import limits
@@ -77,3 +80,19 @@ def test_an_update_leaves_the_model_where_it_is(spark, cells, options, dim):
     assert "id" in moved
     assert "w_acc" not in moved
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_solving_a_tile_takes_less_working_memory_than_its_cells():
+    random, n = np.random.default_rng(2), 2_000_000
+    i, j = random.integers(50_000, size=(2, n))
+    columns = dict(f=np.ones(n), target=random.normal(size=n), is_split=np.zeros(n, bool))
+    tile = pa.table(dict(i=i, j=j, **columns))
+    given = pa.table(dict(j=np.arange(50_000), solution=to_vectors(random.random((50_000, 5)))))
+    tracemalloc.start()
+    try:
+        solved = least_squares._solve_tile(tile, given, "i", "j", 4, 1.0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(solved["id"].to_pylist()) == np.unique(i).tolist()
+    assert peak < tile.nbytes
