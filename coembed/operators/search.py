@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from coembed.functions.batches import in_steps, to_matrix
-from coembed.plans.blocks import Kernel, apply_by_key, apply_to_groups, split_into_blocks
+from coembed.plans.blocks import Kernel, apply_to_groups, split_into_blocks
 from coembed.plans.limits import BLOCK_ROWS
 from coembed.plans.lineage import checkpoint_counted
 from coembed.plans.ordering import top_per_group
@@ -159,11 +159,24 @@ def search_regions(
         listed = found.aggregate([("item_id", "list"), ("score", "list")])
         return listed.rename_columns(["id", "items", "scores"])
 
-    def merge(rows: pa.Table) -> pa.Table:
-        ids = np.repeat(rows["id"].to_numpy(), pc.list_value_length(rows["items"]))
-        item_ids, scores = (pc.list_flatten(rows[name]).to_numpy() for name in ("items", "scores"))
-        return ranking.keep_best(ranking.candidates(ids, item_ids, scores))
-
     queries, items = split_into_blocks(queries, items, "region", "id", "id", scale)
     met = apply_to_groups(queries, items, ["region", "block"], winners, WINNERS)
-    return apply_by_key(met, "id", tile_count(met, n_meetings, 4 * ranking.n), merge, CANDIDATES)
+    by_query = met.repartition(tile_count(met, n_meetings, 4 * ranking.n), "id")
+    return by_query.sortWithinPartitions("id").mapInArrow(
+        lambda batches: _merge_winners(batches, ranking), CANDIDATES
+    )
+
+
+def _merge_winners(batches: Iterable[pa.RecordBatch], ranking: Ranking) -> Iterator[pa.RecordBatch]:
+    """Each query's best from winners sorted by query. The last of a batch may go on in the next."""
+    unfinished = []
+    for rows in filter(len, batches):
+        ids = np.repeat(rows["id"].to_numpy(), pc.list_value_length(rows["items"]))
+        item_ids, scores = (pc.list_flatten(rows[name]).to_numpy() for name in ("items", "scores"))
+        offered = pa.concat_tables([*unfinished, ranking.candidates(ids, item_ids, scores)])
+        best = ranking.keep_best(offered)
+        is_last = best["query_id"].to_numpy() == ids[-1]
+        unfinished = [best.filter(is_last)]
+        yield from best.filter(~is_last).to_batches()
+    for table in unfinished:
+        yield from table.to_batches()

@@ -10,12 +10,12 @@ import pytest
 
 from coembed import Settings, Trainer
 from coembed.functions.batches import to_vectors
-from coembed.operators import approximate, similarity
+from coembed.operators import approximate, search, similarity
 from coembed.operators.parameters import id_range, init_model
 from coembed.plans import limits
 from coembed.sources.tables import small_table
 from coembed.training import least_squares
-from tests.support import executed_nodes
+from tests.support import executed_nodes, tuples
 
 
 @pytest.fixture
@@ -96,3 +96,19 @@ def test_solving_a_tile_takes_less_working_memory_than_its_cells():
         tracemalloc.stop()
     assert sorted(solved["id"].to_pylist()) == np.unique(i).tolist()
     assert peak < tile.nbytes
+
+
+def test_winners_are_merged_a_batch_at_a_time(spark, options):
+    class FrugalRanking(search.Ranking):
+        def keep_best(self, candidates):
+            if len(candidates) > 100:
+                raise MemoryError(f"{len(candidates)} candidates at once")
+            return super().keep_best(candidates)
+
+    options({limits.BLOCK_ROWS.option: 20, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    vectors = np.random.default_rng(3).normal(size=(150, 3))
+    rows = small_table(spark, list(enumerate(vectors.tolist())), "id bigint, vec array<double>")
+    found = search.exact_search(rows, rows, FrugalRanking(dim=3, n=2))
+    best = np.sort(np.argsort(vectors @ vectors.T)[:, -2:])
+    expected = [(query, item) for query, items in enumerate(best) for item in items]
+    assert tuples(found.select("query_id", "item_id")) == expected
