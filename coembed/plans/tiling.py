@@ -134,13 +134,18 @@ class Tiles:
         return frame.repartitionById(self.n_tiles, "tile")
 
 
-def grid(cells: DataFrame, n_cells: int, dim: int, widen: Widening | None = None) -> Tiles:
+def grid(
+    cells: DataFrame, n_cells: int, dim: int, widen: Widening | None = None, streamed: bool = False
+) -> Tiles:
     """Tile by word in one direction and by context in the other.
 
     An id then occurs in one line of the grid, about the square root of all tiles, and that bounds
     how often its vector is copied. A hot id is spread over several lines.
+
+    ``streamed`` says that the tiles serve only :meth:`Tiles.join`, where a task holds their
+    parameters but not their cells. They can then be larger, and each vector has fewer copies.
     """
-    n_tiles = tile_count(cells, n_cells, dim)
+    n_tiles = (_streamed_tile_count if streamed else tile_count)(cells, n_cells, dim)
     n_columns = math.isqrt(n_tiles)
     n_rows = math.ceil(n_tiles / n_columns)
     # An id needs a second line only if its share of a single tile is too large.
@@ -178,3 +183,16 @@ def tile_count(cells: DataFrame, n_cells: int, dim: int) -> int:
         return cores * math.ceil(to_fit / cores)
     # Spark would shuffle a single partition anew for each join.
     return max(2, to_fit, min(cores, n_cells // MIN_TILE_CELLS))
+
+
+def _streamed_tile_count(cells: DataFrame, n_cells: int, dim: int) -> int:
+    """Enough tiles of a grid to keep the parameters of each within ``TILE_BYTES``."""
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    at_most = tile_count(cells, n_cells, dim)
+    if at_most <= cores:
+        return at_most
+    n_ids = sum(cells.select(*(F.approx_count_distinct(key) for key in OTHER_SIDE)).first())
+    # A vector's entry in the hash table of a join, with its key and its pointers.
+    bytes_per_id = 8 * (dim + 16)
+    n_lines = n_ids * bytes_per_id / TILE_BYTES.of(cells)
+    return min(at_most, cores * max(1, math.ceil(n_lines**2 / cores)))

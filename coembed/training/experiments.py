@@ -54,14 +54,22 @@ def search_settings(
     trials, so a weighted error would not compare. ``best`` marks the first trial with the lowest.
     """
 
-    def error(trainer: Trainer) -> float | None:
-        model = trainer.only(f"NOT ({held_out})").fit(start).model
-        return trainer.only(held_out).fitted(model).selectExpr("sqrt(avg(r * r))").collect()[0][0]
+    def at_any_rate(trial: Settings) -> Settings:
+        return replace(trial, eta=DEFAULTS.eta, iterations=1)
+
+    def error(trial: Settings) -> float | None:
+        model = taught.using(trial).fit(start, first_sums=first_sums[at_any_rate(trial)]).model
+        return tested.using(trial).fitted(model).selectExpr("sqrt(avg(r * r))").collect()[0][0]
 
     spark = cells.sparkSession
-    with Trainer(cells, trials[0]) as shared:
-        start = shared.routed(start)
-        errors = together(spark, *(partial(error, shared.using(trial)) for trial in trials))
+    lot = f"CASE WHEN NOT ({held_out}) THEN 0 WHEN {held_out} THEN 1 ELSE 2 END"
+    with Trainer(cells, trials[0], lot=lot) as shared:
+        start, taught, tested = shared.routed(start), shared.of_lots([0]), shared.of_lots([1])
+        # Trials that differ only in their learning rate begin with the same gradients.
+        kinds = list(dict.fromkeys(map(at_any_rate, trials)))
+        passes = (partial(taught.using(kind).stored_gradients, start) for kind in kinds)
+        first_sums = dict(zip(kinds, together(spark, *passes)))
+        errors = together(spark, *(partial(error, trial) for trial in trials))
     lowest = min((value for value in errors if value is not None), default=math.nan)
     best = errors.index(lowest) if lowest in errors else None
     rows = [

@@ -98,7 +98,8 @@ class Trainer:
             cells = cells.selectExpr("*", f"{lot} AS lot")
         self.settings = settings
         weigh = partial(weighted_cells, settings=settings)
-        self.tiles = grid(cells, n_cells, settings.dim, weigh)
+        is_narrow = settings.dim <= MAX_NARROW_DIM
+        self.tiles = grid(cells, n_cells, settings.dim, weigh, streamed=is_narrow)
         self.cells = self.tiles.cells
 
     def __enter__(self) -> Trainer:
@@ -160,26 +161,43 @@ class Trainer:
             return wide_gradient_sums(self.tiles, self.cells, model, dim, squares)
         return gradient_sums(self.fitted(model), dim, squares)
 
+    def stored_gradients(self, model: DataFrame) -> DataFrame:
+        """The :meth:`gradients` of ``model``, computed once for several runs that start from it."""
+        return self._checkpoint(self.gradients(model))
+
     def step[T](
-        self, model: DataFrame, store: Callable[[DataFrame], T] | None = None
+        self,
+        model: DataFrame,
+        store: Callable[[DataFrame], T] | None = None,
+        sums: DataFrame | None = None,
     ) -> tuple[T, float]:
         """Update ``model`` once. Return the new model as stored, and the cost before the update.
 
-        The new model also has the ``STEP_FACTS`` columns.
+        The new model also has the ``STEP_FACTS`` columns. ``sums`` are the :meth:`gradients` of
+        ``model``, if they are at hand.
         """
         facts = [f"coalesce({name}, 0) AS {name}" for name in STEP_FACTS]
         routes = self.tiles.carried_by(model)
-        updated = apply_gradients(model, self.gradients(model), self.settings, facts, routes)
+        sums = self.gradients(model) if sums is None else sums
+        updated = apply_gradients(model, sums, self.settings, facts, routes)
         stored, totals = observed(updated, store or self._checkpoint, cost="sum(word_cost)")
         return stored, totals["cost"]
 
-    def fit(self, model: DataFrame, watch: Callable[[DataFrame], Any] | None = None) -> TrainingRun:
-        """Run all iterations from ``model``. ``watch`` gets the model that each one starts from."""
+    def fit(
+        self,
+        model: DataFrame,
+        watch: Callable[[DataFrame], Any] | None = None,
+        first_sums: DataFrame | None = None,
+    ) -> TrainingRun:
+        """Run all iterations from ``model``. ``watch`` gets the model that each one starts from.
+
+        ``first_sums`` are the :meth:`stored_gradients` of ``model``, if they are at hand.
+        """
         model, costs = self.routed(model), []
         for iteration in range(1, self.settings.iterations + 1):
             if watch:
                 watch(self.unrouted(model))
-            model, cost = self.step(model)
+            model, cost = self.step(model, sums=first_sums if iteration == 1 else None)
             costs.append(report_cost(iteration, cost))
         return TrainingRun(self.unrouted(model), costs)
 

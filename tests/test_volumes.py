@@ -12,9 +12,9 @@ from coembed import Settings, Trainer
 from coembed.functions.batches import to_vectors
 from coembed.operators import approximate, search, similarity
 from coembed.operators.parameters import id_range, init_model
-from coembed.plans import limits
+from coembed.plans import limits, tiling
 from coembed.sources.tables import small_table
-from coembed.training import least_squares
+from coembed.training import experiments, least_squares
 from tests.support import executed_nodes, tuples
 
 
@@ -112,3 +112,35 @@ def test_winners_are_merged_a_batch_at_a_time(spark, options):
     best = np.sort(np.argsort(vectors @ vectors.T)[:, -2:])
     expected = [(query, item) for query, items in enumerate(best) for item in items]
     assert tuples(found.select("query_id", "item_id")) == expected
+
+
+@pytest.fixture
+def layouts(monkeypatch, options):
+    """The number of tiles of each layout, where a tile has room for 300 ids or as many cells."""
+
+    def watched(tiles, cells, n_tiles, *arguments):
+        counts.append(n_tiles)
+        lay_out(tiles, cells, n_tiles, *arguments)
+
+    lay_out, counts = tiling.Tiles.__init__, []
+    monkeypatch.setattr(tiling.Tiles, "__init__", watched)
+    options({limits.TILE_BYTES.option: 60_000})
+    return counts
+
+
+@pytest.fixture
+def start(spark):
+    return init_model(id_range(spark, 300))
+
+
+def test_trials_share_few_tiles_and_their_first_gradients(cells, start, layouts, monkeypatch):
+    def watched(trainer, model):
+        passes.append(trainer.settings)
+        return gradients(trainer, model)
+
+    gradients, passes = Trainer.gradients, []
+    monkeypatch.setattr(Trainer, "gradients", watched)
+    trials = [Settings(eta=eta, iterations=1) for eta in (0.05, 0.2)]
+    rows = experiments.search_settings(cells, start, trials, "(i + j) % 10 = 0").collect()
+    assert rows[1].heldout_rmse < rows[0].heldout_rmse
+    assert (layouts, len(passes)) == ([8], 1)
