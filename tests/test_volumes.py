@@ -14,7 +14,7 @@ from coembed.operators import approximate, search, similarity
 from coembed.operators.parameters import id_range, init_model
 from coembed.plans import limits, tiling
 from coembed.sources.tables import small_table
-from coembed.training import experiments, least_squares
+from coembed.training import experiments, least_squares, schedules
 from tests.support import executed_nodes, tuples
 
 
@@ -144,3 +144,9 @@ def test_trials_share_few_tiles_and_their_first_gradients(cells, start, layouts,
     rows = experiments.search_settings(cells, start, trials, "(i + j) % 10 = 0").collect()
     assert rows[1].heldout_rmse < rows[0].heldout_rmse
     assert (layouts, len(passes)) == ([8], 1)
+
+
+def test_more_cells_of_the_same_words_need_no_more_copies_to_converge(cells, start, layouts):
+    for some in (cells.where("x <= 14"), cells):
+        schedules.train_until_converged(some, start, Settings(iterations=1), 0.05)
+    assert layouts == [8, 8]
