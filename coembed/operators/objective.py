@@ -38,11 +38,13 @@ def with_score(pairs: DataFrame, dim: int) -> DataFrame:
 
 def with_fit(cells: DataFrame, dim: int) -> DataFrame:
     """Add the score, ``r``, ``g`` and ``cost`` to weighted cells that carry their parameters."""
-    return (
-        with_score(cells, dim)
-        .selectExpr("*", "score + neg_log_x AS r")
-        .selectExpr("*", "f * r AS g", "0.5D * (f * r) * r AS cost")
-    )
+    return with_cost(with_score(cells, dim))
+
+
+def with_cost(cells: DataFrame) -> DataFrame:
+    """Add ``r``, ``g`` and ``cost`` to weighted cells that have their score."""
+    residuals = cells.selectExpr("*", "score + neg_log_x AS r")
+    return residuals.selectExpr("*", "f * r AS g", "0.5D * (f * r) * r AS cost")
 
 
 def pair_scores(

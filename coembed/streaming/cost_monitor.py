@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coembed.operators.entries import daily_cells
-from coembed.operators.objective import pair_costs
+from coembed.operators.entries import daily_cells, weighted_cells
+from coembed.operators.objective import pair_scores, with_cost
 from coembed.plans.lineage import checkpoint
 from coembed.plans.parallel import together
 from coembed.settings import DEFAULTS, Settings
@@ -55,31 +55,44 @@ class CostMonitor(StreamJob):
         )
 
     def _write_changes(self, batch: DataFrame) -> dict[str, Any]:
-        arrivals = checkpoint(daily_cells(batch))
-        added = arrivals.groupBy("i", "j").agg(F.expr("sum(x) AS x"), F.expr("max(day) AS day"))
+        totals = checkpoint(self._running_totals(checkpoint(daily_cells(batch))))
+        added = totals.where("is_latest").selectExpr("i", "j", "added AS x", "day")
         cells, days = together(
             batch.sparkSession,
             lambda: self._cells.upsert(added),
-            lambda: self._days.upsert(self._daily_changes(arrivals)),
+            lambda: self._days.upsert(self._daily_changes(totals)),
         )
         return cells | days
 
-    def _daily_changes(self, arrivals: DataFrame) -> DataFrame:
-        """For each day of a batch, how many cells it adds and by how much it changes the cost."""
+    def _running_totals(self, arrivals: DataFrame) -> DataFrame:
+        """Each cell's ``total`` after each day, the ``previous`` one, and what the batch added."""
         stored = self._cells.read(only=arrivals).selectExpr("*", "true AS is_stored")
         history = "PARTITION BY i, j ORDER BY day, is_stored DESC"
         out_of_order = "raise_error('batches must come in order of arrived_at')"
-        totals = (
+        so_far = f"OVER ({history} ROWS UNBOUNDED PRECEDING)"
+        return (
             arrivals.selectExpr("*", "false AS is_stored")
             .unionByName(stored)
-            .selectExpr("*", f"sum(x) OVER ({history} ROWS UNBOUNDED PRECEDING) AS total")
+            .selectExpr(
+                "*",
+                f"sum(x) {so_far} AS total",
+                f"sum(IF(is_stored, NULL, x)) {so_far} AS added",
+                f"lead(is_stored) OVER ({history}) IS NULL AS is_latest",
+            )
             .selectExpr("*", f"lag(total) OVER ({history}) AS previous")
             .where(f"IF(is_stored AND previous IS NOT NULL, {out_of_order}, NOT is_stored)")
-            .selectExpr("i", "j", "day", "stack(2, 1, total, -1, previous) AS (sign, x)")
+            .select("i", "j", "day", "total", "previous", "added", "is_latest")
+        )
+
+    def _daily_changes(self, totals: DataFrame) -> DataFrame:
+        """For each day of a batch, how many cells it adds and by how much it changes the cost."""
+        changes = (
+            pair_scores(totals, self.model, self.settings.dim)
+            .selectExpr("day", "score", "stack(2, 1, total, -1, previous) AS (sign, x)")
             .where("x IS NOT NULL")
         )
         return (
-            pair_costs(totals, self.model, self.settings)
+            with_cost(weighted_cells(changes, self.settings))
             .groupBy("day")
             .agg(F.expr("sum(sign) AS n_new_cells"), F.expr("sum(sign * cost) AS cost_change"))
         )

@@ -10,10 +10,11 @@ import pytest
 
 from coembed import Settings, Trainer
 from coembed.functions.batches import to_vectors
-from coembed.operators import approximate, search, similarity
+from coembed.operators import approximate, objective, search, similarity
 from coembed.operators.parameters import id_range, init_model
 from coembed.plans import limits, tiling
 from coembed.sources.tables import small_table
+from coembed.streaming import CostMonitor
 from coembed.training import experiments, least_squares, schedules
 from tests.support import executed_nodes, tuples
 
@@ -150,3 +151,17 @@ def test_more_cells_of_the_same_words_need_no_more_copies_to_converge(cells, sta
     for some in (cells.where("x <= 14"), cells):
         schedules.train_until_converged(some, start, Settings(iterations=1), 0.05)
     assert layouts == [8, 8]
+
+
+def test_a_grown_cell_is_looked_up_once_for_both_costs(spark, cells, start, tmp_path, monkeypatch):
+    def watched(pairs, *arguments):
+        looked_up.append(pairs.count())
+        return attach(pairs, *arguments)
+
+    attach, looked_up = objective.attach_pairs, []
+    monkeypatch.setattr(objective, "attach_pairs", watched)
+    monitor = CostMonitor(spark, str(tmp_path), start)
+    for day in (1, 2):
+        monitor.absorb(cells.selectExpr("*", f"TIMESTAMP_NTZ'2025-03-0{day}' AS arrived_at"), day)
+    assert looked_up == [6000, 6000]
+    assert [row[1:3] for row in tuples(monitor.read())] == [(6000, 6000), (6000, 0)]
