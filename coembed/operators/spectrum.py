@@ -51,7 +51,7 @@ def leading_singular_values(
     product = F.expr(f"{vectors.weighted_sum('val', 'vec', width)} AS vec")
     noise = vectors.build(width, lambda k: f"{draws.uniform(seed, 'basis', 'j', k)} - 0.5D")
     estimates = []
-    with grid(matrix, totals["n_cells"], width) as tiles:
+    with grid(matrix, totals["n_cells"], width, streamed=True) as tiles:
         terms = tiles.cells.selectExpr("*", f"{noise} AS vec")
         for number, key in enumerate(islice(cycle(OTHER_SIDE), MAX_PASSES)):
             image = checkpoint(terms.groupBy(key).agg(product))

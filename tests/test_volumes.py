@@ -12,6 +12,7 @@ from coembed import Settings, Trainer
 from coembed.functions.batches import to_vectors
 from coembed.operators import approximate, objective, search, similarity
 from coembed.operators.parameters import id_range, init_model
+from coembed.operators.spectrum import leading_singular_values
 from coembed.plans import limits, tiling
 from coembed.sources.tables import small_table
 from coembed.streaming import CostMonitor
@@ -165,3 +166,9 @@ def test_a_grown_cell_is_looked_up_once_for_both_costs(spark, cells, start, tmp_
         monitor.absorb(cells.selectExpr("*", f"TIMESTAMP_NTZ'2025-03-0{day}' AS arrived_at"), day)
     assert looked_up == [6000, 6000]
     assert [row[1:3] for row in tuples(monitor.read())] == [(6000, 6000), (6000, 0)]
+
+
+def test_a_basis_goes_to_no_more_tiles_than_its_size_calls_for(spark, layouts):
+    ones = spark.range(6400).selectExpr("id div 80 AS i", "id % 80 AS j", "1D AS val")
+    assert leading_singular_values(ones, 1).values == pytest.approx([80])
+    assert layouts == [8]
