@@ -172,3 +172,8 @@ def test_a_basis_goes_to_no_more_tiles_than_its_size_calls_for(spark, layouts):
     ones = spark.range(6400).selectExpr("id div 80 AS i", "id % 80 AS j", "1D AS val")
     assert leading_singular_values(ones, 1).values == pytest.approx([80])
     assert layouts == [8]
+
+
+def test_batches_are_cut_from_no_more_tiles_than_the_model_calls_for(cells, start, layouts):
+    run = schedules.train_minibatch(cells, start, Settings(iterations=1), batches=2)
+    assert (layouts, run.model.count()) == ([8], 300)
