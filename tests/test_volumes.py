@@ -177,3 +177,11 @@ def test_a_basis_goes_to_no_more_tiles_than_its_size_calls_for(spark, layouts):
 def test_batches_are_cut_from_no_more_tiles_than_the_model_calls_for(cells, start, layouts):
     run = schedules.train_minibatch(cells, start, Settings(iterations=1), batches=2)
     assert (layouts, run.model.count()) == ([8], 300)
+
+
+def test_rules_are_compared_on_no_more_tiles_than_the_model_calls_for(cells, start, layouts):
+    lagged, _, standard, _ = tuples(
+        experiments.compare_update_rules(cells, start, Settings(iterations=1))
+    )
+    assert lagged[2] == pytest.approx(standard[2])
+    assert layouts == [8]
