@@ -17,6 +17,7 @@ from coembed.plans import limits, tiling
 from coembed.sources.tables import small_table
 from coembed.streaming import CostMonitor
 from coembed.training import experiments, least_squares, schedules
+from coembed.training.restartable import train_restartable
 from tests.support import executed_nodes, tuples
 
 
@@ -185,3 +186,10 @@ def test_rules_are_compared_on_no_more_tiles_than_the_model_calls_for(cells, sta
     )
     assert lagged[2] == pytest.approx(standard[2])
     assert layouts == [8]
+
+
+def test_a_restart_lays_out_no_more_tiles_than_the_model_calls_for(cells, start, layouts, tmp_path):
+    for stop_after in (1, None):
+        run = train_restartable(cells, start, str(tmp_path), Settings(iterations=2), stop_after)
+    assert run.costs[1] < run.costs[0]
+    assert layouts == [8, 8]
