@@ -85,7 +85,7 @@ def context_ranking(fitted: DataFrame, decimals: int = 6) -> DataFrame:
         return F.expr(f"{plain} / greatest(1D, abs({plain})) AS {name}")
 
     return (
-        mean_ranks(popular.drop("j"), "i", values, hot)
+        mean_ranks(popular.drop("j"), "i", values, hot, n_cells)
         .groupBy("i")
         .agg(
             F.expr("count(1) AS n_cells"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions.names import columns_of
+from coembed.plans.limits import TILE_BYTES, shuffle_partitions
 from coembed.plans.lineage import checkpoint
 from coembed.plans.lookup import salted_join
 from coembed.plans.skew import HotKeys
@@ -40,13 +42,21 @@ def top_per_group(frame: DataFrame, group: str, order: str, n: int) -> DataFrame
     return frame.selectExpr("*", place).where(f"place <= {n}")
 
 
-def mean_ranks(frame: DataFrame, group: str, values: Mapping[str, str], hot: HotKeys) -> DataFrame:
+def mean_ranks(
+    frame: DataFrame, group: str, values: Mapping[str, str], hot: HotKeys, n_rows: int = 0
+) -> DataFrame:
     """Add the rank within its ``group`` of each named expression; equal values share their mean.
 
-    An ordinary group is ranked in one task, and a ``hot`` one by a sort across the cluster.
+    An ordinary group is ranked in one task, and a ``hot`` one by a sort across the cluster. Given
+    ``n_rows``, the groups are dealt over enough tasks to keep each within ``TILE_BYTES``.
     """
+    # A task sorts its rows once for each expression, and holds all those sorts at once.
+    bytes_per_row = len(values) * 8 * (len(frame.columns) + 2 * len(values) + 4)
+    n_tasks = math.ceil(n_rows * bytes_per_row / TILE_BYTES.of(frame))
 
     def in_one_task(rows: DataFrame) -> DataFrame:
+        if n_tasks > shuffle_partitions(rows):
+            rows = rows.repartition(n_tasks, group)
         windows = {name: f"OVER (PARTITION BY {group} ORDER BY {x})" for name, x in values.items()}
         ranks = (f"(rank() {over} + count(1) {over}) / 2 AS {x}" for x, over in windows.items())
         return rows.selectExpr("*", *ranks)

@@ -10,7 +10,7 @@ import pytest
 
 from coembed import Settings, Trainer
 from coembed.functions.batches import to_vectors
-from coembed.operators import approximate, objective, search, similarity
+from coembed.operators import approximate, diagnostics, objective, search, similarity
 from coembed.operators.parameters import id_range, init_model
 from coembed.operators.spectrum import leading_singular_values
 from coembed.plans import limits, tiling
@@ -18,7 +18,7 @@ from coembed.sources.tables import small_table
 from coembed.streaming import CostMonitor
 from coembed.training import experiments, least_squares, schedules
 from coembed.training.restartable import train_restartable
-from tests.support import executed_nodes, tuples
+from tests.support import assert_same_table, executed_nodes, tuples
 
 
 @pytest.fixture
@@ -193,3 +193,12 @@ def test_a_restart_lays_out_no_more_tiles_than_the_model_calls_for(cells, start,
         run = train_restartable(cells, start, str(tmp_path), Settings(iterations=2), stop_after)
     assert run.costs[1] < run.costs[0]
     assert layouts == [8, 8]
+
+
+def test_more_cells_are_ranked_in_more_tasks(cells, options):
+    fitted = cells.selectExpr("*", "double(i * j % 7) AS score")
+    expected = diagnostics.context_ranking(fitted).toArrow()
+    options({limits.TILE_BYTES.option: 100_000})
+    ranked = diagnostics.context_ranking(fitted)
+    assert ranked.rdd.getNumPartitions() >= 20
+    assert_same_table(ranked, expected)
