@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,45 @@ def positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(ids, among).fill_null(-1).to_numpy()
 
 
+def in_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather a stream of batches into tables of about ``WORKING_SET`` rows, none of them empty."""
+    gathered, n_rows = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        n_rows += len(batch)
+        if n_rows >= WORKING_SET:
+            yield pa.Table.from_batches(gathered)
+            gathered, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(gathered)
+
+
+class RunningSums:
+    """Sums for each of the sorted ``keys`` seen so far, in little more room than their values."""
+
+    def __init__(self, width: int):
+        self.keys = np.empty(0, np.int64)
+        self._places = np.empty(0, np.int64)
+        self._sums = np.zeros((0, width))
+
+    def add(self, keys: np.ndarray, sums: np.ndarray) -> None:
+        """Add one row of ``sums`` for each of some sorted, distinct ``keys``."""
+        at = np.searchsorted(self.keys, keys)
+        is_new = at == np.searchsorted(self.keys, keys, "right")
+        if is_new.any():
+            places = len(self.keys) + np.arange(is_new.sum())
+            self.keys = np.insert(self.keys, at[is_new], keys[is_new])
+            self._places = np.insert(self._places, at[is_new], places)
+            self._sums.resize((len(self.keys), sums.shape[1]), refcheck=False)
+        self._sums[self._places[at + np.cumsum(is_new) - is_new]] += sums
+
+    def pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The keys and their sums, ``WORKING_SET`` of them at a time."""
+        for first in range(0, len(self.keys), WORKING_SET):
+            piece = slice(first, first + WORKING_SET)
+            yield self.keys[piece], self._sums[self._places[piece]]
+
+
 def key_ranges(table: pa.Table, key: str) -> Iterator[pa.Table]:
     """Cut a table into pieces of about ``WORKING_SET`` rows, keeping each key's rows together."""
     borders = np.unique(np.sort(table[key].to_numpy())[::WORKING_SET]).tolist()

@@ -11,6 +11,8 @@ on a side where the id has no cell.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import vectors
-from coembed.functions.batches import padded_groups, positions, to_matrix, to_vectors
+from coembed.functions.batches import (
+    RunningSums,
+    in_tables,
+    padded_groups,
+    positions,
+    to_matrix,
+    to_vectors,
+)
 from coembed.functions.scalars import double
 from coembed.plans.blocks import apply_by_key
 from coembed.plans.tiling import Tiles
@@ -63,6 +72,32 @@ def gradient_sums(fitted: DataFrame, dim: int, squares: bool = False) -> DataFra
     )
 
 
+def streamed_gradient_sums(
+    fitted: DataFrame, n_partitions: int, dim: int, squares: bool = False
+) -> DataFrame:
+    """:func:`gradient_sums` for partitions with too many ids for a hash aggregate.
+
+    A task holds the sums of its contexts only, in a plain array. Those of the words leave as the
+    cells pass, so the cells should be sorted by word. In any other order more rows are shuffled.
+    """
+    components = (f"{v}[{k}] AS {v}_{k}" for _, v, _, _ in SIDES for k in range(dim))
+    terms = fitted.selectExpr("bigint(i) AS i", "bigint(j) AS j", "g", "cost", *components)
+    columns = [f"{name} double" for name in _sum_names(dim, squares)]
+    partial = terms.mapInArrow(
+        lambda batches: _sum_stream(batches, dim, squares),
+        ", ".join(["side tinyint", "n_cells bigint", *columns, "cost double", "id bigint"]),
+    )
+    totals = ["sum(cost) AS word_cost"]
+    for number, (side, vector, bias, _) in enumerate(SIDES):
+        totals.append(f"sum(IF(side = {number}, n_cells, 0)) AS {side}_cells")
+        for kind in _kinds(squares):
+            sums = [f"sum(IF(side = {number}, {kind}_{k}, NULL))" for k in range(dim + 1)]
+            totals.append(f"array({', '.join(sums[:dim])}) AS {vector}_{kind}")
+            totals.append(f"{sums[dim]} AS {bias}_{kind}")
+    # Shuffling first keeps Spark from hashing all ids of a task after all.
+    return partial.repartition(n_partitions, "id").groupBy("id").agg(*map(F.expr, totals))
+
+
 def step_sums(sums: DataFrame, eta: float) -> DataFrame:
     """Spell out sums with squares: one row per id, side and component, at the learning rate."""
     sides = ", ".join(
@@ -116,6 +151,40 @@ def _kinds(squares: bool) -> tuple[str, ...]:
     return ("grad", "squares") if squares else ("grad",)
 
 
+def _sum_names(dim: int, squares: bool) -> list[str]:
+    """A column for each kind of sum of one side's components, with the bias as the last of them."""
+    return [f"{kind}_{k}" for kind in _kinds(squares) for k in range(dim + 1)]
+
+
+def _sum_stream(
+    batches: Iterable[pa.RecordBatch], dim: int, squares: bool
+) -> Iterator[pa.RecordBatch]:
+    """Sum the fitted cells of one task per id and ``side``, which is a place in ``SIDES``."""
+    names = _sum_names(dim, squares)
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def sum_side(cells: pa.Table, id_at: np.ndarray, opposite: str) -> np.ndarray:
+        g = cells["g"].to_numpy()
+        terms = [*(g * cells[f"{opposite}_{k}"].to_numpy() for k in range(dim)), g]
+        if squares:
+            terms += [term * term for term in terms]
+        return np.column_stack([np.bincount(id_at), *(np.bincount(id_at, term) for term in terms)])
+
+    def as_batch(side: int, ids: np.ndarray, sums: np.ndarray, costs: pa.Array) -> pa.RecordBatch:
+        counts = {"side": np.full(len(ids), side, np.int8), "n_cells": sums[:, 0].astype(np.int64)}
+        return pa.record_batch(counts | dict(zip(names, sums.T[1:]), cost=costs, id=ids))
+
+    contexts = RunningSums(1 + len(names))
+    for cells in in_tables(batch.drop_null() for batch in batches):
+        ids, id_at = np.unique(cells["i"].to_numpy(), return_inverse=True)
+        costs = pa.array(np.bincount(id_at, cells["cost"].to_numpy()))
+        yield as_batch(0, ids, sum_side(cells, id_at, "wc"), costs)
+        ids, id_at = np.unique(cells["j"].to_numpy(), return_inverse=True)
+        contexts.add(ids, sum_side(cells, id_at, "w"))
+    for ids, sums in contexts.pieces():
+        yield as_batch(1, ids, sums, pa.nulls(len(ids), pa.float64()))
+
+
 def _add_up(partial: pa.Table, dim: int, squares: bool) -> pa.Table:
     """Add each id's partial sums from :func:`_sum_tile` into its row of the table of sums."""
     ids, id_at = np.unique(partial["id"].to_numpy(), return_inverse=True)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from coembed.functions import vectors
 from coembed.operators.adagrad import apply_gradients, needs_squares
 from coembed.operators.entries import IS_USABLE, weighted_cells
-from coembed.operators.gradients import gradient_sums, wide_gradient_sums
+from coembed.operators.gradients import gradient_sums, streamed_gradient_sums, wide_gradient_sums
 from coembed.operators.objective import CONTEXT_SIDE, WORD_SIDE, with_fit
 from coembed.operators.parameters import PARAMETERS, init_model, start_vector
 from coembed.plans.lineage import checkpoint, checkpoint_step, observed
@@ -99,7 +99,7 @@ class Trainer:
         self.settings = settings
         weigh = partial(weighted_cells, settings=settings)
         is_narrow = settings.dim <= MAX_NARROW_DIM
-        self.tiles = grid(cells, n_cells, settings.dim, weigh, streamed=is_narrow)
+        self.tiles = grid(cells, n_cells, settings.dim, weigh, streamed=is_narrow, may_merge=True)
         self.cells = self.tiles.cells
 
     def __enter__(self) -> Trainer:
@@ -145,10 +145,18 @@ class Trainer:
 
     def fitted(self, model: DataFrame) -> DataFrame:
         """The cells with their parameters, score, residual and cost under ``model``."""
-        routes = self.tiles.carried_by(model)
-        cells = self.tiles.join(self.cells, model.selectExpr("id AS i", *WORD_SIDE, *routes), "i")
-        cells = self.tiles.join(cells, model.selectExpr("id AS j", *CONTEXT_SIDE, *routes), "j")
-        return with_fit(cells, self.settings.dim)
+        dim, routes = self.settings.dim, self.tiles.carried_by(model)
+        cells, parameters = self.cells, []
+        for key, (vector, bias) in (("i", WORD_SIDE), ("j", CONTEXT_SIDE)):
+            sent, whole = [vector], vector
+            if dim <= MAX_NARROW_DIM:
+                # A short vector takes less room as plain columns, on its way and in the join.
+                sent = [f"{vector}[{k}] AS {vector}_{k}" for k in range(dim)]
+                whole = f"array({', '.join(f'{vector}_{k}' for k in range(dim))}) AS {vector}"
+            side = model.selectExpr(f"id AS {key}", vector, bias, *routes)
+            cells = self.tiles.join(cells, side, key, [*sent, bias])
+            parameters += [whole, bias]
+        return with_fit(cells.selectExpr(*self.cells.columns, *parameters), dim)
 
     def cost(self, model: DataFrame) -> float:
         """The total cost of ``model``."""
@@ -159,6 +167,8 @@ class Trainer:
         dim, squares = self.settings.dim, needs_squares(self.settings)
         if dim > MAX_NARROW_DIM:
             return wide_gradient_sums(self.tiles, self.cells, model, dim, squares)
+        if self.tiles.merged_key:
+            return streamed_gradient_sums(self.fitted(model), self.tiles.n_tiles, dim, squares)
         return gradient_sums(self.fitted(model), dim, squares)
 
     def stored_gradients(self, model: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from coembed.operators import adagrad, entries, gradients, objective
 from coembed.plans.limits import TILE_BYTES
 from coembed.sources.tables import CELLS_SCHEMA, MODEL_SCHEMA, small_table
 from tests import plain_model
-from tests.support import tuples
+from tests.support import assert_same_table, tuples
 
 # A mirrored pair, one-way cells, a diagonal cell, and counts below 1, at the cap and above it.
 CELLS = {(1, 2): 10.0, (1, 3): 100.0, (2, 1): 10.0, (2, 3): 0.5, (3, 3): 250.0}
@@ -141,3 +141,18 @@ def test_ids_of_a_narrower_type_find_their_parameters(cells, model, options):
 def test_bad_settings_are_refused(bad):
     with pytest.raises(ValueError, match=next(iter(bad))):
         Settings(**bad)
+
+
+@pytest.mark.parametrize("n_cells", [0, 300_000])
+def test_streamed_sums_equal_the_aggregates_across_batches(spark, n_cells):
+    fitted = spark.range(n_cells, numPartitions=1).selectExpr(
+        "id div 1000 AS i",
+        "id % (1 + id div 1000) * 7 % 300 AS j",
+        "array(sin(id), 1D) AS w",
+        "array(2D, cos(id)) AS wc",
+        "sin(3 * id) AS g",
+        "double(id % 5) AS cost",
+    )
+    expected = gradients.gradient_sums(fitted, 2, squares=True)
+    streamed = gradients.streamed_gradient_sums(fitted, 3, 2, squares=True)
+    assert_same_table(streamed.select(expected.columns), expected.toArrow())

@@ -11,13 +11,14 @@ import pytest
 from coembed import Settings, Trainer
 from coembed.functions.batches import to_vectors
 from coembed.operators import approximate, diagnostics, objective, search, similarity
-from coembed.operators.parameters import id_range, init_model
+from coembed.operators.parameters import STATE, id_range, init_model
 from coembed.operators.spectrum import leading_singular_values
 from coembed.plans import limits, tiling
 from coembed.sources.tables import small_table
 from coembed.streaming import CostMonitor
 from coembed.training import experiments, least_squares, schedules
 from coembed.training.restartable import train_restartable
+from tests import plain_model
 from tests.support import assert_same_table, executed_nodes, tuples
 
 
@@ -202,3 +203,42 @@ def test_more_cells_are_ranked_in_more_tasks(cells, options):
     ranked = diagnostics.context_ranking(fitted)
     assert ranked.rdd.getNumPartitions() >= 20
     assert_same_table(ranked, expected)
+
+
+@pytest.fixture
+def crowded(options):
+    """So little room that eight tiles can hash the contexts of ``cells``, but not the words too."""
+    options({limits.TILE_BYTES.option: 18_000})
+
+
+def plain_cells(cells):
+    return {(i, j): x for i, j, x in tuples(cells)}
+
+
+@pytest.mark.usefixtures("crowded")
+def test_thrice_the_words_need_no_more_copies_of_each(cells, start):
+    def copies(n_words):
+        some = cells.where(f"i <= {n_words}").selectExpr("i", f"1 + j % {n_words} AS j", "x")
+        with Trainer(some) as trainer:
+            nodes = executed_nodes(trainer.gradients(trainer.routed(start)))
+        sorts = (node for node in nodes if node.nodeName() == "Sort")
+        assert all("f" not in node.schema().names() for node in sorts)
+        exchanges = (node for node in nodes if node.nodeName() == "Exchange")
+        return sum(n.metrics().apply("shuffleRecordsWritten").value() for n in exchanges) / n_words
+
+    assert copies(300) <= 1.15 * copies(100)
+
+
+@pytest.mark.usefixtures("crowded")
+@pytest.mark.parametrize("rule", ["standard", "lagged"])
+def test_merged_words_train_like_the_plain_model(cells, start, options, rule):
+    options({limits.GROUP_ROWS.option: 50})
+    hot = cells.selectExpr("stack(2, 7L, i, i, 7L) AS (i, j)", "x")
+    cells = cells.union(hot).groupBy("i", "j").max("x").toDF("i", "j", "x")
+    start = start.where("id % 11 != 0")
+    with Trainer(cells, Settings(rule=rule, iterations=2)) as trainer:
+        assert trainer.tiles.merged_key == "i"
+        run = trainer.fit(start)
+    drawn, counts = plain_model.by_id(start.toArrow()), plain_cells(cells)
+    plain_model.assert_same_model(run.model, plain_model.train(drawn, counts, 2, rule), STATE)
+    assert run.costs[0] == pytest.approx(plain_model.cost(drawn, counts))
