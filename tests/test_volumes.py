@@ -242,3 +242,14 @@ def test_merged_words_train_like_the_plain_model(cells, start, options, rule):
     drawn, counts = plain_model.by_id(start.toArrow()), plain_cells(cells)
     plain_model.assert_same_model(run.model, plain_model.train(drawn, counts, 2, rule), STATE)
     assert run.costs[0] == pytest.approx(plain_model.cost(drawn, counts))
+
+
+def test_batches_of_a_large_vocabulary_stay_on_one_tile_per_core(cells, start, layouts, crowded):
+    run = schedules.train_minibatch(cells, start, Settings(iterations=1), batches=3)
+    assert layouts == [8]
+    dealt = tuples(cells.selectExpr("*", schedules.lot_of_cell(8, 3)))
+    expected = plain_model.by_id(start.toArrow())
+    for lots in schedules.batches_of_pass(8, 1, 3):
+        expected = plain_model.step(expected, {(i, j): x for i, j, x, lot in dealt if lot in lots})
+    plain_model.assert_same_model(run.model, expected, STATE)
+    assert run.costs == pytest.approx([plain_model.cost(expected, plain_cells(cells))])
