@@ -27,7 +27,7 @@ def compare_update_rules(
     def trace(trainer: Trainer) -> list[tuple]:
         model, costs = start, []
         for _ in range(settings.iterations):
-            model, cost = trainer.step(model)
+            model, cost = trainer.step(model, sums=None if costs else first_sums)
             costs.append(cost)
         costs.append(trainer.cost(model))
         return [
@@ -40,6 +40,8 @@ def compare_update_rules(
     spark = cells.sparkSession
     with Trainer(cells, settings) as shared:
         start = shared.routed(start)
+        # All rules begin with the same gradients, and the sums of this one serve the others too.
+        first_sums = shared.using(replace(settings, rule="lagged")).stored_gradients(start)
         runs = (partial(trace, shared.using(replace(settings, rule=rule))) for rule in RULES)
         rows = [row for run in together(spark, *runs) for row in run]
     return small_table(spark, rows, "rule string, n_updates int, cost double, diverged boolean")

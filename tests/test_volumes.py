@@ -253,3 +253,19 @@ def test_batches_of_a_large_vocabulary_stay_on_one_tile_per_core(cells, start, l
         expected = plain_model.step(expected, {(i, j): x for i, j, x, lot in dealt if lot in lots})
     plain_model.assert_same_model(run.model, expected, STATE)
     assert run.costs == pytest.approx([plain_model.cost(expected, plain_cells(cells))])
+
+
+@pytest.mark.usefixtures("crowded")
+def test_rules_share_their_first_gradients(cells, start, monkeypatch):
+    def watched(trainer, model):
+        passes.append(trainer.settings.rule)
+        return gradients(trainer, model)
+
+    gradients, passes = Trainer.gradients, []
+    monkeypatch.setattr(Trainer, "gradients", watched)
+    rows = tuples(experiments.compare_update_rules(cells, start, Settings(iterations=2)))
+    assert (len(rows), len(passes)) == (6, 3)
+    drawn, counts = plain_model.by_id(start.toArrow()), plain_cells(cells)
+    for rule, n_updates, cost, _ in rows:
+        model = plain_model.train(drawn, counts, n_updates, rule)
+        assert cost == pytest.approx(plain_model.cost(model, counts))
