@@ -46,8 +46,10 @@ def train_restartable(
     if pending := range(len(manifest.state["costs"]) + 1, last + 1):
         stored_cells = manifest.read(CELLS_SCHEMA, manifest.state["cells"])
         with Trainer(stored_cells, settings, manifest.state["n_cells"]) as trainer:
+            # Only a restart reads the files: a model from there has to be shuffled into place.
+            model = trainer.routed(current_model())
             for iteration in pending:
-                name, cost = trainer.step(current_model(), partial(manifest.write, "model"))
+                model, cost = trainer.step(model)
                 costs = [*manifest.state["costs"], report_cost(iteration, cost)]
-                manifest.commit(model=name, costs=costs)
+                manifest.commit(model=manifest.write("model", trainer.unrouted(model)), costs=costs)
     return TrainingRun(current_model(), manifest.state["costs"])

@@ -269,3 +269,18 @@ def test_rules_share_their_first_gradients(cells, start, monkeypatch):
     for rule, n_updates, cost, _ in rows:
         model = plain_model.train(drawn, counts, n_updates, rule)
         assert cost == pytest.approx(plain_model.cost(model, counts))
+
+
+@pytest.mark.usefixtures("crowded")
+def test_committing_an_iteration_leaves_the_model_in_place(cells, start, tmp_path, monkeypatch):
+    def watched(trainer, model, *arguments):
+        moved.append(step(trainer, model, shuffled_columns)[0])
+        return step(trainer, model, *arguments)
+
+    step, moved = Trainer.step, []
+    monkeypatch.setattr(Trainer, "step", watched)
+    for stop_after in (1, None):
+        run = train_restartable(cells, start, str(tmp_path), Settings(), stop_after)
+    assert ["w_acc" in columns for columns in moved] == [False] * 3
+    expected = plain_model.train(plain_model.by_id(start.toArrow()), plain_cells(cells))
+    plain_model.assert_same_model(run.model, expected, STATE)
