@@ -50,14 +50,15 @@ def apply_gradients(
     """Update a model from a table of gradient sums. Parameters without a cell stay as they are.
 
     ``keep`` lists expressions over the sums to add to the new model, and ``carry`` further columns
-    of the old one.
+    of the old one. Those that the sums have too say where an id lies, and are joined on with it.
     """
     updated = {}
     for side, vector, bias, _ in SIDES:
         for suffix, formula in zip(("", "_acc"), FORMULAS[settings.rule]):
             for name, value in _new_values(formula, vector, bias, settings).items():
                 updated[name + suffix] = f"IF({side}_cells > 0, {value}, {name}{suffix})"
-    both = model.selectExpr(*MODEL_COLUMNS, *carry).join(sums.hint("merge"), "id", "left")
+    keys = ["id", *(name for name in carry if name in sums.columns)]
+    both = model.selectExpr(*MODEL_COLUMNS, *carry).join(sums.hint("merge"), keys, "left")
     return both.selectExpr("id", *(f"{updated[name]} AS {name}" for name in STATE), *keep, *carry)
 
 

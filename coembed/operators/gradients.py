@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coembed.functions import vectors
@@ -30,6 +30,7 @@ from coembed.functions.batches import (
 )
 from coembed.functions.scalars import double
 from coembed.plans.blocks import apply_by_key
+from coembed.plans.homes import HomeTiles
 from coembed.plans.tiling import Tiles
 
 # Each side of a cell: its name, its own vector and bias, and the vector of the opposite side.
@@ -87,15 +88,28 @@ def streamed_gradient_sums(
         lambda batches: _sum_stream(batches, dim, squares),
         ", ".join(["side tinyint", "n_cells bigint", *columns, "cost double", "id bigint"]),
     )
-    totals = ["sum(cost) AS word_cost"]
-    for number, (side, vector, bias, _) in enumerate(SIDES):
-        totals.append(f"sum(IF(side = {number}, n_cells, 0)) AS {side}_cells")
-        for kind in _kinds(squares):
-            sums = [f"sum(IF(side = {number}, {kind}_{k}, NULL))" for k in range(dim + 1)]
-            totals.append(f"array({', '.join(sums[:dim])}) AS {vector}_{kind}")
-            totals.append(f"{sums[dim]} AS {bias}_{kind}")
     # Shuffling first keeps Spark from hashing all ids of a task after all.
-    return partial.repartition(n_partitions, "id").groupBy("id").agg(*map(F.expr, totals))
+    return partial.repartition(n_partitions, "id").groupBy("id").agg(*_totals(dim, squares))
+
+
+def hosted_gradient_sums(
+    tiles: HomeTiles, fitted: DataFrame, dim: int, squares: bool = False
+) -> DataFrame:
+    """:func:`gradient_sums` that end up in the home ``tile`` of each id, where the model lies."""
+    w, wc = (", ".join(f"{vector}[{k}]" for k in range(dim)) for _, vector, _, _ in SIDES)
+    seen = [f"seen_{k}" for k in range(dim)]
+    sides = f"stack(2, 0, i, cost, {wc}, 1, j, NULL, {w}) AS (side, id, cost, {', '.join(seen)})"
+    terms = [*(f"(g * {name})" for name in seen), "g"]
+    if squares:
+        terms += [f"{term} * {term}" for term in terms]
+    sums = (f"sum({term}) AS {name}" for term, name in zip(terms, _sum_names(dim, squares)))
+    partial = (
+        fitted.selectExpr("tile", "g", sides)
+        .groupBy("tile", "side", "id")
+        .agg(*map(F.expr, ["count(g) AS n_cells", *sums, "sum(cost) AS cost"]))
+        .select("tile", "side", "n_cells", *_sum_names(dim, squares), "cost", "id")
+    )
+    return tiles.at_home(partial).groupBy("id", "tile").agg(*_totals(dim, squares))
 
 
 def step_sums(sums: DataFrame, eta: float) -> DataFrame:
@@ -156,6 +170,18 @@ def _sum_names(dim: int, squares: bool) -> list[str]:
     return [f"{kind}_{k}" for kind in _kinds(squares) for k in range(dim + 1)]
 
 
+def _totals(dim: int, squares: bool) -> list[Column]:
+    """The aggregates that add the partial sums of an id's sides into its row of sums."""
+    totals = ["sum(cost) AS word_cost"]
+    for number, (side, vector, bias, _) in enumerate(SIDES):
+        totals.append(f"sum(IF(side = {number}, n_cells, 0)) AS {side}_cells")
+        for kind in _kinds(squares):
+            sums = [f"sum(IF(side = {number}, {kind}_{k}, NULL))" for k in range(dim + 1)]
+            totals.append(f"array({', '.join(sums[:dim])}) AS {vector}_{kind}")
+            totals.append(f"{sums[dim]} AS {bias}_{kind}")
+    return [F.expr(total) for total in totals]
+
+
 def _sum_stream(
     batches: Iterable[pa.RecordBatch], dim: int, squares: bool
 ) -> Iterator[pa.RecordBatch]:

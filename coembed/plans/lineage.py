@@ -114,14 +114,38 @@ def checkpoint_step(frame: DataFrame, n_partitions: int | None = None) -> DataFr
     partitioned, which it cannot under adaptive execution. The next step then joins it in place.
     """
     if n_partitions:
-        fixed = {ADAPTIVE_OPTION: "false", PARTITIONS_OPTION: str(n_partitions)}
-        frame = _planned(frame, fixed)
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate < 10**MAX_ESTIMATE_DIGITS:
+        frame = _planned_into(frame, n_partitions)
+    if _has_short_estimate(frame):
         return checkpoint(frame)
     return save(frame, fresh_folder(frame.sparkSession, "step"))
 
 
+def checkpoint_in_place(frame: DataFrame, n_partitions: int) -> DataFrame:
+    """Like :func:`checkpoint_step`, for a table that must keep its partitioning in every step.
+
+    Parquet would lose it, so every few steps the table passes through the cache instead, which
+    also brings the estimate back to the true size.
+    """
+    planned = _planned_into(frame, n_partitions)
+    if _has_short_estimate(planned):
+        return checkpoint(planned)
+    cached = frame.persist()
+    try:
+        cached.write.format("noop").mode("append").save()
+        return checkpoint(_planned_into(cached, n_partitions))
+    finally:
+        cached.unpersist()
+
+
+def _has_short_estimate(frame: DataFrame) -> bool:
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate < 10**MAX_ESTIMATE_DIGITS
+
+
+def _planned_into(frame: DataFrame, n_partitions: int) -> DataFrame:
+    return _planned(frame, {ADAPTIVE_OPTION: "false", PARTITIONS_OPTION: str(n_partitions)})
+
+
 def _planned(frame: DataFrame, options: Mapping[str, str]) -> DataFrame:
     """``frame`` with its plan fixed under ``options``. The session then gets its own back."""
     conf = frame.sparkSession.conf

@@ -33,6 +33,7 @@ class HotKeys:
         keys: Sequence[str],
         distinct_by: Sequence[str] = (),
         n_rows: int | None = None,
+        group_rows: int | None = None,
     ) -> HotKeys:
         """Count the ids in the ``keys`` columns of ``rows``.
 
@@ -40,8 +41,9 @@ class HotKeys:
             distinct_by: Columns in which few rows agree. If given, only a sample is counted, which
                 Spark draws before any aggregation by these columns.
             n_rows: The number of rows, if known. With too few for a hot key, nothing is read.
+            group_rows: The rows of one part, in place of ``GROUP_ROWS``.
         """
-        group_rows = GROUP_ROWS.of(rows)
+        group_rows = group_rows or GROUP_ROWS.of(rows)
         if n_rows is not None and n_rows <= group_rows:
             return cls()
         if distinct_by:

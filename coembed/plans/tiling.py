@@ -65,7 +65,7 @@ class Tiles:
         lot = ["lot"] if "lot" in cells.columns else []
         self.n_tiles = n_tiles
         self.merged_key = order if is_merged else None
-        placed = self._by_tile(cells).sortWithinPartitions(*(["tile"] if is_merged else lot), order)
+        placed = self._by_tile(cells).sortWithinPartitions(*self._sort_keys(lot, order))
         # Merged tiles are so large that their cells would take the memory that the joins need.
         level = StorageLevel.DISK_ONLY if is_merged else StorageLevel.MEMORY_AND_DISK_DESER
         self.cells = (widen(placed) if widen else placed).persist(level)
@@ -82,6 +82,7 @@ class Tiles:
             key: (table if self._has_few_routes else table.repartition(key)).persist()
             for key, table in routes.items()
         }
+        self._cached = [*self._routes.values(), self.cells]
 
     def __enter__(self) -> Tiles:
         return self
@@ -91,7 +92,7 @@ class Tiles:
 
     def close(self) -> None:
         """Free the cache."""
-        for cached in (*self._routes.values(), self.cells):
+        for cached in self._cached:
             cached.unpersist()
 
     def of_lots(self, lots: Iterable[int]) -> Tiles:
@@ -154,6 +155,9 @@ class Tiles:
         delivered = self._by_tile(addressed).selectExpr("*", *derived)
         return apply_to_groups(cells, delivered, ["tile"], kernel, schema)
 
+    def _sort_keys(self, lot: Sequence[str], order: str) -> Sequence[str]:
+        return ["tile", order] if self.merged_key else [*lot, order]
+
     def _by_tile(self, frame: DataFrame) -> DataFrame:
         return frame.repartitionById(self.n_tiles, "tile")
 
@@ -177,7 +181,12 @@ def grid(
     are then merged into the cells, which leaves room for larger tiles again.
     """
     n_tiles = tile_count(cells, n_cells, dim)
-    shape = _streamed_shape(cells, n_tiles, dim, may_merge) if streamed else _square(n_tiles)
+    shape = streamed_shape(cells, n_tiles, dim, may_merge) if streamed else _square(n_tiles)
+    return shaped_grid(cells, n_cells, shape, widen)
+
+
+def shaped_grid(cells: DataFrame, n_cells: int, shape: Shape, widen: Widening | None) -> Tiles:
+    """The :func:`grid` of a given shape."""
     n_rows, n_columns, is_merged = shape
     # An id needs a second line only if its share of a single tile is too large.
     hot = HotKeys.find(cells, ["i", "j"], n_rows=math.ceil(n_cells / n_columns))
@@ -205,11 +214,16 @@ def _line(key: str, n_lines: int, parts: str) -> str:
     return draws.slot(key, n_lines, key, draws.slot("part", parts, OTHER_SIDE[key]))
 
 
+def tiles_to_fit(cells: DataFrame, n_cells: int, dim: int) -> int:
+    """The fewest tiles that keep the cells and their vectors within ``TILE_BYTES`` each."""
+    bytes_per_cell = 8 * (dim + 8)
+    return math.ceil(n_cells * bytes_per_cell / TILE_BYTES.of(cells))
+
+
 def tile_count(cells: DataFrame, n_cells: int, dim: int) -> int:
     """Enough tiles to keep every tile within ``TILE_BYTES`` and every core busy to the end."""
     cores = cells.sparkSession.sparkContext.defaultParallelism
-    bytes_per_cell = 8 * (dim + 8)
-    to_fit = math.ceil(n_cells * bytes_per_cell / TILE_BYTES.of(cells))
+    to_fit = tiles_to_fit(cells, n_cells, dim)
     if to_fit > cores:
         return cores * math.ceil(to_fit / cores)
     # Spark would shuffle a single partition anew for each join.
@@ -221,7 +235,7 @@ def _square(n_tiles: int) -> Shape:
     return Shape(math.ceil(n_tiles / n_columns), n_columns)
 
 
-def _streamed_shape(cells: DataFrame, at_most: int, dim: int, may_merge: bool) -> Shape:
+def streamed_shape(cells: DataFrame, at_most: int, dim: int, may_merge: bool) -> Shape:
     """Enough lines to keep the hash tables of a tile's joins within ``TILE_BYTES``.
 
     A task takes about as much again for what it could spill: its sums, or the words to merge.

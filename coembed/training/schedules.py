@@ -43,7 +43,8 @@ def train_minibatch(
     The cells are dealt into random lots once, and every pass deals the lots into batches anew. The
     reported costs are those of all cells after each pass.
     """
-    with Trainer(cells, settings, lot=lot_of_cell(settings.seed, batches)) as trainer:
+    lot = lot_of_cell(settings.seed, batches)
+    with Trainer(cells, settings, lot=lot, batches=batches) as trainer:
         model, costs = trainer.routed(start), []
         for number in range(1, settings.iterations + 1):
             for lots in batches_of_pass(settings.seed, number, batches):

@@ -15,10 +15,16 @@ from pyspark.sql import DataFrame
 from coembed.functions import vectors
 from coembed.operators.adagrad import apply_gradients, needs_squares
 from coembed.operators.entries import IS_USABLE, weighted_cells
-from coembed.operators.gradients import gradient_sums, streamed_gradient_sums, wide_gradient_sums
+from coembed.operators.gradients import (
+    gradient_sums,
+    hosted_gradient_sums,
+    streamed_gradient_sums,
+    wide_gradient_sums,
+)
 from coembed.operators.objective import CONTEXT_SIDE, WORD_SIDE, with_fit
-from coembed.operators.parameters import PARAMETERS, init_model, start_vector
-from coembed.plans.lineage import checkpoint, checkpoint_step, observed
+from coembed.operators.parameters import BIASES, PARAMETERS, VECTORS, init_model, start_vector
+from coembed.plans.homes import HomeTiles, tiles_for_batches
+from coembed.plans.lineage import checkpoint, checkpoint_in_place, checkpoint_step, observed
 from coembed.plans.tiling import grid
 from coembed.settings import DEFAULTS, Settings
 
@@ -83,10 +89,12 @@ class Trainer:
         settings: Settings = DEFAULTS,
         n_cells: int | None = None,
         lot: str | None = None,
+        batches: int = 1,
     ):
         """Store and check ``cells``, unless they are a stored table of ``n_cells`` already.
 
         ``lot`` is an expression that deals the cells into numbered lots, for :meth:`of_lots`.
+        ``batches`` is the number of steps that will share the lots, which steers the layout.
         """
         cells = cells.select("i", "j", "x")
         if n_cells is None:
@@ -99,7 +107,10 @@ class Trainer:
         self.settings = settings
         weigh = partial(weighted_cells, settings=settings)
         is_narrow = settings.dim <= MAX_NARROW_DIM
-        self.tiles = grid(cells, n_cells, settings.dim, weigh, streamed=is_narrow, may_merge=True)
+        if is_narrow and batches > 1:
+            self.tiles = tiles_for_batches(cells, n_cells, settings.dim, batches, weigh)
+        else:
+            self.tiles = grid(cells, n_cells, settings.dim, weigh, is_narrow, may_merge=True)
         self.cells = self.tiles.cells
 
     def __enter__(self) -> Trainer:
@@ -145,6 +156,8 @@ class Trainer:
 
     def fitted(self, model: DataFrame) -> DataFrame:
         """The cells with their parameters, score, residual and cost under ``model``."""
+        if isinstance(self.tiles, HomeTiles):
+            return self._fitted_at_homes(self.routed(model))
         dim, routes = self.settings.dim, self.tiles.carried_by(model)
         cells, parameters = self.cells, []
         for key, (vector, bias) in (("i", WORD_SIDE), ("j", CONTEXT_SIDE)):
@@ -167,6 +180,8 @@ class Trainer:
         dim, squares = self.settings.dim, needs_squares(self.settings)
         if dim > MAX_NARROW_DIM:
             return wide_gradient_sums(self.tiles, self.cells, model, dim, squares)
+        if isinstance(self.tiles, HomeTiles):
+            return hosted_gradient_sums(self.tiles, self.fitted(model), dim, squares)
         if self.tiles.merged_key:
             return streamed_gradient_sums(self.fitted(model), self.tiles.n_tiles, dim, squares)
         return gradient_sums(self.fitted(model), dim, squares)
@@ -211,8 +226,19 @@ class Trainer:
             costs.append(report_cost(iteration, cost))
         return TrainingRun(self.unrouted(model), costs)
 
+    def _fitted_at_homes(self, model: DataFrame) -> DataFrame:
+        dim, routes = self.settings.dim, self.tiles.carried_by(model)
+        components = (f"{name}[{k}] AS {name}_{k}" for name in VECTORS for k in range(dim))
+        flat = model.selectExpr("id", *components, *BIASES, *routes)
+        words, contexts = ([f"{name}_{k}" for k in range(dim)] for name in VECTORS)
+        cells = self.tiles.join_both(self.cells, flat, [*zip(words, contexts), BIASES])
+        whole = f"array({', '.join(words)}) AS w", f"array({', '.join(contexts)}) AS wc"
+        return with_fit(cells.selectExpr(*self.cells.columns, *whole, *BIASES), dim)
+
     def _checkpoint(self, model: DataFrame) -> DataFrame:
         """Store a model so that its next update need not shuffle it, unless the run is small."""
+        if isinstance(self.tiles, HomeTiles):
+            return checkpoint_in_place(model, self.tiles.n_tiles)
         is_large = self.tiles.n_tiles >= model.sparkSession.sparkContext.defaultParallelism
         return checkpoint_step(model, self.tiles.n_tiles if is_large else None)
 

@@ -172,6 +172,16 @@ def test_neither_plan_nor_size_estimate_outgrows_a_loop(spark):
     assert table.count() == 100
 
 
+def test_a_table_stays_in_place_when_its_size_estimate_is_reset(spark, monkeypatch):
+    monkeypatch.setattr(lineage, "MAX_ESTIMATE_DIGITS", 5)
+    rows = spark.range(100).selectExpr("id", "int(id % 3) AS tile").repartitionById(3, "tile")
+    table = lineage.checkpoint_in_place(rows, 3)
+    table = lineage.checkpoint_in_place(table.join(table.hint("merge"), ["id", "tile"]), 3)
+    assert table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**5
+    assert "Exchange" not in executed_plan(table.groupBy("tile").count())
+    assert tuples(table) == [(n, n % 3) for n in range(100)]
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, tiny_dir, options):
     options({"spark.sql.maxMetadataStringLength": 1000})
     plan = executed_plan(scoring.pair_costs(spark, tiny_dir))

@@ -284,3 +284,52 @@ def test_committing_an_iteration_leaves_the_model_in_place(cells, start, tmp_pat
     assert ["w_acc" in columns for columns in moved] == [False] * 3
     expected = plain_model.train(plain_model.by_id(start.toArrow()), plain_cells(cells))
     plain_model.assert_same_model(run.model, expected, STATE)
+
+
+@pytest.fixture
+def skewed(spark, options):
+    """Each of 290 rare words with three of ten frequent ones, both ways, and two rare contexts."""
+    options({limits.TILE_BYTES.option: 24_000})
+    words = spark.range(11, 301)
+    frequent = words.selectExpr("id", "explode(array(1, 2 + id % 2, 4 + id % 7)) AS other")
+    rare = words.selectExpr("id", "explode(array(id, 11 + (id + 57) % 290))")
+    pairs = frequent.selectExpr("stack(2, id, other, other, id) AS (i, j)").union(rare)
+    return pairs.selectExpr("*", "1D + (i + 3 * j) % 17 AS x")
+
+
+def test_a_batch_shuffles_far_fewer_rows_than_on_a_grid(skewed, start, monkeypatch):
+    def n_shuffled(trainer, model):
+        nodes, _ = step(trainer, model, executed_nodes)
+        exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
+        assert not {"w_acc", "f"} & {name for node in exchanges for name in node.schema().names()}
+        return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+
+    def watched(trainer, model):
+        if not counts:
+            counts.append(n_shuffled(trainer, step(trainer, model)[0]))
+        return model, 0.0
+
+    step, counts = Trainer.step, []
+    monkeypatch.setattr(Trainer, "step", watched)
+    schedules.train_minibatch(skewed, start, Settings(iterations=1), batches=5)
+    with Trainer(skewed, lot=schedules.lot_of_cell(8, 5)) as on_grid:
+        first_batch = on_grid.of_lots(schedules.batches_of_pass(8, 1, 5)[0])
+        assert counts[0] < 0.8 * n_shuffled(first_batch, on_grid.routed(start))
+
+
+@pytest.mark.parametrize("rule", ["standard", "lagged"])
+def test_cells_at_homes_train_like_the_plain_model(spark, skewed, rule):
+    start = init_model(id_range(spark, 320)).where("id % 13 != 3")
+    expected, counts = plain_model.by_id(start.toArrow()), plain_cells(skewed)
+    narrow_ids = skewed.selectExpr("int(i)", "int(j)", "x")
+    with Trainer(narrow_ids, Settings(rule=rule), lot="(i + j) % 2", batches=5) as trainer:
+        assert tuples(trainer.cells.select("by_word").distinct()) == [(False,), (True,)]
+        model = trainer.routed(start)
+        # Lot 2 has no cells.
+        for lot in (0, 2, 1):
+            batch = {(i, j): x for (i, j), x in counts.items() if (i + j) % 2 == lot}
+            model, cost = trainer.of_lots([lot]).step(model)
+            assert cost == pytest.approx(plain_model.cost(expected, batch))
+            expected = plain_model.train(expected, batch, 1, rule)
+        assert trainer.cost(model) == pytest.approx(plain_model.cost(expected, counts))
+    plain_model.assert_same_model(trainer.unrouted(model), expected, STATE)
